@@ -24,10 +24,11 @@ CATEGORIES = (
 TIERS = ("Inner Circle", "Club", "Business")
 PREMIUM_TIER = TIERS[0]
 
-# Days since the last visit: active up to 30, lapsing above 60, at risk above 90.
+# Days since the last visit: active up to 30, lapsing above 60, at risk above 90, churned above 180.
 ACTIVE_DAYS = 30
 LAPSING_DAYS = 60
 AT_RISK_DAYS = 90
+CHURNED_DAYS = 180
 
 # Lifetime spend above which a member counts as high value.
 HIGH_VALUE_SPEND = 30_000
@@ -41,6 +42,34 @@ def spend_column(category: str) -> str:
 SPEND_COLUMNS = tuple(spend_column(category) for category in CATEGORIES)
 
 
+@dataclass(frozen=True)
+class Chart:
+    """A chart of the executive report. A model's comment on it is found by the ``keyword`` of its title."""
+
+    name: str
+    title: str
+    keyword: str
+
+    @property
+    def file(self) -> str:
+        return f"{self.name}.png"
+
+
+# The report's seven charts, in order.
+REPORT_CHARTS = (
+    Chart("01_monthly_revenue", "Monthly Revenue Trend", "Monthly Revenue Trend"),
+    Chart("02_category_revenue", "Revenue by Category", "Revenue by Category"),
+    Chart("03_membership_tiers", "Membership Tier Analysis", "Membership Tier"),
+    Chart("04_customer_activity", "Customer Engagement Status", "Customer Engagement"),
+    Chart("05_store_performance", "Store Performance", "Store Performance"),
+    Chart("06_revenue_concentration", "Revenue Concentration", "Revenue Concentration"),
+    Chart("07_seasonality", "Seasonality Index", "Seasonality"),
+)
+
+# The title of the last section of a model's commentary, which has one line per chart.
+CHART_SECTION = "Chart Commentary"
+
+
 def month_start(day: date, months_later: int = 0) -> date:
     """The first day of the month that lies ``months_later`` after the month of ``day``."""
     year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)

@@ -5,6 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 
 def days_since(day: Column | str, as_of: date) -> Column:
     """Days from ``day`` to ``as_of``; negative for days in the future."""
@@ -29,3 +31,18 @@ def month_of(moment: str) -> Column:
 def quarter_label(day: str) -> Column:
     """A date's calendar quarter, written like '2025-Q3'."""
     return F.concat_ws("-Q", F.year(day), F.quarter(day))
+
+
+def month_name(month_number: str) -> Column:
+    """'Jan' for 1 up to 'Dec' for 12."""
+    return F.elt(month_number, *map(F.lit, MONTH_NAMES))
+
+
+def hour_of(moment: str) -> Column:
+    """A zone-less timestamp cut to the hour. ``date_trunc`` would pass it through the session's zone."""
+    return F.expr(f"timestampadd(HOUR, hour({moment}), CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ))")
+
+
+def microseconds_between(start: str, end: str) -> Column:
+    """The time from one zone-less timestamp to another, whatever the session's zone."""
+    return F.expr(f"bigint(CAST({end} - {start} AS DECIMAL(18, 6)) * 1000000)")

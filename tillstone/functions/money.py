@@ -39,9 +39,14 @@ def mean(amount: Column | str) -> Column:
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percent of ``whole``; null if that is null or zero."""
-    return F.try_divide(part, whole) * 100
+    return F.try_divide(_column(part) * 100, whole)
 
 
 def growth_pct(before: Column | str, after: Column | str) -> Column:
     """The percent change from ``before`` to ``after``; growth from zero is null."""
     return percent(_column(after) - _column(before), before)
+
+
+def added(first: str, second: str) -> Column:
+    """The exact sum of two amounts in one row, nulls counting as 0."""
+    return F.expr(f"(rint(zeroifnull({first}) * 100) + rint(zeroifnull({second}) * 100)) / 100")

@@ -31,6 +31,12 @@ def preview(text: Column | str, length: int) -> Column:
     return F.when(F.length(text) > length, shortened).otherwise(or_else(text, ""))
 
 
+def replace_matches(text: Column | str, pattern: str, replacements: Column) -> Column:
+    """The text with the n-th match of ``pattern`` replaced by the n-th element of an array."""
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda gap, match: F.concat_ws("", gap, match))
+    return F.array_join(pieces, "")
+
+
 def escape_html(text: Column | str) -> Column:
     """Make a text safe inside an HTML element or a double-quoted attribute."""
     for character, entity in HTML_ENTITIES.items():
@@ -69,4 +75,5 @@ def resolve_path(folder: Column, target: Column) -> Column:
             .otherwise(F.concat_ws("/", path, segment))
         )
 
-    return F.aggregate(F.split(joined, "/"), F.lit(""), walk, lambda path: F.when(path == "", "/").otherwise(path))
+    walked = F.aggregate(F.split(joined, "/"), F.lit(""), walk, lambda path: F.when(path == "", "/").otherwise(path))
+    return F.when(joined.rlike(r"^[^/]|/\.{0,2}(/|\z)"), walked).otherwise(joined)

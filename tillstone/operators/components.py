@@ -3,18 +3,23 @@
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020): every node
 takes the name of the neighbour, or itself, with the least hash. Linked nodes merge, and the graph
 is expected to lose a fixed share of its nodes in each step, so chains of any length are done after
-logarithmically many steps whose total work is close to that of the first.
+logarithmically many steps whose total work is close to that of the first. The last steps would be
+all overhead, so a remainder that has been counted and found small is finished by union-find.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.session import ship_library_with_tasks
 from tillstone.sources.scratch import materialize
 
+SMALL_GRAPH_EDGES = 100_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
     Nodes linked only to themselves are left out. Each step is checkpointed, so a lost executor
@@ -23,15 +28,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(_simplified(edges))
     renamings = []
-    for step in count():
-        renaming = materialize(_new_names(edges, seed=step))
+    while edges.count() > small_graph_edges:
+        renaming = materialize(_new_names(edges, seed=len(renamings)))
         renamings.append(renaming)
         edges = materialize(_simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
-        if edges.isEmpty():
-            break
 
+    ship_library_with_tasks()
+    labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema.toNullable())
     # Folding from the last, smallest renaming back to the first keeps most of these joins small.
-    labels = renamings.pop()
     for renaming in reversed(renamings):
         labels = _renamed(renaming, "component", labels)
     return labels
@@ -55,3 +59,23 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their new names; those without one keep theirs."""
     joined = rows.join(renaming.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node with the least of its component, which does not depend on the order of the edges."""
+    parents: dict = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[parent]
+        return node
+
+    for batch in batches:
+        node_type = batch.column("a").type
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            least, other = sorted((root(a), root(b)))
+            parents[other] = least
+    if parents:
+        nodes = list(parents)
+        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})

@@ -1,28 +1,29 @@
-"""Joins that hold up under hot keys, null keys and grand totals."""
+"""Joins that hold up under hot keys and null keys."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from tillstone.operators.ordering import slice_rows
+from tillstone.operators.ordering import hot_group_rows
 
 # Any key outside the most frequent 4,096 holds less than 1/4,096 of the rows and needs no salt.
 MAX_HOT_KEYS = 4_096
 MAX_LANES = 4_096
 
+# The filter of ``probably_in`` has at most this many 64-bit words, however many keys there are.
+FILTER_WORDS = 2**21
+
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join to a side with one row per key, spreading hot keys over many tasks.
 
     The rows of a hot key are dealt into lanes by a hash of ``spread_by``, and only that key's
-    partner is repeated, once per lane. Adaptive execution cannot split such a join itself when
-    ``one`` comes straight from an aggregation. The broadcast is at most ``MAX_HOT_KEYS`` pairs
-    of numbers.
+    partner is repeated, once per lane. Use it where small rows pick up a large partner: adaptive
+    execution goes by the size of the input and would not split those. The broadcast is at most
+    ``MAX_HOT_KEYS`` pairs of numbers.
     """
-    lanes = F.least(F.ceil(F.count("*") / slice_rows(many.sparkSession)), F.lit(MAX_LANES))
+    lanes = F.least(F.ceil(F.count("*") / hot_group_rows(many.sparkSession)), F.lit(MAX_LANES))
     hot_keys = (
         many.groupBy(F.xxhash64(key).alias("_key_hash"))
         .agg(lanes.alias("_lanes"), F.count("*").alias("_rows"))
@@ -42,46 +43,28 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[s
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
+def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs in ``keys``, and a few others, without shuffling ``rows``.
+
+    The keys set three bits each in a Bloom filter of fixed size, which is broadcast. The more keys
+    there are, the more strangers pass, so an exact join has to follow.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on ``key`` in which null matches null."""
-    renamed = right.withColumnsRenamed({name: f"_right_{name}" for name in key})
-    same_key = [F.col(name).eqNullSafe(F.col(f"_right_{name}")) for name in key]
-    return left.join(renamed, same_key, how).drop(*(f"_right_{name}" for name in key))
+    """A join on the columns ``key``, which the result has once, in which null matches null."""
+    twins = {name: f"_right_{name}" for name in key}
+    same_key = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
+    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    if how == "full":
+        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
+    return joined.drop(*twins.values())
 
 
 def upserted(existing: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``existing`` with all rows of each changed key replaced by the change, and new keys added."""
     return join_matching_nulls(existing, changes.select(*key), key, "left_anti").unionByName(changes)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def as_struct(one_row: DataFrame) -> Column:
-    """The only row of a frame as a struct value (a scalar subquery); null if it has no row."""
-    return one_row.select(F.struct(*one_row.columns)).scalar()
-
-
-def beside(rows: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a frame of at most one row to every row."""
-    return rows.withColumn("_beside", as_struct(one_row)).select(*rows.columns, "_beside.*")
-
-
-def with_grand_totals(groups: DataFrame) -> DataFrame:
-    """Add ``overall``, a struct with the sum of each numeric column over all rows of an aggregate.
-
-    Because every measure is summed, the subquery needs the same shuffle as ``groups`` and Spark
-    reuses it: the table is scanned once, and the groups are not gathered into one task.
-    """
-    measures = [field.name for field in groups.schema if isinstance(field.dataType, NumericType)]
-    return groups.withColumn("overall", as_struct(groups.agg(*(F.sum(name).alias(name) for name in measures))))
-
-
-def distinct_count(rows: DataFrame, column: str) -> Column:
-    """The number of distinct non-null values of a column, from a scan of that column alone.
-
-    Several distinct counts in one aggregation would multiply the input rows instead.
-    """
-    return rows.select(column).distinct().agg(F.count(column)).scalar()

@@ -1,14 +1,15 @@
-"""Positions, running sums, neighbours and ranks, without sending a whole group to one task.
+"""Positions, running sums, neighbours and ranks, without sending a large group to one task.
 
 A window function sorts each group in a single task, which fails for a ranking of all members or
-for the one conversation that holds a third of a log. Here the sort order is first cut into slices
-at sampled keys. The window runs inside each slice, and the few groups that cross a cut are put
-right with a summary of their other slices. The results are exact wherever the cuts fall.
+for the one conversation that holds a third of a log. Here a sample of the sort keys shows which
+groups are large, and those are cut into slices at the sampled keys. The window runs inside each
+slice and is put right with a summary of the group's other slices. Results are exact wherever the
+cuts fall, and without large groups the plan is a plain window.
 
-The input is read up to three times (two of them narrow) and shuffled once, so materialize it
-first if it is expensive to compute.
+The input is read up to three times and shuffled once, so materialize it if it is costly to compute.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -16,20 +17,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.tillstone.sliceRows"
-DEFAULT_SLICE_ROWS = 16_384
+HOT_ROWS_SETTING = "spark.tillstone.hotGroupRows"
+DEFAULT_HOT_ROWS = 100_000
 
-# The number of cuts bounds everything that reaches the Spark driver or is broadcast here.
-MAX_CUTS = 32_768
-CUTS_PER_SHUFFLE_PARTITION = 8
+# A group is cut if this many of its keys are sampled. The sample bounds all that is collected or broadcast here.
+HITS_PER_HOT_GROUP = 6
+SAMPLE_PER_SHUFFLE_PARTITION = 32
+MAX_SAMPLE = 65_535
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_HASH_RANGE = 2**63
+_DRAW_BITS = 52
 
+Order = Sequence[Column | str]
 
-def slice_rows(spark: SparkSession) -> int:
+
+def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows from which a group is worth spreading over several tasks."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
 def descending(number: str) -> list[Column]:
@@ -37,6 +41,71 @@ def descending(number: str) -> list[Column]:
     return [F.isnull(number), F.lit(0) - F.col(number)]
 
 
+class Slices:
+    """Cuts through the large groups of a frame, fixed once so that a repeated task cuts the same way.
+
+    ``identity`` tells rows apart for sampling; by default the group and the sort keys do.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, identity: Order = ()):
+        spark = rows.sparkSession
+        self._group = F.struct(*by) if by else F.lit(0)
+        self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
+
+        draw = F.shiftrightunsigned(F.xxhash64(*(identity or [self._key])), 64 - _DRAW_BITS)
+        drawn = rows.select(self._key.alias("key"), draw.alias("draw"))
+        size = min(MAX_SAMPLE, SAMPLE_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+        sample = (
+            drawn.where(f"draw < {2**_DRAW_BITS * HITS_PER_HOT_GROUP // hot_group_rows(spark)}")
+            .orderBy("draw")
+            .limit(size)
+            .select(F.explode(F.sort_array(F.collect_set("key"))).alias("key"))
+            .select(F.xxhash64("key.group"), F.to_json("key", _EXACT_JSON))
+            .collect()
+        )
+        hits = Counter(group for group, _ in sample)
+        self._hot_groups = {group for group, count in hits.items() if count >= HITS_PER_HOT_GROUP}
+        self._cuts = [key for group, key in sample if group in self._hot_groups]
+        self._cuts_type = ArrayType(drawn.schema["key"].dataType)
+
+    @property
+    def needed(self) -> bool:
+        """Whether any group is large enough to be cut."""
+        return bool(self._cuts)
+
+    @property
+    def in_cut_group(self) -> Column:
+        """Whether the row belongs to a group that is cut."""
+        return F.xxhash64(self._group).isin(sorted(self._hot_groups))
+
+    @property
+    def on_cut(self) -> Column:
+        """Whether a numbered row ties with the cut that ends its slice."""
+        return F.get(self._literal(self._cuts), F.col("_slice")).eqNullSafe(self._key)
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts that sort before the row, found one bit at a time."""
+        rows = rows.withColumns({"_key": self._key, "_slice": F.lit(0)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            middles = self._literal(self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.when(F.get(middles, F.col("_slice")) < F.col("_key"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", F.col("_slice") * 2 + passed)
+        return rows.drop("_key")
+
+    def summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate each slice of the groups that are cut: at most two rows per cut."""
+        sliced = self.number(rows.where(self.in_cut_group)).withColumns({"_group": self._group, "_key": self._key})
+        return sliced.groupBy("_group", "_slice").agg(*aggregates)
+
+    def attach(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
+        """Give each row the ``_carried`` value of its group and slice; null if the group is uncut."""
+        corrections = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carried")))
+        return sliced.withColumn("_group", self._group).join(corrections, ["_group", "_slice"], "left")
+
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), self._cuts_type, _EXACT_JSON)
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function in four steps.
@@ -51,21 +120,18 @@ class Measure:
     combine: Callable[[Column, Column], Column]
 
 
-def _sum_before(summary: Column, window: WindowSpec) -> Column:
-    return F.sum(summary).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-
-def _sum_of_all(value: Column | str, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def sum_before(value: Column | str, window: WindowSpec) -> Column:
+    """The sum of ``value`` over the window's earlier rows; 0 on the first."""
+    return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
 
 def _add(inside: Column, carried: Column) -> Column:
-    return F.zeroifnull(inside) + F.zeroifnull(carried)
+    return inside + F.zeroifnull(carried)
 
 
 def position() -> Measure:
     """The row's place in its group, from 1."""
-    return Measure(lambda window: F.row_number().over(window).cast("bigint"), F.count("*"), _sum_before, _add)
+    return Measure(lambda window: F.row_number().over(window).cast("bigint"), F.count("*"), sum_before, _add)
 
 
 def running_sum(value: Column | str) -> Measure:
@@ -74,19 +140,28 @@ def running_sum(value: Column | str) -> Measure:
     def inside(window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    return Measure(inside, F.sum(value), _sum_before, _add)
+    return Measure(inside, F.sum(value), sum_before, _add)
+
 
+def whole_group(aggregate: Callable[[Column | str], Column], value: Column | str) -> Measure:
+    """An aggregate over the row's whole group. It must apply to its own results, as sum, min and max do."""
+
+    def over_all(column: Column | str, window: WindowSpec) -> Column:
+        return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
-def group_sum(value: Column | str) -> Measure:
-    """The sum of ``value`` over the row's whole group."""
     return Measure(
-        lambda window: _sum_of_all(value, window),
-        F.sum(value),
-        _sum_of_all,
+        lambda window: over_all(value, window),
+        aggregate(value),
+        over_all,
         lambda inside, carried: F.coalesce(carried, inside),
     )
 
 
+def group_size() -> Measure:
+    """The number of rows in the row's group."""
+    return whole_group(F.sum, F.lit(1))
+
+
 def previous_row(*columns: str) -> Measure:
     """A struct of ``columns`` from the row before; null on the group's first row."""
     return _neighbour(F.struct(*columns), F.lag, F.max_by)
@@ -107,94 +182,77 @@ def _neighbour(values: Column, shift: Callable[..., Column], edge: Callable[...,
 
 
 def scan_in_order(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), **measures: Measure
+    rows: DataFrame, order: Order, by: Sequence[str] = (), like: DataFrame | None = None, **measures: Measure
 ) -> DataFrame:
     """Add one column per measure, taken along ascending ``order`` within the groups of ``by``.
 
-    ``order`` has to tell the rows of a group apart.
+    ``order`` has to tell the rows of a group apart. ``like`` is a cheaper frame with about the same
+    keys, such as the table before its copies were removed, from which to take the sample.
     """
-    cuts = _Cuts(rows, by, order, identity=[*by, *order])
-    sliced = rows.withColumn("_slice", cuts.below)
-    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
-    scanned = sliced.withColumns({name: measure.inside(in_slice) for name, measure in measures.items()})
-    if cuts.count == 0:
-        return scanned.drop("_slice")
+    slices = Slices(rows if like is None else like, by, order)
+
+    def scanned(frame: DataFrame, *groups: str) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        return frame.withColumns({name: measure.inside(window) for name, measure in measures.items()})
+
+    if not slices.needed:
+        return scanned(rows, *by)
 
     across_slices = Window.partitionBy("_group").orderBy("_slice")
-    summaries = cuts.summarize(sliced, *(measure.summary.alias(name) for name, measure in measures.items()))
+    summaries = slices.summarize(rows, *(measure.summary.alias(name) for name, measure in measures.items()))
     carried = [measure.carried(F.col(name), across_slices).alias(name) for name, measure in measures.items()]
-    corrected = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
-    return cuts.attach(scanned, summaries, F.struct(*carried)).withColumns(corrected).drop("_slice", "_carried")
+    joined = slices.attach(scanned(slices.number(rows), *by, "_slice"), summaries, F.struct(*carried))
+    return joined.select(
+        *rows.columns,
+        *(measure.combine(F.col(name), F.col(f"_carried.{name}")).alias(name) for name, measure in measures.items()),
+    )
 
 
-def with_rank(
-    rows: DataFrame, name: str, order: Sequence[Column | str], identity: str, by: Sequence[str] = ()
-) -> DataFrame:
+def with_rank(rows: DataFrame, name: str, order: Order, identity: str, by: Sequence[str] = ()) -> DataFrame:
     """Add 1 plus the number of rows of the group that sort strictly before the row, as ``name``.
 
-    Rows that tie with a cut form a slice of their own. They all have the same rank, so that slice
-    is scattered by the unique column ``identity``, and even a huge tie is spread over many tasks.
+    Rows that tie with a cut all have the same rank, so they need not meet. They are scattered by the
+    unique column ``identity``, and even a huge tie is spread over many tasks.
     """
-    cuts = _Cuts(rows, by, order, identity=[identity])
-    sliced = (
-        rows.withColumn("_slice", cuts.below)
-        .withColumn("_on_cut", cuts.above(F.col("_slice")).eqNullSafe(cuts.key))
-        .withColumn("_lane", F.when(F.col("_on_cut"), F.xxhash64(identity)))
-    )
-    ranked = sliced.withColumn(name, F.rank().over(Window.partitionBy(*by, "_slice", "_lane").orderBy(*order)))
-    if cuts.count > 0:
-        summaries = cuts.summarize(sliced, F.count("*").alias("rows"), F.count_if(~F.col("_on_cut")).alias("open"))
-        earlier = F.zeroifnull(_sum_before(F.col("rows"), Window.partitionBy("_group").orderBy("_slice")))
-        ranked = cuts.attach(ranked, summaries, F.struct(earlier.alias("earlier"), "open"))
-        ahead = F.col("_carried.earlier") + F.when(F.col("_on_cut"), F.col("_carried.open")).otherwise(0)
-        ranked = ranked.withColumn(name, _add(F.col(name), ahead).cast("int"))
-    return ranked.select(*rows.columns, name)
-
-
-def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
-    """The first ``count`` rows by ``order``, led by their ``position``. Tasks pass on only that many."""
-    first = rows.orderBy(*order).limit(count)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    slices = Slices(rows, by, order, [identity])
+    if not slices.needed:
+        return rows.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
 
+    sliced = slices.number(rows).withColumn("_lane", F.when(slices.on_cut, F.xxhash64(identity)))
+    ranked = sliced.withColumn(name, F.rank().over(Window.partitionBy(*by, "_slice", "_lane").orderBy(*order)))
+    summaries = slices.summarize(rows, F.count("*").alias("rows"), F.count_if(~slices.on_cut).alias("below_cut"))
+    earlier = sum_before("rows", Window.partitionBy("_group").orderBy("_slice"))
+    joined = slices.attach(ranked, summaries, F.struct(earlier.alias("earlier"), "below_cut"))
+    ahead = F.expr("_carried.earlier + IF(_lane IS NULL, 0, _carried.below_cut)")
+    return joined.select(*rows.columns, _add(F.col(name), ahead).cast("int").alias(name))
 
-class _Cuts:
-    """Sampled sort keys, frozen into the plan so that a recomputed task slices rows the same way."""
 
-    def __init__(
-        self, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], identity: Sequence[Column | str]
-    ):
-        spark = rows.sparkSession
-        self.group = F.struct(*by) if by else F.lit(0)
-        self.key = F.struct(self.group.alias("group"), F.struct(*order).alias("place"))
+def concat_in_order(
+    rows: DataFrame, text: str, separator: str, order: Order, by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """One row per group: its number of ``pieces``, and their ``text`` joined in ascending ``order``.
 
-        most = min(MAX_CUTS, CUTS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        drawn = rows.select(self.key.alias("key"), F.shiftrightunsigned(F.xxhash64(*identity), 1).alias("draw"))
-        sample = drawn.where(F.col("draw") < _HASH_RANGE // slice_rows(spark) - 1).orderBy("draw").limit(most)
-        self.count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list("key"), _EXACT_JSON)).collect()[0]
-        self._keys = F.sort_array(F.from_json(F.lit(as_json), ArrayType(drawn.schema["key"].dataType), _EXACT_JSON))
+    A large group is sorted and joined slice by slice, so its last task only strings a few texts together.
+    """
 
-    @property
-    def below(self) -> Column:
-        """The number of cuts that sort before the row, found by bisection: the row's slice."""
-        steps = [2**power for power in reversed(range(max(1, self.count.bit_length())))]
+    def joined(frame: DataFrame, groups: Sequence[str], keys: Order) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*keys, text)))[text]
+        return frame.groupBy(*groups).agg(F.sum("pieces").alias("pieces"), F.concat_ws(separator, in_order).alias(text))
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(self.above(passed + step - 1) < self.key, passed + step).otherwise(passed)
+    slices = Slices(rows if like is None else like, by, order)
+    pieces = rows.withColumn("pieces", F.lit(1))
+    if not slices.needed:
+        return joined(pieces, by, order)
+    return joined(joined(slices.number(pieces), [*by, "_slice"], order), by, ["_slice"])
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def above(self, slice_number: Column) -> Column:
-        """The cut that ends a slice; null for the last slice."""
-        return F.get(self._keys, slice_number)
+def top_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """The first ``count`` rows by ``order``, led by their ``position``. Tasks pass on only that many."""
+    first = rows.orderBy(*order).limit(count)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
-    def summarize(self, sliced: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate, per slice, the groups that touch one of its two cuts: two rows at most."""
-        lower, upper = self.above(F.col("_slice") - 1), self.above(F.col("_slice"))
-        touching = sliced.where(lower["group"].eqNullSafe(self.group) | upper["group"].eqNullSafe(self.group))
-        keyed = touching.withColumns({"_group": self.group, "_key": self.key})
-        return keyed.groupBy("_group", "_slice").agg(*aggregates)
 
-    def attach(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
-        """Give each row the ``_carried`` value of its group and slice; null if the group is uncut."""
-        corrections = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carried")))
-        return sliced.withColumn("_group", self.group).join(corrections, ["_group", "_slice"], "left").drop("_group")
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per key, ``columns`` of the last row by ``order``. Each task passes on one row per key."""
+    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_latest"))
+    return latest.select(*key, "_latest.*")

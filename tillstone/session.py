@@ -1,11 +1,12 @@
 """Building a Spark session, and running several of its jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -66,3 +67,8 @@ def run_concurrently(spark: SparkSession, jobs: Mapping[str, Callable[[], Result
     if failures:
         raise JobsFailed(failures) from next(iter(failures.values()))
     return {name: future.result() for name, future in futures.items()}
+
+
+def ship_library_with_tasks() -> None:
+    """Send the library's Python code along with the tasks that use it, so executors need no installed copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])

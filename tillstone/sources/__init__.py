@@ -1 +1 @@
-"""Where data comes from and goes to: declared tables, output schemas, files and scratch space."""
+"""Where data comes from and goes to: declared tables, output schemas, files, models and scratch space."""

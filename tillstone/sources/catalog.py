@@ -2,23 +2,24 @@
 
 Each table alternates between two folders. New content is written to the idle one and the catalog
 is then pointed at it, so a job may read the table it replaces, and a failed job changes nothing.
-A small JSON file beside the data lets a session without a metastore register the table again.
+A small JSON file beside the data lets a session without a metastore find the table again.
 """
 
 import json
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillstone.sources.files import write_and_read
 from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import scratch_folder, unique_name
+from tillstone.sources.tables import Table
 
 SIDES = ("blue", "green")
 DESCRIPTION_FILE = "_table.json"
-STAGED_FOLDER = "_staged"
-STAGED_MARKER = "_staged.state"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,10 @@ class _Description:
     def folder(self, table: str) -> str:
         return f"{table}.{SIDES[self.version % 2]}"
 
+    @property
+    def struct(self) -> StructType:
+        return StructType.fromJson(self.columns).toNullable()
+
 
 class Schema:
     """A catalog schema, created if missing. A table takes one writer at a time."""
@@ -49,20 +54,27 @@ class Schema:
         """A new, empty schema in the shared scratch space."""
         return cls(spark, unique_name(label), scratch_folder(spark, label))
 
+    def starting_from(self, folder: str, *tables: Table) -> "Schema":
+        """Let tables that the schema lacks start as those of ``folder``. They are copied when first changed."""
+        for table in tables:
+            if not self.has(table.name):
+                self._register(table.name, table.ddl, Folder(self.spark, table.path(folder)).uri)
+        return self
+
     def tables(self) -> list[str]:
         """The names of the schema's tables."""
-        listed = self.spark.sql(f"SHOW TABLES IN IDENTIFIER({_sql_text(self.name)})").where("NOT isTemporary")
-        stored = {entry.name.rpartition(".")[0] for entry in self.folder.entries() if entry.name.endswith(SIDES)}
-        return sorted({row.tableName for row in listed.collect()} | set(filter(self._describe, stored)))
+        listed = self.spark.sql(f"SHOW TABLES IN IDENTIFIER({_sql_text(self.name)})").collect()
+        stored = {name.rpartition(".")[0] for name in self.folder.names() if name.endswith(SIDES)}
+        return sorted({row.tableName for row in listed if not row.isTemporary} | set(filter(self._describe, stored)))
 
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._qualified(table)) or self._describe(table) is not None
+        return self._describe(table) is not None or self.spark.catalog.tableExists(f"{self.name}.{table}")
 
     def read(self, table: str) -> DataFrame:
         """The table's current content, with its columns in the order they were written."""
         description = self._describe(table)
         if description is None:
-            return self.spark.table(self._qualified(table))
+            return self.spark.table(f"{self.name}.{table}")
         return self._scan(description.folder(table), description)
 
     def properties(self, table: str) -> dict[str, object]:
@@ -79,30 +91,26 @@ class Schema:
     ) -> None:
         """Make ``rows`` the table's content and columns. They may be derived from the table itself."""
         old = self._describe(table)
-        new = _Description(
-            version=old.version + 1 if old else 0,
-            columns=rows.schema.jsonValue(),
-            partition_by=partition_by,
-            properties={**(old.properties if old else {}), **(properties or {})},
-        )
+        new = _Description(old.version + 1 if old else 0, rows.schema.jsonValue(), partition_by, dict(properties or {}))
         rows.write.parquet(self.folder.path(new.folder(table)), mode="overwrite", partitionBy=partition_by)
         self.folder.write_text(f"{new.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(new)))
-        self._register(table, new)
+        self._publish(table, new)
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Add rows to the table, creating it with the given partitioning if it is missing."""
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to the table, creating it if it is missing."""
         description = self._describe(table)
         if description is None:
-            self.replace(table, self.read(table).unionByName(rows) if self.has(table) else rows, partition_by)
-            return
-        target = self.folder.path(description.folder(table))
-        conformed = rows.to(self._columns(description))
-        conformed.write.parquet(target, mode="append", partitionBy=description.partition_by)
-        self._register(table, description)
-
-    def partitioned_by(self, table: str) -> str | None:
+            self.replace(table, self.read(table).unionByName(rows) if self.has(table) else rows)
+        else:
+            self._write_into(table, description, rows, "append")
+
+    def append_batch(self, table: str, rows: DataFrame, batch_column: str) -> None:
+        """Add rows that share a new value of ``batch_column``. Adding that batch again replaces it."""
         description = self._describe(table)
-        return description.partition_by if description else None
+        if description is None:
+            self.replace(table, rows, partition_by=batch_column)
+        else:
+            self._write_into(table, description, rows, "overwrite")
 
     def replace_partitions(self, table: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that occur in ``rewrite(current content)`` and leave the others.
@@ -111,52 +119,52 @@ class Schema:
         they are being moved in, the next call finishes that first, so no row is ever lost.
         """
         description = self._describe(table)
-        folder = description.folder(table)
-        staged, marker = f"{folder}/{STAGED_FOLDER}/rows", f"{folder}/{STAGED_MARKER}"
+        staged, marker = f"_staging/{table}.partitions", f"_staging/{table}.state"
 
         def move_in() -> None:
-            writer = self._scan(staged, description).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.folder.path(folder), mode="overwrite", partitionBy=description.partition_by)
-            self.folder.write_text(marker, "done")
+            self._write_into(table, description, self._scan(staged, description), "overwrite")
+            self.folder.write_text(marker, "moved in")
 
-        if self.folder.has(marker) and self.folder.read_text(marker) == "pending":
+        if self.folder.read_text(marker) == f"staged for version {description.version}":
             move_in()
-        rows = rewrite(self._scan(folder, description)).to(self._columns(description))
+        rows = rewrite(self.read(table)).to(description.struct)
         rows.write.parquet(self.folder.path(staged), mode="overwrite", partitionBy=description.partition_by)
-        self.folder.write_text(marker, "pending")
+        self.folder.write_text(marker, f"staged for version {description.version}")
         move_in()
-        self._register(table, description)
 
-    def _qualified(self, table: str) -> str:
-        return f"{self.name}.{table}"
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into working space, in place of what was last staged under ``name``."""
+        return write_and_read(rows, self.folder.path(f"_staging/{name}"), self.spark)
 
     def _describe(self, table: str) -> _Description | None:
         """The newest complete version of a table, or None if this class never wrote it."""
         complete = []
-        for name in (f"{table}.{side}/{DESCRIPTION_FILE}" for side in SIDES):
-            if self.folder.has(name) and (text := self.folder.read_text(name)):
-                complete.append(_Description(**json.loads(text)))
+        for side in SIDES:
+            with suppress(json.JSONDecodeError):
+                text = self.folder.read_text(f"{table}.{side}/{DESCRIPTION_FILE}")
+                complete.append(_Description(**json.loads(text or "")))
         return max(complete, key=lambda description: description.version, default=None)
 
-    @staticmethod
-    def _columns(description: _Description) -> StructType:
-        return StructType.fromJson(description.columns).toNullable()
-
     def _scan(self, folder: str, description: _Description) -> DataFrame:
-        columns = self._columns(description)
-        rows = self.spark.read.schema(columns).parquet(self.folder.path(folder))
-        return rows.select(*columns.names) if description.partition_by else rows
-
-    def _register(self, table: str, description: _Description) -> None:
-        name = f"IDENTIFIER({_sql_text(self._qualified(table))})"
-        partitioning = f"PARTITIONED BY ({description.partition_by})" if description.partition_by else ""
-        location = _sql_text(self.folder.path(description.folder(table)))
+        rows = self.spark.read.schema(description.struct).parquet(self.folder.path(folder))
+        return rows.selectExpr(*description.struct.names) if description.partition_by else rows
+
+    def _write_into(self, table: str, description: _Description, rows: DataFrame, mode: str) -> None:
+        writer = rows.to(description.struct).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path(description.folder(table)), mode=mode, partitionBy=description.partition_by)
+        self._publish(table, description)
+
+    def _publish(self, table: str, description: _Description) -> None:
+        location = self.folder.path(description.folder(table))
+        self._register(table, description.struct.toDDL(), location, description.partition_by)
+
+    def _register(self, table: str, columns: str, location: str, partition_by: str | None = None) -> None:
+        name = f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
+        partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({self._columns(description).toDDL()}) USING parquet {partitioning} LOCATION {location}"
-        )
-        if description.partition_by:
-            self.spark.catalog.recoverPartitions(self._qualified(table))
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_sql_text(location)}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
 
 
 def _sql_text(value: str) -> str:

@@ -1,22 +1,33 @@
-"""Small single files, such as markers and one-page reports, on any file system Spark can reach."""
+"""Small single files, such as markers, locks and one-page reports, on any file system Spark can reach."""
 
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+LOCK_FOLDER = "_lock"
+LOCK_LEASE_SECONDS = 600
+
+
+class FolderLocked(RuntimeError):
+    """Another run is writing to the folder."""
+
 
 @dataclass(frozen=True)
 class FolderEntry:
     name: str
     size_bytes: int
-    modified_ms: int
 
 
 class Folder:
-    """A folder reached through the session's Hadoop configuration. Tables never go through this."""
+    """A folder reached through the session's Hadoop configuration. Tables' rows never go through this."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         unqualified = self._new_path(path)
         self._file_system = unqualified.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._file_system.makeQualified(unqualified).toString()
@@ -29,10 +40,13 @@ class Folder:
         return self
 
     def has(self, name: str) -> bool:
-        return self._file_system.exists(self._new_path(self.path(name)))
+        return self._file_system.exists(self._child(name))
 
-    def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._new_path(self.path(name)))
+    def read_text(self, name: str) -> str | None:
+        """The content of a UTF-8 file, or None if there is none."""
+        if not self.has(name):
+            return None
+        stream = self._file_system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -40,17 +54,58 @@ class Folder:
 
     def write_text(self, name: str, text: str = "") -> None:
         """Write a UTF-8 file, replacing one of that name."""
-        stream = self._file_system.create(self._new_path(self.path(name)), True)
+        stream = self._file_system.create(self._child(name), True)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
 
+    def names(self) -> list[str]:
+        """What lies directly in the folder, in order, without the hidden names that Spark skips too."""
+        found = (status.getPath().getName() for status in self._file_system.listStatus(self._new_path(self.uri)))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
     def entries(self) -> list[FolderEntry]:
-        """What lies directly in the folder, by name. A subfolder has the size of its content."""
-        found = []
-        for status in self._file_system.listStatus(self._new_path(self.uri)):
-            path = status.getPath()
-            size = self._file_system.getContentSummary(path).getLength() if status.isDirectory() else status.getLen()
-            found.append(FolderEntry(path.getName(), size, status.getModificationTime()))
-        return sorted(found, key=lambda entry: entry.name)
+        """The ``names`` with their sizes. A subfolder has the size of its content."""
+        summary = self._file_system.getContentSummary
+        return [FolderEntry(name, summary(self._child(name)).getLength()) for name in self.names()]
+
+    @contextmanager
+    def locked(self, lease_seconds: float = LOCK_LEASE_SECONDS) -> Iterator[None]:
+        """Keep other runs out for the length of a block, or raise ``FolderLocked``.
+
+        The holder keeps touching a numbered lock file and removes it at the end. The file of a run
+        that was killed goes stale after the lease, and the next run competes for the following number.
+        """
+        locks = Folder(self._spark, self.path(LOCK_FOLDER)).create()
+        held = locks.names()
+        mine = f"{len(held):06d}"
+        if any(locks._age_seconds(name) < lease_seconds for name in held) or not locks._create_if_absent(mine):
+            raise FolderLocked(f"another run is writing to {self.uri}")
+
+        finished = threading.Event()
+
+        def renew() -> None:
+            while not finished.wait(lease_seconds / 4):
+                locks.write_text(mine)
+
+        heartbeat = threading.Thread(target=renew, daemon=True)
+        heartbeat.start()
+        try:
+            yield
+        finally:
+            finished.set()
+            heartbeat.join()
+            self._file_system.delete(locks._child(mine), False)
+
+    def _child(self, name: str):
+        return self._new_path(self.path(name))
+
+    def _age_seconds(self, name: str) -> float:
+        return time.time() - self._file_system.getFileStatus(self._child(name)).getModificationTime() / 1000
+
+    def _create_if_absent(self, name: str) -> bool:
+        # On a local disk Hadoop looks first and creates afterwards; Java does both in one step.
+        if self.uri.startswith("file:"):
+            return self._spark._jvm.java.io.File(self._child(name).toUri()).createNewFile()
+        return self._file_system.createNewFile(self._child(name))

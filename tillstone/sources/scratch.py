@@ -1,5 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -14,8 +16,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Where the setting is missing, a local session falls back to a temporary folder. A cluster does
-    not, because its executors could not see such a folder.
+    Where the setting is missing, a local session falls back to a temporary folder that lasts as long
+    as the process. A cluster does not, because its executors could not see such a folder.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -27,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 def _local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.mkdtemp(prefix="tillstone-")
+    folder = tempfile.mkdtemp(prefix="tillstone-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def unique_name(label: str) -> str:

@@ -35,8 +35,15 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f'{field.name} {field.type} COMMENT "{field.comment}"' for field in self.fields)
 
+    def path(self, folder: str) -> str:
+        return f"{folder}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return spark.read.schema(self.ddl).parquet(f"{folder}/{self.name}.parquet")
+        return spark.read.schema(self.ddl).parquet(self.path(folder))
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.fields)
+        return spark.sql(f"SELECT {nulls} LIMIT 0")
 
     def read_stream(self, spark: SparkSession, folder: str, **options: object) -> DataFrame:
         """The table's files as a stream; ``options`` are those of Spark's file stream source."""

@@ -1,0 +1,59 @@
+"""Starting a stream whose progress is saved beside its output table, and upserting its batches."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillstone.operators.joins import upserted
+from tillstone.session import overridden
+from tillstone.sources.catalog import Schema
+
+# Used where the session has no value of its own.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def start_stream(
+    rows: DataFrame,
+    mode: str,
+    save_batch: Callable[[DataFrame, int], None],
+    schema: Schema,
+    table: str,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start or resume the stream that feeds ``table``. ``save_batch`` may be given its last batch again.
+
+    With ``every``, such as '5 minutes', it keeps running. Without, it stops once it has caught up.
+    """
+    spark = schema.spark
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    writer = rows.writeStream.outputMode(mode).foreachBatch(save_batch)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with overridden(spark, unset):
+        return writer.start(checkpointLocation=schema.folder.path(f"_progress/{table}"))
+
+
+def upsert(
+    schema: Schema, table: str, changes: DataFrame, key: Sequence[str], month_column: str | None = None
+) -> None:
+    """Put ``changes`` in place of the table's rows with the same key. Doing so twice does no harm.
+
+    With ``month_column``, which has to be part of the key, only the months that change are rewritten.
+    """
+    if not schema.has(table):
+        schema.replace(table, changes, partition_by=month_column)
+        return
+    changes = schema.stage(table, changes)
+    if month_column is None:
+        if not changes.isEmpty():
+            schema.replace(table, upserted(schema.read(table), changes, key))
+    elif months := [month for (month,) in changes.select(month_column).distinct().collect()]:
+        schema.replace_partitions(table, lambda rows: upserted(rows.where(F.col(month_column).isin(months)), changes, key))
