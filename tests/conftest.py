@@ -1,14 +1,16 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.support import write_tables
-from tillstone.operators.ordering import HOT_ROWS_SETTING
-from tillstone.session import build_session, overridden
+from tillstone.operators.sampling import HOT_ROWS_SETTING
+from tillstone.session import JobsFailed, build_session, overridden
 from tillstone.sources.catalog import Schema
+from tillstone.sources.folders import Folder
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +66,24 @@ def folder(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def schema(spark: SparkSession) -> Schema:
     return Schema.scratch(spark, "test")
+
+
+@pytest.fixture
+def stop_at(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], AbstractContextManager]:
+    """A block whose job is stopped just before it would write the marker file with the given ending."""
+
+    @contextmanager
+    def stopping(ending: str) -> Iterator[None]:
+        write_text = Folder.write_text
+
+        def write_or_stop(folder: Folder, name: str, text: str = "") -> None:
+            if name.endswith(ending):
+                raise InterruptedError(name)
+            write_text(folder, name, text)
+
+        with monkeypatch.context() as patched, pytest.raises((InterruptedError, JobsFailed)) as raised:
+            patched.setattr(Folder, "write_text", write_or_stop)
+            yield
+        assert isinstance(raised.value.__cause__ or raised.value, InterruptedError)
+
+    return stopping

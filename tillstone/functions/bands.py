@@ -1,4 +1,4 @@
-"""Named bands over a count of days, such as recency of the last visit or length of membership."""
+"""Named bands over a number, such as the days since the last visit or the days of membership."""
 
 from dataclasses import dataclass, replace
 
@@ -21,10 +21,10 @@ class Bands:
         """The same bands under other names."""
         return replace(self, labels=labels)
 
-    def number(self, value: Column) -> Column:
-        """The place, from 1, of the band a value falls in. Group by this and label afterwards."""
-        fitting = [F.when(value <= limit, number) for number, limit in enumerate(self.limits, 1)]
-        return F.coalesce(*fitting, F.lit(len(self.labels)))
+    def number(self, column: str) -> Column:
+        """The place, from 1, of the band a column's value falls in. Group by this and label afterwards."""
+        fitting = " ".join(f"WHEN {column} <= {limit} THEN {number}" for number, limit in enumerate(self.limits, 1))
+        return F.expr(f"CASE {fitting} ELSE {len(self.labels)} END")
 
     def label(self, number: Column | str) -> Column:
         """The name of the band with that place."""

@@ -1,40 +1,47 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV lines: one pattern checks how a whole line is written, then it is split.
 
-Spark's own reader forgives too much for an intake check: it accepts '1e3', ' 7' and 'NaN' as
+Spark's own reader forgives too much for an intake check: it takes '1e3', ' 7' and 'NaN' for
 numbers, and does not tell a line with too few fields from one with a bad value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted field, in which a quote is doubled, or else anything up to the next comma.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+# A quoted field, in which a quote is doubled, or else anything up to the next comma that opens no quote.
+ANY_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
-# Per format: how a value must be written, and how it is converted once it is.
+# How a value of each format is written.
 _YEAR = "(?!0000)[0-9]{4}"
-FORMATS = {
-    "int": ("-?[0-9]+", "try_cast({} AS INT)"),
-    "bigint": ("-?[0-9]+", "try_cast({} AS BIGINT)"),
-    "double": ("-?[0-9]+([.][0-9]+)?", "nullif(nullif(double({}), double('inf')), double('-inf'))"),
-    "date": (_YEAR + "-[0-9]{2}-[0-9]{2}", "try_cast({} AS DATE)"),
-    "month": (_YEAR + "-[0-9]{2}", "try_cast({} AS DATE)"),
+VALUE_PATTERNS = {
+    "int": "-?[0-9]++",
+    "bigint": "-?[0-9]++",
+    "double": r"-?0*[0-9]{1,308}+(?:\.[0-9]++)?",
+    "date": _YEAR + "-[0-9]{2}-[0-9]{2}",
+    "month": _YEAR + "-[0-9]{2}",
 }
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, unquoted and untrimmed. A stray or unclosed quote is an ordinary character."""
+def field_pattern(form: str, required: bool = False) -> str:
+    """A field, quoted or not, that holds a 'string' or one of ``VALUE_PATTERNS``; it may be empty unless required."""
+    if form == "string":
+        return ANY_FIELD
+    value = VALUE_PATTERNS[form] if required else f"(?:{VALUE_PATTERNS[form]})?"
+    return f'(?>"{value}"|{value})'
 
-    def unquoted(field: Column) -> Column:
-        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), inside).otherwise(field)
 
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+def line_pattern(fields: Sequence[str]) -> str:
+    """A whole line of exactly these fields."""
+    return rf"\A{','.join(fields)}\z"
 
 
-def typed_field(text: str, form: str) -> str:
-    """SQL for the value of a field in one of ``FORMATS`` or as 'string'; null if it is empty or does not fit."""
-    if form == "string":
-        return f"nullif({text}, '')"
-    pattern, conversion = FORMATS[form]
-    return rf"IF({text} RLIKE r'\A{pattern}\z', {conversion.format(text)}, NULL)"
+def split_fields(line: str) -> Column:
+    """The fields of a line that fits a ``line_pattern``: unquoted, untrimmed, and null where empty."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.transform(F.when(F.col(line).contains('"'), around_quotes).otherwise(F.split(line, ",")), unquoted)

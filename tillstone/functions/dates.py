@@ -1,46 +1,44 @@
-"""Calendar expressions."""
+"""Calendar expressions. Conditions are SQL texts that compare a bare column, so a Parquet scan can apply them."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-
-def days_since(day: Column | str, as_of: date) -> Column:
-    """Days from ``day`` to ``as_of``; negative for days in the future."""
-    return F.datediff(F.lit(as_of), day)
+def older_than(day: str, days: int, as_of: date) -> str:
+    """The condition that ``day`` is more than ``days`` before ``as_of``."""
+    return f"{day} < DATE '{as_of - timedelta(days=days)}'"
 
 
-def older_than(day: str, days: int, as_of: date) -> Column:
-    """Whether ``day`` is more than ``days`` before ``as_of``, in a form a Parquet scan can apply."""
-    return F.col(day) < F.lit(as_of - timedelta(days=days))
+def in_years(day: str, first: int, last: int | None = None) -> str:
+    """The condition that ``day`` is in the given years."""
+    return f"({day} >= DATE '{first}-01-01' AND {day} <= DATE '{last or first}-12-31')"
 
 
-def in_years(day: str, first: int, last: int | None = None) -> Column:
-    """Whether ``day`` is in the given years, as a date range that prunes files and partitions."""
-    return F.col(day).between(date(first, 1, 1), date(last or first, 12, 31))
+def days_since(day: str, as_of: date) -> Column:
+    """Days from ``day`` to ``as_of``; negative for days in the future."""
+    return F.expr(f"datediff(DATE '{as_of}', {day})")
 
 
 def month_of(moment: str) -> Column:
     """The first day of a timestamp's month."""
-    return F.trunc(F.col(moment).cast("date"), "month")
+    return F.expr(f"trunc(date({moment}), 'month')")
 
 
 def quarter_label(day: str) -> Column:
     """A date's calendar quarter, written like '2025-Q3'."""
-    return F.concat_ws("-Q", F.year(day), F.quarter(day))
+    return F.expr(f"concat(year({day}), '-Q', quarter({day}))")
 
 
 def month_name(month_number: str) -> Column:
     """'Jan' for 1 up to 'Dec' for 12."""
-    return F.elt(month_number, *map(F.lit, MONTH_NAMES))
+    return F.expr(f"monthname(make_date(2000, {month_number}, 1))")
 
 
 def hour_of(moment: str) -> Column:
     """A zone-less timestamp cut to the hour. ``date_trunc`` would pass it through the session's zone."""
-    return F.expr(f"timestampadd(HOUR, hour({moment}), CAST(CAST({moment} AS DATE) AS TIMESTAMP_NTZ))")
+    return F.expr(f"timestampadd(HOUR, hour({moment}), CAST(date({moment}) AS TIMESTAMP_NTZ))")
 
 
 def microseconds_between(start: str, end: str) -> Column:

@@ -4,6 +4,8 @@ Amounts are doubles with at most two decimals. They are added up as whole cents
 whole numbers add exactly up to 2**53, so a total does not depend on row order or partitioning,
 and equal totals really tie. Unlike a decimal this keeps the aggregation buffer a primitive, and
 unlike a long it cannot overflow: past 90 trillion it rounds, as the double result would anyway.
+
+Amounts are named by column, and ``where`` is an SQL condition on the rows to include.
 """
 
 from pyspark.sql import Column
@@ -13,40 +15,40 @@ THOUSAND = 1_000
 MILLION = 1_000_000
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _cents(amount: str, where: str | None = None) -> str:
+    return f"IF({where}, {_cents(amount)}, NULL)" if where else f"rint({amount} * 100)"
 
 
-def cents(amount: Column | str) -> Column:
+def cents(amount: str) -> Column:
     """An amount as a whole number of cents."""
-    return F.rint(_column(amount) * 100)
+    return F.expr(_cents(amount))
 
 
-def total(amount: Column | str) -> Column:
+def total(amount: str, where: str | None = None) -> Column:
     """The exact sum of an amount; null without values."""
-    return F.sum(cents(amount)) / 100
+    return F.expr(f"sum({_cents(amount, where)}) / 100")
 
 
-def total_or_zero(amount: Column | str) -> Column:
+def total_or_zero(amount: str, where: str | None = None) -> Column:
     """The exact sum of an amount; 0 without values."""
-    return F.zeroifnull(total(amount))
+    return F.expr(f"coalesce(sum({_cents(amount, where)}), 0) / 100")
 
 
-def mean(amount: Column | str) -> Column:
+def mean(amount: str, where: str | None = None) -> Column:
     """The unrounded mean of an amount; null without values."""
-    return F.avg(cents(amount)) / 100
+    return F.expr(f"avg({_cents(amount, where)}) / 100")
+
+
+def added(first: str, second: str) -> Column:
+    """The exact sum of two amounts in one row, nulls counting as 0."""
+    return F.expr(f"(coalesce({_cents(first)}, 0) + coalesce({_cents(second)}, 0)) / 100")
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percent of ``whole``; null if that is null or zero."""
-    return F.try_divide(_column(part) * 100, whole)
+    return F.try_divide(F.expr(f"{part} * 100D") if isinstance(part, str) else part * 100.0, whole)
 
 
-def growth_pct(before: Column | str, after: Column | str) -> Column:
+def growth_pct(before: str, after: str) -> Column:
     """The percent change from ``before`` to ``after``; growth from zero is null."""
-    return percent(_column(after) - _column(before), before)
-
-
-def added(first: str, second: str) -> Column:
-    """The exact sum of two amounts in one row, nulls counting as 0."""
-    return F.expr(f"(rint(zeroifnull({first}) * 100) + rint(zeroifnull({second}) * 100)) / 100")
+    return F.expr(f"try_divide(({after} - {before}) * 100, {before})")

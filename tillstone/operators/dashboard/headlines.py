@@ -16,18 +16,15 @@ def executive_summary(sales: DataFrame, members: DataFrame, period: ReportPeriod
     """
     revenues = sales.agg(
         total("revenue").alias("total_revenue"),
-        *(
-            total(F.when(in_years("month", year), F.col("revenue"))).alias(f"revenue_{year}")
-            for year in (period.year, period.year - 1)
-        ),
+        *(total("revenue", in_years("month", year)).alias(f"revenue_{year}") for year in (period.year, period.year - 1)),
     )
-    premium_spend = total(F.when(F.col("membership_tier") == PREMIUM_TIER, F.col("lifetime_spend")))
+    premium_spend = total("lifetime_spend", f"membership_tier = '{PREMIUM_TIER}'")
     membership = members.agg(
         F.count("*").alias("total_customers"),
         mean("lifetime_spend").alias("avg_ltv"),
         percent(premium_spend, total("lifetime_spend")).alias("inner_circle_revenue_pct"),
-        F.count_if(~older_than("last_visit_date", ACTIVE_DAYS, period.as_of)).alias("active_customers"),
-        F.count_if(older_than("last_visit_date", AT_RISK_DAYS, period.as_of)).alias("at_risk_customers"),
+        F.count_if(~F.expr(older_than("last_visit_date", ACTIVE_DAYS, period.as_of))).alias("active_customers"),
+        F.count_if(F.expr(older_than("last_visit_date", AT_RISK_DAYS, period.as_of))).alias("at_risk_customers"),
     )
     return beside(revenues, membership)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.ordering import hot_group_rows
+from tillstone.operators.sampling import hot_group_rows
 
 # Any key outside the most frequent 4,096 holds less than 1/4,096 of the rows and needs no salt.
 MAX_HOT_KEYS = 4_096

@@ -26,14 +26,14 @@ def revenue_forecast(sales: DataFrame, first_month: date, months: int = 3) -> Da
     over all stores, so a short series borrows them and only has to supply its own level.
     """
     targets = [month_start(first_month, later) for later in range(months)]
-    is_past = F.col("month") < first_month
+    is_past = f"month < DATE '{first_month}'"
     series = materialize(
         rolled_up(sales.where("category IS NOT NULL AND revenue IS NOT NULL"), "store_id", "category", "month")
         .groupBy("store_id", "category")
         .agg(
-            F.collect_list(F.when(is_past, F.struct("month", "revenue"))).alias("history"),
-            F.map_from_entries(F.collect_list(F.when(~is_past, F.struct("month", "revenue")))).alias("actuals"),
-            mean(F.when(is_past, F.col("revenue"))).alias("baseline_revenue"),
+            F.expr(f"collect_list(struct(month, revenue)) FILTER (WHERE {is_past}) AS history"),
+            F.expr(f"map_from_entries(collect_list(struct(month, revenue)) FILTER (WHERE NOT {is_past})) AS actuals"),
+            mean("revenue", is_past).alias("baseline_revenue"),
         )
         .where("baseline_revenue IS NOT NULL")
     )

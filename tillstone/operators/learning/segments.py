@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.business import SPEND_COLUMNS
+from tillstone.sources.scratch import materialize
 
 SEGMENTS = 5
 
@@ -23,7 +24,7 @@ def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataF
     A pass is one aggregation whose result is a few numbers per segment. The sample is chosen by a
     hash of the id, so the grouping does not depend on row order or partitioning.
     """
-    profiles = _profiles(members)
+    profiles = materialize(_profiles(members))
     sample = profiles.orderBy(F.xxhash64("customer_id")).limit(SEED_SAMPLE).select(*SPEND_COLUMNS).toArrow()
     centres = _seed_centres(np.column_stack(sample.columns), segments)
     means, _ = _one_pass(profiles, centres, centres)
@@ -34,8 +35,8 @@ def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataF
             break
         centres, means = proposed, next_means
 
-    assigned = profiles.withColumn("segment", _nearest(centres))
-    return assigned.select("customer_id", "segment", F.sqrt(F.get(_distances(means), "segment")).alias("distance"))
+    assigned = _with_nearest(profiles, "segment", centres)
+    return assigned.select("customer_id", "segment", _distance_from(means).alias("distance"))
 
 
 def _profiles(members: DataFrame) -> DataFrame:
@@ -45,24 +46,30 @@ def _profiles(members: DataFrame) -> DataFrame:
     return spending.selectExpr("customer_id", *(f"coalesce({name} / spend, 0) AS {name}" for name in SPEND_COLUMNS))
 
 
-def _distances(centres: np.ndarray) -> Column:
-    """The squared distance of a profile from each centre."""
-    sums = [
-        " + ".join(f"pow({name} - {share!r}D, 2)" for name, share in zip(SPEND_COLUMNS, centre))
-        for centre in centres.tolist()
-    ]
-    return F.expr(f"array({', '.join(sums)})")
+def _with_nearest(profiles: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
+    """Add the number of the nearest centre: the one with the least |centre|² - 2 profile·centre."""
+
+    def cost(centre: list[float]) -> str:
+        products = (f"{2 * share!r}D * {column}" for column, share in zip(SPEND_COLUMNS, centre))
+        return " - ".join([f"{sum(share**2 for share in centre)!r}D", *products])
 
+    costed = profiles.withColumn("costs", F.expr(f"array({', '.join(map(cost, centres.tolist()))})"))
+    return costed.withColumn(name, F.expr("int(array_position(costs, array_min(costs))) - 1")).drop("costs")
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+def _distance_from(centres: np.ndarray) -> Column:
+    """The distance of a profile from the centre of its ``segment``."""
+    squares = [
+        f"pow({column} - get(array({', '.join(f'{share!r}D' for share in shares)}), segment), 2)"
+        for column, shares in zip(SPEND_COLUMNS, centres.T.tolist())
+    ]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def _one_pass(profiles: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, float]:
     """The mean profile around each centre that has members, and the share who were nearest another before."""
     groups = (
-        profiles.withColumns({"segment": _nearest(centres), "earlier": _nearest(earlier)})
+        _with_nearest(_with_nearest(profiles, "segment", centres), "earlier", earlier)
         .groupBy("segment")
         .agg(F.count("*"), F.expr("count_if(segment <> earlier)"), F.array(*map(F.avg, SPEND_COLUMNS)))
         .collect()
@@ -78,7 +85,7 @@ def _topped_up(profiles: DataFrame, centres: np.ndarray, segments: int) -> np.nd
     """While a segment is unused, the profile farthest from all centres becomes one more."""
     if len(centres) == segments:
         return centres
-    apart = profiles.withColumn("gap", F.array_min(_distances(centres))).where("gap > 1e-20")
+    apart = _with_nearest(profiles, "segment", centres).withColumn("gap", _distance_from(centres)).where("gap > 1e-7")
     farthest = apart.orderBy(F.desc("gap"), "customer_id").select(*SPEND_COLUMNS).take(1)
     return np.vstack([centres, *farthest])
 

@@ -30,9 +30,9 @@ DETAILED_RECENCY = Bands(
 
 def recency_bands(members: DataFrame, as_of: date, bands: Bands) -> DataFrame:
     """Members and their spend per occupied band. Future visits count in the first, unknown ones in the last."""
-    days = days_since("last_visit_date", as_of)
-    banded = members.groupBy(bands.number(days).alias("band")).agg(
-        F.min(days).alias("min_days"),
+    absences = members.withColumn("days", days_since("last_visit_date", as_of))
+    banded = absences.groupBy(bands.number("days").alias("band")).agg(
+        F.min("days").alias("min_days"),
         F.count("*").alias("customers"),
         mean("lifetime_spend").alias("avg_ltv"),
         total("lifetime_spend").alias("spend"),
@@ -56,7 +56,7 @@ def activity_status_detailed(members: DataFrame, as_of: date) -> DataFrame:
 
 
 def _valuable_and_lapsing(members: DataFrame, as_of: date, days: int, spend: float) -> DataFrame:
-    chosen = members.where(older_than("last_visit_date", days, as_of) & (F.col("lifetime_spend") > spend))
+    chosen = members.where(older_than("last_visit_date", days, as_of)).where(f"lifetime_spend > {spend}")
     return chosen.withColumn("days_since_visit", days_since("last_visit_date", as_of))
 
 

@@ -29,7 +29,7 @@ def revenue_concentration(members: DataFrame) -> DataFrame:
         {"customers": F.col("place") - start, "cents": F.when(start < F.col("valued_rows"), own_cents)}
     )
     return segments.where("customers > 0").select(
-        SEGMENTS.label(SEGMENTS.number(F.col("mark"))).alias("segment"),
+        SEGMENTS.label(SEGMENTS.number("mark")).alias("segment"),
         "customers",
         (F.col("cents") / 100).alias("segment_spend"),
         percent("cents", "all_cents").alias("pct_of_total"),

@@ -62,7 +62,8 @@ def category_spend_by_tier(members: DataFrame) -> DataFrame:
 
 def tenure_analysis(members: DataFrame, as_of: date, bands: Bands = TENURE) -> DataFrame:
     """Members, mean spend and mean visits per band of tenure. Unknown joining dates count as the longest."""
-    banded = members.groupBy(bands.number(days_since("member_since", as_of)).alias("bucket_order")).agg(
+    tenures = members.withColumn("days", days_since("member_since", as_of))
+    banded = tenures.groupBy(bands.number("days").alias("bucket_order")).agg(
         F.count("*").alias("customers"),
         mean("lifetime_spend").alias("avg_ltv"),
         F.avg("total_visits").alias("avg_visits"),
@@ -101,6 +102,6 @@ def members_per_store(members: DataFrame, as_of: date) -> DataFrame:
     return members.groupBy(F.col("home_club_id").alias("store_id")).agg(
         F.count("*").alias("members"),
         total("lifetime_spend").alias("member_value"),
-        F.count_if(at_risk).alias("at_risk_members"),
-        total(F.when(at_risk, F.col("lifetime_spend"))).alias("value_at_risk"),
+        F.count_if(F.expr(at_risk)).alias("at_risk_members"),
+        total("lifetime_spend", at_risk).alias("value_at_risk"),
     )

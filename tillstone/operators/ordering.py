@@ -9,7 +9,6 @@ cuts fall, and without large groups the plan is a plain window.
 The input is read up to three times and shuffled once, so materialize it if it is costly to compute.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,25 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-HOT_ROWS_SETTING = "spark.tillstone.hotGroupRows"
-DEFAULT_HOT_ROWS = 100_000
-
-# A group is cut if this many of its keys are sampled. The sample bounds all that is collected or broadcast here.
-HITS_PER_HOT_GROUP = 6
-SAMPLE_PER_SHUFFLE_PARTITION = 32
-MAX_SAMPLE = 65_535
+from tillstone.operators.sampling import frequent, sample_keys
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-_DRAW_BITS = 52
 
 Order = Sequence[Column | str]
 
 
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which a group is worth spreading over several tasks."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-
-
 def descending(number: str) -> list[Column]:
     """Ascending sort keys that put a numeric column in descending order, nulls last."""
     return [F.isnull(number), F.lit(0) - F.col(number)]
@@ -44,29 +31,19 @@ def descending(number: str) -> list[Column]:
 class Slices:
     """Cuts through the large groups of a frame, fixed once so that a repeated task cuts the same way.
 
-    ``identity`` tells rows apart for sampling; by default the group and the sort keys do.
+    ``identity`` tells rows apart for sampling; by default the group and the sort keys do. The size of
+    the sample bounds everything that is collected or broadcast here.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, identity: Order = ()):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, identity: str | None = None):
         self._group = F.struct(*by) if by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
 
-        draw = F.shiftrightunsigned(F.xxhash64(*(identity or [self._key])), 64 - _DRAW_BITS)
-        drawn = rows.select(self._key.alias("key"), draw.alias("draw"))
-        size = min(MAX_SAMPLE, SAMPLE_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        sample = (
-            drawn.where(f"draw < {2**_DRAW_BITS * HITS_PER_HOT_GROUP // hot_group_rows(spark)}")
-            .orderBy("draw")
-            .limit(size)
-            .select(F.explode(F.sort_array(F.collect_set("key"))).alias("key"))
-            .select(F.xxhash64("key.group"), F.to_json("key", _EXACT_JSON))
-            .collect()
-        )
-        hits = Counter(group for group, _ in sample)
-        self._hot_groups = {group for group, count in hits.items() if count >= HITS_PER_HOT_GROUP}
-        self._cuts = [key for group, key in sample if group in self._hot_groups]
-        self._cuts_type = ArrayType(drawn.schema["key"].dataType)
+        sample = sample_keys(rows, self._key, F.col(identity) if identity else self._key)
+        drawn = sample.select(F.xxhash64("key.group"), F.to_json("key", _EXACT_JSON)).collect()
+        self._hot_groups = frequent(group for group, _ in drawn)
+        self._cuts = [key for group, key in drawn if group in self._hot_groups]
+        self._cuts_type = ArrayType(sample.schema["key"].dataType)
 
     @property
     def needed(self) -> bool:
@@ -214,7 +191,7 @@ def with_rank(rows: DataFrame, name: str, order: Order, identity: str, by: Seque
     Rows that tie with a cut all have the same rank, so they need not meet. They are scattered by the
     unique column ``identity``, and even a huge tie is spread over many tasks.
     """
-    slices = Slices(rows, by, order, [identity])
+    slices = Slices(rows, by, order, identity)
     if not slices.needed:
         return rows.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(*order)))
 

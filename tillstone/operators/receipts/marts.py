@@ -6,60 +6,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.business import CATEGORIES, SPEND_COLUMNS, spend_column
-from tillstone.functions.dates import days_since, month_of
+from tillstone.functions.dates import days_since
 from tillstone.functions.money import added, total_or_zero
-from tillstone.sources.tables import MEMBERS, RECEIPT_LINES
+from tillstone.operators.receipts.lines import HAS_CARD, unique_lines, with_sale_dates
+from tillstone.sources.tables import MEMBERS, SALES
 
 DAYS_PER_YEAR = 365
 
 
-def unique_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each line once, with its key and only the given columns.
-
-    Copies agree in every column, so this is a plain hash aggregation. Each task drops the copies it
-    sees, and the rest spread evenly however hot a receipt, card or store is.
-    """
-    return lines.select(*RECEIPT_LINES.key, *columns).distinct()
-
-
-def sale_date() -> Column:
-    """The day of a line's sale."""
-    return F.col("sold_at").cast("date").alias("sold_on")
-
-
-def monthly_sales_measures(transactions: Column) -> list[Column]:
-    """The aggregates of the monthly sales table. Where returns outweigh sales, a sum is raised to 0."""
+def monthly_sales_measures() -> list[Column]:
+    """The monthly sales table's aggregates over ``unique_lines``. Where returns outweigh sales, a sum is 0."""
     return [
         F.greatest(total_or_zero("amount"), F.lit(0.0)).alias("revenue"),
-        transactions.alias("transaction_count"),
-        F.greatest(F.sum("quantity"), F.lit(0)).alias("units_sold"),
+        F.expr("count_if(opens_receipt) AS transaction_count"),
+        F.expr("greatest(sum(quantity), 0) AS units_sold"),
     ]
 
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """Revenue, receipts and units per store, month of sale and category."""
-    unique = unique_lines(lines, "store_id", month_of("sold_at").alias("month"), "category", "quantity", "amount")
-    return unique.groupBy("store_id", "month", "category").agg(*monthly_sales_measures(F.count_distinct("receipt_id")))
+    unique = unique_lines(with_sale_dates(lines), SALES.key, ["quantity", "amount"])
+    return unique.groupBy(*SALES.key).agg(*monthly_sales_measures())
 
 
-def card_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each line for which a card was shown, once, with the card, the amount and the given columns."""
-    return unique_lines(lines.where("customer_id IS NOT NULL"), "customer_id", "amount", *columns)
+def card_lines(lines: DataFrame, *details: str, like: DataFrame | None = None) -> DataFrame:
+    """The ``unique_lines`` for which a card was shown, with the card, the amount and the given columns."""
+    carded = with_sale_dates(lines).where(HAS_CARD)
+    return unique_lines(carded, ["customer_id"], ["amount", *details], like=lines if like is None else like)
 
 
 def category_spends() -> list[Column]:
     """One aggregate per standard category, named like the member table's spend columns."""
-    return [
-        total_or_zero(F.expr(f"IF(category = '{category}', amount, NULL)")).alias(spend_column(category))
-        for category in CATEGORIES
-    ]
+    return [total_or_zero("amount", f"category = '{category}'").alias(spend_column(category)) for category in CATEGORIES]
 
 
 def card_totals(unique: DataFrame, *further: Column) -> DataFrame:
     """Per card: spend, visits, and first and last day. Joining members only after this defuses hot cards."""
     return unique.groupBy("customer_id").agg(
         total_or_zero("amount").alias("total_spend"),
-        F.count_distinct("receipt_id").alias("total_visits"),
+        F.count_if("opens_receipt").alias("total_visits"),
         F.min("sold_on").alias("first_visit_date"),
         F.max("sold_on").alias("last_visit_date"),
         *further,
@@ -68,7 +53,7 @@ def card_totals(unique: DataFrame, *further: Column) -> DataFrame:
 
 def member_profiles(lines: DataFrame, members: DataFrame, as_of: date) -> DataFrame:
     """Spend, visits, basket, first and last visit and tenure of each known member with a line."""
-    totals = card_totals(card_lines(lines, sale_date()))
+    totals = card_totals(card_lines(lines, "sold_on"))
     return totals.join(members.select("customer_id", "membership_tier", "member_since"), "customer_id").select(
         "customer_id",
         "membership_tier",
@@ -83,23 +68,26 @@ def member_profiles(lines: DataFrame, members: DataFrame, as_of: date) -> DataFr
 
 def member_category_spend(lines: DataFrame) -> DataFrame:
     """Each card's spend per standard category, on everything else, and in total."""
-    other = F.when(F.col("category").isin(*CATEGORIES), None).otherwise(F.col("amount"))
     return (
         card_lines(lines, "category")
         .groupBy("customer_id")
-        .agg(*category_spends(), total_or_zero(other).alias("spend_other"), total_or_zero("amount").alias("total_spend"))
+        .agg(
+            *category_spends(),
+            total_or_zero("amount", f"(category IN {CATEGORIES}) IS NOT TRUE").alias("spend_other"),
+            total_or_zero("amount").alias("total_spend"),
+        )
     )
 
 
 def golden_view(lines: DataFrame, members: DataFrame) -> DataFrame:
     """The member table for the members with a line, all its measures taken from the lines alone."""
     measures = (
-        card_totals(card_lines(lines, sale_date(), "category"), *category_spends())
+        card_totals(card_lines(lines, "sold_on", "category"), *category_spends())
         .withColumnRenamed("total_spend", "lifetime_spend")
         .withColumn("avg_basket_size", F.expr("lifetime_spend / total_visits"))
     )
     particulars = members.drop(*measures.columns[1:])
-    return particulars.join(measures, "customer_id").select(*MEMBERS.columns)
+    return particulars.join(measures, "customer_id").selectExpr(*MEMBERS.columns)
 
 
 def with_purchases_added(members: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -108,13 +96,8 @@ def with_purchases_added(members: DataFrame, purchases: DataFrame) -> DataFrame:
     ``new_visits`` accumulates the visits added in this way. Members without purchases keep every
     value, nulls too.
     """
-
-    def updated(name: str, value: Column) -> Column:
-        return F.when(F.isnotnull("bought"), value).otherwise(F.col(name))
-
-    visits_before = F.zeroifnull("new_visits") if "new_visits" in members.columns else F.lit(0)
     spend = added("lifetime_spend", "bought.total_spend")
-    visits = F.zeroifnull("total_visits") + F.col("bought.total_visits")
+    visits = F.expr("coalesce(total_visits, 0) + bought.total_visits")
     changes = {
         "lifetime_spend": spend,
         "total_visits": visits,
@@ -122,10 +105,11 @@ def with_purchases_added(members: DataFrame, purchases: DataFrame) -> DataFrame:
         "last_visit_date": F.greatest("last_visit_date", "bought.last_visit_date"),
         **{name: added(name, f"bought.{name}") for name in SPEND_COLUMNS},
     }
-    bought = purchases.select("customer_id", F.struct(*purchases.columns[1:]).alias("bought"))
+    has_bought = F.isnotnull("bought")
+    visits_before = F.zeroifnull("new_visits") if "new_visits" in members.columns else F.lit(0)
     return (
-        members.join(bought, "customer_id", "left")
-        .withColumns({name: updated(name, value) for name, value in changes.items()})
+        members.join(purchases.selectExpr("customer_id", "struct(*) AS bought"), "customer_id", "left")
+        .withColumns({name: F.when(has_bought, value).otherwise(F.col(name)) for name, value in changes.items()})
         .withColumn("new_visits", visits_before + F.zeroifnull("bought.total_visits"))
         .drop("bought")
     )

@@ -10,7 +10,8 @@ from tillstone.functions.dates import days_since, month_of
 from tillstone.functions.money import cents, percent, total_or_zero
 from tillstone.operators.members.activity import RECENCY
 from tillstone.operators.ordering import group_size, position, running_sum, scan_in_order, whole_group
-from tillstone.operators.receipts.marts import card_lines, sale_date
+from tillstone.operators.receipts.lines import HAS_CARD
+from tillstone.operators.receipts.marts import card_lines
 from tillstone.sources.scratch import materialize
 
 STATUSES = RECENCY.labelled("Active", "Recent", "At Risk", "Churning")
@@ -22,7 +23,7 @@ SKETCH_BITS = 13
 def member_home_store(lines: DataFrame, members: DataFrame) -> DataFrame:
     """The store with most of each member's receipts (the lowest id in a tie), against the registered one."""
     visits = (
-        lines.where("customer_id IS NOT NULL")
+        lines.where(HAS_CARD)
         .groupBy("customer_id", "store_id")
         .agg(F.count_distinct("receipt_id").alias("visits"))
     )
@@ -44,13 +45,16 @@ def activity_migration(lines: DataFrame, members: DataFrame, period: ReportPerio
     latest = (
         lines.where(f"sold_at < TIMESTAMP_NTZ '{period.review_date + timedelta(days=1)}'")
         .groupBy("customer_id")
-        .agg(F.max(sale_date()).alias("sold_on"))
+        .agg(F.expr("date(max(sold_at)) AS sold_on"))
     )
-    before = days_since("last_visit_date", period.as_of)
-    after = days_since(F.greatest("last_visit_date", "sold_on"), period.review_date)
+    absences = {
+        "at_report": days_since("last_visit_date", period.as_of),
+        "at_review": days_since("greatest(last_visit_date, sold_on)", period.review_date),
+    }
     moves = (
         members.join(latest, "customer_id", "left")
-        .groupBy(STATUSES.number(before).alias("from_band"), STATUSES.number(after).alias("to_band"))
+        .withColumns(absences)
+        .groupBy(STATUSES.number("at_report").alias("from_band"), STATUSES.number("at_review").alias("to_band"))
         .agg(F.count("*").alias("customers"), total_or_zero("lifetime_spend").alias("lifetime_spend"))
     )
     return moves.select(
@@ -68,7 +72,7 @@ def store_revenue_concentration(lines: DataFrame) -> DataFrame:
     Only cards that spent more than they returned count. A hot store is ranked in slices.
     """
     spends = (
-        card_lines(lines.where("amount IS NOT NULL"), "store_id")
+        card_lines(lines, "store_id")
         .groupBy("store_id", "customer_id")
         .agg(F.sum(cents("amount")).alias("cents"))
         .where("cents > 0")
@@ -97,7 +101,7 @@ def approx_active_members(lines: DataFrame) -> DataFrame:
     The lines are sketched once, at the finest grain, and the totals are unions of those sketches.
     """
     sketches = (
-        lines.where("customer_id IS NOT NULL")
+        lines.where(HAS_CARD)
         .groupBy("store_id", month_of("sold_at").alias("month"))
         .agg(F.hll_sketch_agg(F.xxhash64("customer_id"), SKETCH_BITS).alias("cards"))
     )

@@ -39,18 +39,18 @@ def category_growth(sales: DataFrame, split_date: date) -> DataFrame:
     """Growth of each category sold both before ``split_date`` and from then on, whatever the periods' lengths."""
     names = ("first_period_revenue", "second_period_revenue")
     named = sales.where("category IS NOT NULL")
-    periods = revenue_in_two_periods(named, "category", F.col("month") >= split_date, names)
+    periods = revenue_in_two_periods(named, "category", f"month >= DATE '{split_date}'", names)
     return periods.withColumn("growth_rate_pct", growth_pct(*names))
 
 
 def planned_season_factor(month: str, category: str) -> Column:
     """The planned factor of a month times that of the category's own season, if it has one."""
-    number = F.month(month)
-    own_seasons = [
-        F.when(F.col(category) == name, F.when(number.between(first, last), inside).otherwise(outside))
+    own_seasons = " ".join(
+        f"WHEN '{name}' THEN IF(month({month}) BETWEEN {first} AND {last}, {inside}, {outside})"
         for name, (first, last, inside, outside) in CATEGORY_SEASONS.items()
-    ]
-    return F.element_at(F.lit(list(MONTH_FACTORS)), number) * F.coalesce(*own_seasons, F.lit(1.0))
+    )
+    of_month = f"element_at(array{MONTH_FACTORS}, month({month}))"
+    return F.expr(f"double({of_month}) * double(CASE {category} {own_seasons} ELSE 1 END)")
 
 
 def seasonally_adjusted_sales(sales: DataFrame) -> DataFrame:

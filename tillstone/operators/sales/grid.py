@@ -24,7 +24,7 @@ def dense_sales_grid(sales: DataFrame, stores: DataFrame, categories_per_list: i
 
     store_ids = stores.select("store_id").union(sales.select("store_id")).distinct()
     # The ids are small now but about to multiply, so they must not be coalesced into a few tasks.
-    spread = store_ids.repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store_id")
+    spread = store_ids.repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
     empty_cells = _with_each_category(spread, categories, ceil(count / categories_per_list))
     return (

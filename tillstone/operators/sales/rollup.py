@@ -19,11 +19,11 @@ def rolled_up(sales: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
-def revenue_in_two_periods(sales: DataFrame, key: Column | str, is_later: Column, names: tuple[str, str]) -> DataFrame:
+def revenue_in_two_periods(sales: DataFrame, key: Column | str, is_later: str, names: tuple[str, str]) -> DataFrame:
     """Revenue of the earlier and the later rows side by side, for the keys that have both."""
     both = sales.groupBy(key).agg(
-        total(F.when(~is_later, F.col("revenue"))).alias(names[0]),
-        total(F.when(is_later, F.col("revenue"))).alias(names[1]),
-        (F.bool_or(is_later) & F.bool_or(~is_later)).alias("in_both"),
+        total("revenue", f"NOT ({is_later})").alias(names[0]),
+        total("revenue", is_later).alias(names[1]),
+        F.expr(f"any({is_later}) AND NOT every({is_later}) AS in_both"),
     )
     return both.where("in_both").drop("in_both")

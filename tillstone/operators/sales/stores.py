@@ -58,8 +58,8 @@ def same_store_growth(sales: DataFrame, year: int) -> DataFrame:
         .where("category IS NOT NULL")
         .groupBy("store_id", "category", F.month("month"))
         .agg(
-            total(F.when(in_years("month", year - 1), F.col("revenue"))).alias(before),
-            total(F.when(in_years("month", year), F.col("revenue"))).alias(after),
+            total("revenue", in_years("month", year - 1)).alias(before),
+            total("revenue", in_years("month", year)).alias(after),
         )
     )
     return (

@@ -3,10 +3,10 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.csv_fields import split_fields, typed_field
+from tillstone.functions.csv_fields import ANY_FIELD, field_pattern, line_pattern, split_fields
 from tillstone.operators.frames import with_costly_column
 from tillstone.operators.joins import join_matching_nulls
 from tillstone.operators.ordering import latest_per_key
@@ -15,8 +15,12 @@ from tillstone.sources.tables import MEMBER_UPLOAD, MEMBERS, SALES, SALES_UPLOAD
 # Of two lines for one key, the later in this order wins.
 ARRIVAL_ORDER = ("uploaded_at", "upload_id", "line_no")
 
+IS_NOT_HEADER = "line_no <> 1"
 LOADED, MALFORMED, BAD_VALUE = "loaded", "malformed", "bad_value"
 
+# Types that a well-written value may still not fit, such as 2147483648 or 2025-02-30.
+BOUNDED_TYPES = ("int", "bigint", "date")
+
 
 @dataclass(frozen=True)
 class UploadLayout:
@@ -27,47 +31,57 @@ class UploadLayout:
     required: tuple[str, ...] = ()
     formats: Mapping[str, str] = field(default_factory=dict)
 
+    def has_all_fields(self) -> Column:
+        """Whether a line has exactly one field per column, whatever they hold."""
+        return F.col("csv_line").rlike(line_pattern([ANY_FIELD] * len(self.table.fields)))
 
-SALES_LAYOUT = UploadLayout(SALES_UPLOAD, SALES, required=("store_id", "month"), formats={"month": "month"})
-MEMBER_LAYOUT = UploadLayout(MEMBER_UPLOAD, MEMBERS)
+    def is_well_written(self) -> Column:
+        """Whether every field of a line is written as its column demands."""
+        fields = [
+            field_pattern(self.formats.get(column.name, column.type), column.name in self.required)
+            for column in self.table.fields
+        ]
+        return F.col("csv_line").rlike(line_pattern(fields))
 
 
-def with_fields(uploads: DataFrame) -> DataFrame:
-    """The lines other than headers, each with its ``fields`` as texts."""
-    return with_costly_column(uploads.where("line_no <> 1"), "fields", split_fields(F.col("csv_line")))
+SALES_LAYOUT = UploadLayout(SALES_UPLOAD, SALES, required=("store_id", "month"), formats={"month": "month"})
+MEMBER_LAYOUT = UploadLayout(MEMBER_UPLOAD, MEMBERS)
 
 
 def parse_uploads(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
     """Each line other than a header with its ``status`` and, if that is 'loaded', its typed columns.
 
-    A line is 'malformed' without the right number of fields, and has a 'bad_value' if a required
-    field is empty or a filled one does not fit its type.
+    A line is 'malformed' without the right number of fields. It has a 'bad_value' if a required field
+    is empty, or a filled one is badly written, out of range or no real date. Nothing is trimmed.
     """
-    values, faults = [], [f"record.{name} IS NULL" for name in layout.required]
+    values, fitting = [], ["fields IS NOT NULL"]
     for index, column in enumerate(layout.table.fields):
-        text = f"fields[{index}]"
-        values.append(f"{typed_field(text, layout.formats.get(column.name, column.type))} AS {column.name}")
-        faults.append(f"(record.{column.name} IS NULL AND {text} <> '')")
+        values.append(f"try_cast(get(fields, {index}) AS {column.type}) AS {column.name}")
+        if column.type in BOUNDED_TYPES:
+            fitting.append(f"isnull(get(fields, {index})) = isnull(try_cast(get(fields, {index}) AS {column.type}))")
+
+    fields = F.when(layout.is_well_written(), split_fields("csv_line"))
+    lines = with_costly_column(uploads.where(IS_NOT_HEADER), "fields", fields)
+    fitted = with_costly_column(lines, "fields", F.expr(f"IF({' AND '.join(fitting)}, fields, NULL)"))
+    status = F.when(F.isnotnull("fields"), LOADED).when(layout.has_all_fields(), BAD_VALUE).otherwise(MALFORMED)
+    return fitted.withColumn("status", status).selectExpr(*uploads.columns, "status", *values)
+
 
-    record = F.expr(f"IF(size(fields) = {len(values)}, struct({', '.join(values)}), NULL)")
-    status = F.when(F.isnull("record"), MALFORMED).when(F.expr(" OR ".join(faults)), BAD_VALUE).otherwise(LOADED)
-    return (
-        with_costly_column(with_fields(uploads), "record", record)
-        .withColumn("status", status)
-        .withColumn("record", F.when(F.col("status") == LOADED, F.col("record")))
-        .select(*uploads.columns, "status", "record.*")
-    )
+def winning_records(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
+    """Per key of the table, the valid record that arrived last. Records without an id are left out."""
+    table = layout.table
+    records = parse_uploads(uploads, layout).where(f"{table.key[0]} IS NOT NULL")
+    return latest_per_key(records, table.key, ARRIVAL_ORDER, [name for name in table.columns if name not in table.key])
 
 
-def merge_records(existing: DataFrame, records: DataFrame, table: Table) -> DataFrame:
-    """``existing`` with each key's latest record in place of all its rows, and the ``origin`` of every row.
+def merge_records(existing: DataFrame, winners: DataFrame, table: Table) -> DataFrame:
+    """``existing`` with each of the ``winners`` in place of all rows of its key, and the ``origin`` of every row.
 
-    The origin is 'updated', 'inserted' or 'kept'. A record replaces the whole row, nulls included.
-    Both joins are between plain shuffles of a key, so adaptive execution can split a much-repeated one.
+    The origin is 'updated', 'inserted' or 'kept'. A record replaces the whole row, nulls included. The
+    table is only ever probed with the winners' keys: where those are few it is not shuffled at all.
     """
-    key = list(table.key)
-    winners = latest_per_key(records, key, ARRIVAL_ORDER, [name for name in table.columns if name not in key])
-    known_keys = existing.select(*key).distinct().withColumn("origin", F.lit("updated"))
-    kept = join_matching_nulls(existing.select(*table.columns), winners.select(*key), key, "left_anti")
-    changed = join_matching_nulls(winners, known_keys, key, "left").fillna({"origin": "inserted"})
-    return kept.withColumn("origin", F.lit("kept")).unionByName(changed)
+    keys = winners.select(*table.key)
+    kept = join_matching_nulls(existing.selectExpr(*table.columns), keys, table.key, "left_anti")
+    replaced = join_matching_nulls(existing.select(*table.key), keys, table.key, "left_semi").distinct()
+    changed = join_matching_nulls(winners, replaced.withColumn("origin", F.lit("updated")), table.key, "left")
+    return kept.withColumn("origin", F.lit("kept")).unionByName(changed.fillna({"origin": "inserted"}))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.functions.csv_fields import split_fields
 from tillstone.operators.ordering import position, scan_in_order
-from tillstone.operators.uploads.records import ARRIVAL_ORDER, with_fields
+from tillstone.operators.uploads.records import ARRIVAL_ORDER, IS_NOT_HEADER, MEMBER_LAYOUT
 from tillstone.sources.scratch import materialize
-from tillstone.sources.tables import MEMBERS
 
 # A membership number is 'M-' and at least seven digits; the first ever issued is 100000.
 ID_FORMAT = "M-%07d"
@@ -17,13 +17,13 @@ FIRST_NUMBER = 100_000
 def new_member_ids(uploads: DataFrame, members: DataFrame) -> DataFrame:
     """Number the uploaded records without an id in order of arrival, from just above every id in use."""
     records = materialize(
-        with_fields(uploads)
-        .where(F.size("fields") == len(MEMBERS.fields))
-        .select(*ARRIVAL_ORDER, F.col("fields")[0].alias("customer_id"))
+        uploads.where(IS_NOT_HEADER)
+        .where(MEMBER_LAYOUT.has_all_fields())
+        .select(*ARRIVAL_ORDER, split_fields("csv_line")[0].alias("customer_id"))
     )
     ids_in_use = members.select("customer_id").union(records.select("customer_id"))
     number = F.nullif(F.regexp_extract("customer_id", ID_PATTERN, 1), F.lit("")).cast("bigint")
     highest = ids_in_use.agg(F.coalesce(F.max(number), F.lit(FIRST_NUMBER - 1))).scalar()
 
-    queue = scan_in_order(records.where("customer_id = ''"), ARRIVAL_ORDER, place=position())
+    queue = scan_in_order(records.where("customer_id IS NULL"), ARRIVAL_ORDER, place=position())
     return queue.select("upload_id", "line_no", F.format_string(ID_FORMAT, highest + F.col("place")).alias("customer_id"))

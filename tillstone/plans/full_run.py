@@ -1,7 +1,10 @@
 """All five reporting stages from one call, resuming where an earlier call stopped."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,10 @@ STEPS = (("load",), ("analysis",), ("insights", "charts"), ("report",))
 
 @dataclass(frozen=True)
 class ReportingRun:
-    """One making of the report. Finished stages are noted under ``run_id``, by default the reporting date."""
+    """One making of the report. Finished stages are noted under ``run_id``, by default the reporting date.
+
+    While it works, another run on the same schema or reports folder is refused with ``FolderLocked``.
+    """
 
     schema: Schema
     reports_folder: str
@@ -38,17 +44,28 @@ class ReportingRun:
     run_id: str | None = None
 
     def run(self, stop_after: str | None = None) -> None:
-        """Run the stages that this run has not finished yet. No other run may use its outputs meanwhile."""
-        spark = self.schema.spark
-        with self.schema.folder.locked(), Folder(spark, f"{self.reports_folder}/_run").locked():
+        """Run the stages that this run has not finished yet, up to the end or to the step of ``stop_after``."""
+        with self._outputs_locked():
             for step in STEPS:
                 unfinished = [stage for stage in step if not self.schema.folder.has(self._marker(stage))]
-                run_concurrently(spark, {stage: lambda stage=stage: self.run_stage(stage) for stage in unfinished})
+                run_concurrently(self.schema.spark, {stage: partial(self._run_stage, stage) for stage in unfinished})
                 if stop_after in step:
                     return
 
-    def run_stage(self, stage: str) -> None:
+    def rerun(self, stage: str) -> None:
         """Run one stage, finished or not, on what the stages before it have written."""
+        with self._outputs_locked():
+            self._run_stage(stage)
+
+    @contextmanager
+    def _outputs_locked(self) -> Iterator[None]:
+        folders = (self.schema.folder, Folder(self.schema.spark, self.reports_folder))
+        with ExitStack() as locks:
+            for folder in {folder.uri: folder for folder in folders}.values():
+                locks.enter_context(folder.locked())
+            yield
+
+    def _run_stage(self, stage: str) -> None:
         schema, period = self.schema, self.period
         stages = {
             "load": lambda: load_base_tables(schema, self.sales, self.members),

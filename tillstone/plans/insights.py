@@ -73,8 +73,8 @@ def add_store_insights(
 ) -> DataFrame:
     """Have the model comment on each store, append the answers to the log, and return every store's outcome.
 
-    The outcomes of a reporting date are saved as they come. A second run asks only about stores that
-    have none, and appends only answers that the log lacks. A failed call is reported and not logged.
+    The outcomes of a reporting date are saved as they come. A failed call is reported and not logged.
+    A second run asks only about stores without an answer, and appends only answers that the log lacks.
     """
     prompts = store_insight_prompts(stores, schema.read(SALES.name), schema.read(MEMBERS.name), as_of)
     requests = prompts.select(
@@ -85,6 +85,8 @@ def add_store_insights(
         "prompt",
     )
     table = f"store_insight_calls_{as_of:%Y%m%d}"
+    if schema.has(table):
+        schema.replace(table, schema.read(table).where("error_type IS NULL"))
     outcomes = answer_prompts(schema, table, schema.stage("store_prompts", requests), "store_id", model, retry)
     outcomes = outcomes.withColumnRenamed("response", "insights")
 

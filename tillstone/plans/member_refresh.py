@@ -8,12 +8,15 @@ therefore ignored, and redone under the same number.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.receipts.marts import card_lines, card_totals, category_spends, sale_date, with_purchases_added
+from tillstone.operators.joins import probably_in
+from tillstone.operators.receipts.marts import card_lines, card_totals, category_spends, with_purchases_added
 from tillstone.sources.catalog import Schema
 from tillstone.sources.files import write_and_read
 from tillstone.sources.tables import MEMBERS, RECEIPT_LINES
 
 LEDGER_FOLDER = "applied_receipt_lines"
+LEDGER_KEYS = "receipt_id bigint, line_no int, customer_id string, opens_receipt boolean"
+LEDGER_DETAILS = ("sold_on", "category")
 LAST_LOAD = "last_receipt_load"
 
 
@@ -24,18 +27,24 @@ def refresh_members(schema: Schema, lines: DataFrame) -> DataFrame:
     """
     load = schema.properties(MEMBERS.name).get(LAST_LOAD, 0) + 1
     *earlier_loads, this_load = (schema.folder.path(f"{LEDGER_FOLDER}/{number}") for number in range(1, load + 1))
-    arrived = card_lines(lines, sale_date(), "category")
-
     if earlier_loads:
-        applied = schema.spark.read.schema(arrived.schema).parquet(*earlier_loads)
-        fresh = write_and_read(arrived.join(applied, list(RECEIPT_LINES.key), "left_anti"), this_load)
-        counted = applied.select("customer_id", "receipt_id").distinct().withColumn("counted", F.lit(True))
-        fresh = fresh.join(counted, ["customer_id", "receipt_id"], "left").withColumn(
-            "receipt_id", F.expr("IF(counted, NULL, receipt_id)")
-        )
+        fresh = _not_yet_applied(lines, schema.spark.read.schema(LEDGER_KEYS).parquet(*earlier_loads))
     else:
-        fresh = write_and_read(arrived, this_load)
+        fresh = card_lines(lines, *LEDGER_DETAILS)
 
-    refreshed = with_purchases_added(schema.read(MEMBERS.name), card_totals(fresh, *category_spends()))
-    schema.replace(MEMBERS.name, refreshed, properties={LAST_LOAD: load})
+    purchases = card_totals(write_and_read(fresh, this_load), *category_spends())
+    schema.replace(MEMBERS.name, with_purchases_added(schema.read(MEMBERS.name), purchases), properties={LAST_LOAD: load})
     return schema.read(MEMBERS.name)
+
+
+def _not_yet_applied(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``card_lines`` that the ledger lacks. Of the ledger, only the receipts in ``lines`` are shuffled."""
+    ledger = probably_in(ledger, lines, "receipt_id")
+    unseen = lines.join(ledger, list(RECEIPT_LINES.key), "left_anti")
+    counted = ledger.where("opens_receipt").selectExpr("receipt_id", "customer_id", "true AS counted")
+    return (
+        card_lines(unseen, *LEDGER_DETAILS, like=lines)
+        .join(counted, ["receipt_id", "customer_id"], "left")
+        .withColumn("opens_receipt", F.expr("opens_receipt AND counted IS NULL"))
+        .drop("counted")
+    )

@@ -4,7 +4,6 @@ Outputs go to a new schema or folder under ``spark.checkpoint.dir``, and the res
 them. To keep the outputs, call the job itself with a schema of your own.
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ from tillstone.plans.model_batch import answer_prompts
 from tillstone.plans.report import write_executive_report
 from tillstone.session import run_concurrently
 from tillstone.sources.catalog import Schema
-from tillstone.sources.models import MODEL_SETTINGS, StandInAnalyst, StandInReader, hosted_model
+from tillstone.sources.models import StandInAnalyst, StandInReader, analyst_model
 from tillstone.sources.scratch import scratch_folder
 from tillstone.sources.tables import (
     AGENT_REQUESTS,
@@ -41,8 +40,6 @@ from tillstone.sources.tables import (
     STORES,
 )
 
-log = logging.getLogger(__name__)
-
 
 def _schema_with_base_tables(spark: SparkSession, folder: str) -> Schema:
     return Schema.scratch(spark, "reporting").starting_from(folder, *BASE_TABLES)
@@ -139,11 +136,8 @@ def live_store_insights(spark: SparkSession, folder: str, period: ReportPeriod =
 
     A session that names no model gets the offline stand-in's placeholders, marked so in ``model_used``.
     """
-    model = hosted_model(spark)
-    if model is None:
-        log.warning("%sendpoint is not set, so the offline stand-in writes the commentary", MODEL_SETTINGS)
     schema = _schema_with_base_tables(spark, folder).starting_from(folder, INSIGHT_LOG)
-    return insights.add_store_insights(schema, STORES.read(spark, folder), model or StandInAnalyst(), period.as_of)
+    return insights.add_store_insights(schema, STORES.read(spark, folder), analyst_model(spark), period.as_of)
 
 
 def batch_model_calls(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstone.operators.uploads.records import LOADED, UploadLayout, merge_records, parse_uploads
+from tillstone.operators.uploads.records import LOADED, UploadLayout, merge_records, parse_uploads, winning_records
 from tillstone.session import run_concurrently
 from tillstone.sources.catalog import Schema
 from tillstone.sources.files import write_and_read
@@ -60,7 +60,7 @@ def merge_uploads(schema: Schema, uploads: DataFrame, layout: UploadLayout) -> D
     The table changes in one step or not at all, and merging the same uploads again changes no figure.
     """
     table = layout.table
-    records = parse_uploads(uploads, layout).where(F.col("status") == LOADED).dropna(subset=table.key[0])
-    merged = merge_records(schema.read(table.name), schema.stage(layout.feed.name, records.drop("csv_line")), table)
+    winners = schema.stage(f"{layout.feed.name}_winners", winning_records(uploads, layout))
+    merged = merge_records(schema.read(table.name), winners, table)
     schema.replace(table.name, merged, properties=schema.properties(table.name))
     return schema.read(table.name)

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,7 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -44,15 +46,19 @@ def read_csv(spark: SparkSession, path: str, columns: StructType | str) -> DataF
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
-    """The files of a folder whose names match ``pattern``, as rows of ``path``, ``modified_at`` and ``content``.
+    """The files of a folder whose names match ``pattern``, as rows of ``path`` and ``content``.
 
-    A file that is listed but cannot be read has null content, as in the table of report files.
+    As in the table of report files, a file that cannot be read has null content. Spark's reader skips
+    empty files, so those are taken from its listing.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    listed = reader.load(folder).select("path", "modificationTime")
-    readable = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).load(folder).select("path", "content")
-    return listed.join(readable, "path", "left").selectExpr(
-        "url_decode(replace(path, '+', '%2B')) AS path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content"
+    files = reader.options(ignoreCorruptFiles=True).load(folder)
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    return (
+        spark.createDataFrame(pa.table({"path": paths}))
+        .join(files.select("path", "length"), "path", "left")
+        .join(files.select("path", "content"), "path", "left")
+        .selectExpr("path", "IF(length IS NULL, X'', content) AS content")
     )
 
 

@@ -1,6 +1,7 @@
 """Language models: what the jobs expect of one, a client for hosted ones, and stand-ins that work offline."""
 
 import json
+import logging
 import os
 import urllib.error
 import urllib.request
@@ -12,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from tillstone.business import CHART_SECTION, REPORT_CHARTS
 
+log = logging.getLogger(__name__)
+
 MODEL_SETTINGS = "spark.tillstone.model."
 
 # HTTP statuses after which the same request may well succeed.
@@ -118,14 +121,15 @@ class StandInReader:
         return Reply([f"read {length} characters"], length * self.USD_PER_CHARACTER)
 
 
-def hosted_model(spark: SparkSession) -> HostedModel | None:
-    """The model that the session's ``spark.tillstone.model.*`` settings name, or None without an endpoint."""
+def analyst_model(spark: SparkSession) -> Model:
+    """The hosted model that the session's ``spark.tillstone.model.*`` settings name, or else the stand-in."""
 
     def setting(name: str) -> str | None:
         return spark.conf.get(MODEL_SETTINGS + name, None)
 
     if not setting("endpoint"):
-        return None
+        log.warning("%sendpoint is not set, so the offline stand-in writes the commentary", MODEL_SETTINGS)
+        return StandInAnalyst()
     return HostedModel(
         name=spark.conf.get(MODEL_SETTINGS + "name"),
         endpoint=setting("endpoint"),

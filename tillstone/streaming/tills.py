@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.business import HIGH_VALUE_SPEND, LAPSING_DAYS
-from tillstone.functions.dates import month_of, older_than
+from tillstone.functions.dates import older_than
 from tillstone.functions.money import total_or_zero
 from tillstone.operators.joins import probably_in
+from tillstone.operators.receipts.lines import HAS_CARD, with_sale_dates
 from tillstone.operators.receipts.marts import monthly_sales_measures
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import SALES
@@ -42,11 +43,10 @@ def _first_sightings(lines: DataFrame, group: tuple[str, ...], *details: Column
 
 def keep_monthly_sales(lines: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
     """Keep revenue, receipts, units and late lines per store, month of sale and category."""
-    dated = lines.withColumn("month", month_of("sold_at"))
     totals = (
-        _first_sightings(dated, SALES.key, "amount", "quantity", F.expr(f"{IS_LATE} AS is_late"))
+        _first_sightings(with_sale_dates(lines), SALES.key, "amount", "quantity", F.expr(f"{IS_LATE} AS is_late"))
         .groupBy(*SALES.key)
-        .agg(*monthly_sales_measures(F.count_if("opens_receipt")), F.count_if("is_late").alias("late_lines"))
+        .agg(*monthly_sales_measures(), F.count_if("is_late").alias("late_lines"))
     )
 
     def save(changes: DataFrame, batch: int) -> None:
@@ -64,7 +64,7 @@ def watch_returning_members(
     the members comes after the aggregation, where even the busiest card is one row.
     """
     lapsed = members.where(older_than("last_visit_date", LAPSING_DAYS, as_of))
-    candidates = probably_in(lines.where("customer_id IS NOT NULL"), lapsed, "customer_id")
+    candidates = probably_in(lines.where(HAS_CARD), lapsed, "customer_id")
     line = F.struct("sold_at", "receipt_id", "line_no", "store_id").alias("line")
     totals = (
         _first_sightings(candidates, ("customer_id",), "amount", line)
