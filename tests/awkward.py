@@ -60,7 +60,8 @@ def _uploaded_card(random: Random) -> str | None:
 
 
 def _moment(random: Random) -> datetime:
-    return NIGHT + timedelta(minutes=random.choice([0, 0, 10, 25, 35, 45, 95]), microseconds=random.choice([0, 0, 1, 1500]))
+    minutes, microseconds = random.choice([0, 0, 10, 25, 35, 45, 95]), random.choice([0, 0, 1, 1500])
+    return NIGHT + timedelta(minutes=minutes, microseconds=microseconds)
 
 
 def _stores(random: Random) -> list:
@@ -93,11 +94,12 @@ def _member(random: Random, card: str | None) -> list:
         return _or_null(random, DEFAULT_PERIOD.as_of - timedelta(days=random.choice(choices)))
 
     contact = random.randrange(150)
+    emails = [None, "", " ", f"p{contact}@example.org", f" P{contact}@EXAMPLE.org", f"É{contact}", str(contact)]
     return [
         card,
         random.choice(TEXTS),
         random.choice(TEXTS),
-        random.choice([None, "", " ", f"p{contact}@example.org", f" P{contact}@EXAMPLE.org", f"É{contact}", str(contact)]),
+        random.choice(emails),
         random.choice([None, "n/a", "555-0100", "(555) 0100", str(random.randrange(150)), f"+{contact + 1}"]),
         _or_null(random, random.choice(STORE_IDS)),
         random.choice([*TIERS, "Club ", None]),
@@ -111,10 +113,10 @@ def _member(random: Random, card: str | None) -> list:
 
 
 def _receipt_lines(random: Random) -> list:
-    days = (date(2026, 1, 31), date(2026, 2, 1), date(2026, 5, 1), date(2026, 5, 2), date(2026, 7, 31), date(2026, 8, 1))
+    days = [date(2026, *day) for day in ((1, 31), (2, 1), (5, 1), (5, 2), (7, 31), (8, 1), (3, 7))]
     lines = []
     for number in range(500):
-        sold_at = datetime.combine(random.choice([*days, date(2026, 3, 7)]), random.choice([datetime.min, datetime.max]).time())
+        sold_at = datetime.combine(random.choice(days), random.choice([datetime.min, datetime.max]).time())
         delay = timedelta(hours=random.choice([0, 24, 960]), microseconds=random.choice([0, 1]))
         card = _or_null(random, random.choice([_card(_hot(random, 260))] * 20 + [""]))
         measures = (random.choice(LABELS), random.choice([None, 0, -5, 3, 2**31 - 1]), random.choice(AMOUNTS))
@@ -123,7 +125,8 @@ def _receipt_lines(random: Random) -> list:
 
 
 def _upload(random: Random, records: list[list]) -> list:
-    damage = ("", " 7", "+7", "1e3", "7.", "NaN", "٧", "1,000", "2147483648", "9" * 400, "2025-13", "2025-02-30", "2025-2-3")
+    bad_numbers = ("", " 7", "+7", "1e3", "7.", "NaN", "٧", "1,000", "2147483648", "9" * 400)
+    damage = (*bad_numbers, "2025-13", "2025-02-30", "2025-2-3")
 
     def field(value: object) -> str:
         text = "" if value is None else str(value)

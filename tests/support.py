@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstone.sources.tables import ALL_TABLES, Table
 
 _TEXT = pa.string()
+_BLOCK = pa.struct(dict.fromkeys(["block_type", "text", "tool_use_id", "tool_name", "tool_input"], _TEXT))
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -22,7 +23,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "struct": pa.struct({"kind": _TEXT, "message": _TEXT, "exit_code": pa.int32(), "stderr": _TEXT}),
-    "array": pa.list_(pa.struct(dict.fromkeys(["block_type", "text", "tool_use_id", "tool_name", "tool_input"], _TEXT))),
+    "array": pa.list_(_BLOCK),
 }
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -32,7 +33,8 @@ Rows = Iterable[Mapping | Sequence]
 def arrow_table(table: Table, rows: Rows) -> pa.Table:
     """Rows given as mappings or as leading values; the other columns are null."""
     columns = pa.schema({field.name: _ARROW_TYPES[field.type.partition("<")[0]] for field in table.fields})
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows], columns)
+    named = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
+    return pa.Table.from_pylist(named, columns)
 
 
 def frame(spark: SparkSession, table: Table, rows: Rows) -> DataFrame:

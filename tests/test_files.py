@@ -17,7 +17,7 @@ from tillstone.sources.tables import MEMBERS, SALES
 
 def test_any_value_survives_csv(spark, tmp_path):
     random = Random(5)
-    letters = ['"', '""', ",", " ", "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "﻿", "é", "📦", "a", "null", "\\N"]
+    letters = ['"', '""', ",", " ", "\\", "\n", "\r", "\r\n", "\t", "#", "\0", "\ufeff", "é", "📦", "a", "null", "\\N"]
 
     def text() -> str | None:
         return random.choice([None, *["".join(random.choices(letters, k=random.randrange(5)))] * 6])
@@ -40,19 +40,20 @@ def test_an_export_that_loses_rows_is_reported(schema, awkward_folder, tmp_path,
     monkeypatch.setattr(base_tables, "write_csv", lambda rows, path: write_csv(rows.distinct(), path))
     with pytest.raises(JobsFailed) as raised:
         base_tables.export_base_tables(schema.starting_from(awkward_folder, SALES, MEMBERS), str(tmp_path))
-    assert {name: type(error) for name, error in raised.value.failures.items()} == {SALES.name: base_tables.ExportMismatch}
+    assert list(raised.value.failures) == [SALES.name]
+    assert isinstance(raised.value.failures[SALES.name], base_tables.ExportMismatch)
 
 
 def test_a_folder_of_images_is_encoded_like_the_table(spark, tmp_path):
-    contents = {"a.png": bytes(range(256)), "sub/café 50%+.png": b"1", "empty.png": b"", "notes.txt": b"2", "B.PNG": b"3"}
+    images = {"a.png": bytes(range(256)), "sub/café 50%+.png": b"1", "empty.png": b""}
     (tmp_path / "sub").mkdir()
-    for name, content in contents.items():
+    for name, content in {**images, "notes.txt": b"2", "B.PNG": b"3"}.items():
         (tmp_path / name).write_bytes(content)
     # Changing a file behind Hadoop's back breaks its checksum, which makes it unreadable.
     Folder(spark, str(tmp_path)).write_text("damaged.png", "whole")
     (tmp_path / "damaged.png").write_text("other")
 
-    expected = [(name, True, base64.b64encode(data).decode()) for name, data in contents.items() if name.endswith(".png")]
+    expected = [(name, True, base64.b64encode(data).decode()) for name, data in images.items()]
     assert_same_rows(
         encode_report_files(read_files(spark, str(tmp_path))),
         [(f"file:{tmp_path}/{name}", *rest) for name, *rest in [*expected, ("damaged.png", False, None)]],

@@ -40,12 +40,14 @@ def test_held_out_labels_do_not_reach_the_churn_model(spark, sample_folder):
     members, lines = MEMBERS.read(spark, sample_folder), RECEIPT_LINES.read(spark, sample_folder)
     scores = churn.churn_scores(members, lines, DEFAULT_PERIOD.as_of)
     without_them = lines.join(scores.where("held_out"), "customer_id", "left_anti")
-    assert_same_rows(churn.churn_scores(members, without_them, DEFAULT_PERIOD.as_of).drop("churned"), scores.drop("churned"))
+    relabelled = churn.churn_scores(members, without_them, DEFAULT_PERIOD.as_of)
+    assert_same_rows(relabelled.drop("churned"), scores.drop("churned"))
 
 
 def checked_segments(result: pd.DataFrame, members: list[dict]) -> float:
     """Check distances and assignments against the members; returns the share of the variance left."""
-    spends = pd.DataFrame(members).set_index("customer_id").reindex(columns=SPEND_COLUMNS).astype(float).fillna(0).clip(0)
+    given = pd.DataFrame(members, columns=["customer_id", *SPEND_COLUMNS]).set_index("customer_id")
+    spends = given.astype(float).fillna(0).clip(0)
     spends = spends[spends.sum(axis=1) > 0]
     assert sorted(result.customer_id) == sorted(spends.index)
     profiles = spends.div(spends.sum(axis=1), axis=0).loc[result.customer_id].to_numpy()
@@ -94,7 +96,8 @@ def test_every_series_gets_three_finite_forecasts(spark, folder):
                    avg(revenue) AS baseline
             FROM cells WHERE cells.month < '2025-11-01' GROUP BY store_id, category
         )
-        SELECT store_id, category, month, revenue, baseline FROM series LEFT JOIN cells USING (store_id, category, month)
+        SELECT store_id, category, month, revenue, baseline
+        FROM series LEFT JOIN cells USING (store_id, category, month)
     """
     assert_same_rows([row[:-1] for row in result], run_sql(frame_of_result, folder).fetchall())
     assert all(0 <= row.forecast_revenue < float("inf") for row in result)
@@ -110,7 +113,8 @@ def test_forecast_halves_the_error_of_the_plain_mean(spark, sample_folder):
 
 def test_later_figures_do_not_reach_the_forecast(spark, sample_folder):
     sales = SALES.read(spark, sample_folder)
-    knowing, blind = (forecast.revenue_forecast(rows, NOVEMBER) for rows in (sales, sales.where(F.col("month") < NOVEMBER)))
+    knowing = forecast.revenue_forecast(sales, NOVEMBER)
+    blind = forecast.revenue_forecast(sales.where(F.col("month") < NOVEMBER), NOVEMBER)
     assert_same_rows(knowing.drop("actual_revenue"), blind.drop("actual_revenue"))
 
 
@@ -137,10 +141,10 @@ def test_factor_fit_has_the_true_margins(spark, folder):
 def test_factor_fit_settles_when_stores_barely_overlap(spark):
     """Each store shares one month with the next, sizes differ a millionfold, and one store is on its own."""
     staircase = [
-        (store, month_start(NOVEMBER, store + step), category, 10.0 ** (store % 7) * (1 + 5 * step + len(category) * store))
+        (store, month_start(NOVEMBER, store + step), name, 10.0 ** (store % 7) * (1 + 5 * step + len(name) * store))
         for store in range(16)
         for step in (0, 1)
-        for category in ("Bakery", "Beverages")
+        for name in ("Bakery", "Beverages")
     ]
     sales = frame(spark, SALES, [*staircase, (99, date(2020, 1, 1), "Optical", 0.01)])
     assert_product_with_true_margins(factor_fit.revenue_factor_fit(sales).toPandas())
@@ -153,4 +157,5 @@ def test_factor_fit_with_too_many_categories_is_raked(spark):
         for month in range(6)
         for kind in range(6)
     ]
-    assert_product_with_true_margins(factor_fit.revenue_factor_fit(frame(spark, SALES, cells[1:]), max_unknowns=5).toPandas())
+    raked = factor_fit.revenue_factor_fit(frame(spark, SALES, cells[1:]), max_unknowns=5)
+    assert_product_with_true_margins(raked.toPandas())

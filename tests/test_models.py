@@ -133,13 +133,14 @@ def test_a_hosted_model_is_called_as_the_settings_say(spark, monkeypatch, failur
         sent.append(request)
         if len(sent) > len(failures):
             content = [{"text": "Good "}, {"type": "reasoning"}, {"text": "month."}]
-            return io.StringIO(json.dumps({"choices": [{"message": {"content": content}}], "usage": {"total_tokens": 2}}))
+            answer = {"choices": [{"message": {"content": content}}], "usage": {"total_tokens": 2}}
+            return io.StringIO(json.dumps(answer))
         failure = failures[len(sent) - 1]
         raise urllib.error.HTTPError(request.full_url, failure, "", {}, None) if isinstance(failure, int) else failure
 
     monkeypatch.setattr(urllib.request, "urlopen", respond)
     monkeypatch.setenv("MODEL_TOKEN", "made-up-token")
-    settings = {"endpoint": "https://example.org/chat", "name": "wren", "tokenVariable": "MODEL_TOKEN", "usdPerToken": 0.25}
+    settings = {"endpoint": "https://example.org", "name": "wren", "tokenVariable": "MODEL_TOKEN", "usdPerToken": 0.25}
     with overridden(spark, {MODEL_SETTINGS + name: value for name, value in settings.items()}):
         model = analyst_model(spark)
 

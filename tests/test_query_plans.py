@@ -71,7 +71,8 @@ def test_call_lists_are_shortened_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["dense_sales_grid", "assign_home_clubs", "kpi_cards", "pareto_curve", "store_report_sections", "new_member_ids"]
+    "name",
+    ["dense_sales_grid", "assign_home_clubs", "kpi_cards", "pareto_curve", "store_report_sections", "new_member_ids"],
 )
 def test_nothing_is_joined_without_a_key_or_leaves_the_jvm(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|Python", plan_of(name))

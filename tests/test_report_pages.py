@@ -1,14 +1,15 @@
-"""Markdown reports as web pages. The reports are made up for the tests."""
+"""Reports as web pages. The Markdown texts are made up for the tests."""
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from tests.support import assert_same_rows, frame, read_rows
 from tillstone.operators.reports.pages import html_pages
-from tillstone.operators.reports.queries import report_image_references
+from tillstone.operators.reports.queries import report_image_references, store_report_sections
 from tillstone.plans.publishing import write_html_pages, write_self_contained_reports
-from tillstone.plans.queries import report_html_conversion
-from tillstone.sources.tables import REPORT_DOCUMENTS, REPORT_FILES
+from tillstone.plans.queries import report_html_conversion, store_report_pages
+from tillstone.sources.tables import MEMBERS, REPORT_DOCUMENTS, REPORT_FILES, STORES
 
 CONVERSIONS = {
     None: "",
@@ -24,13 +25,15 @@ CONVERSIONS = {
     ),
     "`*a* <b> [c](d)`": "<p><code>*a* &lt;b&gt; [c](d)</code></p>",
     '**[the _notes_](_a_/b.txt "Old")** ![*x*](01_a_b.png)': (
-        '<p><strong><a href="_a_/b.txt" title="Old">the <em>notes</em></a></strong> <img alt="*x*" src="01_a_b.png"></p>'
+        '<p><strong><a href="_a_/b.txt" title="Old">the <em>notes</em></a></strong> '
+        '<img alt="*x*" src="01_a_b.png"></p>'
     ),
     '[a](https://example.org/?q="1") [b](javascript:alert`1`)': (
         '<p><a href="https://example.org/?q=&quot;1&quot;">a</a> [b](javascript:alert`1`)</p>'
     ),
     "Visits\n| Week | *n* |\n| :-: | --: |\n| 1 | `a|b` |\n| 2 |\nafter": (
-        '<p>Visits</p><table><thead><tr><th class="center">Week</th><th class="right"><em>n</em></th></tr></thead><tbody>'
+        "<p>Visits</p><table>"
+        '<thead><tr><th class="center">Week</th><th class="right"><em>n</em></th></tr></thead><tbody>'
         '<tr><td class="center">1</td><td class="right"><code>a|b</code></td></tr>'
         '<tr><td class="center">2</td><td class="right"></td></tr></tbody></table><p>after</p>'
     ),
@@ -44,6 +47,9 @@ CONVERSIONS = {
     ),
     "> said\n> **twice**": "<blockquote><p>said <strong>twice</strong></p></blockquote>",
     "line\n" * 20_000: f"<p>{' '.join(['line'] * 20_000)}</p>",
+    "|a|\n|-|\n" + "|b|\n" * 20_000: (
+        f"<table><thead><tr><th>a</th></tr></thead><tbody>{'<tr><td>b</td></tr>' * 20_000}</tbody></table>"
+    ),
     "- item\n" * 20_000: f"<ul>{'<li>item</li>' * 20_000}</ul>",
 }
 
@@ -74,7 +80,8 @@ def test_markdown_is_converted(spark):
 
 def test_every_report_becomes_a_sound_page_with_its_images(spark, folder):
     pages = report_html_conversion(spark, folder).collect()
-    assert sorted(page.report_id for page in pages) == sorted(row["report_id"] for row in read_rows(REPORT_DOCUMENTS, folder))
+    documents = read_rows(REPORT_DOCUMENTS, folder)
+    assert sorted(page.report_id for page in pages) == sorted(document["report_id"] for document in documents)
     checked = [TagChecker(page.html) for page in pages]
     assert all(not page.open and len(set(page.anchors)) == len(page.anchors) for page in checked)
     inlined = [source for page in checked for source in page.sources if source.startswith("data:")]
@@ -92,3 +99,15 @@ def test_missing_images_are_listed_with_their_report(spark, awkward_folder, tmp_
     documents, files = REPORT_DOCUMENTS.read(spark, awkward_folder), REPORT_FILES.read(spark, awkward_folder)
     unfound = report_image_references(spark, awkward_folder).where("NOT found").select("report_id", "resolved_path")
     assert_same_rows(write_self_contained_reports(documents, files, str(tmp_path)).missing_images, unfound.distinct())
+
+
+def test_every_store_gets_a_page_of_its_own_figures_and_sections(spark, folder):
+    pages = store_report_pages(spark, folder).collect()
+    assert sorted(page.store_id for page in pages) == sorted(store["store_id"] for store in read_rows(STORES, folder))
+    members = Counter(member["home_club_id"] for member in read_rows(MEMBERS, folder))
+    sections = sorted(store_report_sections(spark, folder).collect())
+    for page in pages:
+        assert not TagChecker(page.html).open
+        assert f"<dt>Total Customers</dt><dd>{members[page.store_id]:,}</dd>" in page.html
+        shown = [("<img" in figure, "<figcaption>" in figure) for figure in page.html.split("<figure>")[1:]]
+        assert shown == [(row.available, row.commentary is not None) for row in sections if row[0] == page.store_id]

@@ -93,7 +93,8 @@ def test_a_second_run_on_either_output_is_refused(spark, reporting, tmp_path):
 def test_base_tables_replace_older_ones_with_other_columns(spark, schema, awkward_folder):
     for table in (SALES, MEMBERS):
         spark.range(2).write.saveAsTable(f"{schema.name}.{table.name}")
-    base_tables.build_base_tables(schema, RECEIPT_LINES.read(spark, awkward_folder), MEMBERS.read(spark, awkward_folder))
+    lines = RECEIPT_LINES.read(spark, awkward_folder)
+    base_tables.build_base_tables(schema, lines, MEMBERS.read(spark, awkward_folder))
 
     assert_same_rows(schema.read(SALES.name), QUERIES["monthly_sales_from_receipts"](spark, awkward_folder))
     members = schema.read(MEMBERS.name)

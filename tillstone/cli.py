@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.business import DEFAULT_PERIOD, ReportPeriod
 from tillstone.operators.uploads.records import MEMBER_LAYOUT, SALES_LAYOUT
-from tillstone.plans import analysis, base_tables, full_run, insights, member_refresh, publishing, uploads
+from tillstone.plans import analysis, base_tables, full_run, insights, member_refresh, publishing, report, uploads
 from tillstone.registry import named_queries
 from tillstone.session import build_session
 from tillstone.sources import tables
@@ -60,6 +60,9 @@ JOBS: dict[str, Callable[[Job], object]] = {
     "store-insights": lambda job: insights.add_store_insights(
         job.schema, job.read(tables.STORES), job.model, job.period.as_of
     ),
+    "store-reports": lambda job: report.write_store_reports(
+        job.schema, job.read(tables.STORES), job.read(tables.REPORT_FILES), job.files_folder, job.period
+    ),
     "embed-images": lambda job: publishing.write_self_contained_reports(
         job.read(tables.REPORT_DOCUMENTS), job.read(tables.REPORT_FILES), job.files_folder
     ),
@@ -79,7 +82,9 @@ STREAMS: dict[str, Callable[[Job], StreamingQuery]] = {
     "hourly-costs": lambda job: agent_counts.keep_hourly_model_costs(
         job.follow(tables.AGENT_MESSAGES), job.read(tables.AGENT_REQUESTS), job.schema, job.every
     ),
-    "answers": lambda job: agent_answers.emit_finished_answers(job.follow(tables.AGENT_MESSAGES), job.schema, job.every),
+    "answers": lambda job: agent_answers.emit_finished_answers(
+        job.follow(tables.AGENT_MESSAGES), job.schema, job.every
+    ),
     "tool-calls": lambda job: tool_calls.emit_matched_calls(job.follow(tables.HOOK_EVENTS), job.schema, job.every),
 }
 
@@ -122,7 +127,9 @@ def _run_query(spark: SparkSession, options: argparse.Namespace, period: ReportP
 
 def _run_report(job: Job, options: argparse.Namespace) -> None:
     sales, members = job.read(tables.SALES), job.read(tables.MEMBERS)
-    reporting = full_run.ReportingRun(job.schema, job.files_folder, sales, members, job.model, job.period, options.run_id)
+    reporting = full_run.ReportingRun(
+        job.schema, job.files_folder, sales, members, job.model, job.period, options.run_id
+    )
     if options.stage:
         reporting.rerun(options.stage)
     else:

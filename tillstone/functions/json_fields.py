@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstone.functions.binding import let
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -17,7 +19,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
         f"body struct<{fields}>, sound boolean",
         STRICT_JSON,
     )
-    return F.transform(F.array(envelope), lambda parsed: F.when(parsed["sound"], parsed["body"]))[0]
+    return let(envelope, lambda parsed: F.when(parsed["sound"], parsed["body"]))
 
 
 def json_number(value: Column) -> Column:

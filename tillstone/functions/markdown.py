@@ -7,6 +7,7 @@ a line code, images, links, bold and italics. HTML in the source is escaped, not
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillstone.functions.binding import let
 from tillstone.functions.text import escape_html, replace_matches
 
 _ITEM = r"(?:[-*+]|\d+[.)])[ \t]+"
@@ -95,7 +96,7 @@ def structure_html(kind: Column, text: Column, anchor: Column) -> Column:
     return (
         F.when(kind == "heading", _join("<h", level, ' id="', anchor, '">', F.trim(words), "</h", level, ">"))
         .when(kind == "rule", "<hr>")
-        .when(kind == "table", _table(F.split(text, "\n")))
+        .when(kind == "table", let(F.split(text, "\n"), _table))
         .when(kind == "list", _list(text, LIST_DEPTH))
         .when(kind == "quote", _join("<blockquote><p>", quoted, "</p></blockquote>"))
         .otherwise(_join("<p>", _one_line(text), "</p>"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.json_fields import parse_object
 from tillstone.functions.text import lower_ascii, or_else, trim_ascii
-from tillstone.operators.agents.tools import BEFORE_CALL, tool_or_unknown
+from tillstone.operators.agents.tools import AFTER_CALL, BEFORE_CALL, tool_or_unknown
+from tillstone.operators.frames import union_all
 
 # What a call needs to go ahead: nothing, a 'y' or 'yes' in any case, or 'CONFIRM' in capitals.
 AUTO_APPROVE, NEEDS_APPROVAL, NEEDS_CONFIRM = "auto_approve", "needs_approval", "needs_confirm"
@@ -92,6 +93,24 @@ def allow_list_decisions(events: DataFrame) -> DataFrame:
     )
 
 
+def refused_calls_that_ran(events: DataFrame, policy: Sequence[ToolClass] = RISK_POLICY) -> DataFrame:
+    """The calls that the policy refused every time it was asked, but for which a hook saw a result all the same."""
+    calls = events.where("tool_use_id IS NOT NULL")
+    sides = union_all([apply_policy(calls, policy), calls.where(AFTER_CALL).withColumn("ran_at", F.col("fired_at"))])
+    return (
+        sides.groupBy("request_id", "tool_use_id")
+        .agg(
+            F.expr("min(struct(fired_at, event_id, tool, reason)) FILTER (WHERE decision = 'block') AS refusal"),
+            F.expr("every(decision = 'block') AS always_refused"),
+            F.min("ran_at").alias("ran_at"),
+        )
+        .where("always_refused AND ran_at IS NOT NULL")
+        .selectExpr(
+            "request_id", "tool_use_id", "refusal.tool", "refusal.reason", "refusal.fired_at AS refused_at", "ran_at"
+        )
+    )
+
+
 def blocked_commands(events: DataFrame, patterns: Sequence[str] = DANGEROUS_PATTERNS) -> DataFrame:
     """Each shell call, blocked for the first-listed of the ``patterns`` that its command contains literally."""
     commands = events.where(f"{BEFORE_CALL} AND tool_name = 'Bash'").select(

@@ -40,6 +40,11 @@ def session_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.session_transcripts(*_requests_and_messages(spark, folder))
 
 
+def session_transcript_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations in pages of twenty turns, for reading those that are too long for one text."""
+    return sessions.session_transcript_pages(*_requests_and_messages(spark, folder))
+
+
 def session_costs(spark: SparkSession, folder: str) -> DataFrame:
     """What each conversation cost in money and time, and how often it failed."""
     return sessions.session_costs(*_requests_and_messages(spark, folder))
@@ -68,3 +73,8 @@ def risk_policy_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def allow_list_decisions(spark: SparkSession, folder: str) -> DataFrame:
     """What a policy of safe and ask-first tools would decide for each call, given the user's reply."""
     return policies.allow_list_decisions(HOOK_EVENTS.read(spark, folder))
+
+
+def refused_calls_that_ran(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool calls that went ahead although the risk policy refuses them, for the security review."""
+    return policies.refused_calls_that_ran(HOOK_EVENTS.read(spark, folder))

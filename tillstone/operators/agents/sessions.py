@@ -8,6 +8,7 @@ from tillstone.operators.agents.messages import answers, last_results
 from tillstone.operators.ordering import concat_in_order, next_row, position, scan_in_order
 
 TURN_ORDER = ("requested_at", "request_id")
+TURNS_PER_PAGE = 20
 
 
 def session_turns(requests: DataFrame, messages: DataFrame) -> DataFrame:
@@ -24,16 +25,38 @@ def session_turns(requests: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def _asked(requests: DataFrame) -> DataFrame:
+    return requests.select("session_id", *TURN_ORDER, trim_ascii("prompt").alias("prompt")).where("prompt <> ''")
+
+
+def _written_out(asked: DataFrame, messages: DataFrame) -> DataFrame:
+    transcript = F.expr(r"concat('You: ', prompt, '\nAssistant: ', coalesce(text, ''))")
+    return asked.join(answers(messages), "request_id", "left").withColumn("transcript", transcript)
+
+
 def session_transcripts(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Each conversation as one text of 'You:' and 'Assistant:' lines. Blank questions are skipped."""
-    asked = requests.withColumn("prompt", trim_ascii("prompt")).where("prompt <> ''")
-    turns = asked.join(answers(messages), "request_id", "left").selectExpr(
-        "session_id", *TURN_ORDER, r"concat('You: ', prompt, '\nAssistant: ', coalesce(text, '')) AS transcript"
-    )
+    turns = _written_out(_asked(requests), messages)
     transcripts = concat_in_order(turns, "transcript", "\n", TURN_ORDER, by=["session_id"], like=requests)
     return transcripts.withColumnRenamed("pieces", "turns")
 
 
+def session_transcript_pages(requests: DataFrame, messages: DataFrame, turns: int = TURNS_PER_PAGE) -> DataFrame:
+    """The transcripts in numbered pages of ``turns`` turns. Joined by line feeds, they give the whole text.
+
+    No value in Spark can exceed 2 GB, so this is the form for a conversation of any length.
+    """
+    numbered = scan_in_order(_asked(requests), TURN_ORDER, by=["session_id"], like=requests, turn=position())
+    return (
+        _written_out(numbered, messages)
+        .groupBy("session_id", F.expr(f"(turn - 1) DIV {turns} + 1 AS page"))
+        .agg(
+            F.count("*").alias("turns"),
+            F.expr(r"concat_ws('\n', sort_array(collect_list(struct(turn, transcript))).transcript) AS transcript"),
+        )
+    )
+
+
 def session_costs(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Per conversation: its requests, how many were completed, their cost and duration, and how many failed."""
     results = last_results(messages).withColumn("has_result", F.lit(True))

@@ -1,6 +1,7 @@
 WITH spoken AS (
     SELECT DISTINCT request_id, seq,
-           coalesce(array_to_string([block.text FOR block IN content IF block.block_type = 'TextBlock'], ''), '') AS text
+           coalesce(array_to_string([block.text FOR block IN content IF block.block_type = 'TextBlock'], ''), '')
+               AS text
     FROM agent_messages
     WHERE message_type = 'AssistantMessage'
 ), answers AS (

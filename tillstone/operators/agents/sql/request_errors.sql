@@ -1,6 +1,7 @@
 WITH spoken AS (
     SELECT DISTINCT request_id, seq,
-           coalesce(array_to_string([block.text FOR block IN content IF block.block_type = 'TextBlock'], ''), '') AS text
+           coalesce(array_to_string([block.text FOR block IN content IF block.block_type = 'TextBlock'], ''), '')
+               AS text
     FROM agent_messages
     WHERE message_type = 'AssistantMessage'
 ), answers AS (
@@ -14,7 +15,8 @@ SELECT request_id,
        if(failure IS NULL, 'ResultError', failure.kind) AS error_type,
        CASE WHEN failure IS NULL THEN 'Error in result'
             WHEN failure.kind = 'ProcessError'
-            THEN 'Exit code ' || coalesce(failure.exit_code::VARCHAR, 'None') || ': ' || coalesce(failure.stderr, 'None')
+            THEN 'Exit code ' || coalesce(failure.exit_code::VARCHAR, 'None') || ': '
+                 || coalesce(failure.stderr, 'None')
             ELSE failure.message END AS error,
        text AS response, duration_ms
 FROM agent_requests LEFT JOIN answers USING (request_id) LEFT JOIN results USING (request_id)

@@ -1,4 +1,4 @@
-"""The one-row executive summary, and its figures formatted as cards."""
+"""The executive summary of the chain or of each store, and its figures formatted as cards."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,34 +9,49 @@ from tillstone.functions.money import MILLION, THOUSAND, growth_pct, mean, perce
 from tillstone.operators.frames import beside
 
 
-def executive_summary(sales: DataFrame, members: DataFrame, period: ReportPeriod) -> DataFrame:
-    """Revenue overall and in two years, and the size, value and activity of the membership.
+def _revenues(period: ReportPeriod) -> list[Column]:
+    years = (period.year, period.year - 1)
+    yearly = [total("revenue", in_years("month", year)).alias(f"revenue_{year}") for year in years]
+    return [total("revenue").alias("total_revenue"), *yearly]
 
-    Each table is scanned once. A member without a last visit is neither active nor at risk.
-    """
-    revenues = sales.agg(
-        total("revenue").alias("total_revenue"),
-        *(total("revenue", in_years("month", year)).alias(f"revenue_{year}") for year in (period.year, period.year - 1)),
-    )
+
+def _membership(period: ReportPeriod) -> list[Column]:
+    """A member without a last visit is neither active nor at risk."""
+    inactive, at_risk = (older_than("last_visit_date", days, period.as_of) for days in (ACTIVE_DAYS, AT_RISK_DAYS))
     premium_spend = total("lifetime_spend", f"membership_tier = '{PREMIUM_TIER}'")
-    membership = members.agg(
+    return [
         F.count("*").alias("total_customers"),
         mean("lifetime_spend").alias("avg_ltv"),
         percent(premium_spend, total("lifetime_spend")).alias("inner_circle_revenue_pct"),
-        F.count_if(~F.expr(older_than("last_visit_date", ACTIVE_DAYS, period.as_of))).alias("active_customers"),
-        F.count_if(F.expr(older_than("last_visit_date", AT_RISK_DAYS, period.as_of))).alias("at_risk_customers"),
+        F.expr(f"count_if(NOT {inactive}) AS active_customers"),
+        F.expr(f"count_if({at_risk}) AS at_risk_customers"),
+    ]
+
+
+def executive_summary(sales: DataFrame, members: DataFrame, period: ReportPeriod) -> DataFrame:
+    """One row: revenue overall and in two years, and the size, value and activity of the membership."""
+    return beside(sales.agg(*_revenues(period)), members.agg(*_membership(period)))
+
+
+def store_summaries(stores: DataFrame, sales: DataFrame, members: DataFrame, period: ReportPeriod) -> DataFrame:
+    """The executive summary of each known store's own sales and registered members."""
+    home_clubs = members.groupBy(F.col("home_club_id").alias("store_id"))
+    return (
+        stores.select("store_id", "store_name")
+        .join(sales.groupBy("store_id").agg(*_revenues(period)), "store_id", "left")
+        .join(home_clubs.agg(*_membership(period)), "store_id", "left")
+        .fillna(0, ["total_customers", "active_customers", "at_risk_customers"])
     )
-    return beside(revenues, membership)
 
 
-def kpi_cards(summary: DataFrame, year: int) -> DataFrame:
-    """Seven rows of label, value and display text from an executive summary; a null value has no text."""
+def cards(year: int) -> Column:
+    """An array of seven labels, values and display texts from a summary's columns; a null value has no text."""
 
     def card(label: str, value: Column, form: str, unit: int = 1) -> Column:
         display = F.when(value.isNotNull(), F.format_string(form, value if unit == 1 else value / unit))
         return F.struct(F.lit(label).alias("label"), value.cast("double").alias("value"), display.alias("display"))
 
-    cards = F.array(
+    return F.array(
         card("Total Revenue", F.col("total_revenue"), "$%.1fM", MILLION),
         card("YoY Growth", growth_pct(f"revenue_{year - 1}", f"revenue_{year}"), "%+.1f%%"),
         card("Total Customers", F.col("total_customers"), "%,d"),
@@ -45,4 +60,8 @@ def kpi_cards(summary: DataFrame, year: int) -> DataFrame:
         card("Active Customers (30d)", F.col("active_customers"), "%,d"),
         card("At-Risk Customers", F.col("at_risk_customers"), "%,d"),
     )
-    return summary.select(F.inline(cards))
+
+
+def kpi_cards(summary: DataFrame, year: int) -> DataFrame:
+    """The ``cards`` of an executive summary as seven rows."""
+    return summary.select(F.inline(cards(year)))

@@ -7,10 +7,14 @@ from tillstone.operators.dashboard import charts, headlines
 from tillstone.sources.tables import MEMBERS, SALES
 
 
+def executive_summary(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """The chain's eight key figures in one row, without saving anything."""
+    return headlines.executive_summary(SALES.read(spark, folder), MEMBERS.read(spark, folder), period)
+
+
 def kpi_cards(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """The seven figures at the top of the report, as numbers and as they are displayed."""
-    summary = headlines.executive_summary(SALES.read(spark, folder), MEMBERS.read(spark, folder), period)
-    return headlines.kpi_cards(summary, period.year)
+    return headlines.kpi_cards(executive_summary(spark, folder, period), period.year)
 
 
 def extra_chart_data(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

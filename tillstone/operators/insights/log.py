@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.business import CHART_SECTION, REPORT_CHARTS
+from tillstone.functions.binding import let
 from tillstone.functions.json_fields import json_integer, json_number, parse_object
 from tillstone.functions.text import line_feeds_to_html, trim_ascii
 from tillstone.operators.joins import join_matching_nulls
@@ -45,10 +46,10 @@ def latest_insights(log: DataFrame, stores: DataFrame) -> DataFrame:
 
 def chart_comments(insights: str) -> Column:
     """An array with the text's comment on each report chart, on one line; null where it has none."""
-    start = F.instr(insights, CHART_SECTION)
-    section = F.substr(insights, F.nullif(start, F.lit(0)) + len(CHART_SECTION))
-    found = [F.regexp_extract(section, COMMENT_PATTERN.format(keyword=chart.keyword), 1) for chart in REPORT_CHARTS]
-    return F.transform(F.array(*found), lambda text: F.when(text != "", F.regexp_replace(trim_ascii(text), "\n+", " ")))
+    patterns = [COMMENT_PATTERN.format(keyword=chart.keyword) for chart in REPORT_CHARTS]
+    after_title = F.get(F.split(insights, CHART_SECTION, 2), 1)
+    found = let(after_title, lambda section: F.array(*(F.regexp_extract(section, pattern, 1) for pattern in patterns)))
+    return F.transform(found, lambda text: F.when(text != "", F.regexp_replace(trim_ascii(text), "\n+", " ")))
 
 
 def chart_commentary(log: DataFrame) -> DataFrame:
@@ -72,9 +73,8 @@ def insight_kpi_history(log: DataFrame) -> DataFrame:
         json_number(F.col("summary.total_revenue")).alias("total_revenue"),
         json_integer(F.col("summary.at_risk_customers")).alias("at_risk_customers"),
     )
-    series = scan_in_order(
-        figures.distinct(), ENTRY_ORDER, by=["store_id"], like=log, before=previous_row("insight_id", "at_risk_customers")
-    )
+    before = previous_row("insight_id", "at_risk_customers")
+    series = scan_in_order(figures.distinct(), ENTRY_ORDER, by=["store_id"], like=log, before=before)
     return series.selectExpr(
         "insight_id",
         "store_id",

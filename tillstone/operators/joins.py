@@ -10,6 +10,7 @@ from tillstone.operators.sampling import hot_group_rows
 # Any key outside the most frequent 4,096 holds less than 1/4,096 of the rows and needs no salt.
 MAX_HOT_KEYS = 4_096
 MAX_LANES = 4_096
+LANES_PER_HOT_GROUP = 10
 
 # The filter of ``probably_in`` has at most this many 64-bit words, however many keys there are.
 FILTER_WORDS = 2**21
@@ -23,7 +24,8 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[s
     execution goes by the size of the input and would not split those. The broadcast is at most
     ``MAX_HOT_KEYS`` pairs of numbers.
     """
-    lanes = F.least(F.ceil(F.count("*") / hot_group_rows(many.sparkSession)), F.lit(MAX_LANES))
+    rows_per_lane = hot_group_rows(many.sparkSession) / LANES_PER_HOT_GROUP
+    lanes = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES))
     hot_keys = (
         many.groupBy(F.xxhash64(key).alias("_key_hash"))
         .agg(lanes.alias("_lanes"), F.count("*").alias("_rows"))

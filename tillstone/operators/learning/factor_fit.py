@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstone.operators.sales.rollup import rolled_up
 from tillstone.session import ship_library_with_tasks
 from tillstone.sources.scratch import materialize
 
@@ -29,7 +28,7 @@ MAX_UNKNOWNS = 512
 def revenue_factor_fit(sales: DataFrame, max_unknowns: int = MAX_UNKNOWNS) -> DataFrame:
     """Each cell with positive revenue, its fitted revenue, and their ratio. Absent cells are gaps, not zeros."""
     positive = sales.where("category IS NOT NULL AND revenue > 0")
-    cells = materialize(rolled_up(positive, *MARGINS).select(*MARGINS, "revenue"))
+    cells = materialize(positive.groupBy(*MARGINS).agg(F.sum("revenue").alias("revenue")))
     margins = cells.groupingSets([["month"], ["category"]], "month", "category").agg(
         F.sum("revenue").alias("total"), F.avg("revenue").alias("mean")
     )
@@ -44,9 +43,9 @@ def _by_newton(cells: DataFrame, unknowns: list) -> DataFrame:
         for name in ("month", "category")
     }
     indexed = cells.withColumns(slots)
-    stores = materialize(
-        indexed.groupBy("store_id").agg(F.sum("revenue").alias("total"), F.collect_list(F.struct(*slots)).alias("cells"))
-    )
+    # A store has at most one cell per month and category, and those have just been counted.
+    own_cells = F.collect_list(F.struct(*slots)).alias("cells")
+    stores = materialize(indexed.groupBy("store_id").agg(F.sum("revenue").alias("total"), own_cells))
     totals = np.array([row.total for row in unknowns])
     factors = np.sqrt([row.mean for row in unknowns])
 
@@ -66,7 +65,8 @@ def _by_newton(cells: DataFrame, unknowns: list) -> DataFrame:
     table = F.lit(factors.tolist())
     weight = F.get(table, "month_slot") * F.get(table, "category_slot")
     own_store = Window.partitionBy("store_id")
-    return indexed.withColumn("fitted_revenue", weight * F.sum("revenue").over(own_store) / F.sum(weight).over(own_store))
+    store_factor = F.sum("revenue").over(own_store) / F.sum(weight).over(own_store)
+    return indexed.withColumn("fitted_revenue", store_factor * weight)
 
 
 def _margins_and_slopes(stores: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.business import month_start
+from tillstone.functions.binding import let
 from tillstone.functions.money import mean
 from tillstone.operators.sales.rollup import rolled_up
 from tillstone.sources.scratch import materialize
@@ -66,7 +67,7 @@ def _median(values: Column) -> Column:
         size = F.size(ordered)
         return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+    return let(F.sort_array(values), middle)
 
 
 def _pooled_ratios(series: DataFrame) -> DataFrame:
@@ -85,9 +86,10 @@ def _pooled_ratios(series: DataFrame) -> DataFrame:
 
 def _projected(observed: Mapping[date, float], targets: Sequence[date]) -> dict[date, float]:
     """The chain's factor for each target: that of a year before times the usual growth, or else the median."""
-    growths = [factor / before for month, factor in observed.items() if (before := observed.get(month_start(month, -12)))]
+    a_year_on = {month_start(month, 12): factor for month, factor in observed.items()}
+    growths = [factor / a_year_on[month] for month, factor in observed.items() if month in a_year_on]
     growth, usual = median(growths or [1.0]), median(observed.values() or [1.0])
-    return {target: observed.get(month_start(target, -12), usual / growth) * growth for target in targets}
+    return {target: a_year_on[target] * growth if target in a_year_on else usual for target in targets}
 
 
 def _category_seasons(ratios: DataFrame, chain: Column) -> DataFrame:

@@ -41,7 +41,7 @@ def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataF
 
 def _profiles(members: DataFrame) -> DataFrame:
     """Each category's share of a member's spend, nulls and negative amounts counting as 0."""
-    amounts = members.selectExpr("customer_id", *(f"greatest(rint({name} * 100), 0) AS {name}" for name in SPEND_COLUMNS))
+    amounts = members.withColumns({name: F.expr(f"greatest(rint({name} * 100), 0)") for name in SPEND_COLUMNS})
     spending = amounts.withColumn("spend", F.expr(" + ".join(SPEND_COLUMNS))).where("spend > 0")
     return spending.selectExpr("customer_id", *(f"coalesce({name} / spend, 0) AS {name}" for name in SPEND_COLUMNS))
 

@@ -59,7 +59,8 @@ def load_validation(sales: DataFrame, members: DataFrame) -> DataFrame:
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per value of each column, null included, from one scan, with the column's number of values."""
-    cells = rows.selectExpr(*(f"string({name}) AS {name}" for name in columns)).unpivot([], None, "column_name", "value")
+    as_texts = rows.selectExpr(*(f"string({name}) AS {name}" for name in columns))
+    cells = as_texts.unpivot([], None, "column_name", "value")
     counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
     one_per_column = counts.groupBy("column_name").agg(
         F.sum("row_count").alias("all_rows"), F.count("value").alias("distinct_values")
@@ -69,19 +70,12 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column, from one scan: position, name, type, comment, nulls, least and greatest value."""
-    profiles = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(column.name).alias("column_name"),
-            F.lit(column.dataType.simpleString()).alias("data_type"),
-            F.lit(column.metadata.get("comment")).cast("string").alias("comment"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"count(*) - count({column.name}) AS null_count"),
-            F.expr(f"string(min({column.name})) AS least"),
-            F.expr(f"string(max({column.name})) AS greatest"),
-        )
-        for position, column in enumerate(rows.schema, 1)
-    ]
-    return rows.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+def column_gaps(rows: DataFrame) -> DataFrame:
+    """One row per column, from one scan: its position, name and type, and how many of the rows lack a value."""
+    described = (
+        f"struct({position} AS position, '{name}' AS column_name, '{kind}' AS data_type, "
+        f"count(*) AS row_count, count(*) - count({name}) AS null_count)"
+        for position, (name, kind) in enumerate(rows.dtypes, 1)
+    )
+    columns = rows.selectExpr(f"array({', '.join(described)}) AS columns").select(F.inline("columns"))
+    return columns.withColumn("null_pct", percent("null_count", "row_count"))

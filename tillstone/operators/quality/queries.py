@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.business import DEFAULT_PERIOD, ReportPeriod
+from tillstone.operators.frames import union_all
 from tillstone.operators.quality import profiles, rules
 from tillstone.sources.tables import MEMBERS, SALES, STORES
 
@@ -18,3 +19,11 @@ def column_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each category, store, tier and home club occurs, which shows up misspelt and missing labels."""
     of_sales = profiles.value_counts(SALES.read(spark, folder), ["category", "store_id"])
     return of_sales.unionByName(profiles.value_counts(MEMBERS.read(spark, folder), ["membership_tier", "home_club_id"]))
+
+
+def base_table_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the base tables with its type and its nulls, to see which fields a feed leaves empty."""
+    return union_all(
+        profiles.column_gaps(table.read(spark, folder)).selectExpr(f"'{table.name}' AS table_name", "*")
+        for table in (SALES, MEMBERS)
+    )

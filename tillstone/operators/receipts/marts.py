@@ -37,7 +37,7 @@ def card_lines(lines: DataFrame, *details: str, like: DataFrame | None = None) -
 
 def category_spends() -> list[Column]:
     """One aggregate per standard category, named like the member table's spend columns."""
-    return [total_or_zero("amount", f"category = '{category}'").alias(spend_column(category)) for category in CATEGORIES]
+    return [total_or_zero("amount", f"category = '{name}'").alias(spend_column(name)) for name in CATEGORIES]
 
 
 def card_totals(unique: DataFrame, *further: Column) -> DataFrame:

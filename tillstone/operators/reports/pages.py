@@ -1,6 +1,6 @@
 """Markdown reports as styled, self-contained web pages."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions import markdown
@@ -23,15 +23,20 @@ table, figure, pre { margin: 1.2rem 0; break-inside: avoid; }
 .cards dd { margin: 0; font-size: 1.7rem; font-weight: 600; }
 """
 
-# A page with two places to fill in: its title and its body.
-PAGE_FORMAT = (
-    '<!DOCTYPE html>\n<html lang="en">\n<head>\n<meta charset="utf-8">\n<title>%s</title>\n'
-    f"<style>{STYLE.replace('%', '%%')}</style>\n</head>\n<body>\n%s\n</body>\n</html>\n"
-)
-
 CONTENTS_MARKER = "<p>[TOC]</p>"
 
 
+def styled_page(title: Column, body: Column) -> Column:
+    """A whole page around a title and a body that are HTML already."""
+    return F.format_string(
+        '<!DOCTYPE html>\n<html lang="en">\n<head>\n<meta charset="utf-8">\n<title>%s</title>\n<style>%s</style>\n'
+        "</head>\n<body>\n%s\n</body>\n</html>\n",
+        title,
+        F.lit(STYLE),
+        body,
+    )
+
+
 def html_pages(documents: DataFrame) -> DataFrame:
     """Each report's ``title``, which is its first heading, and its page as ``html``.
 
@@ -61,4 +66,4 @@ def html_pages(documents: DataFrame) -> DataFrame:
     title = F.expr("coalesce(get(array_compact(blocks.heading), 0), concat('Report ', report_id))")
     contents = F.expr(r"concat_ws('\n', '<nav><ul>', blocks.link, '</ul></nav>')")
     body = F.replace(F.concat_ws("\n", "blocks.html"), F.lit(CONTENTS_MARKER), contents)
-    return reports.select("report_id", title.alias("title"), F.format_string(PAGE_FORMAT, title, body).alias("html"))
+    return reports.select("report_id", title.alias("title"), styled_page(title, body).alias("html"))

@@ -1,11 +1,16 @@
-"""The seven chart sections of a report: each chart's file and the latest comment on it."""
+"""Executive reports of the chain and of each store: their chart sections, and their web pages.
 
-from pyspark.sql import DataFrame
+A report is a row with the columns of a summary, the latest entry of the insight log, and ``images``,
+which holds the content of each of the seven charts or null.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.business import REPORT_CHARTS
-from tillstone.functions.text import base64_unbroken, file_name
-from tillstone.operators.frames import beside
+from tillstone.business import REPORT_CHARTS, ReportPeriod
+from tillstone.functions.text import base64_unbroken, escape_html, file_name, line_feeds_to_html, or_else
+from tillstone.operators.dashboard.headlines import cards
+from tillstone.operators.frames import as_struct
 from tillstone.operators.insights.log import (
     ENTRY_ORDER,
     NO_INSIGHTS,
@@ -14,8 +19,21 @@ from tillstone.operators.insights.log import (
     latest_entries,
     or_without_entry,
 )
+from tillstone.operators.reports.images import PNG_DATA_PREFIX
+from tillstone.operators.reports.pages import styled_page
 
 CHART_FILES = [chart.file for chart in REPORT_CHARTS]
+ENTRY_COLUMNS = ("insight_id", "model_used", "insights")
+
+
+def _readable_charts(files: DataFrame) -> DataFrame:
+    in_folders = files.where("content IS NOT NULL AND contains(path, '/')")
+    return in_folders.withColumn("chart_file", file_name("path")).where(F.col("chart_file").isin(CHART_FILES))
+
+
+def _newest_images() -> Column:
+    newest = "max_by(content, struct(modified_at, path)) FILTER (WHERE chart_file = '{}')"
+    return F.expr(f"array({', '.join(map(newest.format, CHART_FILES))}) AS images")
 
 
 def _one_row_per_chart(reports: DataFrame) -> DataFrame:
@@ -28,36 +46,62 @@ def _one_row_per_chart(reports: DataFrame) -> DataFrame:
     return reports.select("*", F.inline(charts))
 
 
-def store_report_sections(stores: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
-    """Seven rows per known store: whether it has a readable file for the chart, and its latest entry's comment."""
-    charts_present = (
-        files.where("content IS NOT NULL AND contains(path, '/')")
-        .where(file_name("path").isin(CHART_FILES))
-        .groupBy("store_id")
-        .agg(F.collect_set(file_name("path")).alias("present"))
-    )
-    reports = (
-        stores.select("store_id")
-        .join(charts_present, "store_id", "left")
-        .join(latest_entries(log, ["insights"]), "store_id", "left")
-    )
-    return _one_row_per_chart(reports).selectExpr(
-        "store_id", "position", "chart_file", "array_contains(present, chart_file) IS TRUE AS available", "commentary"
-    )
+def chain_report(summary: DataFrame, log: DataFrame, files: DataFrame, charts_folder: str) -> DataFrame:
+    """The chain's report, with the charts that lie directly in ``charts_folder``."""
+    own_files = files.where(F.col("path").isin([f"{charts_folder}/{name}" for name in CHART_FILES]))
+    latest = log.where("store_id IS NULL").orderBy(*map(F.desc, ENTRY_ORDER)).limit(1).select(*ENTRY_COLUMNS)
+    parts = {"entry": as_struct(latest), "images": _readable_charts(own_files).agg(_newest_images()).scalar()}
+    return summary.withColumns(parts).select(*summary.columns, "entry.*", "images")
 
 
-def chain_report_sections(log: DataFrame, files: DataFrame, charts_folder: str) -> DataFrame:
-    """Seven rows for the chain's report: its latest entry or a default, each chart as base64, and its comment."""
-    images = files.where(F.col("path").isin([f"{charts_folder}/{name}" for name in CHART_FILES])).agg(
-        F.map_from_entries(F.collect_list(F.struct(file_name("path"), "content"))).alias("images")
-    )
-    latest = log.where("store_id IS NULL").orderBy(*map(F.desc, ENTRY_ORDER)).limit(1)
-    return _one_row_per_chart(beside(images, latest.select("insight_id", "model_used", "insights"))).select(
+def store_reports(summaries: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
+    """The report of each store in ``summaries``, with the newest readable file it has of each chart."""
+    images = _readable_charts(files).groupBy("store_id").agg(_newest_images())
+    return summaries.join(latest_entries(log, ENTRY_COLUMNS), "store_id", "left").join(images, "store_id", "left")
+
+
+def report_sections(report: DataFrame) -> DataFrame:
+    """Seven rows for one report: the entry it quotes, each chart as base64, and the comment on it."""
+    return _one_row_per_chart(report).select(
         "position",
         "chart_file",
         "insight_id",
         or_without_entry(F.col("model_used"), NO_MODEL).alias("model_used"),
-        base64_unbroken(F.try_element_at("images", "chart_file")).alias("image_base64"),
+        base64_unbroken(F.element_at("images", F.col("position"))).alias("image_base64"),
         "commentary",
-        or_without_entry(F.col("insights"), NO_INSIGHTS).alias("insights"),
     )
+
+
+def store_report_sections(stores: DataFrame, log: DataFrame, files: DataFrame) -> DataFrame:
+    """Seven rows per known store: whether it has a readable file for the chart, and its latest entry's comment."""
+    present = _readable_charts(files).groupBy("store_id").agg(F.collect_set("chart_file").alias("present"))
+    outlines = stores.join(present, "store_id", "left").join(latest_entries(log, ["insights"]), "store_id", "left")
+    return _one_row_per_chart(outlines).selectExpr(
+        "store_id", "position", "chart_file", "array_contains(present, chart_file) IS TRUE AS available", "commentary"
+    )
+
+
+def report_page(title: Column, period: ReportPeriod) -> Column:
+    """A report as a self-contained web page. Everything that comes from the data is escaped."""
+
+    def card(each: Column) -> Column:
+        return F.format_string("<div><dt>%s</dt><dd>%s</dd></div>", each["label"], or_else(each["display"], "n/a"))
+
+    def figure(comment: Column, index: Column) -> Column:
+        chart_title = F.lit([chart.title for chart in REPORT_CHARTS])[index]
+        image = F.get("images", index)
+        embedded = F.format_string(f'<img alt="%s" src="{PNG_DATA_PREFIX}%s">', chart_title, base64_unbroken(image))
+        picture = F.when(image.isNotNull(), embedded).otherwise('<p class="note">(chart not available)</p>')
+        caption = or_else(F.concat(F.lit("<figcaption>"), escape_html(comment), F.lit("</figcaption>")), "")
+        return F.format_string("<h2>%s</h2>\n<figure>%s%s</figure>", chart_title, picture, caption)
+
+    body = F.format_string(
+        f'<h1>%s</h1>\n<p class="note">As of {period.as_of}. Commentary by model: %s.</p>\n'
+        '<dl class="cards">\n%s\n</dl>\n<h2>Commentary</h2>\n<p>%s</p>\n%s',
+        escape_html(title),
+        escape_html(or_else("model_used", NO_MODEL)),
+        F.concat_ws("\n", F.transform(cards(period.year), card)),
+        line_feeds_to_html(escape_html(or_else("insights", NO_INSIGHTS))),
+        F.concat_ws("\n", F.transform(chart_comments("insights"), figure)),
+    )
+    return styled_page(escape_html(title), body)

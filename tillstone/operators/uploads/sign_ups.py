@@ -26,4 +26,5 @@ def new_member_ids(uploads: DataFrame, members: DataFrame) -> DataFrame:
     highest = ids_in_use.agg(F.coalesce(F.max(number), F.lit(FIRST_NUMBER - 1))).scalar()
 
     queue = scan_in_order(records.where("customer_id IS NULL"), ARRIVAL_ORDER, place=position())
-    return queue.select("upload_id", "line_no", F.format_string(ID_FORMAT, highest + F.col("place")).alias("customer_id"))
+    new_id = F.format_string(ID_FORMAT, highest + F.col("place"))
+    return queue.select("upload_id", "line_no", new_id.alias("customer_id"))

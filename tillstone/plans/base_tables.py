@@ -68,13 +68,14 @@ def describe_schema(schema: Schema) -> SchemaDescription:
     tables = {name: schema.read(name) for name in schema.tables()}
     description = SchemaDescription(
         row_counts={row.name: row.row_count for row in row_counts(tables).collect()},
-        columns={
-            name: [Field(each.name, each.dataType.simpleString(), each.metadata.get("comment", "")) for each in rows.schema]
-            for name, rows in tables.items()
-        },
+        columns={name: _fields(rows) for name, rows in tables.items()},
         profile=base_table_profile(tables[SALES.name], tables[MEMBERS.name]),
     )
     for name, columns in description.columns.items():
         listing = "".join(f"\n  {column.name} {column.type}: {column.comment}" for column in columns)
         log.info("%s has %d rows%s", name, description.row_counts[name], listing)
     return description
+
+
+def _fields(rows: DataFrame) -> list[Field]:
+    return [Field(each.name, each.dataType.simpleString(), each.metadata.get("comment", "")) for each in rows.schema]

@@ -91,7 +91,8 @@ def add_store_insights(
     outcomes = outcomes.withColumnRenamed("response", "insights")
 
     logged = insight_log(schema).where(F.col("report_date") == str(as_of))
-    unlogged = outcomes.where("insights <> ''").join(logged, ["store_id", "model_used", "analysis_data_json"], "left_anti")
+    same_entry = ["store_id", "model_used", "analysis_data_json"]
+    unlogged = outcomes.where("insights <> ''").join(logged, same_entry, "left_anti")
     _append_entries(schema, scan_in_order(unlogged, ["store_id"], like=outcomes, place=position()), F.col("place"))
     return outcomes
 

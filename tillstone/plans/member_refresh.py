@@ -23,7 +23,8 @@ LAST_LOAD = "last_receipt_load"
 def refresh_members(schema: Schema, lines: DataFrame) -> DataFrame:
     """Add the lines that the member table has not seen yet to its figures, and return the table.
 
-    ``lines`` may overlap earlier loads, and a receipt split over loads is still one visit.
+    ``lines`` may overlap earlier loads, and a receipt split over loads is still one visit. A table
+    that was loaded afresh starts a new ledger, so give it only lines that its figures do not include.
     """
     load = schema.properties(MEMBERS.name).get(LAST_LOAD, 0) + 1
     *earlier_loads, this_load = (schema.folder.path(f"{LEDGER_FOLDER}/{number}") for number in range(1, load + 1))
@@ -33,7 +34,8 @@ def refresh_members(schema: Schema, lines: DataFrame) -> DataFrame:
         fresh = card_lines(lines, *LEDGER_DETAILS)
 
     purchases = card_totals(write_and_read(fresh, this_load), *category_spends())
-    schema.replace(MEMBERS.name, with_purchases_added(schema.read(MEMBERS.name), purchases), properties={LAST_LOAD: load})
+    refreshed = with_purchases_added(schema.read(MEMBERS.name), purchases)
+    schema.replace(MEMBERS.name, refreshed, properties={LAST_LOAD: load})
     return schema.read(MEMBERS.name)
 
 

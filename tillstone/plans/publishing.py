@@ -1,9 +1,10 @@
-"""Publishing the Markdown reports so that they can be read without the report folders."""
+"""Publishing reports so that they can be read without the report folders."""
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstone.operators.reports.images import embed_images
 from tillstone.operators.reports.pages import html_pages
@@ -22,18 +23,22 @@ class SelfContainedReports:
 
 
 def write_self_contained_reports(documents: DataFrame, files: DataFrame, folder: str) -> SelfContainedReports:
-    """Write the reports with their images inlined, and the list of images that were not found."""
+    """Write the Markdown reports with their images inlined, and the list of images that were not found."""
     reports = write_and_read(embed_images(documents, files), f"{folder}/self_contained_reports.parquet")
-    missing = reports.selectExpr("report_id", "explode(array_distinct(missing_paths)) AS path")
-    return SelfContainedReports(reports.drop("missing_paths"), write_and_read(missing, f"{folder}/missing_images.parquet"))
+    unfound = reports.selectExpr("report_id", "explode(array_distinct(missing_paths)) AS path")
+    missing_images = write_and_read(unfound, f"{folder}/missing_images.parquet")
+    return SelfContainedReports(reports.drop("missing_paths"), missing_images)
 
 
 def write_html_pages(documents: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Write each report, its images inlined, to ``pages/<report_id>.html``, and return the table of pages."""
-    converted = html_pages(embed_images(documents, files))
-    named = converted.selectExpr("report_id", "concat(report_id, '.html') AS file_name", "title", "html")
-    pages = write_and_read(named, f"{folder}/pages.parquet")
-    target = Folder(documents.sparkSession, f"{folder}/pages")
-    written = write_text_files(pages.selectExpr("file_name AS name", "html AS text"), target)
-    log.info("wrote %d pages to %s", written, target.uri)
-    return pages
+    """Write each Markdown report, its images inlined, to ``pages/<report_id>.html``; return the table of pages."""
+    return publish_pages(html_pages(embed_images(documents, files)), "report_id", f"{folder}/pages")
+
+
+def publish_pages(pages: DataFrame, number: str, folder: str) -> DataFrame:
+    """Write each page's ``html`` to a file named by its ``number``, and all pages to a table beside the folder."""
+    saved = write_and_read(pages.withColumn("file_name", F.format_string("%d.html", number)), f"{folder}.parquet")
+    files = saved.selectExpr("file_name AS name", "html AS text")
+    written = write_text_files(files, Folder(pages.sparkSession, folder))
+    log.info("wrote %d pages to %s", written, folder)
+    return saved

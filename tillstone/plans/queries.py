@@ -22,7 +22,7 @@ from tillstone.plans.charts import write_chart_data
 from tillstone.plans.full_run import ReportingRun
 from tillstone.plans.member_refresh import refresh_members
 from tillstone.plans.model_batch import answer_prompts
-from tillstone.plans.report import write_executive_report
+from tillstone.plans.report import write_executive_report, write_store_reports
 from tillstone.session import run_concurrently
 from tillstone.sources.catalog import Schema
 from tillstone.sources.models import StandInAnalyst, StandInReader, analyst_model
@@ -161,6 +161,13 @@ def executive_report_job(spark: SparkSession, folder: str, period: ReportPeriod
     return write_executive_report(schema, scratch_folder(spark, "reports"), period)
 
 
+def store_report_pages(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
+    """Write every store an executive report of its own figures, charts and latest insight, and return the pages."""
+    schema = _schema_with_base_tables(spark, folder).starting_from(folder, INSIGHT_LOG)
+    stores, files = STORES.read(spark, folder), REPORT_FILES.read(spark, folder)
+    return write_store_reports(schema, stores, files, scratch_folder(spark, "reports"), period)
+
+
 def full_reporting_run(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Drill the whole reporting run offline, with a stop and a restart in the middle, and count its outputs."""
     reporting = ReportingRun(

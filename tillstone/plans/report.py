@@ -1,24 +1,21 @@
-"""The fifth reporting stage, which writes the executive report as one self-contained web page."""
+"""The fifth reporting stage, which writes executive reports as self-contained web pages."""
 
 import logging
-from collections.abc import Sequence
-from html import escape
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstone.business import REPORT_CHARTS, Chart, ReportPeriod
-from tillstone.operators.dashboard.headlines import kpi_cards
-from tillstone.operators.insights.log import NO_INSIGHTS, NO_MODEL
-from tillstone.operators.reports.images import PNG_DATA_PREFIX
-from tillstone.operators.reports.pages import PAGE_FORMAT
-from tillstone.operators.reports.sections import chain_report_sections
+from tillstone.business import ReportPeriod
+from tillstone.operators.dashboard.headlines import store_summaries
+from tillstone.operators.reports.sections import chain_report, report_page, report_sections, store_reports
 from tillstone.plans.analysis import EXECUTIVE_SUMMARY
 from tillstone.plans.insights import insight_log
+from tillstone.plans.publishing import publish_pages
 from tillstone.sources.catalog import Schema
 from tillstone.sources.files import read_files
 from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import materialize
-from tillstone.sources.tables import REPORT_FILES
+from tillstone.sources.tables import MEMBERS, REPORT_FILES, SALES
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +26,10 @@ STORED_CHARTS_FOLDER = "/reports"
 
 
 def write_executive_report(schema: Schema, reports_folder: str, period: ReportPeriod) -> DataFrame:
-    """Replace the report from the saved summary, the latest insight and the charts, and return its sections.
+    """Replace the chain's report from the saved summary, the latest insight and the charts; return its sections.
 
     The charts come from the schema's table of report files if it has one, and else from the reports
-    folder itself. Only the seven cards and seven sections are collected.
+    folder itself. The folder's files and their sizes are logged.
     """
     folder = Folder(schema.spark, reports_folder).create()
     if schema.has(REPORT_FILES.name):
@@ -40,32 +37,17 @@ def write_executive_report(schema: Schema, reports_folder: str, period: ReportPe
     else:
         files, charts_folder = read_files(schema.spark, folder.uri, "*.png", recursive=False), folder.uri
 
-    sections = materialize(chain_report_sections(insight_log(schema), files, charts_folder))
-    cards = kpi_cards(schema.read(EXECUTIVE_SUMMARY), period.year)
-    folder.write_text(REPORT_NAME, _page(period, cards.collect(), sorted(sections.collect())))
+    report = materialize(chain_report(schema.read(EXECUTIVE_SUMMARY), insight_log(schema), files, charts_folder))
+    folder.write_text(REPORT_NAME, report.select(report_page(F.lit("Executive report"), period)).first()[0])
     log.info("%s holds %s", folder.uri, folder.entries())
-    return sections.drop("insights")
+    return report_sections(report)
 
 
-def _page(period: ReportPeriod, cards: Sequence[Row], sections: Sequence[Row]) -> str:
-    entry = sections[0]
-    commentary = escape(entry.insights or NO_INSIGHTS, quote=False).replace("\n", "<br>")
-    body = [
-        "<h1>Executive report</h1>",
-        f'<p class="note">As of {period.as_of}. Commentary by model: {escape(entry.model_used or NO_MODEL)}.</p>',
-        '<dl class="cards">',
-        *(f"<div><dt>{card.label}</dt><dd>{card.display or 'n/a'}</dd></div>" for card in cards),
-        "</dl>",
-        f"<h2>Commentary</h2>\n<p>{commentary}</p>",
-        *map(_figure, REPORT_CHARTS, sections),
-    ]
-    return PAGE_FORMAT % (f"Executive report, {period.as_of}", "\n".join(body))
-
-
-def _figure(chart: Chart, section: Row) -> str:
-    if section.image_base64 is None:
-        picture = '<p class="note">(chart not available)</p>'
-    else:
-        picture = f'<img alt="{chart.title}" src="{PNG_DATA_PREFIX}{section.image_base64}">'
-    caption = f"<figcaption>{escape(section.commentary, quote=False)}</figcaption>" if section.commentary else ""
-    return f"<h2>{chart.title}</h2>\n<figure>{picture}{caption}</figure>"
+def write_store_reports(
+    schema: Schema, stores: DataFrame, files: DataFrame, reports_folder: str, period: ReportPeriod
+) -> DataFrame:
+    """Write the same report for each store to ``store_reports/<store_id>.html``, and return the table of pages."""
+    summaries = store_summaries(stores, schema.read(SALES.name), schema.read(MEMBERS.name), period)
+    reports = store_reports(summaries, insight_log(schema), files)
+    pages = reports.select("store_id", "insight_id", report_page(F.col("store_name"), period).alias("html"))
+    return publish_pages(pages, "store_id", f"{reports_folder}/store_reports")

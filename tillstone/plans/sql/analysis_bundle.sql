@@ -25,7 +25,8 @@ WITH sales AS (
               FROM months GROUP BY month(month)
 )
 SELECT section,
-       (row_number() OVER (PARTITION BY section ORDER BY place, value DESC NULLS LAST, label NULLS LAST))::INT AS position,
+       (row_number() OVER (PARTITION BY section ORDER BY place, value DESC NULLS LAST, label NULLS LAST))::INT
+           AS position,
        label, value
 FROM entries
 QUALIFY section <> 'high_value_at_risk' OR position <= 10

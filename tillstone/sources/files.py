@@ -46,19 +46,19 @@ def read_csv(spark: SparkSession, path: str, columns: StructType | str) -> DataF
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*", recursive: bool = True) -> DataFrame:
-    """The files of a folder whose names match ``pattern``, as rows of ``path`` and ``content``.
+    """The files of a folder whose names match ``pattern``, as rows of ``path``, ``modified_at`` and ``content``.
 
     As in the table of report files, a file that cannot be read has null content. Spark's reader skips
-    empty files, so those are taken from its listing.
+    empty files, so those are taken from its listing, which has no times.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
     files = reader.options(ignoreCorruptFiles=True).load(folder)
     paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
     return (
         spark.createDataFrame(pa.table({"path": paths}))
-        .join(files.select("path", "length"), "path", "left")
+        .join(files.selectExpr("path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at"), "path", "left")
         .join(files.select("path", "content"), "path", "left")
-        .selectExpr("path", "IF(length IS NULL, X'', content) AS content")
+        .selectExpr("path", "modified_at", "IF(modified_at IS NULL, X'', content) AS content")
     )
 
 

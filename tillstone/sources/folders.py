@@ -79,7 +79,7 @@ class Folder:
         """
         locks = Folder(self._spark, self.path(LOCK_FOLDER)).create()
         held = locks.names()
-        mine = f"{len(held):06d}"
+        mine = f"{int(held[-1]) + 1 if held else 0:06d}"
         if any(locks._age_seconds(name) < lease_seconds for name in held) or not locks._create_if_absent(mine):
             raise FolderLocked(f"another run is writing to {self.uri}")
 

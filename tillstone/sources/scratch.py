@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -21,13 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        wanted, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+        if current is None or (wanted and not current.startswith(Folder(spark, wanted).path(""))):
+            context.setCheckpointDir(wanted or _local_folder(context.master))
         return context.getCheckpointDir()
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="tillstone-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

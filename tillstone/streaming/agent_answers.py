@@ -56,6 +56,8 @@ def emit_finished_answers(messages: DataFrame, schema: Schema, every: str | None
             at_hand = at_hand.unionByName(schema.read(WAITING_MESSAGES))
         schema.append_batch(FINISHED_ANSWERS, complete_answers(at_hand).withColumn("batch", F.lit(batch)), "batch")
         finished = schema.read(FINISHED_ANSWERS).where(F.col("batch") == batch).select("request_id")
-        schema.replace(WAITING_MESSAGES, at_hand.join(finished, "request_id", "left_anti"), properties={"after_batch": batch})
+        waiting = at_hand.join(finished, "request_id", "left_anti")
+        schema.replace(WAITING_MESSAGES, waiting, properties={"after_batch": batch})
 
-    return start_stream(pieces.dropDuplicates(list(AGENT_MESSAGES.key)), "append", save, schema, FINISHED_ANSWERS, every)
+    unique = pieces.dropDuplicates(list(AGENT_MESSAGES.key))
+    return start_stream(unique, "append", save, schema, FINISHED_ANSWERS, every)

@@ -10,14 +10,28 @@ from tillstone.operators.joins import upserted
 from tillstone.session import overridden
 from tillstone.sources.catalog import Schema
 
-# Used where the session has no value of its own.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+_SETTINGS = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+
+def _missing_settings(schema: Schema) -> dict[str, object]:
+    """The streams' preferred settings for which the session has no value of its own."""
+    spark = schema.spark
+    provider, rocksdb = f"{_SETTINGS}.stateStore.providerClass", f"{_CLASSES}.state.RocksDBStateStoreProvider"
+    preferred = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        provider: rocksdb,
+        f"{_SETTINGS}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        f"{_SETTINGS}.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    }
+    if spark.conf.get(provider, rocksdb) == rocksdb:
+        # One state store per join partition instead of four.
+        preferred[f"{_SETTINGS}.join.stateFormatVersion"] = 3
+    if schema.folder.uri.startswith("file:"):
+        # On a mounted disk the default manager starts a process for every file it renames.
+        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        preferred[f"{_SETTINGS}.checkpointFileManagerClass"] = manager
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
 
 
 def start_stream(
@@ -32,18 +46,13 @@ def start_stream(
 
     With ``every``, such as '5 minutes', it keeps running. Without, it stops once it has caught up.
     """
-    spark = schema.spark
-    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     writer = rows.writeStream.outputMode(mode).foreachBatch(save_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with overridden(spark, unset):
+    with overridden(schema.spark, _missing_settings(schema)):
         return writer.start(checkpointLocation=schema.folder.path(f"_progress/{table}"))
 
 
-def upsert(
-    schema: Schema, table: str, changes: DataFrame, key: Sequence[str], month_column: str | None = None
-) -> None:
+def upsert(schema: Schema, table: str, changes: DataFrame, key: Sequence[str], month_column: str | None = None) -> None:
     """Put ``changes`` in place of the table's rows with the same key. Doing so twice does no harm.
 
     With ``month_column``, which has to be part of the key, only the months that change are rewritten.
@@ -56,4 +65,5 @@ def upsert(
         if not changes.isEmpty():
             schema.replace(table, upserted(schema.read(table), changes, key))
     elif months := [month for (month,) in changes.select(month_column).distinct().collect()]:
-        schema.replace_partitions(table, lambda rows: upserted(rows.where(F.col(month_column).isin(months)), changes, key))
+        changed = F.col(month_column).isin(months)
+        schema.replace_partitions(table, lambda rows: upserted(rows.where(changed), changes, key))

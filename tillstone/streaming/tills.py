@@ -28,17 +28,17 @@ def _first_sightings(lines: DataFrame, group: tuple[str, ...], *details: Column
     A receipt's row has ``opens_receipt`` true and null details. Streams cannot count distinct values,
     but they can count those rows, and one state store serves both purposes.
     """
-    both = lines.withColumn("opens_receipt", F.explode(F.lit([False, True])))
-    of_line = ~F.col("opens_receipt")
-    sightings = both.select(
-        *group,
+    sightings = lines.withColumn("opens_receipt", F.explode(F.lit([False, True]))).select(
         "receipt_id",
-        "opens_receipt",
-        F.when(of_line, F.col("line_no")).alias("line_key"),
-        F.when(~of_line, F.struct(*group)).alias("receipt_key"),
-        F.when(of_line, F.struct(*details)).alias("details"),
+        F.expr("IF(opens_receipt, NULL, line_no) AS line_key"),
+        F.when(F.col("opens_receipt"), F.struct(*group)).alias("receipt_key"),
+        F.when(~F.col("opens_receipt"), F.struct(*group, *details)).alias("content"),
+    )
+    return (
+        sightings.dropDuplicates(["receipt_id", "line_key", "receipt_key"])
+        .selectExpr("content.*", "receipt_key", "line_key IS NULL AS opens_receipt")
+        .withColumns({name: F.coalesce(name, f"receipt_key.{name}") for name in group})
     )
-    return sightings.dropDuplicates(["receipt_id", "line_key", "receipt_key"]).select(*group, "opens_receipt", "details.*")
 
 
 def keep_monthly_sales(lines: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:

@@ -42,9 +42,8 @@ def matched_calls(events: DataFrame) -> DataFrame:
         .withColumnsRenamed({"event_id": "post_event_id", "micros": "ended"})
     )
     pairs = before.join(after, [*call, "slot"]).where(f"ended - started BETWEEN 0 AND {LONGEST_CALL_MICROS}")
-    return pairs.selectExpr(
-        "pre_event_id", "post_event_id", "request_id", "tool", "(ended - started) DIV 1000 AS elapsed_ms", "result_preview"
-    )
+    elapsed = F.expr("(ended - started) DIV 1000 AS elapsed_ms")
+    return pairs.select("pre_event_id", "post_event_id", "request_id", "tool", elapsed, "result_preview")
 
 
 def emit_matched_calls(events: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
