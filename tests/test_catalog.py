@@ -19,6 +19,14 @@ def test_a_table_can_be_replaced_from_itself_with_other_columns(spark, schema):
     assert_same_rows(through_catalog, [(3,), (4,), (5,)])
 
 
+def test_readers_of_the_catalog_see_every_change(spark, schema):
+    for size in (1, 2, 3):
+        schema.replace("numbers", spark.range(size))
+        assert spark.table(f"{schema.name}.numbers").count() == size
+        schema.append("numbers", spark.range(10))
+        assert spark.table(f"{schema.name}.numbers").count() == size + 10
+
+
 def test_a_failed_write_leaves_the_old_table(spark, schema):
     schema.replace("numbers", spark.range(2))
     with pytest.raises(PySparkException):
@@ -37,7 +45,8 @@ def test_tables_are_found_again_without_the_catalog(spark, tmp_path):
 
 def test_a_batch_appended_again_is_not_doubled(spark, schema):
     for batch in (0, 0, 1, 1):
-        schema.append_batch("events", spark.range(2).selectExpr("id", f"{batch} AS batch"), "batch")
+        schema.append_batch("events", spark.range(2), batch)
+        assert spark.table(f"{schema.name}.events").count() == 2 * (batch + 1)
     assert_same_rows(spark.table(f"{schema.name}.events"), [(0, 0), (1, 0), (0, 1), (1, 1)])
 
 

@@ -5,7 +5,7 @@ from tillstone.operators.joins import probably_in, salted_join, upserted
 
 
 @pytest.mark.usefixtures("tiny_groups_are_hot")
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     many = spark.range(400).selectExpr("id", "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN 3 WHEN 2 THEN id END AS key")
     one = spark.range(0, 100, 2).selectExpr("id AS key", "-id AS partner")

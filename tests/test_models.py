@@ -16,7 +16,7 @@ from tillstone.plans import model_batch, queries
 from tillstone.plans.insights import add_store_insights
 from tillstone.session import overridden
 from tillstone.sources.catalog import Schema
-from tillstone.sources.models import MODEL_SETTINGS, Reply, StandInAnalyst, analyst_model
+from tillstone.sources.models import MODEL_SETTINGS, Model, Reply, StandInAnalyst, analyst_model
 from tillstone.sources.tables import AGENT_REQUESTS, INSIGHT_LOG, MEMBERS, SALES, STORES
 
 NO_WAIT = Retry(attempts=3, wait_seconds=0)
@@ -25,8 +25,8 @@ NO_WAIT = Retry(attempts=3, wait_seconds=0)
 def echoing(mark: str, refusing: str = "never"):
     """A caller's own model, which answers with ``mark`` and the prompt."""
 
-    class Echo:
-        name, calls_per_task = "echo", 3
+    class Echo(Model):
+        name, calls_at_once, prompts_per_task = "echo", 3, 10
 
         def __call__(self, prompt, attempt):
             if refusing in prompt:
@@ -62,8 +62,8 @@ def test_a_restart_skips_the_waves_already_saved(spark, schema, monkeypatch):
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Schema, "append", append_and_stop)
-        model_batch.answer_prompts(schema, "answers", prompts, "id", echoing("a"), prompts_per_task=10)
-    answers = model_batch.answer_prompts(schema, "answers", prompts, "id", echoing("b"), prompts_per_task=10).collect()
+        model_batch.answer_prompts(schema, "answers", prompts, "id", echoing("a"))
+    answers = model_batch.answer_prompts(schema, "answers", prompts, "id", echoing("b")).collect()
 
     assert sorted((row.id, row.response[1:]) for row in answers) == [(number, str(number)) for number in range(count)]
     assert count / 6 < sum(row.response.startswith("a") for row in answers) < count / 2

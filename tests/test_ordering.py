@@ -74,7 +74,7 @@ def test_even_groups_are_not_cut(rows):
 
 
 def test_copies_of_one_row_are_found_hot(spark):
-    assert hot_values(spark.range(900).selectExpr("IF(id % 3 = 0, -1, id) AS key"), "key") == [-1]
+    assert list(hot_values(spark.range(900), F.expr("IF(id % 3 = 0, -1, id)"))) == [-1]
 
 
 def test_top_totals_equal_sums_of_sorted_amounts(rows):

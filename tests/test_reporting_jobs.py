@@ -18,17 +18,16 @@ from tillstone.registry import named_queries
 from tillstone.session import JobsFailed
 from tillstone.sources.catalog import Schema
 from tillstone.sources.folders import Folder, FolderLocked
-from tillstone.sources.models import Reply
+from tillstone.sources.models import Model, Reply
 from tillstone.sources.tables import INSIGHT_LOG, MEMBERS, RECEIPT_LINES, SALES
 
 QUERIES = named_queries()
 
 
-class ScriptedModel:
+class ScriptedModel(Model):
     """Gives a commentary that is made up for the tests, once it is no longer ``down``."""
 
     name = "scripted"
-    calls_per_task = 1
 
     def __init__(self):
         self.down = False

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.functions.percentiles import percentile_map
-from tillstone.operators.agents.messages import answers, last_results, summed_tallies, type_tallies
+from tillstone.operators.agents.messages import IS_RESULT, answers, last_results, summed_tallies, type_tallies
+from tillstone.operators.joins import probably_in
 
 LATENCY_PERCENTILES = (50, 90, 95, 99)
 
@@ -29,7 +30,12 @@ def message_and_block_counts(requests: DataFrame, messages: DataFrame) -> DataFr
 
 
 def request_errors(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """The requests that failed in the client or ended in an error result; the client's failure comes first."""
+    """The requests that failed in the client or ended in an error result; the client's failure comes first.
+
+    Most requests succeed, so their messages are filtered out before any text is shuffled.
+    """
+    in_client = requests.where("failure IS NOT NULL").select("request_id")
+    failed = in_client.union(messages.where(f"{IS_RESULT} AND is_error").select("request_id"))
     error = """
         CASE WHEN failure IS NULL THEN 'Error in result'
              WHEN failure.kind = 'ProcessError' THEN concat(
@@ -37,7 +43,7 @@ def request_errors(requests: DataFrame, messages: DataFrame) -> DataFrame:
              ELSE failure.message END
     """
     return (
-        requests.join(answers(messages), "request_id", "left")
+        requests.join(answers(probably_in(messages, failed, "request_id")), "request_id", "left")
         .where("failure IS NOT NULL OR any_error")
         .selectExpr(
             "request_id",

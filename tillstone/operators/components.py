@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.joins import salted_join
 from tillstone.session import ship_library_with_tasks
 from tillstone.sources.scratch import materialize
 
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_
 
     Nodes linked only to themselves are left out. Each step is checkpointed, so a lost executor
     repeats one step at most. No neighbourhood is ever gathered: a hub's neighbours are reduced by
-    partial aggregation, and all joins are between stored frames, which adaptive execution splits.
+    partial aggregation, and its edges are salted in the joins.
     """
     edges = materialize(_simplified(edges))
     renamings = []
@@ -57,8 +58,8 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their new names; those without one keep theirs."""
-    joined = rows.join(renaming.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
-    return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")
+    joined = salted_join(rows, renaming.toDF(column, "_new"), column, rows.columns, "left")
+    return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

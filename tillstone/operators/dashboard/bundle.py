@@ -6,6 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A longer list is an error: it would mean that the labels are garbage, and no model could read it.
+MAX_ENTRIES = 100_000
+
 
 @dataclass(frozen=True)
 class Section:
@@ -24,11 +27,11 @@ class Section:
         """The list as an array of structs (a scalar subquery)."""
         entry = ", ".join(f"{source} AS {name}" for name, source in self.fields.items())
         keyed = rows.selectExpr(f"struct({', '.join(self.order)}) AS place", f"struct({entry}) AS entry")
-        if self.first:
-            keyed = keyed.orderBy("place").limit(self.first)
-        if self.last:
-            keyed = keyed.orderBy(F.desc("place")).limit(self.last)
-        return keyed.selectExpr("sort_array(collect_list(struct(place, entry))).entry").scalar()
+        in_order = keyed.orderBy(F.desc("place") if self.last else "place")
+        whole = F.expr("sort_array(collect_list(struct(place, entry))).entry")
+        refused = F.raise_error(f"{self.summary} has more than {MAX_ENTRIES} rows, too many for one document")
+        checked = F.when(F.count("*") <= MAX_ENTRIES, whole).otherwise(refused)
+        return in_order.limit(self.first or self.last or MAX_ENTRIES + 1).agg(checked).scalar()
 
 
 def _greatest_first(value: str, label: str) -> tuple[str, ...]:

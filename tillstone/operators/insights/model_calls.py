@@ -66,8 +66,8 @@ def call_model(prompts: DataFrame, model: Model, retry: Retry = DEFAULT_RETRY) -
     carried = prompts.drop("prompt").schema
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with ThreadPoolExecutor(model.calls_per_task) as pool:
-            each = pool.map if model.calls_per_task > 1 else map
+        with ThreadPoolExecutor(model.calls_at_once) as pool:
+            each = pool.map if model.calls_at_once > 1 else map
             for batch in batches:
                 answers = each(lambda prompt: ask(model, prompt, retry), batch.column("prompt").to_pylist())
                 added = [pa.array(values, kind) for values, kind in zip(zip(*answers), _ANSWER_TYPES)]

@@ -2,46 +2,30 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.sampling import hot_group_rows
-
-# Any key outside the most frequent 4,096 holds less than 1/4,096 of the rows and needs no salt.
-MAX_HOT_KEYS = 4_096
-MAX_LANES = 4_096
-LANES_PER_HOT_GROUP = 10
+from tillstone.operators.sampling import hot_values
 
 # The filter of ``probably_in`` has at most this many 64-bit words, however many keys there are.
 FILTER_WORDS = 2**21
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join to a side with one row per key, spreading hot keys over many tasks.
+    """An inner, left, semi or anti join to a side with one row per key, spreading hot keys over many tasks.
 
-    The rows of a hot key are dealt into lanes by a hash of ``spread_by``, and only that key's
-    partner is repeated, once per lane. Use it where small rows pick up a large partner: adaptive
-    execution goes by the size of the input and would not split those. The broadcast is at most
-    ``MAX_HOT_KEYS`` pairs of numbers.
+    The rows of a hot key are dealt into lanes by a hash of ``spread_by``, one lane for each time the
+    key was sampled, and only that key's partner is repeated. Without hot keys this is a plain join.
     """
-    rows_per_lane = hot_group_rows(many.sparkSession) / LANES_PER_HOT_GROUP
-    lanes = F.least(F.ceil(F.count("*") / rows_per_lane), F.lit(MAX_LANES))
-    hot_keys = (
-        many.groupBy(F.xxhash64(key).alias("_key_hash"))
-        .agg(lanes.alias("_lanes"), F.count("*").alias("_rows"))
-        .where("_lanes > 1")
-        .orderBy(F.desc("_rows"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .drop("_rows")
-    )
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), F.xxhash64(key) == F.col("_key_hash"), "left")
-        return marked.withColumn("_lane", lane).drop("_key_hash", "_lanes")
-
-    lane_count = F.coalesce("_lanes", F.lit(1))
-    dealt = with_lane(many, F.pmod(F.xxhash64(*spread_by), lane_count))
-    repeated = with_lane(one, F.explode(F.sequence(F.lit(0), lane_count - 1)))
+    key_hash = F.xxhash64(key)
+    hits = hot_values(many, key_hash)
+    if not hits:
+        return many.join(one, key, how)
+
+    lanes_of_hot = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hits.items())})")
+    lanes = F.when(key_hash.isin(*hits), lanes_of_hot[key_hash]).otherwise(1)
+    dealt = many.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    repeated = one.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
@@ -58,13 +42,10 @@ def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def join_matching_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """A join on the columns ``key``, which the result has once, in which null matches null."""
+    """An inner, left, semi or anti join on the columns ``key`` in which null matches null."""
     twins = {name: f"_right_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
-    if how == "full":
-        joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
-    return joined.drop(*twins.values())
+    return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
 def upserted(existing: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

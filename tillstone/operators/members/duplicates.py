@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstone.functions.money import cents
 from tillstone.functions.text import lower_ascii
 from tillstone.operators.components import connected_components
+from tillstone.operators.joins import salted_join
 from tillstone.operators.ordering import group_size, scan_in_order, whole_group
 from tillstone.sources.scratch import materialize
 
@@ -28,11 +29,12 @@ def duplicate_member_groups(members: DataFrame) -> DataFrame:
     contacts = _contacts(members)
     shared = materialize(contacts.groupBy("contact").count().where("count > 1").drop("count"))
     linked = materialize(
-        contacts.join(shared, "contact", "left_semi")
+        salted_join(contacts, shared, "contact", ["customer_id"], "left_semi")
         .groupBy("customer_id", "cents")
         .agg(F.min("contact").alias("a"), F.max("contact").alias("b"))
     )
-    labelled = linked.join(connected_components(linked.select("a", "b")), F.expr("a = node"), "left")
+    components = connected_components(linked.select("a", "b")).withColumnRenamed("node", "a")
+    labelled = salted_join(linked, components, "a", ["customer_id"], "left")
     groups = scan_in_order(
         materialize(labelled.selectExpr("customer_id", "cents", "coalesce(component, a) AS component")),
         ["customer_id"],

@@ -28,10 +28,10 @@ def unique_lines(
     ``like`` is a cheaper frame in which to look for such receipts.
     """
     narrow = lines.selectExpr("receipt_id", "line_no", *group, *details)
-    hot_receipts = hot_values(lines if like is None else like, "receipt_id")
+    hot_receipts = hot_values(lines if like is None else like, F.col("receipt_id"))
     if not hot_receipts:
         return _by_sorting(narrow, group)
-    is_hot = F.col("receipt_id").isin(hot_receipts)
+    is_hot = F.col("receipt_id").isin(*hot_receipts)
     hot = narrow.where(is_hot)
     marks = hot.select("receipt_id", *group).distinct().withColumn("opens_receipt", F.lit(True))
     return union_all([_by_sorting(narrow.where(~is_hot), group), hot.distinct(), marks])

@@ -25,25 +25,24 @@ def _references(documents: DataFrame) -> DataFrame:
     )
 
 
-def report_image_references(documents: DataFrame, files: DataFrame) -> DataFrame:
-    """Every image reference in order, the path it names, and whether a readable file is there.
+def _with_files(references: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
+    """Add ``columns`` of the readable file each reference names. An image that nearly all reports show is salted."""
+    readable = files.where("content IS NOT NULL").selectExpr("path AS resolved_path", *columns)
+    return salted_join(references, readable, "resolved_path", ["report_id", "position"], "left")
 
-    Both sides of the join are plain shuffles of short rows, so adaptive execution splits the logo's.
-    """
+
+def report_image_references(documents: DataFrame, files: DataFrame) -> DataFrame:
+    """Every image reference in order, the path it names, and whether a readable file is there."""
     references = _references(documents)
-    readable = files.where("content IS NOT NULL").select("path")
-    joined = references.join(readable, F.expr("resolved_path = path"), "left")
-    return joined.select(*references.columns, F.isnotnull("path").alias("found"))
+    return _with_files(references, files, "true AS found").selectExpr(*references.columns, "found IS TRUE AS found")
 
 
 def embed_images(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Each report with the images that were found inlined, their number, and the ``missing_paths``.
 
     Only the references travel to the files; a report's text is put together again where it lies.
-    An image that nearly every report shows is salted.
     """
-    images = files.where("content IS NOT NULL").selectExpr("path AS resolved_path", "content")
-    looked_up = salted_join(_references(documents), images, "resolved_path", ["report_id", "position"], "left")
+    looked_up = _with_files(_references(documents), files, "content")
     per_report = looked_up.groupBy("report_id").agg(
         F.expr("sort_array(collect_list(struct(position, alt_text, target, resolved_path, content))) AS images")
     )

@@ -4,7 +4,7 @@ The sample only decides how work is spread. Results never depend on it.
 """
 
 from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,12 +42,11 @@ def sample_keys(rows: DataFrame, key: Column, identity: Column) -> DataFrame:
     )
 
 
-def frequent(drawn: Iterable[Hashable]) -> set:
-    """Those of the sampled values that were drawn often enough to be hot."""
-    return {value for value, hits in Counter(drawn).items() if hits >= HITS_PER_HOT_KEY}
+def frequent(drawn: Iterable[int]) -> dict[int, int]:
+    """Those of the sampled values that were drawn often enough to be hot, with their hits."""
+    return {value: hits for value, hits in Counter(drawn).items() if hits >= HITS_PER_HOT_KEY}
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The hot values of a column that is never null, copies of a row counting too. Only that column is read."""
-    sample = sample_keys(rows, F.col(column), F.monotonically_increasing_id())
-    return sorted(frequent(row.key for row in sample.collect()))
+def hot_values(rows: DataFrame, number: Column) -> dict[int, int]:
+    """The hot values of a whole number that is never null, with their hits. Copies of a row count too."""
+    return frequent(row.key for row in sample_keys(rows, number, F.monotonically_increasing_id()).collect())

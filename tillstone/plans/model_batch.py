@@ -9,26 +9,19 @@ from tillstone.operators.insights.model_calls import DEFAULT_RETRY, Retry, call_
 from tillstone.sources.catalog import Schema
 from tillstone.sources.models import Model
 
-# A lost executor repeats about this many calls per task; a stopped job repeats one wave of tasks.
-PROMPTS_PER_TASK = 2_000
+# A stopped job repeats the calls of one wave.
 WAVE_TASKS_PER_CORE = 8
 
 
 def answer_prompts(
-    schema: Schema,
-    table: str,
-    prompts: DataFrame,
-    key: str,
-    model: Model,
-    retry: Retry = DEFAULT_RETRY,
-    prompts_per_task: int = PROMPTS_PER_TASK,
+    schema: Schema, table: str, prompts: DataFrame, key: str, model: Model, retry: Retry = DEFAULT_RETRY
 ) -> DataFrame:
     """Append the answer or error for each ``prompt`` whose unique ``key`` the table lacks, and return the table.
 
     The work is done in waves, each saved before the next begins, so a restart carries on from the last.
     """
     pending = prompts.join(schema.read(table), key, "left_anti") if schema.has(table) else prompts
-    tasks = max(1, ceil(pending.count() / prompts_per_task))
+    tasks = max(1, ceil(pending.count() / model.prompts_per_task))
     waves = ceil(tasks / (WAVE_TASKS_PER_CORE * schema.spark.sparkContext.defaultParallelism))
 
     numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))

@@ -20,6 +20,7 @@ from tillstone.sources.tables import Table
 
 SIDES = ("blue", "green")
 DESCRIPTION_FILE = "_table.json"
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Schema:
         return sorted({row.tableName for row in listed if not row.isTemporary} | set(filter(self._describe, stored)))
 
     def has(self, table: str) -> bool:
-        return self._describe(table) is not None or self.spark.catalog.tableExists(f"{self.name}.{table}")
+        return self._describe(table) is not None or self._is_registered(table)
 
     def read(self, table: str) -> DataFrame:
         """The table's current content, with its columns in the order they were written."""
@@ -93,8 +94,7 @@ class Schema:
         old = self._describe(table)
         new = _Description(old.version + 1 if old else 0, rows.schema.jsonValue(), partition_by, dict(properties or {}))
         rows.write.parquet(self.folder.path(new.folder(table)), mode="overwrite", partitionBy=partition_by)
-        self.folder.write_text(f"{new.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(new)))
-        self._publish(table, new)
+        self._commit(table, new, old)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to the table, creating it if it is missing."""
@@ -104,13 +104,16 @@ class Schema:
         else:
             self._write_into(table, description, rows, "append")
 
-    def append_batch(self, table: str, rows: DataFrame, batch_column: str) -> None:
-        """Add rows that share a new value of ``batch_column``. Adding that batch again replaces it."""
-        description = self._describe(table)
-        if description is None:
-            self.replace(table, rows, partition_by=batch_column)
+    def append_batch(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
+        """Add rows as the partition ``batch`` and return them as read back. Adding it again replaces it."""
+        old = self._describe(table)
+        description = old or _Description(0, rows.selectExpr("*", f"0L AS {BATCH}").schema.jsonValue(), BATCH, {})
+        written = write_and_read(rows, self.folder.path(f"{description.folder(table)}/{BATCH}={batch}"), self.spark)
+        if old and self._is_registered(table):
+            self.spark.sql(f"ALTER TABLE {self._identifier(table)} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
         else:
-            self._write_into(table, description, rows, "overwrite")
+            self._commit(table, description)
+        return written
 
     def replace_partitions(self, table: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that occur in ``rewrite(current content)`` and leave the others.
@@ -150,22 +153,40 @@ class Schema:
         return rows.selectExpr(*description.struct.names) if description.partition_by else rows
 
     def _write_into(self, table: str, description: _Description, rows: DataFrame, mode: str) -> None:
+        location = self.folder.path(description.folder(table))
         writer = rows.to(description.struct).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path(description.folder(table)), mode=mode, partitionBy=description.partition_by)
-        self._publish(table, description)
+        writer.parquet(location, mode=mode, partitionBy=description.partition_by)
+        if not self._is_registered(table):
+            self._register(table, description.struct.toDDL(), location, description.partition_by)
+        elif description.partition_by:
+            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        else:
+            self.spark.catalog.refreshTable(f"{self.name}.{table}")
 
-    def _publish(self, table: str, description: _Description) -> None:
-        location = self.folder.path(description.folder(table))
-        self._register(table, description.struct.toDDL(), location, description.partition_by)
+    def _commit(self, table: str, new: _Description, old: _Description | None = None) -> None:
+        """Mark written data as the table's content, and point the catalog at it."""
+        self.folder.write_text(f"{new.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(new)))
+        location = self.folder.path(new.folder(table))
+        only_moves = old and old.struct == new.struct and not (old.partition_by or new.partition_by)
+        if only_moves and self._is_registered(table):
+            self.spark.sql(f"ALTER TABLE {self._identifier(table)} SET LOCATION {_sql_text(location)}")
+        else:
+            self._register(table, new.struct.toDDL(), location, new.partition_by)
 
     def _register(self, table: str, columns: str, location: str, partition_by: str | None = None) -> None:
-        name = f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
+        name = self._identifier(table)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_sql_text(location)}")
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
 
+    def _is_registered(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+
+    def _identifier(self, table: str) -> str:
+        return f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
+
 
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

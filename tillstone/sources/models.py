@@ -5,9 +5,9 @@ import logging
 import os
 import urllib.error
 import urllib.request
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +29,18 @@ class Reply:
     cost_usd: float | None = None
 
 
-class Model(Protocol):
-    """Any picklable object like this can serve. ``attempt`` counts from 1; a ``ConnectionError`` is retried."""
+class Model(ABC):
+    """Subclass this to supply a model of your own. It is pickled and sent to the executors."""
 
     name: str
-    calls_per_task: int
 
-    def __call__(self, prompt: str | None, attempt: int) -> Reply: ...
+    # How many calls a task makes at once, and how many in all: a lost task has to repeat them.
+    calls_at_once = 1
+    prompts_per_task = 200
+
+    @abstractmethod
+    def __call__(self, prompt: str | None, attempt: int) -> Reply:
+        """Answer a prompt. ``attempt`` counts from 1; only a ``ConnectionError`` leads to another."""
 
 
 class EmptyPrompt(ValueError):
@@ -53,7 +58,7 @@ def _filled(prompt: str | None) -> str:
 
 
 @dataclass(frozen=True)
-class HostedModel:
+class HostedModel(Model):
     """A model behind an HTTP endpoint that speaks the common chat-completions format.
 
     The token is read at each call from the environment variable ``token_variable`` of the process
@@ -64,7 +69,7 @@ class HostedModel:
     endpoint: str
     token_variable: str | None = None
     usd_per_token: float | None = None
-    calls_per_task: int = 8
+    calls_at_once: int = 8
     timeout_seconds: float = 300.0
 
     def __call__(self, prompt: str | None, attempt: int) -> Reply:
@@ -90,11 +95,11 @@ class HostedModel:
         )
 
 
-class StandInAnalyst:
+class StandInAnalyst(Model):
     """Writes a placeholder in the shape of a real commentary, so that reports can be made without a model."""
 
     name = "stand-in"
-    calls_per_task = 1
+    prompts_per_task = 50_000
 
     def __call__(self, prompt: str | None, attempt: int) -> Reply:
         opening = f"### Executive Summary\nNo model was asked. The prompt had {len(_filled(prompt))} characters.\n\n"
@@ -102,11 +107,11 @@ class StandInAnalyst:
         return Reply([opening, f"### {CHART_SECTION}\n", *captions], cost_usd=0.0)
 
 
-class StandInReader:
+class StandInReader(Model):
     """Rehearses a batch offline: it prices each prompt, refuses overlong ones, and drops some first attempts."""
 
     name = "stand-in"
-    calls_per_task = 1
+    prompts_per_task = 50_000
 
     MAX_CHARACTERS = 4_000
     USD_PER_CHARACTER = 0.000003
@@ -135,5 +140,5 @@ def analyst_model(spark: SparkSession) -> Model:
         endpoint=setting("endpoint"),
         token_variable=setting("tokenVariable"),
         usd_per_token=float(price) if (price := setting("usdPerToken")) else None,
-        calls_per_task=int(setting("callsPerTask") or HostedModel.calls_per_task),
+        calls_at_once=int(setting("callsAtOnce") or HostedModel.calls_at_once),
     )

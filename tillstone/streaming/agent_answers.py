@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.operators.agents.messages import IS_RESULT, assistant_text, fold_by_request
+from tillstone.operators.joins import salted_join
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import AGENT_MESSAGES
 from tillstone.streaming.sinks import start_stream
@@ -54,9 +55,8 @@ def emit_finished_answers(messages: DataFrame, schema: Schema, every: str | None
             return
         if schema.has(WAITING_MESSAGES):
             at_hand = at_hand.unionByName(schema.read(WAITING_MESSAGES))
-        schema.append_batch(FINISHED_ANSWERS, complete_answers(at_hand).withColumn("batch", F.lit(batch)), "batch")
-        finished = schema.read(FINISHED_ANSWERS).where(F.col("batch") == batch).select("request_id")
-        waiting = at_hand.join(finished, "request_id", "left_anti")
+        finished = schema.append_batch(FINISHED_ANSWERS, complete_answers(at_hand), batch)
+        waiting = salted_join(at_hand, finished.select("request_id"), "request_id", ["seq"], "left_anti")
         schema.replace(WAITING_MESSAGES, waiting, properties={"after_batch": batch})
 
     unique = pieces.dropDuplicates(list(AGENT_MESSAGES.key))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.business import DEFAULT_PERIOD, ReportPeriod
-from tillstone.sources.catalog import Schema
+from tillstone.sources.catalog import BATCH, Schema
 from tillstone.sources.tables import AGENT_MESSAGES, AGENT_REQUESTS, HOOK_EVENTS, MEMBERS, RECEIPT_LINES
 from tillstone.streaming import agent_answers, agent_counts, tills, tool_calls
 
@@ -47,10 +47,10 @@ def stream_hourly_model_costs(spark: SparkSession, folder: str) -> DataFrame:
 def stream_agent_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Whole answers for downstream readers, each released once when its last missing message arrives."""
     start = partial(agent_answers.emit_finished_answers, AGENT_MESSAGES.read_stream(spark, folder))
-    return _caught_up(spark, start, agent_answers.FINISHED_ANSWERS).drop("batch")
+    return _caught_up(spark, start, agent_answers.FINISHED_ANSWERS).drop(BATCH)
 
 
 def stream_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Tool calls paired with their results as the hooks fire, with the time each took."""
     start = partial(tool_calls.emit_matched_calls, HOOK_EVENTS.read_stream(spark, folder))
-    return _caught_up(spark, start, tool_calls.MATCHED_CALLS).drop("batch")
+    return _caught_up(spark, start, tool_calls.MATCHED_CALLS).drop(BATCH)

@@ -63,7 +63,8 @@ def watch_returning_members(
     Most other cards are turned away by a Bloom filter before they reach the state. The exact join to
     the members comes after the aggregation, where even the busiest card is one row.
     """
-    lapsed = members.where(older_than("last_visit_date", LAPSING_DAYS, as_of))
+    away = members.where(older_than("last_visit_date", LAPSING_DAYS, as_of))
+    lapsed = schema.stage("lapsed_members", away.select("customer_id", "last_visit_date", "lifetime_spend"))
     candidates = probably_in(lines.where(HAS_CARD), lapsed, "customer_id")
     line = F.struct("sold_at", "receipt_id", "line_no", "store_id").alias("line")
     totals = (

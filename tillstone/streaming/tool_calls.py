@@ -50,6 +50,6 @@ def emit_matched_calls(events: DataFrame, schema: Schema, every: str | None = No
     """Append each pair of ``matched_calls`` to its table once. Unmatched events wait in the state store."""
 
     def save(pairs: DataFrame, batch: int) -> None:
-        schema.append_batch(MATCHED_CALLS, pairs.withColumn("batch", F.lit(batch)), "batch")
+        schema.append_batch(MATCHED_CALLS, pairs, batch)
 
     return start_stream(matched_calls(events), "append", save, schema, MATCHED_CALLS, every)
