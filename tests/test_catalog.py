@@ -38,6 +38,7 @@ def test_tables_are_found_again_without_the_catalog(spark, tmp_path):
     location = str(tmp_path / "it's here")
     Schema(spark, "first_session", location).replace("numbers", spark.range(2), properties={"load": 4})
     reopened = Schema(spark, "second_session", location)
+    assert spark.table("second_session.numbers").count() == 2
     reopened.append("numbers", spark.range(2, 3))
     assert (reopened.tables(), reopened.properties("numbers")) == (["numbers"], {"load": 4})
     assert_same_rows(spark.table("second_session.numbers"), [(0,), (1,), (2,)])

@@ -11,15 +11,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: Column | str, fields: str) -> Column:
     """The declared ``fields`` of a JSON object as a struct; null unless the whole text is valid.
 
-    On its own, Spark's parser keeps what it read before an error and ignores trailing rubbish.
-    So the text is parsed inside an envelope whose last key is only reached if the text is sound.
+    On its own, Spark's parser skips over some errors and ignores trailing rubbish. So the text is
+    made the first element of a list, which has to be read to its end and have just one more.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"sound":true}')),
-        f"body struct<{fields}>, sound boolean",
-        STRICT_JSON,
-    )
-    return let(envelope, lambda parsed: F.when(parsed["sound"], parsed["body"]))
+    listed = F.concat(F.lit("["), text, F.lit(',{"_sound":true}]'))
+    parsed = F.from_json(listed, f"array<struct<{fields}, _sound boolean>>", STRICT_JSON)
+    checked = F.when(F.json_array_length(listed) == 2, parsed)
+    return let(checked, lambda pair: F.when(F.get(pair, 1)["_sound"], pair[0]))
 
 
 def json_number(value: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillstone.functions.json_fields import parse_object
 from tillstone.functions.text import lower_ascii, or_else, trim_ascii
 from tillstone.operators.agents.tools import AFTER_CALL, BEFORE_CALL, tool_or_unknown
-from tillstone.operators.frames import union_all
 
 # What a call needs to go ahead: nothing, a 'y' or 'yes' in any case, or 'CONFIRM' in capitals.
 AUTO_APPROVE, NEEDS_APPROVAL, NEEDS_CONFIRM = "auto_approve", "needs_approval", "needs_confirm"
@@ -54,7 +53,7 @@ DANGEROUS_PATTERNS = ("rm -rf", "sudo", "> /dev/", "mkfs")
 
 
 def apply_policy(events: DataFrame, policy: Sequence[ToolClass]) -> DataFrame:
-    """The events before calls, with ``tool``, its ``tool_class`` and ``action``, ``decision`` and ``reason``."""
+    """Add ``tool``, its ``tool_class`` and ``action``, and the ``decision`` and ``reason`` given the user's reply."""
 
     def rule(kind: ToolClass) -> Column:
         return F.struct(*(F.lit(getattr(kind, part)).alias(part) for part in ("name", "action", "refusal")))
@@ -66,7 +65,7 @@ def apply_policy(events: DataFrame, policy: Sequence[ToolClass]) -> DataFrame:
         .when(action == NEEDS_CONFIRM, reply == "CONFIRM")
         .otherwise(action == AUTO_APPROVE)
     )
-    ruled = events.where(BEFORE_CALL).withColumn("rule", F.coalesce(*listed, rule(UNLISTED)))
+    ruled = events.withColumn("rule", F.coalesce(*listed, rule(UNLISTED)))
     return ruled.withColumn("decision", F.when(allowed, "allow").otherwise("block")).select(
         *events.columns,
         tool_or_unknown("tool_name"),
@@ -79,7 +78,7 @@ def apply_policy(events: DataFrame, policy: Sequence[ToolClass]) -> DataFrame:
 
 def risk_policy_decisions(events: DataFrame) -> DataFrame:
     """Each call's risk level, what that demands of the user, and whether the reply sufficed."""
-    decided = apply_policy(events, RISK_POLICY)
+    decided = apply_policy(events.where(BEFORE_CALL), RISK_POLICY)
     return decided.selectExpr("event_id", "tool", "tool_class AS risk_level", "action", "decision", "reason").distinct()
 
 
@@ -87,7 +86,7 @@ def allow_list_decisions(events: DataFrame) -> DataFrame:
     """Each call's class and decision under the allow list, with the command or file that the user was shown."""
     shown = [F.when(F.col("tool") == tool, _argument(name)) for tool, name in SHOWN_ARGUMENTS.items()]
     return (
-        apply_policy(events, ALLOW_LIST_POLICY)
+        apply_policy(events.where(BEFORE_CALL), ALLOW_LIST_POLICY)
         .select("event_id", "tool", "tool_class", "decision", "reason", F.coalesce(*shown).alias("detail"))
         .distinct()
     )
@@ -95,14 +94,13 @@ def allow_list_decisions(events: DataFrame) -> DataFrame:
 
 def refused_calls_that_ran(events: DataFrame, policy: Sequence[ToolClass] = RISK_POLICY) -> DataFrame:
     """The calls that the policy refused every time it was asked, but for which a hook saw a result all the same."""
-    calls = events.where("tool_use_id IS NOT NULL")
-    sides = union_all([apply_policy(calls, policy), calls.where(AFTER_CALL).withColumn("ran_at", F.col("fired_at"))])
     return (
-        sides.groupBy("request_id", "tool_use_id")
+        apply_policy(events.where("tool_use_id IS NOT NULL"), policy)
+        .groupBy("request_id", "tool_use_id")
         .agg(
-            F.expr("min(struct(fired_at, event_id, tool, reason)) FILTER (WHERE decision = 'block') AS refusal"),
-            F.expr("every(decision = 'block') AS always_refused"),
-            F.min("ran_at").alias("ran_at"),
+            F.expr(f"min(struct(fired_at, event_id, tool, reason)) FILTER (WHERE {BEFORE_CALL}) AS refusal"),
+            F.expr(f"every(decision = 'block') FILTER (WHERE {BEFORE_CALL}) AS always_refused"),
+            F.expr(f"min(fired_at) FILTER (WHERE {AFTER_CALL}) AS ran_at"),
         )
         .where("always_refused AND ran_at IS NOT NULL")
         .selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_ROWS_SETTING = "spark.tillstone.hotGroupRows"
-DEFAULT_HOT_ROWS = 50_000
+DEFAULT_HOT_ROWS = 20_000
 
 # With 32 draws per shuffle partition, six hits mean about a fifth of what one task should get.
 HITS_PER_HOT_KEY = 6

@@ -39,7 +39,7 @@ def write_executive_report(schema: Schema, reports_folder: str, period: ReportPe
 
     report = materialize(chain_report(schema.read(EXECUTIVE_SUMMARY), insight_log(schema), files, charts_folder))
     folder.write_text(REPORT_NAME, report.select(report_page(F.lit("Executive report"), period)).first()[0])
-    log.info("%s holds %s", folder.uri, folder.entries())
+    log.info("%s holds, in bytes: %s", folder.uri, folder.sizes())
     return report_sections(report)
 
 

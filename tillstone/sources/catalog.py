@@ -2,7 +2,7 @@
 
 Each table alternates between two folders. New content is written to the idle one and the catalog
 is then pointed at it, so a job may read the table it replaces, and a failed job changes nothing.
-A small JSON file beside the data lets a session without a metastore find the table again.
+A small JSON file beside the data lets a session without a metastore register the table again.
 """
 
 import json
@@ -18,7 +18,7 @@ from tillstone.sources.folders import Folder
 from tillstone.sources.scratch import scratch_folder, unique_name
 from tillstone.sources.tables import Table
 
-SIDES = ("blue", "green")
+SIDES = (".blue", ".green")
 DESCRIPTION_FILE = "_table.json"
 BATCH = "batch"
 
@@ -33,7 +33,7 @@ class _Description:
     properties: dict[str, object]
 
     def folder(self, table: str) -> str:
-        return f"{table}.{SIDES[self.version % 2]}"
+        return table + SIDES[self.version % 2]
 
     @property
     def struct(self) -> StructType:
@@ -48,7 +48,10 @@ class Schema:
         self.name = name
         place = "" if location is None else f" LOCATION {_sql_text(Folder(spark, location).uri)}"
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_sql_text(name)}){place}")
-        self.folder = Folder(spark, location or spark.catalog.getDatabase(name).locationUri)
+        self.folder = Folder(spark, location or spark.catalog.getDatabase(name).locationUri).create()
+        for table in {name.rpartition(".")[0] for name in self.folder.names() if name.endswith(SIDES)}:
+            if not self.has(table) and (description := self._describe(table)):
+                self._publish(table, description)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Schema":
@@ -65,11 +68,10 @@ class Schema:
     def tables(self) -> list[str]:
         """The names of the schema's tables."""
         listed = self.spark.sql(f"SHOW TABLES IN IDENTIFIER({_sql_text(self.name)})").collect()
-        stored = {name.rpartition(".")[0] for name in self.folder.names() if name.endswith(SIDES)}
-        return sorted({row.tableName for row in listed if not row.isTemporary} | set(filter(self._describe, stored)))
+        return sorted(row.tableName for row in listed if not row.isTemporary)
 
     def has(self, table: str) -> bool:
-        return self._describe(table) is not None or self._is_registered(table)
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
 
     def read(self, table: str) -> DataFrame:
         """The table's current content, with its columns in the order they were written."""
@@ -109,7 +111,7 @@ class Schema:
         old = self._describe(table)
         description = old or _Description(0, rows.selectExpr("*", f"0L AS {BATCH}").schema.jsonValue(), BATCH, {})
         written = write_and_read(rows, self.folder.path(f"{description.folder(table)}/{BATCH}={batch}"), self.spark)
-        if old and self._is_registered(table):
+        if old:
             self.spark.sql(f"ALTER TABLE {self._identifier(table)} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
         else:
             self._commit(table, description)
@@ -144,7 +146,7 @@ class Schema:
         complete = []
         for side in SIDES:
             with suppress(json.JSONDecodeError):
-                text = self.folder.read_text(f"{table}.{side}/{DESCRIPTION_FILE}")
+                text = self.folder.read_text(f"{table}{side}/{DESCRIPTION_FILE}")
                 complete.append(_Description(**json.loads(text or "")))
         return max(complete, key=lambda description: description.version, default=None)
 
@@ -156,9 +158,7 @@ class Schema:
         location = self.folder.path(description.folder(table))
         writer = rows.to(description.struct).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode=mode, partitionBy=description.partition_by)
-        if not self._is_registered(table):
-            self._register(table, description.struct.toDDL(), location, description.partition_by)
-        elif description.partition_by:
+        if description.partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         else:
             self.spark.catalog.refreshTable(f"{self.name}.{table}")
@@ -166,9 +166,12 @@ class Schema:
     def _commit(self, table: str, new: _Description, old: _Description | None = None) -> None:
         """Mark written data as the table's content, and point the catalog at it."""
         self.folder.write_text(f"{new.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(new)))
+        self._publish(table, new, old)
+
+    def _publish(self, table: str, new: _Description, old: _Description | None = None) -> None:
         location = self.folder.path(new.folder(table))
         only_moves = old and old.struct == new.struct and not (old.partition_by or new.partition_by)
-        if only_moves and self._is_registered(table):
+        if only_moves and self.has(table):
             self.spark.sql(f"ALTER TABLE {self._identifier(table)} SET LOCATION {_sql_text(location)}")
         else:
             self._register(table, new.struct.toDDL(), location, new.partition_by)
@@ -181,9 +184,6 @@ class Schema:
         if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
 
-    def _is_registered(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.name}.{table}")
-
     def _identifier(self, table: str) -> str:
         return f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
 

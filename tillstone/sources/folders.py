@@ -4,24 +4,18 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 LOCK_FOLDER = "_lock"
-LOCK_LEASE_SECONDS = 600
+LOCK_LEASE_SECONDS = 120
 
 
 class FolderLocked(RuntimeError):
     """Another run is writing to the folder."""
 
 
-@dataclass(frozen=True)
-class FolderEntry:
-    name: str
-    size_bytes: int
-
-
 class Folder:
     """A folder reached through the session's Hadoop configuration. Tables' rows never go through this."""
 
@@ -65,10 +59,9 @@ class Folder:
         found = (status.getPath().getName() for status in self._file_system.listStatus(self._new_path(self.uri)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def entries(self) -> list[FolderEntry]:
-        """The ``names`` with their sizes. A subfolder has the size of its content."""
-        summary = self._file_system.getContentSummary
-        return [FolderEntry(name, summary(self._child(name)).getLength()) for name in self.names()]
+    def sizes(self) -> dict[str, int]:
+        """The ``names`` with their sizes in bytes. A subfolder has the size of its content."""
+        return {name: self._file_system.getContentSummary(self._child(name)).getLength() for name in self.names()}
 
     @contextmanager
     def locked(self, lease_seconds: float = LOCK_LEASE_SECONDS) -> Iterator[None]:
@@ -81,7 +74,7 @@ class Folder:
         held = locks.names()
         mine = f"{int(held[-1]) + 1 if held else 0:06d}"
         if any(locks._age_seconds(name) < lease_seconds for name in held) or not locks._create_if_absent(mine):
-            raise FolderLocked(f"another run is writing to {self.uri}")
+            raise FolderLocked(f"another run is writing to {self.uri}, or died less than {lease_seconds} s ago")
 
         finished = threading.Event()
 
@@ -98,7 +91,7 @@ class Folder:
             heartbeat.join()
             self._file_system.delete(locks._child(mine), False)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))
 
     def _age_seconds(self, name: str) -> float:

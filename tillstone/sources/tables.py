@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstone.business import CATEGORIES, spend_column
 
+STREAM_BYTES_PER_CORE = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class Field:
@@ -45,11 +47,12 @@ class Table:
         nulls = ", ".join(f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.fields)
         return spark.sql(f"SELECT {nulls} LIMIT 0")
 
-    def read_stream(self, spark: SparkSession, folder: str, **options: object) -> DataFrame:
-        """The table's files as a stream; ``options`` are those of Spark's file stream source."""
+    def read_stream(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The table's files as a stream. A backlog is taken in batches sized to the cluster, each one saved."""
+        batch_bytes = STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         # The file source insists on a folder unless the path is a pattern, hence the braces.
         pattern = f"{folder}/{{{self.name}.parquet}}"
-        return spark.readStream.schema(self.ddl).options(**options).parquet(pattern)
+        return spark.readStream.schema(self.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 STORES = Table(
