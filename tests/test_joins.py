@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import assert_same_rows
-from tillstone.operators.joins import probably_in, salted_join, upserted
+from tillstone.operators.joins import join_matching_nulls, probably_in, salted_join
 
 
 @pytest.mark.usefixtures("tiny_groups_are_hot")
@@ -18,7 +18,7 @@ def test_bloom_filter_keeps_all_members_and_few_strangers(spark):
     assert len(kept) < 5_050
 
 
-def test_upsert_replaces_every_row_of_a_key_even_a_null_one(spark):
-    existing = spark.sql("VALUES (NULL, 1), (NULL, 2), ('a', 3), ('a', 3) AS t(key, value)")
-    changes = spark.sql("VALUES (NULL, 7), ('b', 8) AS t(key, value)")
-    assert_same_rows(upserted(existing, changes, ["key"]), [(None, 7), ("a", 3), ("a", 3), ("b", 8)])
+def test_null_keys_match_each_other(spark):
+    left = spark.sql("VALUES (NULL, 1), (NULL, 2), ('', 3) AS t(key, value)")
+    right = spark.sql("VALUES (NULL, 7), ('b', 8) AS t(key, partner)")
+    assert_same_rows(join_matching_nulls(left, right, ["key"], "left"), [(None, 1, 7), (None, 2, 7), ("", 3, None)])

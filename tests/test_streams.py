@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 from tillstone.business import DEFAULT_PERIOD
 from tillstone.registry import equivalent_sql
 from tillstone.sources.catalog import Schema
@@ -16,19 +16,19 @@ from tillstone.streaming import agent_answers, agent_counts, queries, tills, too
 
 # Per query: its feed, the function that starts it, the fixed tables it is given, and its output table.
 STREAMS = {
-    queries.stream_monthly_sales: (RECEIPT_LINES, tills.keep_monthly_sales, [], tills.MONTHLY_SALES),
+    queries.stream_monthly_sales: (RECEIPT_LINES, tills.keep_monthly_sales, [], tills.MONTHLY_SALES.table),
     queries.stream_returning_members: (
         RECEIPT_LINES,
         partial(tills.watch_returning_members, as_of=DEFAULT_PERIOD.as_of),
         [MEMBERS],
-        tills.RETURNING_MEMBERS,
+        tills.RETURNING_MEMBERS.table,
     ),
     queries.stream_message_counts: (AGENT_MESSAGES, agent_counts.keep_message_counts, [], agent_counts.MESSAGE_COUNTS),
     queries.stream_hourly_model_costs: (
         AGENT_MESSAGES,
         agent_counts.keep_hourly_model_costs,
         [AGENT_REQUESTS],
-        agent_counts.HOURLY_COSTS,
+        agent_counts.HOURLY_COSTS.table,
     ),
     queries.stream_agent_responses: (
         AGENT_MESSAGES,
@@ -40,6 +40,7 @@ STREAMS = {
 }
 
 
+@pytest.mark.usefixtures("tiny_groups_are_hot")
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_a_restarted_stream_ends_like_one_batch(spark, awkward_folder, tmp_path: Path, query):
     feed, start, fixed_tables, table = STREAMS[query]
@@ -60,4 +61,5 @@ def test_a_restarted_stream_ends_like_one_batch(spark, awkward_folder, tmp_path:
         for record in (output / "_progress" / table / "commits").glob(f"*{batch}*"):
             record.unlink()
 
-    assert_matches_sql(schema.read(table).drop("batch", "last_batch"), equivalent_sql(query), awkward_folder)
+    sql = equivalent_sql(query)
+    assert_matches_sql(schema.read(table).select(run_sql(sql, awkward_folder).columns), sql, awkward_folder)

@@ -46,8 +46,3 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], h
     twins = {name: f"_right_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"{name} <=> {twin}" for name, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
-
-
-def upserted(existing: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``existing`` with all rows of each changed key replaced by the change, and new keys added."""
-    return join_matching_nulls(existing, changes.select(*key), key, "left_anti").unionByName(changes)

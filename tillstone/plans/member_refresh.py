@@ -1,22 +1,18 @@
 """Keeping the stored member table up to date with the tills, applying every line exactly once.
 
-A ledger lists the lines of each load. The member table records the number of the last load it
-contains, in the same step that changes its figures. A load that stopped before that step is
-therefore ignored, and redone under the same number.
+The member table records the number of the last load it contains, in the same step that changes its
+figures. A load that stopped before that step is therefore redone under the same number.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillstone.operators.joins import probably_in
-from tillstone.operators.receipts.marts import card_lines, card_totals, category_spends, with_purchases_added
+from tillstone.operators.receipts.lines import HAS_CARD, with_sale_dates
+from tillstone.operators.receipts.marts import card_totals, category_spends, with_purchases_added
+from tillstone.plans.ledger import LineLedger
 from tillstone.sources.catalog import Schema
-from tillstone.sources.files import write_and_read
-from tillstone.sources.tables import MEMBERS, RECEIPT_LINES
+from tillstone.sources.tables import MEMBERS
 
-LEDGER_FOLDER = "applied_receipt_lines"
-LEDGER_KEYS = "receipt_id bigint, line_no int, customer_id string, opens_receipt boolean"
-LEDGER_DETAILS = ("sold_on", "category")
+LEDGER = LineLedger("member_refresh_ledger", group=["customer_id"], details=["sold_on", "category", "amount"])
 LAST_LOAD = "last_receipt_load"
 
 
@@ -24,29 +20,10 @@ def refresh_members(schema: Schema, lines: DataFrame) -> DataFrame:
     """Add the lines that the member table has not seen yet to its figures, and return the table.
 
     ``lines`` may overlap earlier loads, and a receipt split over loads is still one visit. A table
-    that was loaded afresh starts a new ledger, so give it only lines that its figures do not include.
+    that was loaded afresh starts the ledger anew, so give it only lines that its figures do not include.
     """
     load = schema.properties(MEMBERS.name).get(LAST_LOAD, 0) + 1
-    *earlier_loads, this_load = (schema.folder.path(f"{LEDGER_FOLDER}/{number}") for number in range(1, load + 1))
-    if earlier_loads:
-        fresh = _not_yet_applied(lines, schema.spark.read.schema(LEDGER_KEYS).parquet(*earlier_loads))
-    else:
-        fresh = card_lines(lines, *LEDGER_DETAILS)
-
-    purchases = card_totals(write_and_read(fresh, this_load), *category_spends())
-    refreshed = with_purchases_added(schema.read(MEMBERS.name), purchases)
+    fresh = LEDGER.admit(schema, with_sale_dates(lines).where(HAS_CARD), load)
+    refreshed = with_purchases_added(schema.read(MEMBERS.name), card_totals(fresh, *category_spends()))
     schema.replace(MEMBERS.name, refreshed, properties={LAST_LOAD: load})
     return schema.read(MEMBERS.name)
-
-
-def _not_yet_applied(lines: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The ``card_lines`` that the ledger lacks. Of the ledger, only the receipts in ``lines`` are shuffled."""
-    ledger = probably_in(ledger, lines, "receipt_id")
-    unseen = lines.join(ledger, list(RECEIPT_LINES.key), "left_anti")
-    counted = ledger.where("opens_receipt").selectExpr("receipt_id", "customer_id", "true AS counted")
-    return (
-        card_lines(unseen, *LEDGER_DETAILS, like=lines)
-        .join(counted, ["receipt_id", "customer_id"], "left")
-        .withColumn("opens_receipt", F.expr("opens_receipt AND counted IS NULL"))
-        .drop("counted")
-    )

@@ -8,7 +8,7 @@ from tillstone.operators.agents.messages import IS_RESULT, assistant_text, fold_
 from tillstone.operators.joins import salted_join
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import AGENT_MESSAGES
-from tillstone.streaming.sinks import start_stream
+from tillstone.streaming.runner import start_stream
 
 FINISHED_ANSWERS = "finished_answers"
 WAITING_MESSAGES = "waiting_messages"
@@ -60,4 +60,4 @@ def emit_finished_answers(messages: DataFrame, schema: Schema, every: str | None
         schema.replace(WAITING_MESSAGES, waiting, properties={"after_batch": batch})
 
     unique = pieces.dropDuplicates(list(AGENT_MESSAGES.key))
-    return start_stream(unique, "append", save, schema, FINISHED_ANSWERS, every)
+    return start_stream(unique, save, schema, FINISHED_ANSWERS, every)

@@ -1,21 +1,24 @@
 """Running totals over the stream of the agent's messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.functions.dates import hour_of
 from tillstone.operators.agents.messages import BLOCK_TYPES, IS_RESULT, MESSAGE_TYPES, summed_tallies, type_tallies
-from tillstone.operators.joins import join_matching_nulls
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import AGENT_MESSAGES
-from tillstone.streaming.sinks import start_stream, upsert
+from tillstone.streaming.runner import start_stream
+from tillstone.streaming.totals import RunningTotals
 
 MESSAGE_COUNTS = "live_message_counts"
-HOURLY_COSTS = "hourly_model_costs"
 
-HOUR_KEY = ("hour_start", "model")
-HOUR_TOTALS = ("results", "errors", "cost_usd", "total_duration_ms")
+
+def _result_totals() -> list[Column]:
+    return [F.zeroifnull(F.sum(name)).alias(name) for name in ("results", "errors", "cost_usd", "total_duration_ms")]
+
+
+HOURLY_COSTS = RunningTotals("hourly_model_costs", ["hour_start", "model"], _result_totals)
 
 
 def keep_message_counts(messages: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
@@ -32,7 +35,7 @@ def keep_message_counts(messages: DataFrame, schema: Schema, every: str | None =
     def save(current: DataFrame, batch: int) -> None:
         schema.replace(MESSAGE_COUNTS, current)
 
-    return start_stream(counts, "complete", save, schema, MESSAGE_COUNTS, every)
+    return start_stream(counts, save, schema, MESSAGE_COUNTS, every, mode="complete")
 
 
 def keep_hourly_model_costs(
@@ -40,39 +43,21 @@ def keep_hourly_model_costs(
 ) -> StreamingQuery:
     """Keep the number of results, errors, cost and duration per hour and model.
 
-    A batch is summed per request before it meets the requests, and then added to the stored hours.
-    Each hour notes the ``last_batch`` it includes, so a batch that is delivered again adds nothing.
+    A batch is summed per request and hour before it meets the requests, so a hot request is a few rows.
     """
     key = list(AGENT_MESSAGES.key)
-    results = messages.where(IS_RESULT).select(
-        *key, hour_of("emitted_at").alias("hour_start"), "is_error", "total_cost_usd", "duration_ms"
+    results = messages.where(IS_RESULT).withColumn("hour_start", hour_of("emitted_at"))
+    figures = results.selectExpr(
+        *key,
+        "hour_start",
+        "1 AS results",
+        "IF(is_error, 1, 0) AS errors",
+        "total_cost_usd AS cost_usd",
+        "duration_ms AS total_duration_ms",
     )
 
     def save(arrived: DataFrame, batch: int) -> None:
-        per_request = arrived.groupBy("request_id", "hour_start").agg(
-            F.count("*").alias("results"),
-            F.count_if("is_error").alias("errors"),
-            F.zeroifnull(F.sum("total_cost_usd")).alias("cost_usd"),
-            F.zeroifnull(F.sum("duration_ms")).alias("total_duration_ms"),
-        )
-        hours = (
-            schema.stage("new_results", per_request)
-            .join(requests, "request_id", "left")
-            .groupBy(*HOUR_KEY)
-            .agg(*(F.sum(name).alias(name) for name in HOUR_TOTALS))
-        )
-        if schema.has(HOURLY_COSTS):
-            hours = _added_to(schema.read(HOURLY_COSTS), hours, batch)
-        upsert(schema, HOURLY_COSTS, hours.withColumn("last_batch", F.lit(batch).cast("bigint")), HOUR_KEY)
-
-    return start_stream(results.dropDuplicates(key), "append", save, schema, HOURLY_COSTS, every)
-
-
-def _added_to(stored: DataFrame, hours: DataFrame, batch: int) -> DataFrame:
-    """The new totals of those ``hours`` whose stored totals do not include the batch yet."""
-    before = stored.select(*HOUR_KEY, F.struct(*HOUR_TOTALS, "last_batch").alias("before"))
-    return (
-        join_matching_nulls(hours, before, HOUR_KEY, "left")
-        .where(f"before IS NULL OR before.last_batch < {batch}")
-        .selectExpr(*HOUR_KEY, *(f"{name} + zeroifnull(before.{name}) AS {name}" for name in HOUR_TOTALS))
-    )
+        per_request = schema.stage("new_results", arrived.groupBy("request_id", "hour_start").agg(*_result_totals()))
+        HOURLY_COSTS.add(schema, per_request.join(requests, "request_id", "left"), batch)
+
+    return start_stream(figures.dropDuplicates(key), save, schema, HOURLY_COSTS.table, every)

@@ -1,4 +1,4 @@
-"""Each stream run over the tables of a folder until it has caught up; the result is its output table."""
+"""Each stream run over the tables of a folder until it has caught up; the result is its table, less bookkeeping."""
 
 from collections.abc import Callable
 from functools import partial
@@ -10,25 +10,26 @@ from tillstone.business import DEFAULT_PERIOD, ReportPeriod
 from tillstone.sources.catalog import BATCH, Schema
 from tillstone.sources.tables import AGENT_MESSAGES, AGENT_REQUESTS, HOOK_EVENTS, MEMBERS, RECEIPT_LINES
 from tillstone.streaming import agent_answers, agent_counts, tills, tool_calls
+from tillstone.streaming.totals import LAST_BATCH
 
 
 def _caught_up(spark: SparkSession, start: Callable[[Schema], StreamingQuery], table: str) -> DataFrame:
     schema = Schema.scratch(spark, "stream")
     start(schema).awaitTermination()
-    return schema.read(table)
+    return schema.read(table).drop(BATCH, LAST_BATCH)
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales kept current from the tills, with late lines booked to their month of sale and counted."""
-    lines = RECEIPT_LINES.read_stream(spark, folder)
-    return _caught_up(spark, partial(tills.keep_monthly_sales, lines), tills.MONTHLY_SALES)
+    start = partial(tills.keep_monthly_sales, RECEIPT_LINES.read_stream(spark, folder))
+    return _caught_up(spark, start, tills.MONTHLY_SALES.table).drop("amount", "quantity")
 
 
 def stream_returning_members(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Lapsed members spotted at a till again, so that they can be welcomed back instead of chased."""
     lines, members = RECEIPT_LINES.read_stream(spark, folder), MEMBERS.read(spark, folder)
     start = partial(tills.watch_returning_members, lines, members, period.as_of)
-    return _caught_up(spark, start, tills.RETURNING_MEMBERS)
+    return _caught_up(spark, start, tills.RETURNING_MEMBERS.table).drop("first_line", "last_visit_date")
 
 
 def stream_message_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +42,16 @@ def stream_hourly_model_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Live cost, time and errors per hour and model, for catching overspending as it happens."""
     messages, requests = AGENT_MESSAGES.read_stream(spark, folder), AGENT_REQUESTS.read(spark, folder)
     start = partial(agent_counts.keep_hourly_model_costs, messages, requests)
-    return _caught_up(spark, start, agent_counts.HOURLY_COSTS).drop("last_batch")
+    return _caught_up(spark, start, agent_counts.HOURLY_COSTS.table)
 
 
 def stream_agent_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Whole answers for downstream readers, each released once when its last missing message arrives."""
     start = partial(agent_answers.emit_finished_answers, AGENT_MESSAGES.read_stream(spark, folder))
-    return _caught_up(spark, start, agent_answers.FINISHED_ANSWERS).drop(BATCH)
+    return _caught_up(spark, start, agent_answers.FINISHED_ANSWERS)
 
 
 def stream_tool_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Tool calls paired with their results as the hooks fire, with the time each took."""
     start = partial(tool_calls.emit_matched_calls, HOOK_EVENTS.read_stream(spark, folder))
-    return _caught_up(spark, start, tool_calls.MATCHED_CALLS).drop(BATCH)
+    return _caught_up(spark, start, tool_calls.MATCHED_CALLS)

@@ -1,12 +1,10 @@
-"""Starting a stream whose progress is saved beside its output table, and upserting its batches."""
+"""Starting a stream whose progress is saved beside its output table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstone.operators.joins import upserted
 from tillstone.session import overridden
 from tillstone.sources.catalog import Schema
 
@@ -36,11 +34,11 @@ def _missing_settings(schema: Schema) -> dict[str, object]:
 
 def start_stream(
     rows: DataFrame,
-    mode: str,
     save_batch: Callable[[DataFrame, int], None],
     schema: Schema,
     table: str,
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream that feeds ``table``. ``save_batch`` may be given its last batch again.
 
@@ -50,20 +48,3 @@ def start_stream(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with overridden(schema.spark, _missing_settings(schema)):
         return writer.start(checkpointLocation=schema.folder.path(f"_progress/{table}"))
-
-
-def upsert(schema: Schema, table: str, changes: DataFrame, key: Sequence[str], month_column: str | None = None) -> None:
-    """Put ``changes`` in place of the table's rows with the same key. Doing so twice does no harm.
-
-    With ``month_column``, which has to be part of the key, only the months that change are rewritten.
-    """
-    if not schema.has(table):
-        schema.replace(table, changes, partition_by=month_column)
-        return
-    changes = schema.stage(table, changes)
-    if month_column is None:
-        if not changes.isEmpty():
-            schema.replace(table, upserted(schema.read(table), changes, key))
-    elif months := [month for (month,) in changes.select(month_column).distinct().collect()]:
-        changed = F.col(month_column).isin(months)
-        schema.replace_partitions(table, lambda rows: upserted(rows.where(changed), changes, key))

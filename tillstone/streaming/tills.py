@@ -11,48 +11,60 @@ from tillstone.functions.dates import older_than
 from tillstone.functions.money import total_or_zero
 from tillstone.operators.joins import probably_in
 from tillstone.operators.receipts.lines import HAS_CARD, with_sale_dates
-from tillstone.operators.receipts.marts import monthly_sales_measures
+from tillstone.plans.ledger import LineLedger
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import SALES
-from tillstone.streaming.sinks import start_stream, upsert
-
-MONTHLY_SALES = "live_monthly_sales"
-RETURNING_MEMBERS = "returning_members"
+from tillstone.streaming.runner import start_stream
+from tillstone.streaming.totals import RunningTotals
 
 IS_LATE = "received_at - sold_at > INTERVAL 24 HOURS"
 
 
-def _first_sightings(lines: DataFrame, group: tuple[str, ...], *details: Column | str) -> DataFrame:
-    """Each line when it is first seen, with its ``details``, and each receipt when it is first seen in a group.
+def _sales_totals() -> list[Column]:
+    """The net ``amount`` and ``quantity`` are kept too, since only the final sums are raised to 0."""
+    return [
+        F.greatest(total_or_zero("amount"), F.lit(0.0)).alias("revenue"),
+        F.sum("transaction_count").alias("transaction_count"),
+        F.expr("greatest(sum(quantity), 0) AS units_sold"),
+        F.sum("late_lines").alias("late_lines"),
+        total_or_zero("amount").alias("amount"),
+        F.sum("quantity").alias("quantity"),
+    ]
 
-    A receipt's row has ``opens_receipt`` true and null details. Streams cannot count distinct values,
-    but they can count those rows, and one state store serves both purposes.
-    """
-    sightings = lines.withColumn("opens_receipt", F.explode(F.lit([False, True]))).select(
-        "receipt_id",
-        F.expr("IF(opens_receipt, NULL, line_no) AS line_key"),
-        F.when(F.col("opens_receipt"), F.struct(*group)).alias("receipt_key"),
-        F.when(~F.col("opens_receipt"), F.struct(*group, *details)).alias("content"),
-    )
-    return (
-        sightings.dropDuplicates(["receipt_id", "line_key", "receipt_key"])
-        .selectExpr("content.*", "receipt_key", "line_key IS NULL AS opens_receipt")
-        .withColumns({name: F.coalesce(name, f"receipt_key.{name}") for name in group})
-    )
+
+def _card_totals() -> list[Column]:
+    return [
+        F.min("first_line").alias("first_line"),
+        F.sum("visits").alias("visits"),
+        total_or_zero("spend").alias("spend"),
+    ]
+
+
+def _member_totals() -> list[Column]:
+    return [
+        F.expr("date(min(first_line).sold_at) AS returned_on"),
+        F.expr("min(first_line).store_id AS store_id"),
+        F.expr("datediff(date(min(first_line).sold_at), max(last_visit_date)) AS days_away"),
+        *_card_totals(),
+        *(F.max(name).alias(name) for name in ("high_value", "last_visit_date")),
+    ]
+
+
+MONTHLY_SALES = RunningTotals("live_monthly_sales", SALES.key, _sales_totals, month_column="month")
+SALES_LEDGER = LineLedger("live_monthly_sales_ledger", SALES.key, ["amount", "quantity", f"{IS_LATE} AS is_late"])
+
+RETURNING_MEMBERS = RunningTotals("returning_members", ["customer_id"], _member_totals)
+RETURNS_LEDGER = LineLedger("returning_members_ledger", ["customer_id"], ["amount", "sold_at", "store_id"])
 
 
 def keep_monthly_sales(lines: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
     """Keep revenue, receipts, units and late lines per store, month of sale and category."""
-    totals = (
-        _first_sightings(with_sale_dates(lines), SALES.key, "amount", "quantity", F.expr(f"{IS_LATE} AS is_late"))
-        .groupBy(*SALES.key)
-        .agg(*monthly_sales_measures(), F.count_if("is_late").alias("late_lines"))
-    )
 
-    def save(changes: DataFrame, batch: int) -> None:
-        upsert(schema, MONTHLY_SALES, changes, SALES.key, month_column="month")
+    def save(arrived: DataFrame, batch: int) -> None:
+        counts = {"transaction_count": F.expr("IF(opens_receipt, 1, 0)"), "late_lines": F.expr("IF(is_late, 1, 0)")}
+        MONTHLY_SALES.add(schema, SALES_LEDGER.admit(schema, arrived, batch).withColumns(counts), batch)
 
-    return start_stream(totals, "update", save, schema, MONTHLY_SALES, every)
+    return start_stream(with_sale_dates(lines).drop("customer_id", "sold_on"), save, schema, MONTHLY_SALES.table, every)
 
 
 def watch_returning_members(
@@ -60,33 +72,22 @@ def watch_returning_members(
 ) -> StreamingQuery:
     """Keep a row for each member who had lapsed by ``as_of`` and has bought since: when, where and how much.
 
-    Most other cards are turned away by a Bloom filter before they reach the state. The exact join to
+    Most other cards are turned away by a Bloom filter before they are shuffled. The exact join to
     the members comes after the aggregation, where even the busiest card is one row.
     """
     away = members.where(older_than("last_visit_date", LAPSING_DAYS, as_of))
-    lapsed = schema.stage("lapsed_members", away.select("customer_id", "last_visit_date", "lifetime_spend"))
-    candidates = probably_in(lines.where(HAS_CARD), lapsed, "customer_id")
-    line = F.struct("sold_at", "receipt_id", "line_no", "store_id").alias("line")
-    totals = (
-        _first_sightings(candidates, ("customer_id",), "amount", line)
-        .groupBy("customer_id")
-        .agg(
-            F.min("line").alias("first_line"),
-            F.count_if("opens_receipt").alias("visits"),
-            total_or_zero("amount").alias("spend"),
-        )
-    )
+    high_value = f"(lifetime_spend > {HIGH_VALUE_SPEND}) IS TRUE AS high_value"
+    lapsed = schema.stage("lapsed_members", away.selectExpr("customer_id", "last_visit_date", high_value))
 
-    def save(changes: DataFrame, batch: int) -> None:
-        returned = changes.join(lapsed, "customer_id").selectExpr(
+    def save(arrived: DataFrame, batch: int) -> None:
+        fresh = RETURNS_LEDGER.admit(schema, arrived, batch).selectExpr(
             "customer_id",
-            "date(first_line.sold_at) AS returned_on",
-            "first_line.store_id",
-            "datediff(date(first_line.sold_at), last_visit_date) AS days_away",
-            "visits",
-            "spend",
-            f"(lifetime_spend > {HIGH_VALUE_SPEND}) IS TRUE AS high_value",
+            "IF(line_no IS NULL, NULL, struct(sold_at, receipt_id, line_no, store_id)) AS first_line",
+            "IF(opens_receipt, 1, 0) AS visits",
+            "amount AS spend",
         )
-        upsert(schema, RETURNING_MEMBERS, returned, ["customer_id"])
+        cards = fresh.groupBy("customer_id").agg(*_card_totals())
+        RETURNING_MEMBERS.add(schema, cards.join(lapsed, "customer_id"), batch)
 
-    return start_stream(totals, "update", save, schema, RETURNING_MEMBERS, every)
+    candidates = probably_in(lines.where(HAS_CARD).drop("received_at", "category", "quantity"), lapsed, "customer_id")
+    return start_stream(candidates, save, schema, RETURNING_MEMBERS.table, every)

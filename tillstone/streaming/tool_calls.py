@@ -8,7 +8,7 @@ from tillstone.functions.dates import microseconds_between
 from tillstone.functions.text import preview
 from tillstone.operators.agents.tools import AFTER_CALL, BEFORE_CALL, tool_or_unknown
 from tillstone.sources.catalog import Schema
-from tillstone.streaming.sinks import start_stream
+from tillstone.streaming.runner import start_stream
 
 MATCHED_CALLS = "matched_tool_calls"
 
@@ -52,4 +52,4 @@ def emit_matched_calls(events: DataFrame, schema: Schema, every: str | None = No
     def save(pairs: DataFrame, batch: int) -> None:
         schema.append_batch(MATCHED_CALLS, pairs, batch)
 
-    return start_stream(matched_calls(events), "append", save, schema, MATCHED_CALLS, every)
+    return start_stream(matched_calls(events), save, schema, MATCHED_CALLS, every)
