@@ -1,12 +1,14 @@
 """Arrival order, batch cuts, restarts and repeated batches do not change what a stream ends up with."""
 
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql
 from tillstone.business import DEFAULT_PERIOD
 from tillstone.registry import equivalent_sql
 from tillstone.sources.catalog import Schema
@@ -63,3 +65,29 @@ def test_a_restarted_stream_ends_like_one_batch(spark, awkward_folder, tmp_path:
 
     sql = equivalent_sql(query)
     assert_matches_sql(schema.read(table).select(run_sql(sql, awkward_folder).columns), sql, awkward_folder)
+
+
+def test_a_running_stream_rewrites_only_the_months_that_change(spark, schema, tmp_path: Path):
+    arrivals = Path(RECEIPT_LINES.path(str(tmp_path)))
+    arrivals.mkdir()
+    stream = tills.keep_monthly_sales(RECEIPT_LINES.read_stream(spark, str(tmp_path)), schema, every="100 milliseconds")
+
+    def deliver(*lines: tuple[int, int, int, float]) -> DataFrame:
+        rows = [
+            (receipt, line_no, 7, None, datetime(2026, month, 1), datetime(2026, 3, 1), None, 1, amount)
+            for receipt, line_no, month, amount in lines
+        ]
+        frame(spark, RECEIPT_LINES, rows).coalesce(1).write.parquet(str(arrivals), mode="append")
+        stream.processAllAvailable()
+        return schema.read(tills.MONTHLY_SALES.table).selectExpr("month(month)", "revenue", "transaction_count")
+
+    try:
+        before = deliver((1, 1, 2, 5.0), (2, 1, 3, -4.0))
+        assert_same_rows(before, [(2, 5.0, 1), (3, 0.0, 1)])
+        deliver((1, 1, 2, 5.0))
+        deliver()
+        after = deliver((1, 1, 2, 5.0), (2, 2, 3, 10.0))
+    finally:
+        stream.stop()
+    assert_same_rows(after, [(2, 5.0, 1), (3, 6.0, 1)])
+    assert [file.split("/")[-2] for file in set(before.inputFiles()) & set(after.inputFiles())] == ["month=2026-02-01"]

@@ -16,6 +16,7 @@ SEED_STEPS = 50
 
 # Passes end once fewer than this share of members would change segment.
 SETTLED_SHARE = 0.005
+MAX_PASSES = 200
 
 
 def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -25,15 +26,16 @@ def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataF
     hash of the id, so the grouping does not depend on row order or partitioning.
     """
     profiles = materialize(_profiles(members))
-    sample = profiles.orderBy(F.xxhash64("customer_id")).limit(SEED_SAMPLE).select(*SPEND_COLUMNS).toArrow()
-    centres = _seed_centres(np.column_stack(sample.columns), segments)
+    centres = _seed_centres(_sample(profiles, members.count()), segments)
     means, _ = _one_pass(profiles, centres, centres)
-    while True:
+    for _ in range(MAX_PASSES):
         proposed = _topped_up(profiles, means, segments)
         next_means, moved = _one_pass(profiles, proposed, centres)
         if moved <= SETTLED_SHARE and len(proposed) == len(means) == len(centres):
             break
         centres, means = proposed, next_means
+    else:
+        raise ArithmeticError(f"the segments did not settle in {MAX_PASSES} passes")
 
     assigned = _with_nearest(profiles, "segment", centres)
     return assigned.select("customer_id", "segment", _distance_from(means).alias("distance"))
@@ -46,6 +48,12 @@ def _profiles(members: DataFrame) -> DataFrame:
     return spending.selectExpr("customer_id", *(f"coalesce({name} / spend, 0) AS {name}" for name in SPEND_COLUMNS))
 
 
+def _sample(profiles: DataFrame, members: int) -> np.ndarray:
+    """At most ``SEED_SAMPLE`` profiles. They are thinned out first, so that each task passes on only a few."""
+    thinned = profiles.where(f"pmod(xxhash64(customer_id), {members // SEED_SAMPLE + 1}) = 0")
+    return np.column_stack(thinned.orderBy("customer_id").limit(SEED_SAMPLE).select(*SPEND_COLUMNS).toArrow().columns)
+
+
 def _with_nearest(profiles: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
     """Add the number of the nearest centre: the one with the least |centre|² - 2 profile·centre."""
 
