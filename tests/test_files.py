@@ -7,10 +7,10 @@ from random import Random
 import pytest
 
 from tests.support import assert_same_rows, frame
-from tillstone.operators.reports.files import encode_report_files
+from tillstone.operators.reports.files import encode_image_folder
 from tillstone.plans import base_tables
 from tillstone.session import JobsFailed
-from tillstone.sources.files import read_csv, read_files, write_csv, write_text_files
+from tillstone.sources.files import read_csv, write_csv, write_text_files
 from tillstone.sources.folders import Folder
 from tillstone.sources.tables import MEMBERS, SALES
 
@@ -55,7 +55,7 @@ def test_a_folder_of_images_is_encoded_like_the_table(spark, tmp_path):
 
     expected = [(name, True, base64.b64encode(data).decode()) for name, data in images.items()]
     assert_same_rows(
-        encode_report_files(read_files(spark, str(tmp_path))),
+        encode_image_folder(spark, str(tmp_path)),
         [(f"file:{tmp_path}/{name}", *rest) for name, *rest in [*expected, ("damaged.png", False, None)]],
     )
 

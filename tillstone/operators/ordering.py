@@ -43,7 +43,10 @@ class Slices:
         drawn = sample.select(F.xxhash64("key.group"), F.to_json("key", _EXACT_JSON)).collect()
         self._hot_groups = frequent(group for group, _ in drawn)
         self._cuts = [key for group, key in drawn if group in self._hot_groups]
-        self._cuts_type = ArrayType(sample.schema["key"].dataType)
+
+        # Cuts come back from JSON with every field nullable. Unless the key matches, each comparison casts it.
+        self._cuts_type = ArrayType(sample.schema["key"].dataType.toNullable())
+        self._key = self._key.cast(self._cuts_type.elementType)
 
     @property
     def needed(self) -> bool:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_of
-from tillstone.operators.frames import union_all
 from tillstone.operators.sampling import hot_values
 
 HAS_CARD = "customer_id IS NOT NULL"
@@ -24,7 +23,7 @@ def unique_lines(
 
     Sorting each receipt finds both its copies and its first line, where removing copies and then
     counting distinct receipts would shuffle the feed twice. A receipt too large for one task, by lines
-    or by copies, does go through those two aggregations; its mark is a row of its own without details.
+    or by copies, is aggregated instead; its mark is then a row of its own, without details.
     ``like`` is a cheaper frame in which to look for such receipts.
     """
     narrow = lines.selectExpr("receipt_id", "line_no", *group, *details)
@@ -32,12 +31,15 @@ def unique_lines(
     if not hot_receipts:
         return _by_sorting(narrow, group)
     is_hot = F.col("receipt_id").isin(*hot_receipts)
-    hot = narrow.where(is_hot)
-    marks = hot.select("receipt_id", *group).distinct().withColumn("opens_receipt", F.lit(True))
-    return union_all([_by_sorting(narrow.where(~is_hot), group), hot.distinct(), marks])
+    return _by_sorting(narrow.where(~is_hot), group).unionByName(_by_aggregating(narrow.where(is_hot), group))
 
 
 def _by_sorting(lines: DataFrame, group: Sequence[str]) -> DataFrame:
     line_before = F.lag("line_no").over(Window.partitionBy("receipt_id", *group).orderBy("line_no"))
     unique = lines.withColumn("line_before", line_before).where("NOT (line_before <=> line_no)")
     return unique.selectExpr(*lines.columns, "line_before IS NULL AS opens_receipt")
+
+
+def _by_aggregating(lines: DataFrame, group: Sequence[str]) -> DataFrame:
+    lines_and_receipts = lines.groupingSets([lines.columns, ["receipt_id", *group]], *lines.columns)
+    return lines_and_receipts.agg(F.expr("grouping(line_no) = 1 AS opens_receipt"))

@@ -1,10 +1,11 @@
 """Stored report files, given as rows of ``path`` and ``content``; null content means unreadable."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.functions.text import base64_unbroken, file_name, parent_folder
 from tillstone.operators.ordering import group_size, scan_in_order
+from tillstone.sources.files import read_files
 
 BYTES_PER_KB = 1_024
 
@@ -23,7 +24,12 @@ def report_file_listing(files: DataFrame) -> DataFrame:
 
 
 def encode_report_files(files: DataFrame) -> DataFrame:
-    """Each '.png' file as base64 text. The rows may come from the file table or from ``read_files``."""
+    """Each '.png' file as base64 text. An unreadable one is not ``available``."""
     return files.where(F.col("path").endswith(".png")).select(
         "path", F.isnotnull("content").alias("available"), base64_unbroken("content").alias("image_base64")
     )
+
+
+def encode_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``encode_report_files`` for the image files in and below a folder instead of a table."""
+    return encode_report_files(read_files(spark, folder, "*.png"))

@@ -40,7 +40,7 @@ def report_image_references(documents: DataFrame, files: DataFrame) -> DataFrame
 def embed_images(documents: DataFrame, files: DataFrame) -> DataFrame:
     """Each report with the images that were found inlined, their number, and the ``missing_paths``.
 
-    Only the references travel to the files; a report's text is put together again where it lies.
+    Only the image targets travel to the files; a report's text is put together again where it lies.
     """
     looked_up = _with_files(_references(documents), files, "content")
     per_report = looked_up.groupBy("report_id").agg(
