@@ -1,5 +1,6 @@
 """Intermediate results go to the folder that all executors share."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -18,6 +19,14 @@ def test_checkpoints_and_scratch_folders_follow_the_sessions_setting(spark, tmp_
     assert shared_folder(spark).startswith(f"file:{before}/")
 
 
+def test_a_local_session_without_the_setting_gets_one_temporary_folder():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session)
+    assert Path(chosen[-1]).is_dir()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
