@@ -19,9 +19,12 @@ def test_a_query_is_saved_for_the_given_date(spark, awkward_folder, tmp_path):
 
 def test_all_jobs_streams_and_the_report_can_share_one_schema(spark, awkward_folder, tmp_path):
     shared = ["--tables", awkward_folder, "--schema", "everything", "--location", str(tmp_path)]
-    for command in (*(["job", name] for name in JOBS), *(["stream", name] for name in STREAMS), ["report"]):
+    for command in (*(["job", name] for name in JOBS), *(["stream", name] for name in STREAMS)):
         main([*command, *shared], spark)
+    refreshed_members = spark.table("everything.customer_golden_view").collect()
+    main(["report", "--skip-load", *shared], spark)
 
+    assert_same_rows(spark.table("everything.customer_golden_view"), refreshed_members)
     tables = Schema(spark, "everything").tables()
     assert {"deep_dive_top_customers", "sales_upload_quarantine", "finished_answers", "exec_summary"} < set(tables)
     assert {REPORT_NAME, "pages", "customer_golden_view.csv"} < {file.name for file in (tmp_path / "files").iterdir()}

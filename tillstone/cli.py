@@ -133,7 +133,7 @@ def _run_report(job: Job, options: argparse.Namespace) -> None:
     if options.stage:
         reporting.rerun(options.stage)
     else:
-        reporting.run()
+        reporting.run(skip=["load"] if options.skip_load else [])
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", parents=[writing], help="run or resume the five reporting stages")
     report.add_argument("--run-id", help="a new id makes the report again for the same date")
+    report.add_argument("--skip-load", action="store_true", help="keep the base tables that the schema holds")
     report.add_argument("--stage", choices=sum(full_run.STEPS, ()), help="run only this stage, finished or not")
 
     commands.add_parser("job", parents=[writing], help="run one job").add_argument("name", choices=JOBS)

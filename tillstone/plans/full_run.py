@@ -1,7 +1,7 @@
 """All five reporting stages from one call, resuming where an earlier call stopped."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -43,11 +43,15 @@ class ReportingRun:
     period: ReportPeriod
     run_id: str | None = None
 
-    def run(self, stop_after: str | None = None) -> None:
-        """Run the stages that this run has not finished yet, up to the end or to the step of ``stop_after``."""
+    def run(self, stop_after: str | None = None, skip: Collection[str] = ()) -> None:
+        """Run the stages that this run has not finished yet, up to the end or to the step of ``stop_after``.
+
+        Skip 'load' to report on base tables that merges and refreshes keep up, instead of replacing them.
+        """
         with self._outputs_locked():
             for step in STEPS:
-                unfinished = [stage for stage in step if not self.schema.folder.has(self._marker(stage))]
+                wanted = [stage for stage in step if stage not in skip]
+                unfinished = [stage for stage in wanted if not self.schema.folder.has(self._marker(stage))]
                 run_concurrently(self.schema.spark, {stage: partial(self._run_stage, stage) for stage in unfinished})
                 if stop_after in step:
                     return
