@@ -6,6 +6,8 @@ import pytest
 from tests.support import assert_same_rows, read_rows
 from tillstone.operators.components import connected_components
 from tillstone.operators.members.queries import duplicate_member_groups
+from tillstone.operators.sampling import HOT_ROWS_SETTING
+from tillstone.session import overridden
 from tillstone.sources.tables import MEMBERS
 
 
@@ -34,14 +36,15 @@ def test_groups_equal_a_search_through_the_links(spark, folder):
     assert_same_rows(duplicate_member_groups(spark, folder), groups_by_search(read_rows(MEMBERS, folder)))
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 200, 10_000])
-def test_long_chains_and_hubs_are_contracted(spark, small_graph_edges):
+@pytest.mark.parametrize("hot_rows", [12, 20_000])
+def test_long_chains_and_hubs_are_contracted(spark, hot_rows):
     """Nodes 0 to 599 form a chain, 600 to 899 a star, and 900 to 999 pairs."""
     edges = spark.range(1, 1_000).selectExpr(
         "id AS a", "CASE WHEN id < 600 THEN id - 1 WHEN id < 900 THEN 600 ELSE id - id % 2 END AS b"
     )
     components = defaultdict(set)
-    for node, component in connected_components(edges, small_graph_edges).collect():
-        components[component].add(node)
+    with overridden(spark, {HOT_ROWS_SETTING: hot_rows}):
+        for node, component in connected_components(edges).collect():
+            components[component].add(node)
     expected = [set(range(600)), set(range(600, 900)), *({node, node + 1} for node in range(900, 1_000, 2))]
     assert sorted(components.values(), key=min) == expected

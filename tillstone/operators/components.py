@@ -1,45 +1,44 @@
-"""Connected components by random contraction.
+"""Connected components by contraction.
 
 Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (2020): every node
-takes the name of the neighbour, or itself, with the least hash. Linked nodes merge, and the graph
-is expected to lose a fixed share of its nodes in each step, so chains of any length are done after
-logarithmically many steps whose total work is close to that of the first. The last steps would be
-all overhead, so a remainder that has been counted and found small is finished by union-find.
+takes the name of the neighbour, or itself, that comes first in a random order. Linked nodes merge,
+and the graph is expected to lose a fixed share of its nodes in each step, so chains of any length
+are done after logarithmically many steps whose total work is close to that of the first.
+
+Each order is used for two steps running. The first moves a star's foremost name to its centre and
+the second spreads it to all leaves, where a new order would only halve the star.
 """
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.joins import salted_join
-from tillstone.session import ship_library_with_tasks
-from tillstone.sources.scratch import materialize
-
-SMALL_GRAPH_EDGES = 100_000
+from tillstone.operators.joins import counted_hot_keys, salted_join
+from tillstone.sources.scratch import materialize, working_tables
 
 
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with one node of its ``component``.
 
-    Nodes linked only to themselves are left out. Each step is checkpointed, so a lost executor
-    repeats one step at most. No neighbourhood is ever gathered: a hub's neighbours are reduced by
-    partial aggregation, and its edges are salted in the joins.
+    Nodes linked only to themselves are left out. Each step is stored, so a lost executor repeats one
+    step at most. No neighbourhood is ever gathered: a hub's neighbours are reduced by partial
+    aggregation, and its edges are salted in the joins.
     """
-    edges = materialize(_simplified(edges))
-    renamings = []
-    while edges.count() > small_graph_edges:
-        renaming = materialize(_new_names(edges, seed=len(renamings)))
-        renamings.append(renaming)
-        edges = materialize(_simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming)))
-
-    ship_library_with_tasks()
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema.toNullable())
-    # Folding from the last, smallest renaming back to the first keeps most of these joins small.
-    for renaming in reversed(renamings):
-        labels = _renamed(renaming, "component", labels)
-    return labels
+    with working_tables(edges.sparkSession, "components") as store:
+        edges = store(_simplified(edges))
+        steps = []
+        while not edges.isEmpty():
+            named = store(_new_names(edges, seed=len(steps) // 2))
+            renaming, hubs = named.drop("degree"), counted_hot_keys(named, "node", "degree")
+            steps.append((renaming, hubs))
+            edges = store(_simplified(_renamed(_renamed(edges, "a", renaming, hubs), "b", renaming, hubs)))
+
+        # Folding from the last, smallest renaming back to the first keeps most of these joins small.
+        labels = edges.toDF("node", "component").limit(0)
+        for renaming, hubs in reversed(steps):
+            labels = _renamed(renaming, "component", labels, hubs)
+        return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -48,35 +47,16 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least seeded hash among itself and its neighbours."""
+    """For each node, the one with the least seeded hash among itself and its neighbours, and its ``degree``."""
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     own, offered = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ("node", "neighbour")
     )
-    return arcs.groupBy("node").agg(F.least(own, F.min(offered))["name"].alias("component"))
+    first = F.least(own, F.min(offered))["name"]
+    return arcs.groupBy("node").agg(first.alias("component"), F.count("*").alias("degree"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, renaming: DataFrame, hubs: Mapping[int, int]) -> DataFrame:
     """Replace the nodes in ``column`` by their new names; those without one keep theirs."""
-    joined = salted_join(rows, renaming.toDF(column, "_new"), column, rows.columns, "left")
+    joined = salted_join(rows, renaming.toDF(column, "_new"), column, rows.columns, "left", hubs)
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node with the least of its component, which does not depend on the order of the edges."""
-    parents: dict = {}
-
-    def root(node: object) -> object:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[parent]
-        return node
-
-    for batch in batches:
-        node_type = batch.column("a").type
-        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-            least, other = sorted((root(a), root(b)))
-            parents[other] = least
-    if parents:
-        nodes = list(parents)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})

@@ -1,24 +1,37 @@
 """Joins that hold up under hot keys and null keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.operators.sampling import hot_values
+from tillstone.operators.sampling import hot_group_rows, hot_values
 
 # The filter of ``probably_in`` has at most this many 64-bit words, however many keys there are.
 FILTER_WORDS = 2**21
 
+# A key that is not among this many largest holds under a thousandth of all rows.
+SALTED_KEYS = 1024
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+BROADCAST_ROWS = 500_000
+
+
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread_by: Sequence[Column | str],
+    how: str = "inner",
+    hot: Mapping[int, int] | None = None,
+) -> DataFrame:
     """An inner, left, semi or anti join to a side with one row per key, spreading hot keys over many tasks.
 
     The rows of a hot key are dealt into lanes by a hash of ``spread_by``, one lane for each time the
     key was sampled, and only that key's partner is repeated. Without hot keys this is a plain join.
+    Where the keys have been counted, ``hot`` from ``counted_hot_keys`` saves the sample.
     """
     key_hash = F.xxhash64(key)
-    hits = hot_values(many, key_hash)
+    hits = hot_values(many, key_hash) if hot is None else hot
     if not hits:
         return many.join(one, key, how)
 
@@ -29,6 +42,20 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Sequence[s
     return dealt.join(repeated, [key, "_lane"], how).drop("_lane")
 
 
+def counted_hot_keys(counts: DataFrame, key: str, count: str) -> dict[int, int]:
+    """The lanes that ``salted_join`` needs for the keys with the largest ``count``."""
+    spark = counts.sparkSession
+    per_lane, most_lanes = hot_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    largest = counts.where(F.col(count) > per_lane).orderBy(F.desc(count)).limit(SALTED_KEYS)
+    found = largest.select(F.xxhash64(key), F.least(F.ceil(F.col(count) / per_lane), F.lit(most_lanes))).collect()
+    return dict(reversed(found))
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a frame of short rows, and have it broadcast only up to ``BROADCAST_ROWS``; beyond, joins shuffle."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose ``key`` occurs in ``keys``, and a few others, without shuffling ``rows``.
 

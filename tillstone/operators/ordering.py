@@ -152,6 +152,20 @@ def next_row(*columns: str) -> Measure:
     return _neighbour(F.struct(*columns), F.lead, F.min_by)
 
 
+def last_seen(column: str) -> Measure:
+    """The latest value of ``column`` that is not null, up to and including the row."""
+
+    def latest(value: Column | str, window: WindowSpec, until: int) -> Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+    return Measure(
+        lambda window: latest(column, window, Window.currentRow),
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_key"))),
+        lambda summary, window: latest(summary, window, -1),
+        F.coalesce,
+    )
+
+
 def _neighbour(values: Column, shift: Callable[..., Column], edge: Callable[..., Column]) -> Measure:
     return Measure(
         lambda window: shift(values).over(window),

@@ -2,6 +2,7 @@
 
 import threading
 import time
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -63,6 +64,16 @@ class Folder:
         """The ``names`` with their sizes in bytes. A subfolder has the size of its content."""
         return {name: self._file_system.getContentSummary(self._child(name)).getLength() for name in self.names()}
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator["Folder"]:
+        """Make a subfolder under a name that nothing has used, and remove it at the end of the block."""
+        name = f"{label}_{uuid.uuid4().hex}"
+        made = Folder(self._spark, self.path(name)).create()
+        try:
+            yield made
+        finally:
+            self._file_system.delete(self._child(name), True)
+
     @contextmanager
     def locked(self, lease_seconds: float = LOCK_LEASE_SECONDS) -> Iterator[None]:
         """Keep other runs out for the length of a block, or raise ``FolderLocked``.

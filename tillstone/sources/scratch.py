@@ -5,13 +5,21 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstone.session import overridden
 from tillstone.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without this, a job's shuffle files stay on the executors until the JVM happens to collect its garbage.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[..., DataFrame]
+
 _choosing_folder = threading.Lock()
 
 
@@ -50,3 +58,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for several readers or to cut a long lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str, **options: object) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, free the shuffle files that took, and read them back.
+
+    Unlike a checkpoint, the result is compressed, is read column by column and has a size to plan joins by.
+    """
+    spark = rows.sparkSession
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.options(compression="zstd", **options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A function that has a frame ``stored`` in the shared folder until the end of the block."""
+    with Folder(spark, shared_folder(spark)).temporary(label) as folder:
+        yield lambda rows, **options: stored(rows, folder.path(unique_name("table")), **options)
