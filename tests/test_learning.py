@@ -64,17 +64,17 @@ def test_segments_explain_most_of_the_variance_repeatably(spark, sample_folder):
     assert_same_rows(segments.member_spend_segments(MEMBERS.read(spark, sample_folder).repartition(3)), result)
 
 
-def test_segments_settle_from_a_poor_sample(spark, awkward_folder, monkeypatch):
-    monkeypatch.setattr(segments, "SEED_SAMPLE", 3)
+def test_segments_settle_from_too_few_candidates(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(segments, "SEED_DRAWS", 1)
     result = queries.member_spend_segments(spark, awkward_folder).toPandas()
     checked_segments(result, read_rows(MEMBERS, awkward_folder))
     assert set(result.segment) == set(range(5))
 
 
 @pytest.mark.parametrize("rare_profiles", [1, 4])
-def test_rare_profiles_get_the_unused_segments(spark, monkeypatch, rare_profiles):
-    monkeypatch.setattr(segments, "SEED_SAMPLE", 5)
-    alike = [{"customer_id": f"M-{n}", "spend_bakery": n * 0.1, "spend_apparel": n * 0.2} for n in range(1, 900)]
+def test_seeding_alone_finds_the_rarest_profiles(spark, monkeypatch, rare_profiles):
+    monkeypatch.setattr(segments, "_topped_up", lambda profiles, centres, count: centres)
+    alike = [{"customer_id": f"M-{n}", "spend_bakery": n * 0.1, "spend_apparel": n * 0.2} for n in range(1, 30_000)]
     rare = [{"customer_id": name, name: 1.0} for name in SPEND_COLUMNS[:rare_profiles]]
     result = segments.member_spend_segments(frame(spark, MEMBERS, alike + rare)).toPandas()
     assert checked_segments(result, alike + rare) == pytest.approx(0)
@@ -138,24 +138,14 @@ def test_factor_fit_has_the_true_margins(spark, folder):
     assert_product_with_true_margins(fit.toPandas())
 
 
-def test_factor_fit_settles_when_stores_barely_overlap(spark):
+@pytest.mark.parametrize("categories", [["Bakery", "Beverages"], [f"kind {number**3}" for number in range(600)]], ids=len)
+def test_factor_fit_settles_when_stores_barely_overlap(spark, categories):
     """Each store shares one month with the next, sizes differ a millionfold, and one store is on its own."""
     staircase = [
         (store, month_start(NOVEMBER, store + step), name, 10.0 ** (store % 7) * (1 + 5 * step + len(name) * store))
         for store in range(16)
         for step in (0, 1)
-        for name in ("Bakery", "Beverages")
+        for name in categories
     ]
     sales = frame(spark, SALES, [*staircase, (99, date(2020, 1, 1), "Optical", 0.01)])
     assert_product_with_true_margins(factor_fit.revenue_factor_fit(sales).toPandas())
-
-
-def test_factor_fit_with_too_many_categories_is_raked(spark):
-    cells = [
-        (store, month_start(NOVEMBER, month), f"kind {kind}", 10.0 + store * month + kind)
-        for store in range(6)
-        for month in range(6)
-        for kind in range(6)
-    ]
-    raked = factor_fit.revenue_factor_fit(frame(spark, SALES, cells[1:]), max_unknowns=5)
-    assert_product_with_true_margins(raked.toPandas())

@@ -2,16 +2,17 @@
 
 The factors are those for which the fitted revenues add up to the real ones for every store, month
 and category. Given the other two, a store's factor follows from its own total. So only the month
-and category factors are unknown, however many stores there are, and Newton's method finds them in a
-handful of passes without shuffling the stores again.
+and category factors are unknown, however many stores there are. Newton's method finds them, each step
+by conjugate gradients, whose passes neither shuffle the stores again nor need a square matrix of all unknowns.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstone.session import ship_library_with_tasks
@@ -19,94 +20,116 @@ from tillstone.sources.scratch import materialize
 
 MARGINS = ("store_id", "month", "category")
 TOLERANCE = 1e-8
-MAX_PASSES = 500
+MAX_STEPS = 500
 
-# Newton's method holds a square matrix of months plus categories. With more, the margins are raked by joins.
-MAX_UNKNOWNS = 512
+# The preconditioner knows how this many unknowns, the months and the largest categories, act on each other.
+COUPLED_UNKNOWNS = 128
 
 
-def revenue_factor_fit(sales: DataFrame, max_unknowns: int = MAX_UNKNOWNS) -> DataFrame:
+def revenue_factor_fit(sales: DataFrame) -> DataFrame:
     """Each cell with positive revenue, its fitted revenue, and their ratio. Absent cells are gaps, not zeros."""
-    positive = sales.where("category IS NOT NULL AND revenue > 0")
-    cells = materialize(positive.groupBy(*MARGINS).agg(F.sum("revenue").alias("revenue")))
-    margins = cells.groupingSets([["month"], ["category"]], "month", "category").agg(
-        F.sum("revenue").alias("total"), F.avg("revenue").alias("mean")
-    )
-    unknowns = margins.orderBy(F.desc("total")).take(max_unknowns + 1)
-    fitted = _by_newton(cells, unknowns) if 0 < len(unknowns) <= max_unknowns else _by_raking(cells)
-    return fitted.selectExpr(*cells.columns, "fitted_revenue", "revenue / fitted_revenue AS performance_ratio")
-
-
-def _by_newton(cells: DataFrame, unknowns: list) -> DataFrame:
-    slots = {
-        f"{name}_slot": (F.array_position(F.lit([row[name] for row in unknowns]), F.col(name)) - 1).cast("int")
-        for name in ("month", "category")
-    }
-    indexed = cells.withColumns(slots)
-    # A store has at most one cell per month and category, and those have just been counted.
-    own_cells = F.collect_list(F.struct(*slots)).alias("cells")
-    stores = materialize(indexed.groupBy("store_id").agg(F.sum("revenue").alias("total"), own_cells))
-    totals = np.array([row.total for row in unknowns])
-    factors = np.sqrt([row.mean for row in unknowns])
+    cells = sales.where("category IS NOT NULL AND revenue > 0").groupBy(*MARGINS).agg(F.sum("revenue").alias("revenue"))
+    # A store has at most one cell per month and category.
+    own_cells = F.collect_list(F.struct("month", "category", "revenue")).alias("cells")
+    stores = materialize(cells.groupBy("store_id").agg(own_cells))
+    margins = stores.select(F.inline("cells")).groupingSets([["month"], ["category"]], "month", "category")
+    unknowns = margins.agg(F.sum("revenue").alias("total"), F.avg("revenue").alias("mean")).toArrow()
+    unknowns = unknowns.sort_by([("month", "ascending"), ("total", "descending")])
 
     ship_library_with_tasks()
-    for _ in range(MAX_PASSES):
-        fitted, slopes = _margins_and_slopes(stores, factors)
+    start = _Factors(unknowns.select(["month", "category"]), np.sqrt(unknowns["mean"].to_numpy()))
+    factors = _by_newton(stores, start, unknowns["total"].to_numpy()) if len(unknowns) else start
+
+    def with_fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fit = _Fit(batch, factors)
+            columns = [batch["store_id"].take(fit.store), *batch["cells"].flatten().flatten(), fit.fitted]
+            yield pa.record_batch(columns, [*MARGINS, "revenue", "fitted_revenue"])
+
+    fitted = stores.mapInArrow(with_fitted, cells.withColumn("fitted_revenue", F.col("revenue")).schema.toNullable())
+    return fitted.withColumn("performance_ratio", F.expr("revenue / fitted_revenue"))
+
+
+@dataclass(frozen=True)
+class _Factors:
+    """One of the ``values`` for each row of ``names``, which holds either a month or a category."""
+
+    names: pa.Table
+    values: np.ndarray
+
+
+class _Fit:
+    """The cells of some stores under given factors. Derivatives are by the logarithms of the factors."""
+
+    def __init__(self, stores: pa.RecordBatch, factors: _Factors):
+        cells, names = stores["cells"].flatten(), factors.names
+        self.store, self._size = stores["cells"].value_parent_indices().to_numpy(), len(names)
+        self._slots = [pc.index_in(cells.field(name), names[name]).to_numpy() for name in names.column_names]
+        self._totals = np.bincount(self.store, cells.field("revenue").to_numpy())
+        weight = factors.values[self._slots].prod(axis=0)
+        self.fitted = weight * (self._totals / np.bincount(self.store, weight))[self.store]
+
+    def margins(self, scale: np.ndarray | float = 1.0) -> np.ndarray:
+        """The fitted total of each month and category."""
+        return sum(np.bincount(slots, self.fitted * scale, self._size) for slots in self._slots)
+
+    def slope_along(self, direction: np.ndarray) -> np.ndarray:
+        """How the margins change as the factors move in a direction and the stores' factors follow."""
+        moved = direction[self._slots].sum(axis=0)
+        return self.margins(moved - (np.bincount(self.store, self.fitted * moved) / self._totals)[self.store])
+
+    def leading_slopes(self, count: int) -> np.ndarray:
+        """The derivatives of the first ``count`` margins by the first ``count`` factors."""
+        size, (month, category) = count + 1, np.minimum(self._slots, count)
+        pairs = np.bincount(month * size + category, self.fitted, size * size).reshape(size, size)
+        places = (self.store * size + slots for slots in (month, category))
+        by_store = sum(np.bincount(place, self.fitted, len(self._totals) * size) for place in places).reshape(-1, size)
+        slopes = np.diag(by_store.sum(axis=0)) + pairs + pairs.T - (by_store.T / self._totals) @ by_store
+        return slopes[:count, :count]
+
+
+def _by_newton(stores: DataFrame, factors: _Factors, totals: np.ndarray) -> _Factors:
+    coupled = min(len(totals), COUPLED_UNKNOWNS)
+    for _ in range(MAX_STEPS):
+        sums = _summed(stores, factors, lambda fit: np.append(fit.margins(), fit.leading_slopes(coupled)))
+        fitted, slopes = sums[: len(totals)], sums[len(totals) :].reshape(coupled, coupled)
         if np.abs(fitted / totals - 1).max() < TOLERANCE:
-            break
-        scale = 1 / np.sqrt(fitted)
-        step = scale * np.linalg.lstsq(slopes * np.outer(scale, scale), scale * (totals - fitted), rcond=1e-13)[0]
+            return factors
+        step = _newton_step(stores, factors, totals - fitted, _preconditioner(fitted, slopes))
         # Shortened like this, a step cannot overshoot however poor the start, and near the end it is whole.
         reach = 2 * np.ptp(step)
-        factors = factors * np.exp(step * np.log1p(reach) / reach)
-    else:
-        raise ArithmeticError(f"the factors did not settle in {MAX_PASSES} passes")
-
-    table = F.lit(factors.tolist())
-    weight = F.get(table, "month_slot") * F.get(table, "category_slot")
-    own_store = Window.partitionBy("store_id")
-    store_factor = F.sum("revenue").over(own_store) / F.sum(weight).over(own_store)
-    return indexed.withColumn("fitted_revenue", store_factor * weight)
-
-
-def _margins_and_slopes(stores: DataFrame, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The fitted total of each month and category, and its derivatives by the logarithms of the factors."""
-    parts = stores.mapInArrow(partial(_sums_of_partition, factors), "entry bigint, value double")
-    summed = parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    sums = np.zeros((len(factors) + 1, len(factors)))
-    sums.flat[summed["entry"].to_numpy()] = summed["value"].to_numpy()
-    return sums[0], sums[1:]
-
-
-def _sums_of_partition(factors: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = len(factors)
-    sums = np.zeros((size + 1, size))
-    for batch in batches:
-        totals, cells = batch["total"].to_numpy(), batch["cells"]
-        store = cells.value_parent_indices().to_numpy()
-        month, category = (slots.to_numpy() for slots in cells.flatten().flatten())
-        weight = factors[month] * factors[category]
-        fitted = weight * (totals / np.bincount(store, weight))[store]
-
-        pairs = np.bincount(month * size + category, fitted, size * size).reshape(size, size)
-        by_store = sum(np.bincount(store * size + slot, fitted, len(totals) * size) for slot in (month, category))
-        by_store = by_store.reshape(-1, size)
-        sums[0] += by_store.sum(axis=0)
-        sums[1:] += np.diag(by_store.sum(axis=0)) + pairs + pairs.T - (by_store.T / totals) @ by_store
-    filled = np.flatnonzero(sums)
-    yield pa.record_batch({"entry": filled, "value": sums.flat[filled]})
-
-
-def _by_raking(cells: DataFrame) -> DataFrame:
-    """Iterative proportional fitting: scale the cells to each margin in turn until none needs it."""
-    fitted = cells.withColumn("fitted_revenue", F.lit(1.0))
-    for _ in range(MAX_PASSES):
-        settled = True
-        for margin in MARGINS:
-            scales = materialize(fitted.groupBy(margin).agg(F.expr("sum(revenue) / sum(fitted_revenue) AS scale")))
-            if not scales.where(F.abs(F.col("scale") - 1) > TOLERANCE).isEmpty():
-                scaled = fitted.join(scales, margin).withColumn("fitted_revenue", F.expr("fitted_revenue * scale"))
-                fitted, settled = materialize(scaled.drop("scale")), False
-        if settled:
-            return fitted
-    raise ArithmeticError(f"the margins did not settle in {MAX_PASSES} passes")
+        factors = replace(factors, values=factors.values * np.exp(step * np.log1p(reach) / reach))
+    raise ArithmeticError(f"the factors did not settle in {MAX_STEPS} steps")
+
+
+def _preconditioner(fitted: np.ndarray, slopes: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves exactly among the leading unknowns, and takes each of the others by itself."""
+    scale = np.outer(*[fitted[: len(slopes)] ** -0.5] * 2)
+    inverse = scale * np.linalg.pinv(slopes * scale, rcond=1e-13, hermitian=True)
+    return lambda gaps: np.append(inverse @ gaps[: len(slopes)], (gaps / fitted)[len(slopes) :])
+
+
+def _newton_step(stores: DataFrame, factors: _Factors, gaps: np.ndarray, solve_roughly: Callable) -> np.ndarray:
+    """Conjugate gradients, one pass each, until a thirtieth of the gaps is left."""
+    step, direction = np.zeros_like(gaps), solve_roughly(gaps)
+    left = at_first = gaps @ direction
+    for _ in range(len(gaps)):
+        change = _summed(stores, factors, lambda fit: fit.slope_along(direction))
+        length = left / (direction @ change)
+        step, gaps = step + length * direction, gaps - length * change
+        before, left = left, gaps @ solve_roughly(gaps)
+        if left < 1e-3 * at_first:
+            break
+        direction = solve_roughly(gaps) + left / before * direction
+    return step
+
+
+def _summed(stores: DataFrame, factors: _Factors, measure: Callable[[_Fit], np.ndarray]) -> np.ndarray:
+    """One pass that adds a vector up over all stores."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.atleast_1d(sum((measure(_Fit(batch, factors)) for batch in batches), 0.0))
+        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+
+    parts = stores.mapInArrow(of_partition, "entry bigint, value double")
+    return parts.groupBy("entry").agg(F.sum("value").alias("value")).toArrow().sort_by("entry")["value"].to_numpy()

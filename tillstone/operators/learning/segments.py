@@ -9,9 +9,10 @@ from tillstone.sources.scratch import materialize
 
 SEGMENTS = 5
 
-# Starting centres come from a sample, which leaves few passes over all members to be made.
-SEED_SAMPLE = 8_192
-SEED_RESTARTS = 4
+# Starting centres come from k-means|| (Bahmani et al., 2012): so many passes that each draw so many candidates.
+SEED_PASSES = 3
+SEED_DRAWS = 10
+SEED_RESTARTS = 8
 SEED_STEPS = 50
 
 # Passes end once fewer than this share of members would change segment.
@@ -22,11 +23,11 @@ MAX_PASSES = 200
 def member_spend_segments(members: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each spending member's segment, and the distance of its category shares from the segment's mean.
 
-    A pass is one aggregation whose result is a few numbers per segment. The sample is chosen by a
+    A pass is one aggregation whose result is a few numbers per segment. Every draw is made by a
     hash of the id, so the grouping does not depend on row order or partitioning.
     """
     profiles = materialize(_profiles(members))
-    centres = _seed_centres(_sample(profiles, members.count()), segments)
+    centres = _seed_centres(*_candidates(profiles), segments)
     means, _ = _one_pass(profiles, centres, centres)
     for _ in range(MAX_PASSES):
         proposed = _topped_up(profiles, means, segments)
@@ -48,20 +49,38 @@ def _profiles(members: DataFrame) -> DataFrame:
     return spending.selectExpr("customer_id", *(f"coalesce({name} / spend, 0) AS {name}" for name in SPEND_COLUMNS))
 
 
-def _sample(profiles: DataFrame, members: int) -> np.ndarray:
-    """At most ``SEED_SAMPLE`` profiles. They are thinned out first, so that each task passes on only a few."""
-    thinned = profiles.where(f"pmod(xxhash64(customer_id), {members // SEED_SAMPLE + 1}) = 0")
-    return np.column_stack(thinned.orderBy("customer_id").limit(SEED_SAMPLE).select(*SPEND_COLUMNS).toArrow().columns)
+def _candidates(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A few dozen mean profiles that stand for all members, and how many each stands for.
 
-
-def _with_nearest(profiles: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
-    """Add the number of the nearest centre: the one with the least |centre|² - 2 profile·centre."""
+    In each pass all members race with exponential waiting times, the shorter the farther they are from
+    the candidates so far. Taking the first few draws them by their squared distance without a total.
+    """
+    drawn = np.empty((0, len(SPEND_COLUMNS)))
+    for seed in range(SEED_PASSES):
+        gaps = F.array_min(_costs(drawn)) + sum(F.col(name) ** 2 for name in SPEND_COLUMNS) if seed else F.lit(1.0)
+        waiting = F.expr(f"-log((shiftrightunsigned(xxhash64({seed}, customer_id), 12) + 1) / {2**52}) / gap")
+        apart = profiles.withColumn("gap", gaps).where("gap > 1e-12")
+        drawn = np.vstack([drawn, *apart.orderBy(waiting, "customer_id").select(*SPEND_COLUMNS).take(SEED_DRAWS)])
+        if not len(drawn):
+            return drawn, np.empty(0)
+    groups = _with_nearest(profiles, "candidate", drawn).groupBy("candidate")
+    _, sizes, means = zip(*sorted(groups.agg(F.count("*"), F.array(*map(F.avg, SPEND_COLUMNS))).collect()))
+    return np.round(means, 11), np.array(sizes)
+
+
+def _costs(centres: np.ndarray) -> Column:
+    """For each centre, |centre|² - 2 profile·centre: the squared distance, less a term that is the same for all."""
 
     def cost(centre: list[float]) -> str:
         products = (f"{2 * share!r}D * {column}" for column, share in zip(SPEND_COLUMNS, centre))
         return " - ".join([f"{sum(share**2 for share in centre)!r}D", *products])
 
-    costed = profiles.withColumn("costs", F.expr(f"array({', '.join(map(cost, centres.tolist()))})"))
+    return F.expr(f"array({', '.join(map(cost, centres.tolist()))})")
+
+
+def _with_nearest(profiles: DataFrame, name: str, centres: np.ndarray) -> DataFrame:
+    """Add the number of the nearest centre."""
+    costed = profiles.withColumn("costs", _costs(centres))
     return costed.withColumn(name, F.expr("int(array_position(costs, array_min(costs))) - 1")).drop("costs")
 
 
@@ -98,29 +117,28 @@ def _topped_up(profiles: DataFrame, centres: np.ndarray, segments: int) -> np.nd
     return np.vstack([centres, *farthest])
 
 
-def _seed_centres(sample: np.ndarray, segments: int) -> np.ndarray:
-    """The best of a few k-means++ runs on the sample; fewer centres if it has fewer distinct profiles."""
-    if not len(sample):
-        return np.zeros((1, sample.shape[1]))
+def _seed_centres(candidates: np.ndarray, sizes: np.ndarray, segments: int) -> np.ndarray:
+    """The best of a few k-means++ runs on the weighted candidates; fewer centres if there are fewer of those."""
+    if not len(candidates):
+        return np.zeros((1, len(SPEND_COLUMNS)))
     random = np.random.default_rng(0)
     runs = []
     for _ in range(SEED_RESTARTS):
-        centres = [random.choice(sample)]
-        gaps = np.square(sample - centres[0]).sum(axis=1)
+        centres, gaps = [], np.full(len(candidates), 2.0)
         while len(centres) < segments and gaps.any():
-            centres.append(random.choice(sample, p=gaps / gaps.sum()))
-            gaps = np.minimum(gaps, np.square(sample - centres[-1]).sum(axis=1))
-        runs.append(_settled(sample, np.array(centres)))
+            centres.append(random.choice(candidates, p=gaps * sizes / (gaps @ sizes)))
+            gaps = np.minimum(gaps, np.square(candidates - centres[-1]).sum(axis=1))
+        runs.append(_settled(candidates, sizes, np.array(centres)))
     return min(runs, key=lambda run: run[0])[1]
 
 
-def _settled(sample: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
-    """Lloyd's steps on the sample: the cost, up to a constant, and the centres they end at."""
+def _settled(points: np.ndarray, sizes: np.ndarray, centres: np.ndarray) -> tuple[float, np.ndarray]:
+    """Lloyd's steps on weighted points: the cost, up to a constant, and the centres they end at."""
     for _ in range(SEED_STEPS):
-        costs = np.square(centres).sum(axis=1) - 2 * sample @ centres.T
+        costs = np.square(centres).sum(axis=1) - 2 * points @ centres.T
         nearest = costs.argmin(axis=1)
-        means = np.array([sample[nearest == segment].mean(axis=0) for segment in np.unique(nearest)])
+        means = np.array([np.average(points, 0, sizes * (nearest == segment)) for segment in np.unique(nearest)])
         if np.array_equal(means, centres):
             break
         centres = means
-    return costs.min(axis=1).sum(), centres
+    return costs.min(axis=1) @ sizes, centres
