@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 from tests.support import assert_same_rows, frame, read_rows
 from tillstone.operators.reports.pages import html_pages
 from tillstone.operators.reports.queries import report_image_references, store_report_sections
-from tillstone.plans.publishing import write_html_pages, write_self_contained_reports
+from tillstone.plans.publishing import CURRENT_EDITION, write_html_pages, write_self_contained_reports
 from tillstone.plans.queries import report_html_conversion, store_report_pages
 from tillstone.sources.tables import MEMBERS, REPORT_DOCUMENTS, REPORT_FILES, STORES
 
@@ -31,7 +31,7 @@ CONVERSIONS = {
     '[a](https://example.org/?q="1") [b](javascript:alert`1`)': (
         '<p><a href="https://example.org/?q=&quot;1&quot;">a</a> [b](javascript:alert`1`)</p>'
     ),
-    "Visits\n| Week | *n* |\n| :-: | --: |\n| 1 | `a|b` |\n| 2 |\nafter": (
+    "Visits\n| Week | *n* |\n| :-: | --: |\n| 1 | `a|b` |\n| 2 |\n\nafter": (
         "<p>Visits</p><table>"
         '<thead><tr><th class="center">Week</th><th class="right"><em>n</em></th></tr></thead><tbody>'
         '<tr><td class="center">1</td><td class="right"><code>a|b</code></td></tr>'
@@ -46,6 +46,24 @@ CONVERSIONS = {
         "<ul><li>a more<ol><li>b</li><li>c<ul><li>d</li></ul></li></ol></li><li>e</li></ul><hr>"
     ),
     "> said\n> **twice**": "<blockquote><p>said <strong>twice</strong></p></blockquote>",
+    "".join(f"{'  ' * depth}- {depth}\n" for depth in range(6)): (
+        "<ul><li>0<ul><li>1<ul><li>2<ul><li>3<ul><li>4<ul><li>5" + "</li></ul>" * 6
+    ),
+    "1. one\n\n2. two\n\n   again\n\n3. three\n\nStop\n\n7) seven": (
+        '<ol><li>one</li><li>two<p>again</p></li><li>three</li></ol><p>Stop</p><ol start="7"><li>seven</li></ol>'
+    ),
+    "````md\n```\ninner\n```\n````": '<pre><code class="language-md">```\ninner\n```</code></pre>',
+    "Title\n=====\nPart\n---\n    x < 1\n\n": (
+        '<h1 id="title">Title</h1><h2 id="part">Part</h2><pre><code>x &lt; 1</code></pre>'
+    ),
+    "- run\n  ```\n  - ls\n  ```\n-": "<ul><li>run<pre><code>- ls</code></pre></li><li></li></ul>",
+    "> # Said\n> - a\n> - b\n\n> c": (
+        '<blockquote><h1 id="said">Said</h1><ul><li>a</li><li>b</li></ul></blockquote><blockquote><p>c</p></blockquote>'
+    ),
+    '[The notes][N] ![logo][] &amp; &copy; `&amp;`\n\n[n]: notes.txt "Old"\n[logo]: a.png': (
+        '<p><a href="notes.txt" title="Old">The notes</a> <img alt="logo" src="a.png"> '
+        "&amp; &copy; <code>&amp;amp;</code></p>"
+    ),
     "line\n" * 20_000: f"<p>{' '.join(['line'] * 20_000)}</p>",
     "|a|\n|-|\n" + "|b|\n" * 20_000: (
         f"<table><thead><tr><th>a</th></tr></thead><tbody>{'<tr><td>b</td></tr>' * 20_000}</tbody></table>"
@@ -75,7 +93,7 @@ class TagChecker(HTMLParser):
 def test_markdown_is_converted(spark):
     documents = frame(spark, REPORT_DOCUMENTS, [(number, "/", text) for number, text in enumerate(CONVERSIONS)])
     for page, expected in zip(sorted(html_pages(documents).collect()), CONVERSIONS.values(), strict=True):
-        assert re.search("(?s)<body>(.*)</body>", page.html)[1].strip().replace(">\n", ">") == expected
+        assert re.sub(r"(?<=>)\n+|\n+(?=<)", "", re.search("(?s)<body>(.*)</body>", page.html)[1].strip()) == expected
 
 
 def test_every_report_becomes_a_sound_page_with_its_images(spark, folder):
@@ -88,11 +106,19 @@ def test_every_report_becomes_a_sound_page_with_its_images(spark, folder):
     assert len(inlined) == report_image_references(spark, folder).where("found").count()
 
 
-def test_pages_are_written_as_files(spark, awkward_folder, tmp_path):
+def test_a_rerun_publishes_exactly_its_own_pages(spark, awkward_folder, tmp_path, stop_at):
     documents, files = REPORT_DOCUMENTS.read(spark, awkward_folder), REPORT_FILES.read(spark, awkward_folder)
-    pages = write_html_pages(documents, files, str(tmp_path))
-    written = [(file.name, file.read_bytes().decode()) for file in (tmp_path / "pages").iterdir()]
-    assert_same_rows(written, pages.select("file_name", "html"))
+
+    def published() -> list[tuple]:
+        edition = tmp_path / "pages" / (tmp_path / "pages" / CURRENT_EDITION).read_text()
+        return [(file.name, file.read_bytes().decode()) for file in edition.iterdir()]
+
+    pages = write_html_pages(documents, files, str(tmp_path)).select("file_name", "html")
+    with stop_at(CURRENT_EDITION):
+        write_html_pages(documents.limit(1), files, str(tmp_path))
+    assert_same_rows(published(), pages)
+    write_html_pages(documents.where("report_id <> 2"), files, str(tmp_path))
+    assert_same_rows([*published(), *pages.where("file_name = '2.html'").collect()], pages)
 
 
 def test_missing_images_are_listed_with_their_report(spark, awkward_folder, tmp_path):

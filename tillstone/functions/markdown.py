@@ -1,113 +1,142 @@
-"""Markdown to HTML with Spark's regular expressions.
+"""The blocks of a Markdown ``outline`` as HTML or as plain wording, with Spark's regular expressions.
 
-Covers what reports use: headings, paragraphs, lists, quotes, rules, tables, fenced code, and within
-a line code, images, links, bold and italics. HTML in the source is escaped, not passed through.
+Within a block it covers code, images, inline, reference and automatic links, bold and italics, escapes
+and entities. HTML in the source is escaped, not passed through.
 """
 
+import json
+from collections.abc import Callable
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillstone.functions.binding import let
-from tillstone.functions.text import escape_html, replace_matches
-
-_ITEM = r"(?:[-*+]|\d+[.)])[ \t]+"
-_TABLE_HEAD = r"[^\n|]*+\|.*+\n(?=[^\n|]*+\|)(?=[^\n-]*+-)[-:| \t]++$"
-
-# The kinds of block, tried in this order at the start of a line. A paragraph ends where another begins.
-_SPECIAL_BLOCKS = {
-    "code": r"```.*+(?s:.*?)(?:\n```++[ \t]*$|\z)|~~~.*+(?s:.*?)(?:\n~~~++[ \t]*$|\z)",
-    "heading": r"#{1,6}[ \t].*+",
-    "rule": r"(?:[-*_][ \t]*+){3,}+$",
-    "table": _TABLE_HEAD + r"(?:\n[^\n|]*+\|.*+)*+",
-    "list": rf"{_ITEM}.*+(?:\n(?:{_ITEM}|[ \t]++\S).*+)*+",
-    "quote": r">.*+(?:\n>.*+)*+",
-}
-_SPECIAL = "|".join(_SPECIAL_BLOCKS.values())
-_BLOCK = rf"(?md)^(?:{_SPECIAL}|[ \t]*+\S.*+(?:\n(?!{_SPECIAL})[ \t]*+\S.*+)*+)"
-
-# Spans whose content is literal: code, an escaped character, an image, and a link's target.
-_LITERAL_SPAN = r"`[^`\n]++`|\\[\\`*_|\[\]#]|!\[[^\]]*+\]\([^)]++\)|\]\([^)]++\)"
-
-_TARGET = r"\(([^)]+?)(?: +&quot;([^)]*)&quot;)?\)"
-_NO_SCRIPT_SCHEME = r"(?=\((?i:https?:|mailto:|[^:/?#)]*+[/?#)]))"
+from tillstone.functions.text import escape_html, replace_matches, trim_ascii
+
+_CODE_SPAN = r"(?<!`)(`++)(?s:.+?)(?<!`)\1(?!`)"
+_REFERENCE = r"\[[^\[\]]++\](?:\[[^\[\]]*+\])?+(?!\()"
+
+# The patterns from here on apply to text that has been escaped for HTML.
+_IN_PARENTHESES = r"\((?:[^()]++|\([^()]*+\))*+\)"
+_AUTOMATIC_LINK = r"&lt;((?i:https?|mailto):[^\s]+?)&gt;"
+
+# Spans whose content is literal: code, an escaped character, an image, a link's target, and an automatic link.
+_LITERAL_SPAN = (
+    rf"{_CODE_SPAN}|\\(?:&\w++;|\p{{Punct}})|!\[[^\]]*+\]\(data:[^)]++\)|(?:!\[[^\]]*+)?\]{_IN_PARENTHESES}"
+    f"|{_AUTOMATIC_LINK}"
+)
+
+_TARGET = r"\((?:&lt;)?([^)]*?)(?:&gt;)?(?: +(?:&quot;|')([^)]*)(?:&quot;|'))?\)"
+_NO_SCRIPT_SCHEME = r"(?=\((?:&lt;)?+(?i:https?:|mailto:|(?:&#\d++;|[^:/?#)])*+[/?#)]))"
 _INLINE_RULES = (
-    (r"`([^`\n]++)`", "<code>$1</code>"),
     (r"!\[([^\]]*+)\]" + _TARGET, '<img alt="$1" src="$2" title="$3">'),
-    (r"\[([^\[\]]++)\]" + _NO_SCRIPT_SCHEME + _TARGET, '<a href="$2" title="$3">$1</a>'),
+    (r"\[([^\[\]]*+)\]" + _NO_SCRIPT_SCHEME + _TARGET, '<a href="$2" title="$3">$1</a>'),
     (' title=""', ""),
     (r"\*\*\*(?=[^\s*])([^\n]+?)(?<=\S)\*\*\*", "<strong><em>$1</em></strong>"),
-    (r"(\*\*|__)(?=[^\s*_])([^\n]+?)(?<=\S)\1", "<strong>$2</strong>"),
+    (r"\*\*(?=[^\s*])((?:(?!\s\*\*\S)[^\n])+?)(?<=\S)\*\*(?!\*)", "<strong>$1</strong>"),
+    (r"__(?<!\w__)(?=[^\s_])([^\n]+?)(?<=\S)__(?!\w)", "<strong>$1</strong>"),
     (r"\*(?=[^\s*])([^*\n]++)(?<=\S)\*|_(?<!\w_)(?=\S)([^_\n]++)(?<=\S)_(?!\w)", "<em>$1$2</em>"),
 )
+_ENTITY_NAME = r"(?:#[0-9]{1,7}|#[xX]\p{XDigit}{1,6}|\p{Alnum}++);"
 
-LIST_DEPTH = 3
 
+def with_references_resolved(text: Column, definitions: Column) -> Column:
+    """Rewrite reference links and images as inline ones, by the first of the definition blocks with their label."""
 
-def split_blocks(markdown: Column | str) -> Column:
-    """The blocks of a document as an array of texts."""
-    return F.regexp_extract_all(F.replace(markdown, F.lit("\r\n"), F.lit("\n")), F.lit(_BLOCK), 0)
+    def normal(label: Column) -> Column:
+        return F.lower(F.trim(F.regexp_replace(label, r"\s+", " ")))
 
+    def resolved(found: Column) -> Column:
+        label = normal(F.regexp_extract(found, r"\[([^\[\]]++)\](?:\[\])?\z", 1))
+        target = F.get(F.filter(definitions, lambda definition: normal(definition.label) == label), 0).body
+        inline = F.concat(F.substring_index(found, "]", 1), F.lit("]("), F.trim(target), F.lit(")"))
+        return F.coalesce(F.when(found.startswith("["), inline), found)
 
-def block_kind(block: Column) -> Column:
-    """'code', 'heading', 'rule', 'table', 'list', 'quote' or 'paragraph'."""
-    special = [F.when(block.rlike(rf"(?md)\A(?:{pattern})"), kind) for kind, pattern in _SPECIAL_BLOCKS.items()]
-    return F.coalesce(*special, F.lit("paragraph"))
+    rewritten = _rewritten(text, rf"{_CODE_SPAN}|\\.|{_REFERENCE}", resolved)
+    return F.when(F.size(definitions) > 0, rewritten).otherwise(text)
 
 
-def heading_title(block: Column) -> Column:
-    """A heading's words without any markup."""
-    return F.trim(F.regexp_replace(block, r"\A#+|\s#+\s*\z|\]\([^)]*\)|!?\[|[*`]", ""))
+def protected(text: Column) -> Column:
+    """A text escaped for HTML but for its entities, with the markup characters in literal spans hidden as entities."""
 
+    def hidden(span: Column) -> Column:
+        sealed = F.replace(span, F.lit("&amp;"), F.lit("&#38;"))
+        escaped = F.substr(sealed, F.lit(2))
+        code = F.regexp_replace(F.translate(F.btrim(sealed, F.lit("`")), "\n", " "), r"\A (.*\S.*) \z", "$1")
+        inner_marks = F.regexp_replace(F.regexp_replace(sealed, r"(?<!\])\(", "&#40;"), r"\)(?!\z)", "&#41;")
+        link = F.regexp_replace(_swap(sealed, "*_|[]", hide=True), _AUTOMATIC_LINK, '<a href="$1">$1</a>')
+        return (
+            F.when(span.startswith("\\&"), escaped)
+            .when(span.startswith("\\"), F.format_string("&#%d;", F.ascii(escaped)))
+            .when(span.startswith("`"), _join("<code>", _swap(code, "*_|[]\\", hide=True), "</code>"))
+            .when(span.startswith("&"), link)
+            .otherwise(F.regexp_replace(_swap(inner_marks, "*_|", hide=True), r"(?<!\A!)\[", "&#91;"))
+        )
 
-def slug(title: Column) -> Column:
-    """A title as an anchor: its letters and digits in lower case, with hyphens between the words."""
-    words = F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}\s_-]+", ""))
-    return F.coalesce(F.nullif(F.regexp_replace(words, r"[\s_-]+", "-"), F.lit("")), F.lit("section"))
+    return F.regexp_replace(_rewritten(escape_html(text), _LITERAL_SPAN, hidden), f"&amp;({_ENTITY_NAME})", "&$1")
 
 
-def protected(block: Column) -> Column:
-    """A block escaped for HTML, with the markup characters in literal spans hidden as entities."""
+def block_html(block: Column, text: Column) -> Column:
+    """A paragraph's or heading's content, or a whole table, from the block's ``protected`` text."""
+    lines_joined = F.regexp_replace(F.regexp_replace(text, r"(?:  |\\)\n", "<br>"), r" ?\n", " ")
+    html = F.when(block.kind == "table", let(F.split(text, "\n"), _table)).otherwise(trim_ascii(lines_joined))
+    for pattern, replacement in _INLINE_RULES:
+        html = F.regexp_replace(html, pattern, replacement)
+    return F.replace(_swap(html, "*_|[]()`#\\", hide=False), F.lit("&#38;"), F.lit("&amp;"))
+
+
+def wording(html: Column) -> Column:
+    """What a reader sees of some ``block_html``: no tags or images, entities decoded, and white space collapsed."""
+    listing = json.dumps({f"&{name}": text for name, text in html5.items() if name.endswith(";")})
+    named = F.from_json(F.lit(listing), "map<string, string>")
+
+    def character(entity: Column) -> Column:
+        digits = F.regexp_extract(entity, r"\A&#[xX]?(\w+)", 1)
+        point = F.when(entity.rlike("(?i)&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+        valid = F.when(point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF), point).otherwise(0xFFFD)
+        numbered = F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")
+        return F.when(point.isNotNull(), numbered).otherwise(F.coalesce(named[entity], entity))
+
+    untagged = F.regexp_replace(F.replace(html, F.lit("<br>"), F.lit(" ")), "<[^>]*+>", "")
+    return F.trim(F.regexp_replace(_rewritten(untagged, f"&{_ENTITY_NAME}", character), r"\s+", " "))
 
-    def hidden(span: Column) -> Column:
-        entity = F.format_string("&#%d;", F.ascii(F.substr(span, F.lit(2))))
-        return (
-            F.when(span.startswith("\\"), entity)
-            .when(span.startswith("`"), _swap(span, "*_|[]", hide=True))
-            .otherwise(F.regexp_replace(_swap(span, "*_|`", hide=True), r"(?<!\A!)\[", "&#91;"))
-        )
 
-    escaped = escape_html(block)
-    spans = F.regexp_extract_all(escaped, F.lit(_LITERAL_SPAN), 0)
-    return replace_matches(escaped, _LITERAL_SPAN, F.transform(spans, hidden))
+def code_text(block: Column) -> Column:
+    """The lines of a code block. Blank lines after indented code, which has no label, are not part of it."""
+    return F.when(block.label.isNull(), F.regexp_replace(block.body, r"\n\s*+\z", "")).otherwise(block.body)
 
 
 def code_html(block: Column) -> Column:
-    """A fenced block as ``<pre>``, with its language as a class."""
-    language = F.nullif(F.regexp_extract(block, r"\A[`~]+[ \t]*([\w+-]*)", 1), F.lit(""))
-    code = escape_html(F.regexp_replace(block, r"(?d)\A.*\n?(?:[`~]{3,}[ \t]*\z)?|\n[`~]{3,}[ \t]*\z", ""))
-    return _join("<pre><code", F.concat(F.lit(' class="language-'), language, F.lit('"')), ">", code, "</code></pre>")
-
-
-def structure_html(kind: Column, text: Column, anchor: Column) -> Column:
-    """A ``protected`` block with its block tags, each cell and item on a line of its own."""
-    level = F.length(F.regexp_extract(text, r"\A#+", 0)).cast("string")
-    words = F.regexp_replace(text, r"\A#+\s+|\s#+\s*\z", "")
-    quoted = _one_line(F.regexp_replace(text, r"(?md)^&gt;", ""))
-    return (
-        F.when(kind == "heading", _join("<h", level, ' id="', anchor, '">', F.trim(words), "</h", level, ">"))
-        .when(kind == "rule", "<hr>")
-        .when(kind == "table", let(F.split(text, "\n"), _table))
-        .when(kind == "list", _list(text, LIST_DEPTH))
-        .when(kind == "quote", _join("<blockquote><p>", quoted, "</p></blockquote>"))
-        .otherwise(_join("<p>", _one_line(text), "</p>"))
-    )
-
-
-def inline_html(text: Column) -> Column:
-    """Convert code, images, links and emphasis in ``protected`` text, and show what was hidden."""
-    for pattern, replacement in _INLINE_RULES:
-        text = F.regexp_replace(text, pattern, replacement)
-    return _swap(text, "*_|[]`#\\", hide=False)
+    """A code block as ``<pre>``, with its language as a class."""
+    language = F.concat(F.lit(' class="language-'), escape_html(F.nullif(block.label, F.lit(""))), F.lit('"'))
+    return _join("<pre><code", language, ">", escape_html(code_text(block)), "</code></pre>")
+
+
+def within_containers(html: Column, block: Column, following: Column) -> Column:
+    """A block's HTML after the tags of the containers that it opens, and before those of the ones it is last in."""
+
+    def opening(container: Column, depth: Column) -> Column:
+        start = F.when(container.number != 1, F.format_string(' start="%d"', container.number))
+        outer = F.when(F.coalesce(container.item_no == 1, F.lit(True)), _join("<", container.tag, start, ">"))
+        return F.when(depth >= block.continued, _join(outer, F.when(container.item_no > 0, "<li>")))
+
+    def closing(container: Column, depth: Column) -> Column:
+        kept = F.zeroifnull(following.continued)
+        goes_on = (depth == kept) & (F.get(following.containers, depth).item_no > 1)
+        outer = F.when(goes_on, "").otherwise(_join("</", container.tag, ">"))
+        return F.when(depth >= kept, _join(F.when(container.item_no > 0, "</li>"), outer))
+
+    return _join(F.transform(block.containers, opening), html, F.reverse(F.transform(block.containers, closing)))
+
+
+def _rewritten(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """The text with ``rewrite`` applied to every match."""
+
+    def rewritten(bound: Column) -> Column:
+        return replace_matches(bound, pattern, F.transform(F.regexp_extract_all(bound, F.lit(pattern), 0), rewrite))
+
+    return let(text, rewritten)
 
 
 def _swap(text: Column, characters: str, hide: bool) -> Column:
@@ -122,11 +151,6 @@ def _join(*parts: Column | str) -> Column:
     return F.concat_ws("", *map(F.lit, parts))
 
 
-def _one_line(text: Column) -> Column:
-    """Lines run together, except after two closing spaces."""
-    return F.trim(F.regexp_replace(F.replace(text, F.lit("  \n"), F.lit("<br>")), r"\n[ \t]*", " "))
-
-
 def _table(lines: Column) -> Column:
     def cells(line: Column) -> Column:
         return F.split(F.regexp_replace(F.trim(line), r"\A\||\|\z", ""), r"\|")
@@ -140,20 +164,3 @@ def _table(lines: Column) -> Column:
 
     body = F.transform(F.slice(lines, 3, F.size(lines)), lambda line: row(line, "td"))
     return _join("<table>\n<thead>\n", row(lines[0], "th"), "</thead>\n<tbody>\n", body, "</tbody>\n</table>")
-
-
-def _list(text: Column, depth: int) -> Column:
-    """A list whose indented items form lists of their own, ``depth`` levels deep."""
-
-    def item(lines: Column) -> Column:
-        if depth == 1:
-            return _join("<li>", _one_line(lines), "</li>\n")
-        parts = F.split(lines, rf"\n(?=[ \t]++{_ITEM})", 2)
-        nested = F.get(parts, 1)
-        indent = F.concat(F.lit("(?md)^"), F.regexp_extract(nested, r"\A[ \t]+", 0))
-        sublist = F.when(F.size(parts) > 1, _list(F.regexp_replace(nested, indent, ""), depth - 1))
-        return _join("<li>", _one_line(parts[0]), sublist, "</li>\n")
-
-    tag = F.when(text.rlike(r"\A\d"), "ol").otherwise("ul")
-    items = F.split(F.regexp_replace(text, rf"\A{_ITEM}", ""), rf"\n{_ITEM}")
-    return _join("<", tag, ">\n", F.transform(items, item), "</", tag, ">")

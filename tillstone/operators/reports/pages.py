@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions import markdown
 from tillstone.functions.text import escape_html
+from tillstone.operators.reports.blocks import blocks_of
 
 STYLE = """
 body { max-width: 60rem; margin: 2rem auto; padding: 0 1rem; font: 16px/1.55 system-ui, sans-serif; color: #23282d; }
@@ -44,20 +45,24 @@ def html_pages(documents: DataFrame) -> DataFrame:
     unique in their page, and a paragraph reading '[TOC]' becomes a list of links to them. All steps
     share one partitioning by report, so at most one shuffle is needed.
     """
-    source, kind = F.col("block"), F.col("kind")
-    blocks = (
-        documents.repartition("report_id")
-        .select("report_id", F.posexplode_outer(markdown.split_blocks("markdown")).alias("place", "block"))
-        .withColumn("kind", markdown.block_kind(source))
-        .withColumn("heading", F.when(kind == "heading", markdown.heading_title(source)))
-        .withColumns({"slug": markdown.slug(F.col("heading")), "heading": escape_html("heading")})
-    )
+    block, inner = F.col("block"), F.col("html")
+    heading = F.when(block.kind == "heading", F.col("wording"))
+    blocks = blocks_of(documents.repartition("report_id"), "report_id").withColumn("heading", heading)
     namesakes = F.count("heading").over(Window.partitionBy("report_id", "slug").orderBy("place")) - 1
+    opens_item = F.expr("block.continued < size(block.containers) AND try_element_at(block.containers, -1).item_no > 0")
+    following = F.lead(block.dropFields("body")).over(Window.partitionBy("report_id").orderBy("place"))
+    tagged = (
+        F.when(block.kind == "heading", F.format_string('<h%d id="%s">%s</h%1$d>', block.level, "anchor", inner))
+        .when((block.kind == "paragraph") & ~opens_item.eqNullSafe(True), F.concat(F.lit("<p>"), inner, F.lit("</p>")))
+        .when(block.kind == "code", markdown.code_html(block))
+        .when(block.kind == "rule", "<hr>")
+        .otherwise(inner)
+    )
     converted = (
-        blocks.withColumn("anchor", F.concat_ws("_", "slug", F.nullifzero(namesakes)))
-        .withColumn("text", markdown.protected(source))
-        .withColumn("text", markdown.inline_html(markdown.structure_html(kind, F.col("text"), F.col("anchor"))))
-        .withColumn("html", F.when(kind == "code", markdown.code_html(source)).when(source.isNotNull(), F.col("text")))
+        blocks.withColumns({"slug": _slug(F.col("heading")), "heading": escape_html("heading")})
+        .withColumn("anchor", F.concat_ws("_", "slug", F.nullifzero(namesakes)))
+        .withColumn("following", following)
+        .withColumn("html", markdown.within_containers(tagged, block, F.col("following")))
         .withColumn("link", F.expr("""concat('<li><a href="#', anchor, '">', heading, '</a></li>')"""))
     )
     reports = converted.groupBy("report_id").agg(
@@ -67,3 +72,9 @@ def html_pages(documents: DataFrame) -> DataFrame:
     contents = F.expr(r"concat_ws('\n', '<nav><ul>', blocks.link, '</ul></nav>')")
     body = F.replace(F.concat_ws("\n", "blocks.html"), F.lit(CONTENTS_MARKER), contents)
     return reports.select("report_id", title.alias("title"), styled_page(title, body).alias("html"))
+
+
+def _slug(title: Column) -> Column:
+    """A title as an anchor: its letters and digits in lower case, with hyphens between the words."""
+    words = F.trim(F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}\s_-]+", ""))
+    return F.coalesce(F.nullif(F.regexp_replace(words, r"[\s_-]+", "-"), F.lit("")), F.lit("section"))

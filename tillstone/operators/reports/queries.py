@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstone.operators.reports import files, images, sections
+from tillstone.operators.reports import blocks, files, images, sections
 from tillstone.sources.tables import INSIGHT_LOG, REPORT_DOCUMENTS, REPORT_FILES, STORES
 
 
@@ -26,3 +26,8 @@ def store_report_sections(spark: SparkSession, folder: str) -> DataFrame:
     return sections.store_report_sections(
         STORES.read(spark, folder), INSIGHT_LOG.read(spark, folder), REPORT_FILES.read(spark, folder)
     )
+
+
+def markdown_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports and insights as rows of headings, list items, quotes and code, to be searched by section."""
+    return blocks.markdown_blocks(REPORT_DOCUMENTS.read(spark, folder), INSIGHT_LOG.read(spark, folder))

@@ -13,6 +13,8 @@ from tillstone.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+CURRENT_EDITION = "current.txt"
+
 
 @dataclass(frozen=True)
 class SelfContainedReports:
@@ -31,14 +33,22 @@ def write_self_contained_reports(documents: DataFrame, files: DataFrame, folder:
 
 
 def write_html_pages(documents: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Write each Markdown report, its images inlined, to ``pages/<report_id>.html``; return the table of pages."""
+    """Write each Markdown report, its images inlined, as ``<report_id>.html`` in an edition of ``pages``."""
     return publish_pages(html_pages(embed_images(documents, files)), "report_id", f"{folder}/pages")
 
 
 def publish_pages(pages: DataFrame, number: str, folder: str) -> DataFrame:
-    """Write each page's ``html`` to a file named by its ``number``, and all pages to a table beside the folder."""
-    saved = write_and_read(pages.withColumn("file_name", F.format_string("%d.html", number)), f"{folder}.parquet")
+    """Publish each page's ``html`` as a file named by its ``number``, and return the table of pages.
+
+    Each run writes an edition in a new subfolder. Only when that is whole does the file ``CURRENT_EDITION``
+    name it, so readers never see half a run, nor a page whose report has been removed.
+    """
+    editions = Folder(pages.sparkSession, folder).create()
+    edition = f"{max((int(name) for name in editions.names() if name.isdigit()), default=0) + 1:06d}"
+    named = pages.withColumn("file_name", F.format_string("%d.html", number))
+    saved = write_and_read(named, editions.path(f"{edition}.parquet"))
     files = saved.selectExpr("file_name AS name", "html AS text")
-    written = write_text_files(files, Folder(pages.sparkSession, folder))
-    log.info("wrote %d pages to %s", written, folder)
+    written = write_text_files(files, Folder(pages.sparkSession, editions.path(edition)))
+    editions.write_text(CURRENT_EDITION, edition)
+    log.info("published %d pages in %s", written, editions.path(edition))
     return saved
