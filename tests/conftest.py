@@ -11,6 +11,7 @@ from tillstone.operators.sampling import HOT_ROWS_SETTING
 from tillstone.session import JobsFailed, build_session, overridden
 from tillstone.sources.catalog import Schema
 from tillstone.sources.folders import Folder
+from tillstone.sources.scratch import scratch_folder, unique_name
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +37,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Realistic tables: 30 stores, 2,500 members, 40,000 till lines."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -67,7 +70,7 @@ def folder(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def schema(spark: SparkSession) -> Schema:
-    return Schema.scratch(spark, "test")
+    return Schema(spark, unique_name("test"), scratch_folder(spark, "test"))
 
 
 @pytest.fixture

@@ -55,8 +55,8 @@ def read_rows(table: Table, folder: str) -> list[dict]:
 def run_sql(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for table in ALL_TABLES:
-        connection.execute(f"CREATE VIEW {table.name} AS FROM '{table.path(folder)}'")
+    for file in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection.sql(sql)
 
 

@@ -78,3 +78,10 @@ def test_the_lock_of_a_killed_run_lapses(spark, tmp_path):
     time.sleep(0.6)
     with folder.locked(lease_seconds=0.5):
         pass
+
+
+def test_a_scratch_schema_leaves_nothing_in_the_catalog(spark):
+    scratch = Schema.scratch(spark, "test")
+    scratch.replace("numbers", spark.range(2))
+    assert (scratch.tables(), scratch.read("numbers").count()) == (["numbers"], 2)
+    assert not spark.catalog.databaseExists(scratch.name)

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import assert_same_rows
-from tillstone.operators.joins import join_matching_nulls, probably_in, salted_join
+from tillstone.operators.joins import join_matching_nulls, near_numbers, probably_in, salted_join
 
 
 @pytest.mark.usefixtures("tiny_groups_are_hot")
@@ -22,3 +22,9 @@ def test_null_keys_match_each_other(spark):
     left = spark.sql("VALUES (NULL, 1), (NULL, 2), ('', 3) AS t(key, value)")
     right = spark.sql("VALUES (NULL, 7), ('b', 8) AS t(key, partner)")
     assert_same_rows(join_matching_nulls(left, right, ["key"], "left"), [(None, 1, 7), (None, 2, 7), ("", 3, None)])
+
+
+def test_ranges_around_any_numbers_lose_none_of_them(spark):
+    numbers = [-(2**63), 2**63 - 1, *range(-5, 5), *(number**9 for number in range(5, 100))]
+    keys = spark.createDataFrame([(number,) for number in numbers], "id long")
+    assert_same_rows(near_numbers(keys.union(spark.range(10, 1_000)), keys, "id"), keys)

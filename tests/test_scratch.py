@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tillstone.session import overridden
-from tillstone.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder
+from tillstone.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, shared_folder, working_tables
 
 
 def test_checkpoints_and_scratch_folders_follow_the_sessions_setting(spark, tmp_path):
@@ -31,3 +31,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_working_tables_go_with_their_block_and_spare_their_neighbours(spark):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    materialize(spark.range(1))
+    before = set(shared.iterdir())
+    with working_tables(spark, "test") as store:
+        assert store(spark.range(3)).count() == 3
+        assert set(shared.iterdir()) > before
+    assert set(shared.iterdir()) == before

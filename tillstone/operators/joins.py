@@ -1,6 +1,9 @@
 """Joins that hold up under hot keys and null keys."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +18,10 @@ SALTED_KEYS = 1024
 
 BROADCAST_ROWS = 500_000
 
+# ``near_numbers`` looks for gaps between this many parts of the numbers' span, and skips the widest of them.
+SPAN_PARTS = 4_096
+SKIPPED_GAPS = 31
+
 
 def salted_join(
     many: DataFrame,
@@ -59,15 +66,46 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
 def probably_in(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose ``key`` occurs in ``keys``, and a few others, without shuffling ``rows``.
 
-    The keys set three bits each in a Bloom filter of fixed size, which is broadcast. The more keys
-    there are, the more strangers pass, so an exact join has to follow.
+    The more keys there are, the more strangers pass, so an exact join has to follow.
     """
-    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52)))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return passing(rows, bloom_filter(keys, key), key)
+
+
+def bloom_filter(keys: DataFrame, key: str) -> DataFrame:
+    """A Bloom filter of fixed size in which each key sets three bits, as a frame of its words."""
+    word, bits = _place_in_filter(key)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def passing(rows: DataFrame, words: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` passes a ``bloom_filter``, which is broadcast."""
+    word, bits = _place_in_filter(key)
     return rows.join(F.broadcast(words), [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits], "left_semi")
 
 
+def _place_in_filter(key: str) -> tuple[Column, Column]:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52))
+    return F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})"), F.expr(bits)
+
+
+def near_numbers(rows: DataFrame, keys: DataFrame, number: str) -> DataFrame:
+    """``probably_in`` for a whole number by which the stored ``rows`` are more or less sorted.
+
+    A few ranges around the keys are pushed to the scan, so what lies between today's numbers and a
+    straggler's is not read. ``keys`` is read three times.
+    """
+    ends = F.min(number), F.max(number)
+    lowest, highest = keys.agg(*ends).first()
+    if lowest is None:
+        return rows.limit(0)
+    parts = keys.groupBy(F.expr(f"{number} DIV {(highest - lowest) // SPAN_PARTS + 1}")).agg(*ends).collect()
+    gaps = [(before[2], after[1]) for before, after in pairwise(sorted(parts))]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[:SKIPPED_GAPS]
+    edges = [lowest, *(edge for gap in sorted(widest) for edge in gap), highest]
+    in_ranges = reduce(or_, map(F.col(number).between, edges[::2], edges[1::2]))
+    return probably_in(rows.where(in_ranges), keys, number)
+
+
 def join_matching_nulls(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on the columns ``key`` in which null matches null."""
     twins = {name: f"_right_{name}" for name in key}

@@ -1,8 +1,8 @@
-"""Till lines without their copies, with a mark for counting receipts, in a single shuffle."""
+"""Till lines without their copies, with marks for counting receipts, in a single shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstone.functions.dates import month_of
@@ -10,6 +10,8 @@ from tillstone.operators.sampling import hot_values
 
 HAS_CARD = "customer_id IS NOT NULL"
 
+Marks = Mapping[str, Sequence[str]]
+
 
 def with_sale_dates(lines: DataFrame) -> DataFrame:
     """Add the day of the sale as ``sold_on``, and the first day of its ``month``."""
@@ -19,27 +21,47 @@ def with_sale_dates(lines: DataFrame) -> DataFrame:
 def unique_lines(
     lines: DataFrame, group: Sequence[str], details: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
-    """Each line once, with its key, ``group`` and ``details``; ``opens_receipt`` marks one row per receipt and group.
+    """``marked_lines`` in which ``opens_receipt`` marks one row per receipt and ``group``."""
+    return marked_lines(lines, {"opens_receipt": group}, details, like)
+
+
+def marked_lines(lines: DataFrame, marks: Marks, details: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+    """Each line once, with its key, groups and ``details``. Each mark is true on one row per receipt and its group.
 
     Sorting each receipt finds both its copies and its first line, where removing copies and then
     counting distinct receipts would shuffle the feed twice. A receipt too large for one task, by lines
-    or by copies, is aggregated instead; its mark is then a row of its own, without details.
+    or by copies, is aggregated instead; its marks are then rows of their own, without details.
     ``like`` is a cheaper frame in which to look for such receipts.
     """
-    narrow = lines.selectExpr("receipt_id", "line_no", *group, *details)
+    narrow = lines.selectExpr("receipt_id", "line_no", *(name for group in marks.values() for name in group), *details)
     hot_receipts = hot_values(lines if like is None else like, F.col("receipt_id"))
     if not hot_receipts:
-        return _by_sorting(narrow, group)
+        return _by_sorting(narrow, marks)
     is_hot = F.col("receipt_id").isin(*hot_receipts)
-    return _by_sorting(narrow.where(~is_hot), group).unionByName(_by_aggregating(narrow.where(is_hot), group))
+    aggregated = _by_aggregating(narrow.where(is_hot), narrow.columns, marks)
+    return _by_sorting(narrow.where(~is_hot), marks).unionByName(aggregated)
+
+
+def unseen_lines(lines: DataFrame, seen: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The ``unique_lines`` that are not among those ``seen``, which also keep their receipts from being opened.
+
+    One partial aggregation does it without a join, so no receipt or line is too hot for it.
+    """
+    both = lines.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
+    marked = _by_aggregating(both, lines.columns, {"opens_receipt": group}, F.max("seen").alias("seen"))
+    return marked.where("NOT seen").drop("seen")
 
 
-def _by_sorting(lines: DataFrame, group: Sequence[str]) -> DataFrame:
-    line_before = F.lag("line_no").over(Window.partitionBy("receipt_id", *group).orderBy("line_no"))
-    unique = lines.withColumn("line_before", line_before).where("NOT (line_before <=> line_no)")
-    return unique.selectExpr(*lines.columns, "line_before IS NULL AS opens_receipt")
+def _by_sorting(lines: DataFrame, marks: Marks) -> DataFrame:
+    lines = lines.repartition("receipt_id")
+    for mark, group in marks.items():
+        line_before = F.lag("line_no").over(Window.partitionBy("receipt_id", *group).orderBy("line_no"))
+        unique = lines.withColumn("line_before", line_before).where("NOT (line_before <=> line_no)")
+        lines = unique.selectExpr(*lines.columns, f"line_before IS NULL AS {mark}")
+    return lines
 
 
-def _by_aggregating(lines: DataFrame, group: Sequence[str]) -> DataFrame:
-    lines_and_receipts = lines.groupingSets([lines.columns, ["receipt_id", *group]], *lines.columns)
-    return lines_and_receipts.agg(F.expr("grouping(line_no) = 1 AS opens_receipt"))
+def _by_aggregating(lines: DataFrame, columns: Sequence[str], marks: Marks, *further: Column) -> DataFrame:
+    lines_and_receipts = lines.groupingSets([columns, *(["receipt_id", *group] for group in marks.values())], *columns)
+    flags = (F.expr(f"grouping(line_no) > grouping({group[0]}) AS {mark}") for mark, group in marks.items())
+    return lines_and_receipts.agg(*flags, *further)

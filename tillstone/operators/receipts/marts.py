@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillstone.business import CATEGORIES, SPEND_COLUMNS, spend_column
 from tillstone.functions.dates import days_since
 from tillstone.functions.money import added, total_or_zero
-from tillstone.operators.receipts.lines import HAS_CARD, unique_lines, with_sale_dates
+from tillstone.operators.receipts.lines import HAS_CARD, marked_lines, unique_lines, with_sale_dates
+from tillstone.sources.scratch import materialize
 from tillstone.sources.tables import MEMBERS, SALES
 
 DAYS_PER_YEAR = 365
@@ -79,22 +80,32 @@ def member_category_spend(lines: DataFrame) -> DataFrame:
     )
 
 
-def golden_view(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The member table for the members with a line, all its measures taken from the lines alone."""
-    measures = (
-        card_totals(card_lines(lines, "sold_on", "category"), *category_spends())
-        .withColumnRenamed("total_spend", "lifetime_spend")
-        .withColumn("avg_basket_size", F.expr("lifetime_spend / total_visits"))
+def sales_and_members(lines: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``monthly_sales``, and the member table for the members with a line, all its measures taken from the lines.
+
+    The lines are sampled, read and shuffled once for both.
+    """
+    marks = {"opens_receipt": SALES.key, "opens_visit": ["customer_id"]}
+    unique = marked_lines(with_sale_dates(lines), marks, ["quantity", "amount", "sold_on"])
+    totals = materialize(
+        unique.groupingSets(list(marks.values()), *SALES.key, "customer_id").agg(
+            *monthly_sales_measures(),
+            total_or_zero("amount").alias("lifetime_spend"),
+            F.count_if("opens_visit").alias("total_visits"),
+            F.max("sold_on").alias("last_visit_date"),
+            *category_spends(),
+        )
     )
+    measures = totals.drop(*SALES.columns).withColumn("avg_basket_size", F.expr("lifetime_spend / total_visits"))
     particulars = members.drop(*measures.columns[1:])
-    return particulars.join(measures, "customer_id").selectExpr(*MEMBERS.columns)
+    sales = totals.where("store_id IS NOT NULL").select(*SALES.columns)
+    return sales, particulars.join(measures.where(HAS_CARD), "customer_id").selectExpr(*MEMBERS.columns)
 
 
 def with_purchases_added(members: DataFrame, purchases: DataFrame) -> DataFrame:
     """Members brought up to date with ``card_totals`` of new lines, category spends included.
 
-    ``new_visits`` accumulates the visits added in this way. Members without purchases keep every
-    value, nulls too.
+    Members without purchases keep every value, nulls too.
     """
     spend = added("lifetime_spend", "bought.total_spend")
     visits = F.expr("coalesce(total_visits, 0) + bought.total_visits")
@@ -106,10 +117,8 @@ def with_purchases_added(members: DataFrame, purchases: DataFrame) -> DataFrame:
         **{name: added(name, f"bought.{name}") for name in SPEND_COLUMNS},
     }
     has_bought = F.isnotnull("bought")
-    visits_before = F.zeroifnull("new_visits") if "new_visits" in members.columns else F.lit(0)
     return (
         members.join(purchases.selectExpr("customer_id", "struct(*) AS bought"), "customer_id", "left")
         .withColumns({name: F.when(has_bought, value).otherwise(F.col(name)) for name, value in changes.items()})
-        .withColumn("new_visits", visits_before + F.zeroifnull("bought.total_visits"))
         .drop("bought")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillstone.operators.frames import row_counts
 from tillstone.operators.quality.profiles import base_table_profile, load_validation
-from tillstone.operators.receipts.marts import golden_view, monthly_sales
+from tillstone.operators.receipts.marts import sales_and_members
 from tillstone.session import run_concurrently
 from tillstone.sources.catalog import Schema
 from tillstone.sources.files import read_csv, write_csv
@@ -37,7 +37,7 @@ def load_base_tables(schema: Schema, sales: DataFrame, members: DataFrame) -> Da
 
 def build_base_tables(schema: Schema, lines: DataFrame, members: DataFrame) -> DataFrame:
     """Load both base tables with figures from till lines; ``members`` supplies only their particulars."""
-    return load_base_tables(schema, monthly_sales(lines), golden_view(lines, members))
+    return load_base_tables(schema, *sales_and_members(lines, members))
 
 
 def export_base_tables(schema: Schema, folder: str) -> dict[str, DataFrame]:

@@ -1,54 +1,88 @@
-"""A ledger of the till lines that a job has taken in, so that it can take in each line exactly once.
+"""Ledgers of the rows that a job has taken in, so that it can take in each row exactly once.
 
-Lines may come again at any time, and there are far too many to keep their keys in a state store on
-the executors' disks. The ledger is a Parquet table on shared storage with one partition per load.
+Rows may come again at any time, and there are far too many to keep their keys in a state store on the
+executors' disks. A ledger keeps each load as a sorted Parquet folder on shared storage. Every sixteen
+folders are merged into one, like the digits of a counter, so their number grows only with the logarithm
+of the loads, and the number of a load alone tells which folders hold its past.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillstone.operators.joins import join_matching_nulls, probably_in
-from tillstone.operators.receipts.lines import unique_lines
-from tillstone.sources.catalog import BATCH, Schema
+from tillstone.operators.joins import near_numbers
+from tillstone.operators.receipts.lines import unique_lines, unseen_lines
+from tillstone.sources.catalog import Schema
+from tillstone.sources.files import write_and_read
 from tillstone.sources.tables import RECEIPT_LINES
 
+FOLDERS_PER_MERGE = 16
+
+
+@dataclass(frozen=True)
+class Admission:
+    """The ``fresh`` rows of a load, and at least those ``earlier`` rows that share a number with the load."""
+
+    fresh: DataFrame
+    earlier: DataFrame
+
 
 @dataclass(frozen=True)
-class LineLedger:
-    """The ledger ``table`` of a job that counts receipts per ``group`` and needs the lines' ``details``."""
-
-    table: str
-    group: Sequence[str]
-    details: Sequence[str]
-
-    def admit(self, schema: Schema, lines: DataFrame, load: int) -> DataFrame:
-        """Record and return the ``unique_lines`` that no load with a lower number had.
-
-        A receipt that such a load has opened is not opened again. Repeating a load gives the same rows.
-        """
-        if not schema.has(self.table):
-            return schema.append_batch(self.table, unique_lines(lines, self.group, self.details), load)
-
-        earlier = self._same_receipts(schema, lines, load)
-        unseen = lines.join(earlier, list(RECEIPT_LINES.key), "left_anti")
-        receipt = ["receipt_id", *self.group]
-        opened = earlier.where("opens_receipt").selectExpr(*receipt, "true AS opened")
-        fresh = (
-            join_matching_nulls(unique_lines(unseen, self.group, self.details, like=lines), opened, receipt, "left")
-            .withColumn("opens_receipt", F.expr("opens_receipt AND opened IS NULL"))
-            .drop("opened")
-        )
-        return schema.append_batch(self.table, fresh, load)
-
-    def _same_receipts(self, schema: Schema, lines: DataFrame, load: int) -> DataFrame:
-        """What earlier loads had of the receipts in ``lines``, and a little more, without a shuffle.
-
-        File statistics skip the loads outside their range of receipt numbers, and a Bloom filter thins out the rest.
-        """
-        lowest, highest = lines.agg(F.min("receipt_id"), F.max("receipt_id")).first()
-        in_range = schema.read(self.table).where((F.col(BATCH) < load) & F.col("receipt_id").between(lowest, highest))
-        keys = in_range.select(*RECEIPT_LINES.key, *self.group, "opens_receipt")
-        return schema.stage(self.table, probably_in(keys, lines, "receipt_id"))
+class Ledger:
+    """The ledger of rows that a ``key`` identifies. Its first column is the whole number they are looked up by."""
+
+    name: str
+    key: Sequence[str]
+
+    def admit(self, schema: Schema, rows: DataFrame, load: int) -> Admission:
+        """Record the rows that no earlier load had. Loads count from 0, and the latest one may be done again."""
+        if load == 0:
+            fresh = self._record(schema, self._unique(rows), load)
+            return Admission(fresh, fresh.limit(0))
+        rows = schema.stage(f"{self.name}.arrived", rows)
+        past = self.read(schema, rows.schema, load)
+        earlier = schema.stage(f"{self.name}.earlier", near_numbers(past, rows, self.key[0]))
+        return Admission(self._record(schema, self._unseen(rows, earlier), load), earlier)
+
+    def read(self, schema: Schema, columns: StructType, loads: int) -> DataFrame:
+        """The given columns of all that the first ``loads`` loads have recorded."""
+        return schema.spark.read.schema(columns).parquet(*self._folders(schema, loads))
+
+    def _unique(self, rows: DataFrame) -> DataFrame:
+        return rows.dropDuplicates(list(self.key))
+
+    def _unseen(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        return self._unique(rows).join(earlier, list(self.key), "left_anti")
+
+    def _record(self, schema: Schema, rows: DataFrame, load: int) -> DataFrame:
+        number, own = self.key[0], self._folder(schema, 1, load % FOLDERS_PER_MERGE)
+        recorded = write_and_read(rows.sortWithinPartitions(number), own, schema.spark)
+        before, after = {own, *self._folders(schema, load)}, set(self._folders(schema, load + 1))
+        for merged in after - before:
+            parts = schema.spark.read.schema(rows.schema).parquet(*before - after)
+            parts.repartitionByRange(*self.key).sortWithinPartitions(number).write.parquet(merged, mode="overwrite")
+        return recorded
+
+    def _folders(self, schema: Schema, loads: int) -> list[str]:
+        """The folders that together hold the first ``loads`` loads. Others are left over and get overwritten."""
+        sizes = (FOLDERS_PER_MERGE**level for level in range(loads.bit_length()))
+        return [self._folder(schema, size, slot) for size in sizes for slot in range(loads // size % FOLDERS_PER_MERGE)]
+
+    def _folder(self, schema: Schema, size: int, slot: int) -> str:
+        return schema.folder.path(f"_ledgers/{self.name}/{size}_loads/{slot}")
+
+
+@dataclass(frozen=True)
+class LineLedger(Ledger):
+    """A ledger of ``unique_lines`` for a job that counts receipts per ``group``. No receipt is opened twice."""
+
+    key: Sequence[str] = RECEIPT_LINES.key
+    group: Sequence[str] = ()
+
+    def _unique(self, rows: DataFrame) -> DataFrame:
+        return unique_lines(rows, self.group, rows.drop(*self.key, *self.group).columns)
+
+    def _unseen(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        return unseen_lines(rows, earlier, self.group)

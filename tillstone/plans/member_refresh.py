@@ -1,7 +1,7 @@
 """Keeping the stored member table up to date with the tills, applying every line exactly once.
 
-The member table records the number of the last load it contains, in the same step that changes its
-figures. A load that stopped before that step is therefore redone under the same number.
+The member table records how many loads it contains, in the same step that changes its figures. A load
+that stopped before that step is therefore redone under the same number.
 """
 
 from pyspark.sql import DataFrame
@@ -12,18 +12,24 @@ from tillstone.plans.ledger import LineLedger
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import MEMBERS
 
-LEDGER = LineLedger("member_refresh_ledger", group=["customer_id"], details=["sold_on", "category", "amount"])
-LAST_LOAD = "last_receipt_load"
+LEDGER = LineLedger("member_refresh", group=["customer_id"])
+LOADS = "receipt_loads"
 
 
 def refresh_members(schema: Schema, lines: DataFrame) -> DataFrame:
     """Add the lines that the member table has not seen yet to its figures, and return the table.
 
-    ``lines`` may overlap earlier loads, and a receipt split over loads is still one visit. A table
-    that was loaded afresh starts the ledger anew, so give it only lines that its figures do not include.
+    The result also has the ``new_visits`` that all refreshes so far have found. ``lines`` may overlap
+    earlier loads, and a receipt split over loads is still one visit. A table that was loaded afresh
+    starts the ledger anew, so give it only lines that its figures do not include.
     """
-    load = schema.properties(MEMBERS.name).get(LAST_LOAD, 0) + 1
-    fresh = LEDGER.admit(schema, with_sale_dates(lines).where(HAS_CARD), load)
+    properties = schema.properties(MEMBERS.name)
+    load = properties.get(LOADS, 0)
+    carded = with_sale_dates(lines).where(HAS_CARD).select(*LEDGER.key, "customer_id", "sold_on", "category", "amount")
+    fresh = LEDGER.admit(schema, carded, load).fresh
     refreshed = with_purchases_added(schema.read(MEMBERS.name), card_totals(fresh, *category_spends()))
-    schema.replace(MEMBERS.name, refreshed, properties={LAST_LOAD: load})
-    return schema.read(MEMBERS.name)
+    schema.replace(MEMBERS.name, refreshed, properties={**properties, LOADS: load + 1})
+
+    visits = LEDGER.read(schema, fresh.schema, load + 1).where("opens_receipt").groupBy("customer_id").count()
+    members = schema.read(MEMBERS.name).join(visits, "customer_id", "left")
+    return members.selectExpr(*refreshed.columns, "zeroifnull(count) AS new_visits")

@@ -8,7 +8,7 @@ A small JSON file beside the data lets a session without a metastore register th
 import json
 from collections.abc import Callable, Mapping
 from contextlib import suppress
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,8 +55,8 @@ class Schema:
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Schema":
-        """A new, empty schema in the shared scratch space."""
-        return cls(spark, unique_name(label), scratch_folder(spark, label))
+        """A new, empty schema in the shared scratch space, which leaves nothing in the catalog."""
+        return _UnlistedSchema(spark, unique_name(label), scratch_folder(spark, label))
 
     def starting_from(self, folder: str, *tables: Table) -> "Schema":
         """Let tables that the schema lacks start as those of ``folder``. They are copied when first changed."""
@@ -77,7 +77,7 @@ class Schema:
         """The table's current content, with its columns in the order they were written."""
         description = self._describe(table)
         if description is None:
-            return self.spark.table(f"{self.name}.{table}")
+            return self._read_foreign(table)
         return self._scan(description.folder(table), description)
 
     def properties(self, table: str) -> dict[str, object]:
@@ -95,7 +95,7 @@ class Schema:
         """Make ``rows`` the table's content and columns. They may be derived from the table itself."""
         old = self._describe(table)
         new = _Description(old.version + 1 if old else 0, rows.schema.jsonValue(), partition_by, dict(properties or {}))
-        rows.write.parquet(self.folder.path(new.folder(table)), mode="overwrite", partitionBy=partition_by)
+        self._write(rows, new.folder(table), partition_by)
         self._commit(table, new, old)
 
     def append(self, table: str, rows: DataFrame) -> None:
@@ -112,30 +112,38 @@ class Schema:
         description = old or _Description(0, rows.selectExpr("*", f"0L AS {BATCH}").schema.jsonValue(), BATCH, {})
         written = write_and_read(rows, self.folder.path(f"{description.folder(table)}/{BATCH}={batch}"), self.spark)
         if old:
-            self.spark.sql(f"ALTER TABLE {self._identifier(table)} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
+            self._alter(table, f"ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
         else:
             self._commit(table, description)
         return written
 
-    def replace_partitions(self, table: str, rewrite: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions that occur in ``rewrite(current content)`` and leave the others.
+    def replace_partitions(
+        self, table: str, rewrite: Callable[[DataFrame], DataFrame], properties: Mapping[str, object] | None = None
+    ) -> None:
+        """Replace the partitions that occur in ``rewrite(current content)``, and any properties given.
 
         The new partitions are staged in full before any old one is touched. If a job stops while
-        they are being moved in, the next call finishes that first, so no row is ever lost.
+        they are being moved in, ``settle`` finishes that, so no row is ever lost.
         """
+        self.settle(table)
+        old = self._describe(table)
+        self._write(rewrite(self.read(table)).to(old.struct), f"_staging/{table}.partitions", old.partition_by)
+        new = replace(old, properties={**old.properties, **(properties or {})})
+        self.folder.write_text(f"_staging/{table}.state", json.dumps(asdict(new)))
+        self.settle(table)
+
+    def settle(self, table: str) -> None:
+        """Move in the partitions and properties that ``replace_partitions`` has staged, if there are any."""
+        staged, current = self._description_in(f"_staging/{table}.state"), self._describe(table)
+        if staged and (current is None or current.version <= staged.version):
+            self._write_into(table, staged, self._scan(f"_staging/{table}.partitions", staged), "overwrite")
+            self.folder.write_text(f"{staged.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(staged)))
+            self.folder.write_text(f"_staging/{table}.state")
+
+    def partition_column(self, table: str) -> str | None:
+        """The column by which ``replace`` has partitioned the table, if it has."""
         description = self._describe(table)
-        staged, marker = f"_staging/{table}.partitions", f"_staging/{table}.state"
-
-        def move_in() -> None:
-            self._write_into(table, description, self._scan(staged, description), "overwrite")
-            self.folder.write_text(marker, "moved in")
-
-        if self.folder.read_text(marker) == f"staged for version {description.version}":
-            move_in()
-        rows = rewrite(self.read(table)).to(description.struct)
-        rows.write.parquet(self.folder.path(staged), mode="overwrite", partitionBy=description.partition_by)
-        self.folder.write_text(marker, f"staged for version {description.version}")
-        move_in()
+        return description and description.partition_by
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into working space, in place of what was last staged under ``name``."""
@@ -143,13 +151,18 @@ class Schema:
 
     def _describe(self, table: str) -> _Description | None:
         """The newest complete version of a table, or None if this class never wrote it."""
-        complete = []
-        for side in SIDES:
-            with suppress(json.JSONDecodeError):
-                text = self.folder.read_text(f"{table}{side}/{DESCRIPTION_FILE}")
-                complete.append(_Description(**json.loads(text or "")))
+        complete = filter(None, (self._description_in(f"{table}{side}/{DESCRIPTION_FILE}") for side in SIDES))
         return max(complete, key=lambda description: description.version, default=None)
 
+    def _description_in(self, file: str) -> _Description | None:
+        """None if the file is missing, empty or half written."""
+        with suppress(json.JSONDecodeError):
+            return _Description(**json.loads(self.folder.read_text(file) or ""))
+        return None
+
+    def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
+        rows.write.parquet(self.folder.path(folder), mode="overwrite", partitionBy=partition_by)
+
     def _scan(self, folder: str, description: _Description) -> DataFrame:
         rows = self.spark.read.schema(description.struct).parquet(self.folder.path(folder))
         return rows.selectExpr(*description.struct.names) if description.partition_by else rows
@@ -158,7 +171,16 @@ class Schema:
         location = self.folder.path(description.folder(table))
         writer = rows.to(description.struct).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(location, mode=mode, partitionBy=description.partition_by)
-        if description.partition_by:
+        self._refresh(table, description.partition_by)
+
+    def _read_foreign(self, table: str) -> DataFrame:
+        return self.spark.table(f"{self.name}.{table}")
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._identifier(table)} {change}")
+
+    def _refresh(self, table: str, partition_by: str | None) -> None:
+        if partition_by:
             self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         else:
             self.spark.catalog.refreshTable(f"{self.name}.{table}")
@@ -172,7 +194,7 @@ class Schema:
         location = self.folder.path(new.folder(table))
         only_moves = old and old.struct == new.struct and not (old.partition_by or new.partition_by)
         if only_moves and self.has(table):
-            self.spark.sql(f"ALTER TABLE {self._identifier(table)} SET LOCATION {_sql_text(location)}")
+            self._alter(table, f"SET LOCATION {_sql_text(location)}")
         else:
             self._register(table, new.struct.toDDL(), location, new.partition_by)
 
@@ -188,5 +210,32 @@ class Schema:
         return f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
 
 
+class _UnlistedSchema(Schema):
+    """A schema whose tables only this object knows by name."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark, self.name, self.folder = spark, name, Folder(spark, location).create()
+        self._tables: dict[str, tuple[str, str]] = {}
+
+    def tables(self) -> list[str]:
+        return sorted(self._tables)
+
+    def has(self, table: str) -> bool:
+        return table in self._tables
+
+    def _read_foreign(self, table: str) -> DataFrame:
+        columns, location = self._tables[table]
+        return self.spark.read.schema(columns).parquet(location)
+
+    def _register(self, table: str, columns: str, location: str, partition_by: str | None = None) -> None:
+        self._tables[table] = columns, location
+
+    def _alter(self, table: str, change: str) -> None:
+        """There is no catalog entry to keep up."""
+
+    def _refresh(self, table: str, partition_by: str | None) -> None:
+        """There is no catalog entry to keep up."""
+
+
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as the feeds arrive.
 
 No row is dropped for being late and copies count once whenever they come, so arrival order, batch
-cuts and restarts do not change a result. The price is that the key of every row has to be kept: in
-RocksDB for the agent's feeds, and in a ledger on shared storage for the far larger feed of till lines.
+cuts and restarts do not change a result. The price is that every row has to be remembered. That is
+done in a ledger on shared storage, of which a batch reads only what concerns it; executors hold no state.
 """

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.operators.agents.messages import IS_RESULT, assistant_text, fold_by_request
-from tillstone.operators.joins import salted_join
+from tillstone.plans.ledger import Ledger
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import AGENT_MESSAGES
 from tillstone.streaming.runner import start_stream
 
 FINISHED_ANSWERS = "finished_answers"
-WAITING_MESSAGES = "waiting_messages"
+LEDGER = Ledger(FINISHED_ANSWERS, AGENT_MESSAGES.key)
 
 
 def complete_answers(pieces: DataFrame) -> DataFrame:
@@ -39,8 +39,8 @@ def complete_answers(pieces: DataFrame) -> DataFrame:
 def emit_finished_answers(messages: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
     """Append each answer to its table once, in the batch that completes it.
 
-    The texts of unfinished answers wait in a table and leave it with their answer, so the state store
-    holds only keys. A finished request cannot complete again, since its first message is never new again.
+    Only the requests that a batch touches are folded, from its new pieces and theirs in the ledger. An
+    answer was completed by this batch if one of the pieces up to its result is new.
     """
     pieces = messages.where("seq >= 0").select(
         *AGENT_MESSAGES.key,
@@ -50,14 +50,9 @@ def emit_finished_answers(messages: DataFrame, schema: Schema, every: str | None
     )
 
     def save(arrived: DataFrame, batch: int) -> None:
-        at_hand = schema.stage("new_messages", arrived)
-        if schema.properties(WAITING_MESSAGES).get("after_batch") == batch:
-            return
-        if schema.has(WAITING_MESSAGES):
-            at_hand = at_hand.unionByName(schema.read(WAITING_MESSAGES))
-        finished = schema.append_batch(FINISHED_ANSWERS, complete_answers(at_hand), batch)
-        waiting = salted_join(at_hand, finished.select("request_id"), "request_id", ["seq"], "left_anti")
-        schema.replace(WAITING_MESSAGES, waiting, properties={"after_batch": batch})
-
-    unique = pieces.dropDuplicates(list(AGENT_MESSAGES.key))
-    return start_stream(unique, save, schema, FINISHED_ANSWERS, every)
+        admitted = LEDGER.admit(schema, arrived, batch)
+        touched = admitted.fresh.groupBy("request_id").agg(F.min("seq").alias("first_new"))
+        whole = complete_answers(admitted.fresh.unionByName(admitted.earlier)).join(touched, "request_id")
+        schema.append_batch(FINISHED_ANSWERS, whole.where("first_new < messages").drop("first_new"), batch)
+
+    return start_stream(pieces, save, schema, FINISHED_ANSWERS, every)

@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstone.functions.dates import hour_of
 from tillstone.operators.agents.messages import BLOCK_TYPES, IS_RESULT, MESSAGE_TYPES, summed_tallies, type_tallies
+from tillstone.operators.joins import near_numbers
+from tillstone.plans.ledger import Ledger
 from tillstone.sources.catalog import Schema
 from tillstone.sources.tables import AGENT_MESSAGES
 from tillstone.streaming.runner import start_stream
@@ -18,24 +20,25 @@ def _result_totals() -> list[Column]:
     return [F.zeroifnull(F.sum(name)).alias(name) for name in ("results", "errors", "cost_usd", "total_duration_ms")]
 
 
-HOURLY_COSTS = RunningTotals("hourly_model_costs", ["hour_start", "model"], _result_totals)
+HOURLY_COSTS = RunningTotals("hourly_model_costs", ["hour_start", "model"], _result_totals, "trunc(hour_start, 'week')")
+_TYPE_TOTALS = RunningTotals(MESSAGE_COUNTS, ["kind", "type_name"], lambda: [F.sum("total").alias("total")])
 
 
 def keep_message_counts(messages: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
     """Keep eight rows: the number of messages of each type, and of each type of block in the assistant's."""
-    key = list(AGENT_MESSAGES.key)
-    totals = messages.select(*key, *type_tallies()).dropDuplicates(key).agg(*summed_tallies())
+    ledger = Ledger(MESSAGE_COUNTS, AGENT_MESSAGES.key)
     rows = [
         f"'{kind}', '{type_name}', zeroifnull({column})"
         for kind, types in (("message", MESSAGE_TYPES), ("block", BLOCK_TYPES))
         for type_name, column in types.items()
     ]
-    counts = totals.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (kind, type_name, total)")
 
-    def save(current: DataFrame, batch: int) -> None:
-        schema.replace(MESSAGE_COUNTS, current)
+    def save(arrived: DataFrame, batch: int) -> None:
+        totals = ledger.admit(schema, arrived, batch).fresh.agg(*summed_tallies())
+        counts = totals.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (kind, type_name, total)")
+        _TYPE_TOTALS.add(schema, counts, batch)
 
-    return start_stream(counts, save, schema, MESSAGE_COUNTS, every, mode="complete")
+    return start_stream(messages.select(*ledger.key, *type_tallies()), save, schema, MESSAGE_COUNTS, every)
 
 
 def keep_hourly_model_costs(
@@ -44,11 +47,12 @@ def keep_hourly_model_costs(
     """Keep the number of results, errors, cost and duration per hour and model.
 
     A batch is summed per request and hour before it meets the requests, so a hot request is a few rows.
+    The requests are thinned out to about those of the batch before they are shuffled.
     """
-    key = list(AGENT_MESSAGES.key)
+    ledger = Ledger(HOURLY_COSTS.table, AGENT_MESSAGES.key)
     results = messages.where(IS_RESULT).withColumn("hour_start", hour_of("emitted_at"))
     figures = results.selectExpr(
-        *key,
+        *ledger.key,
         "hour_start",
         "1 AS results",
         "IF(is_error, 1, 0) AS errors",
@@ -57,7 +61,9 @@ def keep_hourly_model_costs(
     )
 
     def save(arrived: DataFrame, batch: int) -> None:
-        per_request = schema.stage("new_results", arrived.groupBy("request_id", "hour_start").agg(*_result_totals()))
-        HOURLY_COSTS.add(schema, per_request.join(requests, "request_id", "left"), batch)
+        fresh = ledger.admit(schema, arrived, batch).fresh
+        models = near_numbers(requests.select("request_id", "model"), fresh, "request_id")
+        per_request = fresh.groupBy("request_id", "hour_start").agg(*_result_totals())
+        HOURLY_COSTS.add(schema, per_request.join(models, "request_id", "left"), batch)
 
-    return start_stream(figures.dropDuplicates(key), save, schema, HOURLY_COSTS.table, every)
+    return start_stream(figures, save, schema, HOURLY_COSTS.table, every)

@@ -10,13 +10,13 @@ from tillstone.business import DEFAULT_PERIOD, ReportPeriod
 from tillstone.sources.catalog import BATCH, Schema
 from tillstone.sources.tables import AGENT_MESSAGES, AGENT_REQUESTS, HOOK_EVENTS, MEMBERS, RECEIPT_LINES
 from tillstone.streaming import agent_answers, agent_counts, tills, tool_calls
-from tillstone.streaming.totals import LAST_BATCH
+from tillstone.streaming.totals import LAST_BATCH, PART
 
 
 def _caught_up(spark: SparkSession, start: Callable[[Schema], StreamingQuery], table: str) -> DataFrame:
     schema = Schema.scratch(spark, "stream")
     start(schema).awaitTermination()
-    return schema.read(table).drop(BATCH, LAST_BATCH)
+    return schema.read(table).drop(BATCH, LAST_BATCH, PART)
 
 
 def stream_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:

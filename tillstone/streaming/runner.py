@@ -8,43 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstone.session import overridden
 from tillstone.sources.catalog import Schema
 
-_SETTINGS = "spark.sql.streaming"
-_CLASSES = "org.apache.spark.sql.execution.streaming"
-
-
-def _missing_settings(schema: Schema) -> dict[str, object]:
-    """The streams' preferred settings for which the session has no value of its own."""
-    spark = schema.spark
-    provider, rocksdb = f"{_SETTINGS}.stateStore.providerClass", f"{_CLASSES}.state.RocksDBStateStoreProvider"
-    preferred = {
-        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
-        provider: rocksdb,
-        f"{_SETTINGS}.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        f"{_SETTINGS}.stateStore.rocksdb.trackTotalNumberOfRows": False,
-    }
-    if spark.conf.get(provider, rocksdb) == rocksdb:
-        # One state store per join partition instead of four.
-        preferred[f"{_SETTINGS}.join.stateFormatVersion"] = 3
-    if schema.folder.uri.startswith("file:"):
-        # On a mounted disk the default manager starts a process for every file it renames.
-        manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-        preferred[f"{_SETTINGS}.checkpointFileManagerClass"] = manager
-    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
+# On a mounted disk the default manager starts a process for every file it renames.
+_ON_A_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def start_stream(
-    rows: DataFrame,
-    save_batch: Callable[[DataFrame, int], None],
-    schema: Schema,
-    table: str,
-    every: str | None = None,
-    mode: str = "append",
+    rows: DataFrame, save_batch: Callable[[DataFrame, int], None], schema: Schema, table: str, every: str | None = None
 ) -> StreamingQuery:
     """Start or resume the stream that feeds ``table``. ``save_batch`` may be given its last batch again.
 
     With ``every``, such as '5 minutes', it keeps running. Without, it stops once it has caught up.
     """
-    writer = rows.writeStream.outputMode(mode).foreachBatch(save_batch)
+    writer = rows.writeStream.foreachBatch(save_batch)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with overridden(schema.spark, _missing_settings(schema)):
+    with overridden(schema.spark, _ON_A_MOUNTED_DISK if schema.folder.uri.startswith("file:") else {}):
         return writer.start(checkpointLocation=schema.folder.path(f"_progress/{table}"))

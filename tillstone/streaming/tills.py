@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstone.business import HIGH_VALUE_SPEND, LAPSING_DAYS
 from tillstone.functions.dates import older_than
 from tillstone.functions.money import total_or_zero
-from tillstone.operators.joins import probably_in
+from tillstone.operators.joins import bloom_filter, passing, probably_in
 from tillstone.operators.receipts.lines import HAS_CARD, with_sale_dates
 from tillstone.plans.ledger import LineLedger
 from tillstone.sources.catalog import Schema
@@ -19,6 +19,8 @@ from tillstone.streaming.totals import RunningTotals
 
 IS_LATE = "received_at - sold_at > INTERVAL 24 HOURS"
 
+MEMBER_BUCKETS = 32
+
 
 def _sales_totals() -> list[Column]:
     """The net ``amount`` and ``quantity`` are kept too, since only the final sums are raised to 0."""
@@ -50,11 +52,13 @@ def _member_totals() -> list[Column]:
     ]
 
 
-MONTHLY_SALES = RunningTotals("live_monthly_sales", SALES.key, _sales_totals, month_column="month")
-SALES_LEDGER = LineLedger("live_monthly_sales_ledger", SALES.key, ["amount", "quantity", f"{IS_LATE} AS is_late"])
+MONTHLY_SALES = RunningTotals("live_monthly_sales", SALES.key, _sales_totals, part="month")
+SALES_LEDGER = LineLedger(MONTHLY_SALES.table, group=SALES.key)
 
-RETURNING_MEMBERS = RunningTotals("returning_members", ["customer_id"], _member_totals)
-RETURNS_LEDGER = LineLedger("returning_members_ledger", ["customer_id"], ["amount", "sold_at", "store_id"])
+RETURNING_MEMBERS = RunningTotals(
+    "returning_members", ["customer_id"], _member_totals, part=f"pmod(hash(customer_id), {MEMBER_BUCKETS})"
+)
+RETURNS_LEDGER = LineLedger(RETURNING_MEMBERS.table, group=["customer_id"])
 
 
 def keep_monthly_sales(lines: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
@@ -62,9 +66,10 @@ def keep_monthly_sales(lines: DataFrame, schema: Schema, every: str | None = Non
 
     def save(arrived: DataFrame, batch: int) -> None:
         counts = {"transaction_count": F.expr("IF(opens_receipt, 1, 0)"), "late_lines": F.expr("IF(is_late, 1, 0)")}
-        MONTHLY_SALES.add(schema, SALES_LEDGER.admit(schema, arrived, batch).withColumns(counts), batch)
+        MONTHLY_SALES.add(schema, SALES_LEDGER.admit(schema, arrived, batch).fresh.withColumns(counts), batch)
 
-    return start_stream(with_sale_dates(lines).drop("customer_id", "sold_on"), save, schema, MONTHLY_SALES.table, every)
+    needed = (*SALES_LEDGER.key, *SALES.key, "amount", "quantity", f"{IS_LATE} AS is_late")
+    return start_stream(with_sale_dates(lines).selectExpr(*needed), save, schema, MONTHLY_SALES.table, every)
 
 
 def watch_returning_members(
@@ -78,16 +83,17 @@ def watch_returning_members(
     away = members.where(older_than("last_visit_date", LAPSING_DAYS, as_of))
     high_value = f"(lifetime_spend > {HIGH_VALUE_SPEND}) IS TRUE AS high_value"
     lapsed = schema.stage("lapsed_members", away.selectExpr("customer_id", "last_visit_date", high_value))
+    lapsed_cards = schema.stage("lapsed_cards", bloom_filter(lapsed, "customer_id"))
 
     def save(arrived: DataFrame, batch: int) -> None:
-        fresh = RETURNS_LEDGER.admit(schema, arrived, batch).selectExpr(
+        fresh = RETURNS_LEDGER.admit(schema, arrived, batch).fresh.selectExpr(
             "customer_id",
             "IF(line_no IS NULL, NULL, struct(sold_at, receipt_id, line_no, store_id)) AS first_line",
             "IF(opens_receipt, 1, 0) AS visits",
             "amount AS spend",
         )
         cards = fresh.groupBy("customer_id").agg(*_card_totals())
-        RETURNING_MEMBERS.add(schema, cards.join(lapsed, "customer_id"), batch)
+        RETURNING_MEMBERS.add(schema, cards.join(probably_in(lapsed, fresh, "customer_id"), "customer_id"), batch)
 
-    candidates = probably_in(lines.where(HAS_CARD).drop("received_at", "category", "quantity"), lapsed, "customer_id")
-    return start_stream(candidates, save, schema, RETURNING_MEMBERS.table, every)
+    carded = lines.where(HAS_CARD).select(*RETURNS_LEDGER.key, "customer_id", "amount", "sold_at", "store_id")
+    return start_stream(passing(carded, lapsed_cards, "customer_id"), save, schema, RETURNING_MEMBERS.table, every)

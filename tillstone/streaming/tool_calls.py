@@ -7,49 +7,49 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstone.functions.dates import microseconds_between
 from tillstone.functions.text import preview
 from tillstone.operators.agents.tools import AFTER_CALL, BEFORE_CALL, tool_or_unknown
+from tillstone.plans.ledger import Ledger
 from tillstone.sources.catalog import Schema
 from tillstone.streaming.runner import start_stream
 
 MATCHED_CALLS = "matched_tool_calls"
+LEDGER = Ledger(MATCHED_CALLS, ["request_id", "event_id"])
 
 LONGEST_CALL_MICROS = 10 * 60 * 1_000_000
 LIVE_PREVIEW_LENGTH = 80
 
 
-def matched_calls(events: DataFrame) -> DataFrame:
-    """Each event before a call with each event after the same call that fired up to ten minutes later.
+def emit_matched_calls(events: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
+    """Append, once, each event before a call with each event after it that fired up to ten minutes later."""
+    around_calls = events.where(f"tool_use_id IS NOT NULL AND ({BEFORE_CALL} OR {AFTER_CALL})").select(
+        *LEDGER.key,
+        "tool_use_id",
+        F.expr(f"{BEFORE_CALL} AS is_before"),
+        microseconds_between("TIMESTAMP_NTZ '0001-01-01'", "fired_at").alias("micros"),
+        tool_or_unknown("tool_name"),
+        preview("tool_result", LIVE_PREVIEW_LENGTH).alias("result_preview"),
+    )
+
+    def save(arrived: DataFrame, batch: int) -> None:
+        admitted = LEDGER.admit(schema, arrived, batch)
+        new_before = _pairs(admitted.fresh, admitted.fresh.unionByName(admitted.earlier))
+        schema.append_batch(MATCHED_CALLS, new_before.union(_pairs(admitted.earlier, admitted.fresh)), batch)
+
+    return start_stream(around_calls, save, schema, MATCHED_CALLS, every)
+
+
+def _pairs(starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The events before a call among ``starts`` with their matches among ``ends``.
 
     The ten-minute slot is part of the join key. So an id that is used again and again is spread over
     many tasks, and an event is compared only with those near it in time.
     """
-    timed = events.where("tool_use_id IS NOT NULL").withColumn(
-        "micros", microseconds_between("TIMESTAMP_NTZ '0001-01-01'", "fired_at")
+    slot, call = f"micros DIV {LONGEST_CALL_MICROS}", ["request_id", "tool_use_id"]
+    before = starts.where("is_before").selectExpr(
+        *call, "event_id AS pre_event_id", "micros AS started", "tool", f"explode(array({slot}, {slot} + 1)) AS slot"
     )
-    slot = f"micros DIV {LONGEST_CALL_MICROS}"
-    call = ["request_id", "tool_use_id"]
-    before = (
-        timed.where(BEFORE_CALL)
-        .select(*call, "event_id", "micros", tool_or_unknown("tool_name"))
-        .dropDuplicates(["event_id"])
-        .withColumn("slot", F.expr(f"explode(array({slot}, {slot} + 1))"))
-        .withColumnsRenamed({"event_id": "pre_event_id", "micros": "started"})
-    )
-    after = (
-        timed.where(AFTER_CALL)
-        .select(*call, "event_id", "micros", preview("tool_result", LIVE_PREVIEW_LENGTH).alias("result_preview"))
-        .dropDuplicates(["event_id"])
-        .withColumn("slot", F.expr(slot))
-        .withColumnsRenamed({"event_id": "post_event_id", "micros": "ended"})
+    after = ends.where("NOT is_before").selectExpr(
+        *call, "event_id AS post_event_id", "micros AS ended", "result_preview", f"{slot} AS slot"
     )
     pairs = before.join(after, [*call, "slot"]).where(f"ended - started BETWEEN 0 AND {LONGEST_CALL_MICROS}")
     elapsed = F.expr("(ended - started) DIV 1000 AS elapsed_ms")
     return pairs.select("pre_event_id", "post_event_id", "request_id", "tool", elapsed, "result_preview")
-
-
-def emit_matched_calls(events: DataFrame, schema: Schema, every: str | None = None) -> StreamingQuery:
-    """Append each pair of ``matched_calls`` to its table once. Unmatched events wait in the state store."""
-
-    def save(pairs: DataFrame, batch: int) -> None:
-        schema.append_batch(MATCHED_CALLS, pairs, batch)
-
-    return start_stream(matched_calls(events), save, schema, MATCHED_CALLS, every)

@@ -9,26 +9,27 @@ from pyspark.sql import functions as F
 from tillstone.operators.joins import join_matching_nulls
 from tillstone.sources.catalog import Schema
 
-LAST_BATCH = "last_batch"
+LAST_BATCH, PART = "last_batch", "part"
 
 
 @dataclass(frozen=True)
 class RunningTotals:
     """A ``table`` with one row per ``key``, whose ``aggregates`` apply to their own results, as sums do.
 
-    With ``month_column``, which has to be part of the key, only the months that change are rewritten.
+    ``part`` is an SQL expression of the key with a bounded number of values, such as a month or a hash
+    bucket. The table is partitioned by it, and only the partitions that change are rewritten.
     """
 
     table: str
     key: Sequence[str]
     aggregates: Callable[[], Sequence[Column]]
-    month_column: str | None = None
+    part: str = "0"
 
     def add(self, schema: Schema, rows: DataFrame, batch: int) -> None:
         """Upsert the keys of ``rows``. Each row notes the last batch it includes, so a repeat adds nothing."""
         changes = self._totalled(rows.withColumn(LAST_BATCH, F.lit(batch).cast("bigint")))
         if not schema.has(self.table):
-            schema.replace(self.table, changes, partition_by=self.month_column)
+            schema.replace(self.table, changes, partition_by=self._partition)
             return
         changes = schema.stage(self.table, changes)
         if changes.isEmpty():
@@ -38,12 +39,13 @@ class RunningTotals:
             up_to_date = stored.where(F.col(LAST_BATCH) >= batch).select(*self.key)
             return self._totalled(stored.unionByName(join_matching_nulls(changes, up_to_date, self.key, "left_anti")))
 
-        if self.month_column is None:
-            schema.replace(self.table, with_changes(schema.read(self.table)))
-        else:
-            months = [month for (month,) in changes.select(self.month_column).distinct().collect()]
-            changed = F.col(self.month_column).isin(months)
-            schema.replace_partitions(self.table, lambda stored: with_changes(stored.where(changed)))
+        changed = F.col(self._partition).isin([row[0] for row in changes.select(self._partition).distinct().collect()])
+        schema.replace_partitions(self.table, lambda stored: with_changes(stored.where(changed)))
+
+    @property
+    def _partition(self) -> str:
+        return self.part if self.part in self.key else PART
 
     def _totalled(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key).agg(*self.aggregates(), F.max(LAST_BATCH).alias(LAST_BATCH))
+        totals = rows.groupBy(*self.key).agg(*self.aggregates(), F.max(LAST_BATCH).alias(LAST_BATCH))
+        return totals.withColumn(self._partition, F.expr(self.part))
