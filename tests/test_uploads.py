@@ -7,17 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
+from tillstone.cli import main
 from tillstone.operators.uploads.records import MEMBER_LAYOUT, SALES_LAYOUT, parse_uploads
 from tillstone.operators.uploads.sign_ups import new_member_ids
+from tillstone.plans.csv_folders import file_quarantine, load_csv_folders
+from tillstone.plans.member_refresh import refresh_members
 from tillstone.plans.uploads import RAW_FOLDER, load_uploads, merge_uploads, quarantine_table
-from tillstone.sources.tables import MEMBERS, SALES, SALES_UPLOAD
+from tillstone.session import overridden
+from tillstone.sources.catalog import Schema
+from tillstone.sources.tables import MEMBERS, RECEIPT_LINES, SALES, SALES_UPLOAD
 
 MAY = date(2025, 5, 1)
 BAD, MALFORMED = ("bad_value", *[None] * 6), ("malformed", *[None] * 6)
 
 
-def uploaded(spark, lines):
-    rows = [(1, number, datetime(2026, 3, 1), line) for number, line in enumerate(["header", *lines], 1)]
+def uploaded(spark, lines, day=1):
+    rows = [(1, number, datetime(2026, 3, day), line) for number, line in enumerate(["header", *lines], 1)]
     return frame(spark, SALES_UPLOAD, rows)
 
 
@@ -67,7 +72,9 @@ def test_load_lands_types_and_quarantines_and_can_be_repeated(spark, schema):
     for _ in range(2):
         report = load_uploads(schema, lines, SALES_LAYOUT)
         assert (report.row_count, len(report.sample)) == (4, 3)
-        assert_same_rows(spark.table(f"{schema.name}.{SALES.name}"), [(7, MAY, "Bakery", 1.5, 2, 3)] * 4)
+        through_catalog = spark.table(f"{schema.name}.{SALES.name}").select(*SALES.columns)
+        assert_same_rows(through_catalog, [(7, MAY, "Bakery", 1.5, 2, 3)] * 4)
+        assert schema.partition_column(SALES.name) == "month"
         rejected = schema.read(quarantine_table(SALES_LAYOUT)).select("line_no", "csv_line", "status")
         assert_same_rows(rejected, [(6, "7,May,Bakery,1,2,3", "bad_value"), (7, None, "malformed")])
         assert_same_rows(SALES_UPLOAD.read(spark, schema.folder.path(RAW_FOLDER)), lines)
@@ -95,6 +102,56 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_rerun(spark, schema, stop_a
     assert_same_rows(merged, [(7, MAY, None, 9.0, None, 9, "updated"), (*stored[2], "kept")])
 
 
+def test_merging_again_does_not_undo_a_refresh(spark, schema):
+    schema.replace(MEMBERS.name, frame(spark, MEMBERS, [("M-1",)]))
+    update = uploaded(spark, ["M-1,,,,,,,,100,4" + "," * 14])
+    purchase = frame(spark, RECEIPT_LINES, [(1, 1, 7, "M-1", datetime(2026, 3, 2), datetime(2026, 3, 2), None, 1, 25.0)])
+    for _ in range(2):
+        merge_uploads(schema, update, MEMBER_LAYOUT)
+        refresh_members(schema, purchase)
+        assert schema.read(MEMBERS.name).columns == MEMBERS.columns
+        assert_same_rows(schema.read(MEMBERS.name).select("lifetime_spend", "total_visits"), [(125.0, 5)])
+
+
+def test_an_older_file_never_wins_and_other_months_are_not_rewritten(spark, schema, monkeypatch):
+    june = (7, date(2025, 6, 1), None, 1.0, None, None)
+    schema.replace(SALES.name, frame(spark, SALES, [(7, MAY, None, 1.0), june]), SALES.partition_by)
+    files = set(schema.read(SALES.name).inputFiles())
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(Schema, "_write_into", None)
+        merge_uploads(schema, uploaded(spark, ["7,2025-05,,200,,"], day=2), SALES_LAYOUT)
+    merge_uploads(schema, uploaded(spark, ["7,2025-05,,100,,", "8,2025-05,,5,,"], day=1), SALES_LAYOUT)
+
+    stored = schema.read(SALES.name)
+    assert_same_rows(stored, [(7, MAY, None, 200.0, None, None), (8, MAY, None, 5.0, None, None), june])
+    assert [file.split("/")[-2] for file in files & set(stored.inputFiles())] == ["month=2025-06-01"]
+
+
+def test_a_folder_of_files_is_loaded_by_its_headers(spark, schema, tmp_path):
+    header = ",".join(SALES.columns)
+    files = {
+        "long 50%+.csv": header + "\r\n7,2025-05,Bakery,1.5,2,3" * 400 + "\r7,May,,,,\n\n",
+        "sub/other.txt": '\ufeffunits_sold,"month",store_id,category,revenue,transaction_count\n3,2025-06,8,"a,b",,2',
+        "wrong.csv": header.replace("revenue", "month") + "\n7,2025-05,Bakery,1.5,2,3",
+        "header.csv": header,
+        "empty.csv": "",
+    }
+    (tmp_path / "sub").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    main(["load-csv", "--schema", schema.name, "--sales", str(tmp_path)], spark)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 2_000}):
+        account = load_csv_folders(schema, {"sales": str(tmp_path)})
+    figures = [(402, 400, 1, 1, 600.0, MAY), (1, 1, 0, 0, None, date(2025, 6, 1)), (1, 0, 1, 0, None, None)]
+    figures += [(0, 0, 0, 0, None, None)] * 2
+    assert_same_rows(account, [("sales", f"file:{tmp_path}/{name}", *row) for name, row in zip(files, figures)])
+    loaded = [(7, MAY, "Bakery", 1.5, 2, 3)] * 400 + [(8, date(2025, 6, 1), "a,b", None, 2, 3)]
+    assert_same_rows(schema.read(SALES.name), loaded)
+    rejected = [(402, "7,May,,,,", "bad_value"), (403, "", "malformed"), (2, "7,2025-05,Bakery,1.5,2,3", "malformed")]
+    assert_same_rows(schema.read(file_quarantine("sales")).drop("path"), rejected)
+
+
 @pytest.mark.parametrize(
     ("in_use", "issued"),
     [("guest", "M-0100000"), ("M-5", "M-0000006"), ("M-9999999", "M-10000000"), ("M-" + "9" * 18, "M-1" + "0" * 18)],

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstone.business import DEFAULT_PERIOD, ReportPeriod
 from tillstone.operators.uploads.records import MEMBER_LAYOUT, SALES_LAYOUT
 from tillstone.plans import analysis, base_tables, full_run, insights, member_refresh, publishing, report, uploads
+from tillstone.plans.csv_folders import KINDS, load_csv_folders
 from tillstone.registry import named_queries
-from tillstone.session import build_session
+from tillstone.session import build_session, overridden
 from tillstone.sources import tables
 from tillstone.sources.catalog import Schema
 from tillstone.sources.models import Model, analyst_model
@@ -92,6 +93,8 @@ STREAMS: dict[str, Callable[[Job], StreamingQuery]] = {
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     options = _parser().parse_args(argv)
+    if options.command == "load-csv" and not any(getattr(options, kind) for kind in KINDS):
+        _parser().error("load-csv needs at least one folder")
     if options.command == "list":
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -99,7 +102,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = spark or build_session(conf=dict(setting.split("=", 1) for setting in options.conf))
+    conf = dict(setting.split("=", 1) for setting in options.conf)
+    session = spark or build_session(conf=conf)
+    with overridden(session, conf if spark else {}):
+        _run(session, options)
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.command == "load-csv":
+        folders = {kind: folder for kind in KINDS if (folder := getattr(options, kind))}
+        load_csv_folders(Schema(spark, options.schema, options.location), folders).show(truncate=False)
+        return
+
     period = ReportPeriod.ending(options.as_of)
     if options.command == "query":
         _run_query(spark, options, period)
@@ -137,14 +151,18 @@ def _run_report(job: Job, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
+    running = argparse.ArgumentParser(add_help=False)
+    running.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+
+    reading = argparse.ArgumentParser(add_help=False, parents=[running])
     reading.add_argument("--tables", required=True, help="folder that holds the input tables as NAME.parquet")
     reading.add_argument("--as-of", type=date.fromisoformat, default=DEFAULT_PERIOD.as_of, help="reporting date")
-    reading.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
 
-    writing = argparse.ArgumentParser(add_help=False, parents=[reading])
-    writing.add_argument("--schema", required=True, help="catalog schema to work in, created if missing")
-    writing.add_argument("--location", help="the schema's folder, if not the catalog's default")
+    keeping = argparse.ArgumentParser(add_help=False)
+    keeping.add_argument("--schema", required=True, help="catalog schema to work in, created if missing")
+    keeping.add_argument("--location", help="the schema's folder, if not the catalog's default")
+
+    writing = argparse.ArgumentParser(add_help=False, parents=[reading, keeping])
     writing.add_argument("--files", help="folder for reports and exports; by default 'files' in the schema's")
 
     parser = argparse.ArgumentParser(prog=__package__, description=__doc__)
@@ -163,6 +181,10 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("job", parents=[writing], help="run one job").add_argument("name", choices=JOBS)
 
+    load = commands.add_parser("load-csv", parents=[running, keeping], help="replace base tables from CSV files")
+    for kind in KINDS:
+        load.add_argument(f"--{kind}", metavar="FOLDER", help=f"folder of CSV files of {kind}")
+
     stream = commands.add_parser("stream", parents=[writing], help="start or resume a stream")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running with this trigger, such as '5 minutes'")

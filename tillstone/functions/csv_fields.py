@@ -36,6 +36,12 @@ def line_pattern(fields: Sequence[str]) -> str:
     return rf"\A{','.join(fields)}\z"
 
 
+def raw_fields(line: str) -> Column:
+    """The fields of a line that fits a ``line_pattern``, as they are written."""
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.when(F.col(line).contains('"'), around_quotes).otherwise(F.split(line, ","))
+
+
 def split_fields(line: str) -> Column:
     """The fields of a line that fits a ``line_pattern``: unquoted, untrimmed, and null where empty."""
 
@@ -43,5 +49,4 @@ def split_fields(line: str) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
-    return F.transform(F.when(F.col(line).contains('"'), around_quotes).otherwise(F.split(line, ",")), unquoted)
+    return F.transform(raw_fields(line), unquoted)

@@ -6,9 +6,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.functions.csv_fields import ANY_FIELD, field_pattern, line_pattern, split_fields
+from tillstone.functions.csv_fields import ANY_FIELD, field_pattern, line_pattern, raw_fields, split_fields
 from tillstone.operators.frames import with_costly_column
-from tillstone.operators.joins import join_matching_nulls
+from tillstone.operators.joins import salted_join
 from tillstone.operators.ordering import latest_per_key
 from tillstone.sources.tables import MEMBER_UPLOAD, MEMBERS, SALES, SALES_UPLOAD, Table
 
@@ -67,21 +67,31 @@ def parse_uploads(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
     return fitted.withColumn("status", status).selectExpr(*uploads.columns, "status", *values)
 
 
+def parse_files(lines: DataFrame, layout: UploadLayout) -> DataFrame:
+    """``parse_uploads`` for the ``path``, ``line_no`` and ``text`` of files whose headers order the fields.
+
+    Unless a header names exactly the table's columns, all records of its file are malformed.
+    """
+    names = layout.table.columns
+    headers = lines.where("line_no = 1").withColumn("csv_line", F.col("text")).where(layout.has_all_fields())
+    places = F.transform(F.lit(names), lambda name: F.array_position("named", name).cast("int")).alias("places")
+    orders = headers.withColumn("named", split_fields("csv_line")).select("path", places).where("array_min(places) > 0")
+
+    ordered = salted_join(lines, orders, "path", ["line_no"], "left").withColumn("csv_line", F.col("text"))
+    split = with_costly_column(ordered, "raw", F.when(layout.has_all_fields(), raw_fields("csv_line")))
+    in_order = F.expr("IF(raw IS NULL, NULL, array_join(transform(places, place -> element_at(raw, place)), ','))")
+    return parse_uploads(split.select(*lines.columns, in_order.alias("csv_line")), layout).drop("csv_line")
+
+
 def winning_records(uploads: DataFrame, layout: UploadLayout) -> DataFrame:
-    """Per key of the table, the valid record that arrived last. Records without an id are left out."""
+    """Per key of the table, the valid record with an id that arrived last, and its ``arrival``."""
     table = layout.table
     records = parse_uploads(uploads, layout).where(f"{table.key[0]} IS NOT NULL")
-    return latest_per_key(records, table.key, ARRIVAL_ORDER, [name for name in table.columns if name not in table.key])
-
+    others = [*(name for name in table.columns if name not in table.key), "arrival"]
+    return latest_per_key(records.withColumn("arrival", F.struct(*ARRIVAL_ORDER)), table.key, ARRIVAL_ORDER, others)
 
-def merge_records(existing: DataFrame, winners: DataFrame, table: Table) -> DataFrame:
-    """``existing`` with each of the ``winners`` in place of all rows of its key, and the ``origin`` of every row.
 
-    The origin is 'updated', 'inserted' or 'kept'. A record replaces the whole row, nulls included. The
-    table is only ever probed with the winners' keys: where those are few it is not shuffled at all.
-    """
-    keys = winners.select(*table.key)
-    kept = join_matching_nulls(existing.selectExpr(*table.columns), keys, table.key, "left_anti")
-    replaced = join_matching_nulls(existing.select(*table.key), keys, table.key, "left_semi").distinct()
-    changed = join_matching_nulls(winners, replaced.withColumn("origin", F.lit("updated")), table.key, "left")
-    return kept.withColumn("origin", F.lit("kept")).unionByName(changed.fillna({"origin": "inserted"}))
+def join_on_key(stored: DataFrame, records: DataFrame, table: Table, how: str) -> DataFrame:
+    """Join a stored table to ``records`` that have each key once. Null matches null, and hot keys are salted."""
+    many, one = (rows.withColumn("_key", F.struct(*table.key)) for rows in (stored, records))
+    return salted_join(many, one.drop(*table.key), "_key", [F.monotonically_increasing_id()], how).drop("_key")

@@ -3,18 +3,22 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstone.operators.uploads.records import LOADED, UploadLayout, merge_records, parse_uploads, winning_records
+from tillstone.operators.joins import join_matching_nulls
+from tillstone.operators.ordering import latest_per_key
+from tillstone.operators.uploads.records import LOADED, UploadLayout, join_on_key, parse_uploads, winning_records
 from tillstone.session import run_concurrently
-from tillstone.sources.catalog import Schema
+from tillstone.sources.catalog import BATCH, Schema
 from tillstone.sources.files import write_and_read
+from tillstone.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 RAW_FOLDER = "raw_data"
 SAMPLE_ROWS = 3
+MERGES = "upload_merges"
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,7 @@ def load_uploads(schema: Schema, uploads: DataFrame, layout: UploadLayout) -> Lo
     is_loaded = F.col("status") == LOADED
 
     def load() -> tuple[int, list[Row]]:
-        schema.replace(table.name, parsed.where(is_loaded).selectExpr(*table.columns))
+        schema.replace(table.name, parsed.where(is_loaded).selectExpr(*table.columns), table.partition_by)
         saved = schema.read(table.name)
         return saved.count(), saved.take(SAMPLE_ROWS)
 
@@ -55,12 +59,47 @@ def load_uploads(schema: Schema, uploads: DataFrame, layout: UploadLayout) -> Lo
 
 
 def merge_uploads(schema: Schema, uploads: DataFrame, layout: UploadLayout) -> DataFrame:
-    """Upsert each key's latest valid record into the stored table, and return the table with each row's origin.
+    """Upsert each key's latest valid record into the stored table, and return the table with each row's ``origin``.
 
-    The table changes in one step or not at all, and merging the same uploads again changes no figure.
+    A log holds the arrival of every record that was applied, and only a later one is applied over it. So
+    merging the same uploads again undoes no refresh in between, and an old file never beats a newer one.
+    The table counts its merges in the step that changes its rows, which makes that part of the log valid.
+    The origin is 'updated' or 'inserted' by the record last applied to the key, and 'kept' without one.
     """
-    table = layout.table
-    winners = schema.stage(f"{layout.feed.name}_winners", winning_records(uploads, layout))
-    merged = merge_records(schema.read(table.name), winners, table)
-    schema.replace(table.name, merged, properties=schema.properties(table.name))
-    return schema.read(table.name)
+    table, merge_log = layout.table, f"{layout.feed.name}_applied"
+    schema.settle(table.name)
+    merges = schema.properties(table.name).get(MERGES, 0)
+
+    def applied(count: int) -> DataFrame:
+        logged = schema.read(merge_log).where(F.col(BATCH) < count).withColumnRenamed("arrival", "latest")
+        return latest_per_key(logged, table.key, ["latest"], ["latest", "origin"])
+
+    winners = winning_records(uploads, layout)
+    if merges:
+        compared = join_matching_nulls(winners, applied(merges), table.key, "left")
+        winners = compared.where("latest IS NULL OR arrival > latest").select(*winners.columns)
+    winners = schema.stage(f"{layout.feed.name}_winners", winners)
+
+    touched = _partitions_of(winners, table)
+    present = schema.read(table.name).where(touched).selectExpr(*table.key, "'updated' AS origin").distinct()
+    origins = join_matching_nulls(winners.select(*table.key, "arrival"), present, table.key, "left")
+    schema.append_batch(merge_log, origins.fillna({"origin": "inserted"}), merges)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        kept = join_on_key(stored.select(*table.columns), winners.select(*table.key), table, "left_anti")
+        return kept.unionByName(winners.drop("arrival"))
+
+    properties = {**schema.properties(table.name), MERGES: merges + 1}
+    if table.partition_by and schema.partition_column(table.name) == table.partition_by:
+        schema.replace_partitions(table.name, lambda stored: merged(stored.where(touched)), properties)
+    else:
+        schema.replace(table.name, merged(schema.read(table.name)), table.partition_by, properties)
+    result = join_on_key(schema.read(table.name), applied(merges + 1).drop("latest"), table, "left")
+    return result.fillna({"origin": "kept"})
+
+
+def _partitions_of(records: DataFrame, table: Table) -> Column:
+    """Whether a row lies in one of the table's partitions, such as months, that the records belong to."""
+    if table.partition_by is None:
+        return F.lit(True)
+    return F.col(table.partition_by).isin([row[0] for row in records.select(table.partition_by).distinct().collect()])

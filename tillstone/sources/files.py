@@ -3,16 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstone.session import ship_library_with_tasks
 from tillstone.sources.folders import Folder
+from tillstone.sources.scratch import materialize
 
 # RFC 4180 quoting. With the line ending fixed, line breaks inside a text are left as they are.
 CSV_DIALECT = {
@@ -49,17 +49,51 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*", recursive:
     """The files of a folder whose names match ``pattern``, as rows of ``path``, ``modified_at`` and ``content``.
 
     As in the table of report files, a file that cannot be read has null content. Spark's reader skips
-    empty files, so those are taken from its listing, which has no times.
+    those and empty ones, so they are added from its listing, which has no times. No content is shuffled.
     """
+    files = _binary_files(spark, folder, pattern, recursive)
+    files = files.selectExpr("path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content")
+    unread = _listing(files).join(files.where("content IS NOT NULL").select("path"), "path", "left_anti")
+    unread = unread.join(files.drop("content"), "path", "left")
+    return files.where("content IS NOT NULL").union(unread.selectExpr("*", "IF(modified_at IS NULL, X'', NULL)"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file in and below a folder, empty ones too."""
+    return _listing(_binary_files(spark, folder, "*", recursive=True))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the UTF-8 files in and below a folder, as its ``path``, ``line_no`` from 1 and ``text``.
+
+    Lines end at LF, CRLF or CR. A large file is read by many tasks; each numbers the lines of its own
+    split, and the counts of the splits before it are added.
+    """
+    text = spark.read.options(recursiveFileLookup=True).text(folder)
+    split = F.struct(_plain_path("_metadata.file_path").alias("path"), "_metadata.file_block_start").alias("split")
+    lines = materialize(text.select(split, F.monotonically_increasing_id().alias("id"), F.col("value").alias("text")))
+    splits = lines.groupBy("split").agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
+    last_line = F.sum("lines").over(Window.partitionBy("split.path").orderBy("split.file_block_start"))
+    numbered = lines.join(splits.withColumn("last_line", last_line), "split")
+    return numbered.selectExpr("split.path", "last_line - (last_id - id) AS line_no", "text")
+
+
+def _binary_files(spark: SparkSession, folder: str, pattern: str, recursive: bool) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
-    files = reader.options(ignoreCorruptFiles=True).load(folder)
-    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
-    return (
-        spark.createDataFrame(pa.table({"path": paths}))
-        .join(files.selectExpr("path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at"), "path", "left")
-        .join(files.select("path", "content"), "path", "left")
-        .selectExpr("path", "modified_at", "IF(modified_at IS NULL, X'', content) AS content")
-    )
+    return reader.options(ignoreCorruptFiles=True).load(folder)
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan. They become a frame where they are, in the JVM."""
+    spark = files.sparkSession
+    uris = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(listed.toDF(), spark).select(_plain_path("value").alias("path"))
+
+
+def _plain_path(uri: str) -> Column:
+    """A file's URI as the binary reader spells it."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
 
 
 def write_text_files(rows: DataFrame, folder: Folder) -> int:
