@@ -42,7 +42,8 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, with weights from the pages that mark theirs."""
     pages = PAGES.read(spark, folder)
     model = fit_extraction_model(self_labelled(pages))
-    return pages.select("page_id", "url", model.extract("html").alias("text")).withColumn("n_chars", F.length("text"))
+    extracted = pages.select("page_id", "url", model.extract("html").alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
