@@ -19,6 +19,7 @@ def test_a_query_is_saved_for_the_given_date(spark, awkward_folder, tmp_path):
 
 def test_all_jobs_streams_and_the_report_can_share_one_schema(spark, awkward_folder, tmp_path):
     shared = ["--tables", awkward_folder, "--schema", "everything", "--location", str(tmp_path)]
+    shared += ["--conf", "spark.tillstone.model.name=stand-in"]
     for command in (*(["job", name] for name in JOBS), *(["stream", name] for name in STREAMS)):
         main([*command, *shared], spark)
     refreshed_members = spark.table("everything.customer_golden_view").collect()

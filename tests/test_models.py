@@ -7,7 +7,7 @@ import urllib.request
 
 import pytest
 
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import assert_same_rows, frame, read_rows, run_sql
 from tillstone.business import DEFAULT_PERIOD
 from tillstone.operators.insights.model_calls import Retry, ask
 from tillstone.operators.insights.prompts import SECTION_BRIEFS
@@ -16,7 +16,7 @@ from tillstone.plans import model_batch, queries
 from tillstone.plans.insights import add_store_insights
 from tillstone.session import overridden
 from tillstone.sources.catalog import Schema
-from tillstone.sources.models import MODEL_SETTINGS, Model, Reply, StandInAnalyst, analyst_model
+from tillstone.sources.models import MODEL_SETTINGS, Model, NoModelChosen, Reply, StandInAnalyst, analyst_model
 from tillstone.sources.tables import AGENT_REQUESTS, INSIGHT_LOG, MEMBERS, SALES, STORES
 
 NO_WAIT = Retry(attempts=3, wait_seconds=0)
@@ -150,5 +150,22 @@ def test_a_hosted_model_is_called_as_the_settings_say(spark, monkeypatch, failur
     assert "made-up-token" not in repr(model)
 
 
-def test_without_an_endpoint_the_stand_in_is_used(spark):
-    assert isinstance(analyst_model(spark), StandInAnalyst)
+def test_the_stand_in_is_used_only_when_asked_for(spark):
+    with pytest.raises(NoModelChosen):
+        analyst_model(spark)
+    with overridden(spark, {f"{MODEL_SETTINGS}name": "stand-in"}):
+        assert isinstance(analyst_model(spark), StandInAnalyst)
+
+
+def test_another_model_or_changed_figures_lead_to_new_entries(spark, schema, awkward_folder):
+    stores = STORES.read(spark, awkward_folder).where("store_id IN (1, 2)")
+    schema.starting_from(awkward_folder, SALES, MEMBERS)
+    add_store_insights(schema, stores, StandInAnalyst(), DEFAULT_PERIOD.as_of)
+    add_store_insights(schema, stores, echoing("a"), DEFAULT_PERIOD.as_of)
+    schema.append(SALES.name, frame(spark, SALES, [(2, DEFAULT_PERIOD.split_date, "Bakery", 12.5)]))
+    outcomes = add_store_insights(schema, stores, echoing("b"), DEFAULT_PERIOD.as_of)
+
+    shown = ("store_id", "left(insights, 1)")
+    assert_same_rows(outcomes.selectExpr(*shown), [(1, "a"), (2, "b")])
+    logged = schema.read(INSIGHT_LOG.name).selectExpr(*shown)
+    assert_same_rows(logged, [(1, "#"), (2, "#"), (1, "a"), (2, "a"), (2, "b")])

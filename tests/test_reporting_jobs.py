@@ -10,10 +10,11 @@ import pytest
 from tests.support import assert_same_rows, read_rows
 from tillstone.business import DEFAULT_PERIOD, REPORT_CHARTS, SPEND_COLUMNS, ReportPeriod
 from tillstone.operators.dashboard.bundle import SECTIONS
+from tillstone.operators.dashboard.headlines import executive_summary
 from tillstone.operators.members import value
 from tillstone.plans import analysis, base_tables, charts, queries
 from tillstone.plans.full_run import ReportingRun
-from tillstone.plans.report import REPORT_NAME
+from tillstone.plans.report import REPORT_NAME, write_executive_report
 from tillstone.registry import named_queries
 from tillstone.session import JobsFailed
 from tillstone.sources.catalog import Schema
@@ -169,6 +170,15 @@ def test_chart_data_is_stored_in_drawing_order_with_shares(schema, sample_folder
         assert sum(column(rows, name)) == pytest.approx(100)
 
 
+def test_the_chart_and_report_stages_list_their_folder(schema, awkward_folder, tmp_path):
+    base = [schema.starting_from(awkward_folder, table).read(table.name) for table in (SALES, MEMBERS)]
+    assert charts.write_chart_data(schema, str(tmp_path), DEFAULT_PERIOD.as_of).listing == list(charts.DATA_SETS)
+    schema.replace(analysis.EXECUTIVE_SUMMARY, executive_summary(*base, DEFAULT_PERIOD))
+    sizes = write_executive_report(schema, str(tmp_path), DEFAULT_PERIOD).listing
+    assert list(sizes) == [*charts.DATA_SETS, REPORT_NAME] and all(sizes.values())
+    assert sizes[REPORT_NAME] == (tmp_path / REPORT_NAME).stat().st_size
+
+
 def test_a_schema_is_described_with_counts_types_and_comments(schema, awkward_folder):
     description = base_tables.describe_schema(schema.starting_from(awkward_folder, SALES, MEMBERS))
     assert description.row_counts == {table.name: len(read_rows(table, awkward_folder)) for table in (SALES, MEMBERS)}

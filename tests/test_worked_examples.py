@@ -3,7 +3,7 @@
 from datetime import date, datetime, timedelta
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame
 from tillstone.business import DEFAULT_PERIOD
@@ -87,11 +87,11 @@ def test_cards_are_formatted_for_display(spark):
     assert shown == ["$1234.5M", "+5.8%", "1,234", "$5.6K", None, "0", "0"]
 
 
-def test_a_list_too_long_for_the_bundle_is_an_error_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(bundle, "MAX_ENTRIES", 2)
-    summary = categories.category_performance(frame(spark, SALES, [(1, MAY, category, 1.0) for category in "abc"]))
-    with pytest.raises(Py4JJavaError, match="more than 2 rows"):
-        spark.range(1).select(bundle.SECTIONS["categories"].entries(summary)).collect()
+def test_the_bundle_lists_any_number_of_categories(spark):
+    rows = spark.range(100_001).selectExpr("string(id) category", "-double(id) total_revenue", "0 revenue_share_pct")
+    section = bundle.SECTIONS["categories"]
+    assert section.numbered(rows).where("position = 1 - value").count() == 100_001
+    assert spark.range(1).select(F.size(section.entries(rows))).first()[0] == 100_001
 
 
 def test_a_transcript_skips_blank_questions_and_keeps_unanswered_ones(spark):

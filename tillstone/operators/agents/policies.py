@@ -3,6 +3,7 @@
 A policy is a handful of constants, so it is compiled into expressions and needs no join.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -119,6 +120,17 @@ def blocked_commands(events: DataFrame, patterns: Sequence[str] = DANGEROUS_PATT
     return screened.selectExpr(*commands.columns, "IF(reason IS NULL, 'allow', 'block') AS decision", "reason")
 
 
+def dangerous_pattern(tool_input: str | None, patterns: Sequence[str] = DANGEROUS_PATTERNS) -> str | None:
+    """The rule of ``blocked_commands`` for one live call: the pattern that blocks it, if any."""
+    try:
+        # Python would take NaN and Infinity for JSON, and ``int`` refuses them.
+        command = json.loads(tool_input, parse_constant=int)["command"]
+    except (ValueError, TypeError, KeyError):
+        return None
+    text = command if isinstance(command, str) else json.dumps(command)
+    return next((pattern for pattern in patterns if pattern in text), None)
+
+
 def _argument(name: str) -> Column:
     """A top-level argument of the call; empty if it is missing or the input is not valid JSON."""
     return or_else(parse_object("tool_input", f"{name} string")[name], "")

@@ -78,3 +78,8 @@ def allow_list_decisions(spark: SparkSession, folder: str) -> DataFrame:
 def refused_calls_that_ran(spark: SparkSession, folder: str) -> DataFrame:
     """Tool calls that went ahead although the risk policy refuses them, for the security review."""
     return policies.refused_calls_that_ran(HOOK_EVENTS.read(spark, folder))
+
+
+def tool_audit_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Tool calls that escaped the audit: never checked, never asked for, or checked with another tool or input."""
+    return tools.tool_audit_gaps(AGENT_MESSAGES.read(spark, folder), HOOK_EVENTS.read(spark, folder))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstone.functions.dates import microseconds_between
 from tillstone.functions.text import preview
+from tillstone.operators.agents.messages import IS_ASSISTANT
 from tillstone.operators.ordering import position, scan_in_order
 
 BEFORE_CALL = "hook_event_name = 'PreToolUse'"
@@ -36,6 +37,38 @@ def tool_audit_log(events: DataFrame) -> DataFrame:
     )
 
 
+def tool_audit_gaps(messages: DataFrame, events: DataFrame) -> DataFrame:
+    """The calls that the model asked for but no hook checked, or the reverse, or that were checked as something else.
+
+    A call's first ask is held against its earliest check. Both feeds meet in one partial aggregation
+    and not in a join, so an id that is used again and again is a few rows by the time it is shuffled.
+    """
+    blocks = messages.where(IS_ASSISTANT).selectExpr("request_id", "seq", "posexplode(content) AS (place, block)")
+    asks = blocks.where("block.block_type = 'ToolUseBlock'").selectExpr(
+        "request_id", "block.tool_use_id", "struct(seq, place, block.tool_name, block.tool_input) AS ask"
+    )
+    hooks = events.where(f"{BEFORE_CALL} OR {AFTER_CALL}").selectExpr(
+        "request_id",
+        "tool_use_id",
+        f"IF({BEFORE_CALL}, struct({', '.join(EVENT_ORDER)}, tool_name, tool_input), NULL) AS hook",
+        f"{AFTER_CALL} AS ran",
+    )
+    calls = (
+        asks.unionByName(hooks, allowMissingColumns=True)
+        .where("tool_use_id IS NOT NULL")
+        .groupBy("request_id", "tool_use_id")
+        .agg(F.min("ask").alias("ask"), F.min("hook").alias("hook"), F.expr("max(ran) IS TRUE AS ran"))
+        .where("ask IS NOT NULL OR hook IS NOT NULL")
+    )
+    finding = """CASE WHEN hook IS NULL THEN 'not_checked'
+                      WHEN ask IS NULL THEN 'not_asked'
+                      WHEN NOT ask.tool_name <=> hook.tool_name THEN 'tool_differs'
+                      WHEN NOT ask.tool_input <=> hook.tool_input THEN 'input_differs' END AS finding"""
+    tool = tool_or_unknown("ask.tool_name", "hook.tool_name")
+    found = calls.select("request_id", "tool_use_id", F.expr(finding), "ask.seq", "hook.event_id", tool, "ran")
+    return found.where("finding IS NOT NULL")
+
+
 def tool_call_outcomes(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Per model and tool: calls that finished, never finished or were never announced, and their durations.
 

@@ -1,13 +1,13 @@
-"""The dashboard's summaries as one nested document, small enough for a model to read."""
+"""The dashboard's summaries as one nested document for a model to read, and as the rows of its lists."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A longer list is an error: it would mean that the labels are garbage, and no model could read it.
-MAX_ENTRIES = 100_000
+from tillstone.operators.frames import union_all
+from tillstone.operators.ordering import position, scan_in_order
 
 
 @dataclass(frozen=True)
@@ -25,13 +25,23 @@ class Section:
 
     def entries(self, rows: DataFrame) -> Column:
         """The list as an array of structs (a scalar subquery)."""
+        return self._listed(rows).agg(F.expr("sort_array(collect_list(struct(place, entry))).entry")).scalar()
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The list as rows of ``position``, ``label`` and main ``value``, which no task has to hold all of."""
+        listed, (label, value, *_) = self._listed(rows), self.fields
+        if self.first or self.last:
+            listed = listed.withColumn("position", F.row_number().over(Window.orderBy("place")))
+        else:
+            listed = scan_in_order(listed, ["place"], position=position())
+        return listed.selectExpr("int(position)", f"string(entry.{label}) AS label", f"double(entry.{value}) AS value")
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
         entry = ", ".join(f"{source} AS {name}" for name, source in self.fields.items())
         keyed = rows.selectExpr(f"struct({', '.join(self.order)}) AS place", f"struct({entry}) AS entry")
-        in_order = keyed.orderBy(F.desc("place") if self.last else "place")
-        whole = F.expr("sort_array(collect_list(struct(place, entry))).entry")
-        refused = F.raise_error(f"{self.summary} has more than {MAX_ENTRIES} rows, too many for one document")
-        checked = F.when(F.count("*") <= MAX_ENTRIES, whole).otherwise(refused)
-        return in_order.limit(self.first or self.last or MAX_ENTRIES + 1).agg(checked).scalar()
+        if count := self.first or self.last:
+            return keyed.orderBy(F.desc("place") if self.last else "place").limit(count)
+        return keyed
 
 
 def _greatest_first(value: str, label: str) -> tuple[str, ...]:
@@ -64,6 +74,7 @@ SECTIONS = {
         "customer_activity_summary",
         {"status": "activity_status", "customers": "customers", "pct": "pct", "value_at_risk": "total_value_at_risk"},
         ("activity_status",),
+        first=4,
     ),
     "high_value_at_risk": Section(
         "high_value_at_risk_customers",
@@ -77,7 +88,9 @@ SECTIONS = {
         ("position",),
         first=10,
     ),
-    "seasonality": Section("seasonality_index", {"month": "month_num", "index": "seasonality_index"}, ("month_num",)),
+    "seasonality": Section(
+        "seasonality_index", {"month": "month_num", "index": "seasonality_index"}, ("month_num",), first=12
+    ),
 }
 
 
@@ -88,11 +101,9 @@ def analysis_bundle(summaries: Mapping[str, DataFrame]) -> DataFrame:
     return headline.select(F.struct("*").alias("executive_summary"), *lists)
 
 
-def bundle_entries(bundle: DataFrame) -> DataFrame:
+def bundle_entries(summaries: Mapping[str, DataFrame]) -> DataFrame:
     """The entries of all the bundle's lists as rows of section, position, label and main value."""
-    lists = []
-    for name, section in SECTIONS.items():
-        label, value, *_ = section.fields
-        row = f"'{name}' AS section, i + 1 AS position, string(e.{label}) AS label, double(e.{value}) AS value"
-        lists.append(F.expr(f"transform({name}, (e, i) -> struct({row}))"))
-    return bundle.select(F.inline(F.concat(*lists)))
+    return union_all(
+        section.numbered(summaries[section.summary]).select(F.lit(name).alias("section"), "*")
+        for name, section in SECTIONS.items()
+    )

@@ -1,16 +1,23 @@
 """Asking a model about every row of a frame, from the executors."""
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstone.session import ship_library_with_tasks
-from tillstone.sources.models import Model
+from tillstone.sources.models import Chat, Model, Reply, ToolCall
+
+# A task takes on this many conversations or runs for each call that it makes at once.
+GROUPS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -32,27 +39,29 @@ class Answer(NamedTuple):
     error_type: str | None
     attempts: int
     duration_ms: int
+    tool_calls: Sequence[ToolCall] = ()
 
 
 ANSWER_COLUMNS = "response string, cost_usd double, error_type string, attempts int, duration_ms bigint"
 _ANSWER_TYPES = (pa.string(), pa.float64(), pa.string(), pa.int32(), pa.int64())
 
 
-def ask(model: Model, prompt: str | None, retry: Retry = DEFAULT_RETRY) -> Answer:
-    """Put one prompt to a model, trying again after connection errors. Any failure ends up in the answer."""
+def ask(model: Model, prompt: str | Chat | None, retry: Retry = DEFAULT_RETRY) -> Answer:
+    """Put one prompt or chat to a model, trying again after connection errors. Any failure ends up in the answer."""
     started = time.monotonic()
 
-    def answer(response: str | None, cost: float | None, error_type: str | None, attempts: int) -> Answer:
-        return Answer(response, cost, error_type, attempts, int((time.monotonic() - started) * 1000))
+    def answer(reply: Reply, response: str | None, error_type: str | None) -> Answer:
+        duration_ms = int((time.monotonic() - started) * 1000)
+        return Answer(response, reply.cost_usd, error_type, attempt, duration_ms, reply.tool_calls)
 
     attempt = 1
     while True:
         try:
             reply = model(prompt, attempt)
-            return answer("".join(reply.pieces), reply.cost_usd, None, attempt)
+            return answer(reply, "".join(reply.pieces), None)
         except Exception as error:
             if attempt >= retry.attempts or not isinstance(error, ConnectionError):
-                return answer(None, None, type(error).__name__, attempt)
+                return answer(Reply([]), None, type(error).__name__)
         if retry.wait_seconds:
             time.sleep(retry.wait_seconds * 2 ** (attempt - 1))
         attempt += 1
@@ -71,7 +80,27 @@ def call_model(prompts: DataFrame, model: Model, retry: Retry = DEFAULT_RETRY) -
             for batch in batches:
                 answers = each(lambda prompt: ask(model, prompt, retry), batch.column("prompt").to_pylist())
                 added = [pa.array(values, kind) for values, kind in zip(zip(*answers), _ANSWER_TYPES)]
-                yield pa.record_batch([*batch.select(carried.names).columns, *added], [*carried.names, *Answer._fields])
+                names = [*carried.names, *Answer._fields[: len(added)]]
+                yield pa.record_batch([*batch.select(carried.names).columns, *added], names)
 
     ship_library_with_tasks()
     return prompts.mapInArrow(answer_batches, f"{carried.toNullable().toDDL()}, {ANSWER_COLUMNS}")
+
+
+def map_with_model(
+    rows: DataFrame, key: str, work: Callable[[Sequence[dict]], Iterable[dict]], model: Model, columns: str
+) -> DataFrame:
+    """Turn each run of rows with one ``key`` into rows of ``columns``, as many runs at once as the model allows."""
+    struct = StructType.fromDDL(columns)
+    schema = to_arrow_schema(struct)
+
+    def work_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for batch in batches for record in batch.to_pylist())
+        groups = (list(group) for _, group in groupby(records, itemgetter(key)))
+        with ThreadPoolExecutor(model.calls_at_once) as pool:
+            while taken := list(islice(groups, GROUPS_PER_CALL * model.calls_at_once)):
+                results = pool.map(lambda group: list(work(group)), taken)
+                yield pa.RecordBatch.from_pylist([row for result in results for row in result], schema)
+
+    ship_library_with_tasks()
+    return rows.mapInArrow(work_batches, struct)

@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,11 +20,19 @@ log = logging.getLogger(__name__)
 DATA_SETS = tuple(f"{chart.name}.parquet" for chart in REPORT_CHARTS)
 
 
-def write_chart_data(schema: Schema, reports_folder: str, as_of: date) -> list[DataFrame]:
-    """Replace the seven charts' data sets in the folder, log its listing, and return them as read back."""
+class ChartData(NamedTuple):
+    """The ``data_sets`` as read back, and the ``listing`` of their folder."""
+
+    data_sets: list[DataFrame]
+    listing: list[str]
+
+
+def write_chart_data(schema: Schema, reports_folder: str, as_of: date) -> ChartData:
+    """Replace the seven charts' data sets in the folder."""
     folder = Folder(schema.spark, reports_folder).create()
     data_sets = report_chart_data(schema.read(SALES.name), schema.read(MEMBERS.name), as_of)
     writes = {name: partial(write_and_read, rows, folder.path(name)) for name, rows in zip(DATA_SETS, data_sets)}
     written = run_concurrently(schema.spark, writes)
-    log.info("%s holds %s", folder.uri, folder.names())
-    return list(written.values())
+    listing = folder.names()
+    log.info("%s holds %s", folder.uri, listing)
+    return ChartData(list(written.values()), listing)

@@ -37,11 +37,9 @@ def saved_bundle(schema: Schema) -> DataFrame:
     return analysis_bundle({name: schema.read(name) for name in names})
 
 
-def write_bundle(bundle: DataFrame, folder: str) -> DataFrame:
-    """Write a bundle as one JSON document in place of an older one, and return it as read back."""
-    path = f"{folder}/{BUNDLE_NAME}"
-    bundle.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return bundle.sparkSession.read.json(path, bundle.schema)
+def write_bundle(bundle: DataFrame, folder: str) -> None:
+    """Write a bundle as one JSON document in place of an older one."""
+    bundle.write.json(f"{folder}/{BUNDLE_NAME}", mode="overwrite", ignoreNullFields=False)
 
 
 def add_chain_insight(schema: Schema, model: Model, as_of: date, retry: Retry = DEFAULT_RETRY) -> DataFrame:
@@ -74,7 +72,8 @@ def add_store_insights(
     """Have the model comment on each store, append the answers to the log, and return every store's outcome.
 
     The outcomes of a reporting date are saved as they come. A failed call is reported and not logged.
-    A second run asks only about stores without an answer, and appends only answers that the log lacks.
+    A second run asks only what this model has not answered yet, so another model or changed figures
+    lead to new calls, and it appends only answers that the log lacks.
     """
     prompts = store_insight_prompts(stores, schema.read(SALES.name), schema.read(MEMBERS.name), as_of)
     requests = prompts.select(
@@ -83,12 +82,13 @@ def add_store_insights(
         F.lit(model.name).alias("model_used"),
         json_object(*prompts.drop("prompt").columns).alias("analysis_data_json"),
         "prompt",
-    )
+    ).withColumn("call_key", F.sha2(json_object("store_id", "model_used", "prompt"), 256))
+    requests = schema.stage("store_prompts", requests)
     table = f"store_insight_calls_{as_of:%Y%m%d}"
     if schema.has(table):
         schema.replace(table, schema.read(table).where("error_type IS NULL"))
-    outcomes = answer_prompts(schema, table, schema.stage("store_prompts", requests), "store_id", model, retry)
-    outcomes = outcomes.withColumnRenamed("response", "insights")
+    outcomes = answer_prompts(schema, table, requests, "call_key", model, retry).join(requests, "call_key", "left_semi")
+    outcomes = outcomes.drop("call_key").withColumnRenamed("response", "insights")
 
     logged = insight_log(schema).where(F.col("report_date") == str(as_of))
     same_entry = ["store_id", "model_used", "analysis_data_json"]

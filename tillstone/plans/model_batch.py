@@ -1,13 +1,20 @@
-"""Sending a large batch of prompts to a model without paying twice for any of them."""
+"""Sending large batches of prompts, conversations or agent runs to a model without paying twice for any.
 
+The work is done in waves, each saved before the next begins, so a restart carries on from the last.
+"""
+
+from collections.abc import Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstone.operators.agents.conversations import converse
+from tillstone.operators.agents.runs import Agent, audit_log
 from tillstone.operators.insights.model_calls import DEFAULT_RETRY, Retry, call_model
+from tillstone.operators.ordering import position, scan_in_order
 from tillstone.sources.catalog import Schema
-from tillstone.sources.models import Model
+from tillstone.sources.models import DEFAULT_SYSTEM_PROMPT, ChatModel, Model
 
 # A stopped job repeats the calls of one wave.
 WAVE_TASKS_PER_CORE = 8
@@ -16,18 +23,53 @@ WAVE_TASKS_PER_CORE = 8
 def answer_prompts(
     schema: Schema, table: str, prompts: DataFrame, key: str, model: Model, retry: Retry = DEFAULT_RETRY
 ) -> DataFrame:
-    """Append the answer or error for each ``prompt`` whose unique ``key`` the table lacks, and return the table.
+    """Append the answer or error for each ``prompt`` whose unique ``key`` the table lacks, and return the table."""
+    for wave, tasks in _waves(schema, table, _unsaved(schema, table, prompts, key), key, model):
+        schema.append(table, call_model(wave.repartition(tasks, key), model, retry))
+    return schema.read(table)
+
+
+def hold_conversations(
+    schema: Schema,
+    table: str,
+    requests: DataFrame,
+    model: ChatModel,
+    system_prompt: str = DEFAULT_SYSTEM_PROMPT,
+    retry: Retry = DEFAULT_RETRY,
+) -> DataFrame:
+    """Append a turn for each request that the table lacks, after its session's saved ones, and return the table.
 
-    The work is done in waves, each saved before the next begins, so a restart carries on from the last.
+    A long conversation is held in stretches of as many turns as one task should ask, each saved in turn.
     """
-    pending = prompts.join(schema.read(table), key, "left_anti") if schema.has(table) else prompts
-    tasks = max(1, ceil(pending.count() / model.prompts_per_task))
-    waves = ceil(tasks / (WAVE_TASKS_PER_CORE * schema.spark.sparkContext.defaultParallelism))
+    unsaved = _unsaved(schema, table, requests.select("session_id", "request_id", "requested_at", "prompt"))
+    queued = scan_in_order(unsaved, ["requested_at", "request_id"], ["session_id"], like=requests, place=position())
+    stretches = F.ceil(F.col("place") / model.prompts_per_task)
+    queued = schema.stage(f"{table}.queued", queued.withColumn("stretch", stretches))
+    for stretch in range(1, (queued.agg(F.max("stretch")).first()[0] or 1) + 1):
+        for wave, tasks in _waves(schema, table, queued.where(F.col("stretch") == stretch), "session_id", model):
+            history = schema.read(table).join(wave, "session_id", "left_semi") if schema.has(table) else None
+            schema.append(table, converse(wave, history, model, system_prompt, tasks, retry))
+    return schema.read(table)
+
 
-    numbered = pending.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
+def run_agents(schema: Schema, table: str, requests: DataFrame, agent: Agent) -> DataFrame:
+    """Append a run for each ``request_id`` that the table lacks, save ``<table>_audit_log``, and return the table."""
+    for wave, tasks in _waves(schema, table, _unsaved(schema, table, requests), "request_id", agent.model):
+        schema.append(table, agent.run_all(wave.repartition(tasks, "request_id")))
+    schema.replace(f"{table}_audit_log", audit_log(schema.read(table)))
+    return schema.read(table)
+
+
+def _unsaved(schema: Schema, table: str, rows: DataFrame, key: str = "request_id") -> DataFrame:
+    return rows.join(schema.read(table), key, "left_anti") if schema.has(table) else rows
+
+
+def _waves(schema: Schema, table: str, rows: DataFrame, key: str, model: Model) -> Iterator[tuple[DataFrame, int]]:
+    """The rows in at least one wave, equal keys together, each with the number of tasks that it is work for."""
+    tasks = max(1, ceil(rows.count() / model.prompts_per_task))
+    waves = ceil(tasks / (WAVE_TASKS_PER_CORE * schema.spark.sparkContext.defaultParallelism))
+    numbered = rows.withColumn("wave", F.pmod(F.xxhash64(key), F.lit(waves)))
     if waves > 1:
         numbered = schema.stage(table, numbered.repartitionByRange("wave", key))
     for wave in range(waves):
-        batch = numbered.where(F.col("wave") == wave).drop("wave").repartition(ceil(tasks / waves), key)
-        schema.append(table, call_model(batch, model, retry))
-    return schema.read(table)
+        yield numbered.where(F.col("wave") == wave).drop("wave"), ceil(tasks / waves)

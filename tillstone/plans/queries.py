@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstone.business import DEFAULT_PERIOD, ReportPeriod
+from tillstone.operators.agents.runs import OUTCOMES, Agent, with_logged_replies
 from tillstone.operators.dashboard import bundle
 from tillstone.operators.dashboard.charts import labelled_marks
 from tillstone.operators.dashboard.headlines import executive_summary
@@ -21,13 +22,22 @@ from tillstone.plans.base_tables import BASE_TABLES
 from tillstone.plans.charts import write_chart_data
 from tillstone.plans.full_run import ReportingRun
 from tillstone.plans.member_refresh import refresh_members
-from tillstone.plans.model_batch import answer_prompts
+from tillstone.plans.model_batch import answer_prompts, hold_conversations, run_agents
 from tillstone.plans.report import write_executive_report, write_store_reports
 from tillstone.session import run_concurrently
 from tillstone.sources.catalog import Schema
-from tillstone.sources.models import StandInAnalyst, StandInReader, analyst_model
-from tillstone.sources.scratch import scratch_folder
+from tillstone.sources.models import (
+    DEFAULT_SYSTEM_PROMPT,
+    StandInAnalyst,
+    StandInListener,
+    StandInReader,
+    StandInReplayer,
+    Tool,
+    analyst_model,
+)
+from tillstone.sources.scratch import materialize, scratch_folder
 from tillstone.sources.tables import (
+    AGENT_MESSAGES,
     AGENT_REQUESTS,
     INSIGHT_LOG,
     MEMBER_UPLOAD,
@@ -107,8 +117,10 @@ def deep_dive_job(spark: SparkSession, folder: str, period: ReportPeriod = DEFAU
 def analysis_bundle(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Write the JSON document that the model is shown, and return the entries of its lists."""
     summaries = analysis.dashboard_summaries(SALES.read(spark, folder), MEMBERS.read(spark, folder), period)
-    document = bundle.analysis_bundle(run_concurrently(spark, summaries))
-    return bundle.bundle_entries(insights.write_bundle(document, scratch_folder(spark, "bundle")))
+    jobs = {name: lambda make=make: materialize(make()) for name, make in summaries.items()}
+    summaries = run_concurrently(spark, jobs)
+    insights.write_bundle(bundle.analysis_bundle(summaries), scratch_folder(spark, "bundle"))
+    return bundle.bundle_entries(summaries)
 
 
 def executive_insights_job(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -137,7 +149,8 @@ def live_store_insights(spark: SparkSession, folder: str, period: ReportPeriod =
     A session that names no model gets the offline stand-in's placeholders, marked so in ``model_used``.
     """
     schema = _schema_with_base_tables(spark, folder).starting_from(folder, INSIGHT_LOG)
-    return insights.add_store_insights(schema, STORES.read(spark, folder), analyst_model(spark), period.as_of)
+    model = analyst_model(spark, rehearsal=True)
+    return insights.add_store_insights(schema, STORES.read(spark, folder), model, period.as_of)
 
 
 def batch_model_calls(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,10 +160,27 @@ def batch_model_calls(spark: SparkSession, folder: str) -> DataFrame:
     return answer_prompts(schema, "model_answers", prompts, "request_id", StandInReader(), Retry(wait_seconds=0))
 
 
+def multi_turn_model_calls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse every logged conversation turn by turn, offline; each answer is a digest of the context it was given."""
+    schema, requests = Schema.scratch(spark, "model_calls"), AGENT_REQUESTS.read(spark, folder)
+    return hold_conversations(schema, "conversation_turns", requests, StandInListener()).drop("prompt")
+
+
+def batch_agent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse every logged request through the agent loop with inert tools, to see which calls would be refused."""
+    tools, max_turns = dict.fromkeys(["Read", "Bash", "Glob"], Tool(lambda arguments: "Nothing was run.")), 10
+    requests = AGENT_REQUESTS.read(spark, folder).select("request_id", "prompt", "model")
+    options = {"system_prompt": DEFAULT_SYSTEM_PROMPT, "allowed_tools": list(tools), "max_turns": max_turns}
+    rehearsed = with_logged_replies(requests, AGENT_MESSAGES.read(spark, folder), max_turns)
+    rehearsed = rehearsed.withColumns({name: F.lit(value) for name, value in options.items()})
+    runs = run_agents(Schema.scratch(spark, "model_calls"), "agent_runs", rehearsed, Agent(StandInReplayer(), tools))
+    return runs.select("request_id", "model_used", "system_prompt", "turns", *OUTCOMES, "stop_reason", "response")
+
+
 def chart_data_job(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
     """Write the data sets of the report's seven charts, and return their labelled marks."""
     schema = _schema_with_base_tables(spark, folder)
-    return labelled_marks(write_chart_data(schema, scratch_folder(spark, "reports"), period.as_of))
+    return labelled_marks(write_chart_data(schema, scratch_folder(spark, "reports"), period.as_of).data_sets)
 
 
 def executive_report_job(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:
@@ -158,7 +188,7 @@ def executive_report_job(spark: SparkSession, folder: str, period: ReportPeriod
     schema = Schema.scratch(spark, "reporting").starting_from(folder, INSIGHT_LOG, REPORT_FILES)
     summary = executive_summary(SALES.read(spark, folder), MEMBERS.read(spark, folder), period)
     schema.replace(analysis.EXECUTIVE_SUMMARY, summary)
-    return write_executive_report(schema, scratch_folder(spark, "reports"), period)
+    return write_executive_report(schema, scratch_folder(spark, "reports"), period).sections
 
 
 def store_report_pages(spark: SparkSession, folder: str, period: ReportPeriod = DEFAULT_PERIOD) -> DataFrame:

@@ -1,6 +1,7 @@
 """The fifth reporting stage, which writes executive reports as self-contained web pages."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,18 @@ REPORT_NAME = "executive_report.html"
 STORED_CHARTS_FOLDER = "/reports"
 
 
-def write_executive_report(schema: Schema, reports_folder: str, period: ReportPeriod) -> DataFrame:
-    """Replace the chain's report from the saved summary, the latest insight and the charts; return its sections.
+class WrittenReport(NamedTuple):
+    """The report's ``sections``, and the ``listing`` of its folder with sizes in bytes."""
+
+    sections: DataFrame
+    listing: dict[str, int]
+
+
+def write_executive_report(schema: Schema, reports_folder: str, period: ReportPeriod) -> WrittenReport:
+    """Replace the chain's report from the saved summary, the latest insight and the charts.
 
     The charts come from the schema's table of report files if it has one, and else from the reports
-    folder itself. The folder's files and their sizes are logged.
+    folder itself.
     """
     folder = Folder(schema.spark, reports_folder).create()
     if schema.has(REPORT_FILES.name):
@@ -39,14 +47,15 @@ def write_executive_report(schema: Schema, reports_folder: str, period: ReportPe
 
     report = materialize(chain_report(schema.read(EXECUTIVE_SUMMARY), insight_log(schema), files, charts_folder))
     folder.write_text(REPORT_NAME, report.select(report_page(F.lit("Executive report"), period)).first()[0])
-    log.info("%s holds, in bytes: %s", folder.uri, folder.sizes())
-    return report_sections(report)
+    listing = folder.sizes()
+    log.info("%s holds, in bytes: %s", folder.uri, listing)
+    return WrittenReport(report_sections(report), listing)
 
 
 def write_store_reports(
     schema: Schema, stores: DataFrame, files: DataFrame, reports_folder: str, period: ReportPeriod
 ) -> DataFrame:
-    """Write the same report for each store to ``store_reports/<store_id>.html``, and return the table of pages."""
+    """Publish the same report for each store as ``<store_id>.html`` in an edition of ``store_reports``."""
     summaries = store_summaries(stores, schema.read(SALES.name), schema.read(MEMBERS.name), period)
     reports = store_reports(summaries, insight_log(schema), files)
     pages = reports.select("store_id", "insight_id", report_page(F.col("store_name"), period).alias("html"))

@@ -1,13 +1,15 @@
 """Language models: what the jobs expect of one, a client for hosted ones, and stand-ins that work offline."""
 
+import hashlib
 import json
 import logging
 import os
 import urllib.error
 import urllib.request
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,17 +18,53 @@ from tillstone.business import CHART_SECTION, REPORT_CHARTS
 log = logging.getLogger(__name__)
 
 MODEL_SETTINGS = "spark.tillstone.model."
+STAND_IN = "stand-in"
+DEFAULT_SYSTEM_PROMPT = "You are a helpful assistant. Be concise."
 
 # HTTP statuses after which the same request may well succeed.
 PASSING_STATUSES = frozenset({408, 429, *range(500, 600)})
 
 
+class Tool(NamedTuple):
+    """A function from arguments in JSON to a result, with what a model is told about it."""
+
+    run: Callable[[str | None], object]
+    description: str = ""
+    parameters: Mapping[str, object] = {"type": "object"}
+
+
+class ToolCall(NamedTuple):
+    call_id: str | None
+    name: str | None
+    arguments: str | None
+
+
+class Message(NamedTuple):
+    """What the 'system', the 'user', the 'assistant' or, in answer to a call, a 'tool' has said."""
+
+    role: str
+    text: str | None
+    tool_calls: Sequence[ToolCall] = ()
+    call_id: str | None = None
+
+
+@dataclass(frozen=True)
+class Chat:
+    """A conversation so far, with the options of one call: another ``model`` name, ``tools``, and its whole ``row``."""
+
+    messages: Sequence[Message]
+    model: str | None = None
+    tools: Mapping[str, Tool] = field(default_factory=dict)
+    row: Mapping[str, object] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Reply:
-    """A model's text, in the pieces in which it came, and its price if that is known."""
+    """A model's text, in the pieces in which it came, its price if that is known, and the tools it wants run."""
 
     pieces: Iterable[str]
     cost_usd: float | None = None
+    tool_calls: Sequence[ToolCall] = ()
 
 
 class Model(ABC):
@@ -43,6 +81,26 @@ class Model(ABC):
         """Answer a prompt. ``attempt`` counts from 1; only a ``ConnectionError`` leads to another."""
 
 
+class ChatModel(Model):
+    """Subclass this for a model that takes whole conversations. A lone prompt follows its ``system_prompt``."""
+
+    system_prompt: str | None = None
+
+    def __call__(self, prompt: str | Chat | None, attempt: int) -> Reply:
+        if isinstance(prompt, Chat):
+            return self.chat(prompt, attempt)
+        opening = [Message("system", self.system_prompt)] if self.system_prompt else []
+        return self.chat(Chat([*opening, Message("user", _filled(prompt))]), attempt)
+
+    @abstractmethod
+    def chat(self, chat: Chat, attempt: int) -> Reply:
+        """Give the assistant's next message."""
+
+
+class NoModelChosen(RuntimeError):
+    """The session names neither a hosted model nor the stand-in."""
+
+
 class EmptyPrompt(ValueError):
     """The prompt is null or blank."""
 
@@ -58,7 +116,7 @@ def _filled(prompt: str | None) -> str:
 
 
 @dataclass(frozen=True)
-class HostedModel(Model):
+class HostedModel(ChatModel):
     """A model behind an HTTP endpoint that speaks the common chat-completions format.
 
     The token is read at each call from the environment variable ``token_variable`` of the process
@@ -71,9 +129,13 @@ class HostedModel(Model):
     usd_per_token: float | None = None
     calls_at_once: int = 8
     timeout_seconds: float = 300.0
+    system_prompt: str | None = None
 
-    def __call__(self, prompt: str | None, attempt: int) -> Reply:
-        body = {"model": self.name, "messages": [{"role": "user", "content": _filled(prompt)}]}
+    def chat(self, chat: Chat, attempt: int) -> Reply:
+        body = {"model": chat.model or self.name, "messages": [_on_the_wire(message) for message in chat.messages]}
+        for name, tool in chat.tools.items():
+            function = {"name": name, "description": tool.description, "parameters": tool.parameters}
+            body.setdefault("tools", []).append({"type": "function", "function": function})
         request = urllib.request.Request(self.endpoint, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.token_variable:
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.token_variable]}")
@@ -87,18 +149,29 @@ class HostedModel(Model):
         except OSError as error:
             raise ConnectionError(type(error).__name__) from error
 
-        content = answer["choices"][0]["message"]["content"]
+        message = answer["choices"][0]["message"]
+        content, calls = message.get("content") or "", message.get("tool_calls") or ()
         tokens = answer.get("usage", {}).get("total_tokens")
         return Reply(
             pieces=[content] if isinstance(content, str) else [part.get("text", "") for part in content],
             cost_usd=None if None in (tokens, self.usd_per_token) else tokens * self.usd_per_token,
+            tool_calls=[ToolCall(call["id"], *map(call["function"].get, ("name", "arguments"))) for call in calls],
         )
 
 
+def _on_the_wire(message: Message) -> dict[str, object]:
+    calls = [
+        {"id": call.call_id, "type": "function", "function": {"name": call.name, "arguments": call.arguments}}
+        for call in message.tool_calls
+    ]
+    optional = {"tool_calls": calls, "tool_call_id": message.call_id}
+    return {"role": message.role, "content": message.text} | {name: value for name, value in optional.items() if value}
+
+
 class StandInAnalyst(Model):
     """Writes a placeholder in the shape of a real commentary, so that reports can be made without a model."""
 
-    name = "stand-in"
+    name = STAND_IN
     prompts_per_task = 50_000
 
     def __call__(self, prompt: str | None, attempt: int) -> Reply:
@@ -110,7 +183,7 @@ class StandInAnalyst(Model):
 class StandInReader(Model):
     """Rehearses a batch offline: it prices each prompt, refuses overlong ones, and drops some first attempts."""
 
-    name = "stand-in"
+    name = STAND_IN
     prompts_per_task = 50_000
 
     MAX_CHARACTERS = 4_000
@@ -126,13 +199,47 @@ class StandInReader(Model):
         return Reply([f"read {length} characters"], length * self.USD_PER_CHARACTER)
 
 
-def analyst_model(spark: SparkSession) -> Model:
-    """The hosted model that the session's ``spark.tillstone.model.*`` settings name, or else the stand-in."""
+class StandInListener(ChatModel):
+    """Rehearses conversations offline. It answers with a digest of all it was sent, which proves the context."""
+
+    name = STAND_IN
+    prompts_per_task = 50_000
+
+    def chat(self, chat: Chat, attempt: int) -> Reply:
+        if len(_filled(chat.messages[-1].text)) > StandInReader.MAX_CHARACTERS:
+            raise PromptTooLong
+        return Reply([hashlib.sha256("\n".join(message.text for message in chat.messages).encode()).hexdigest()])
+
+
+class StandInReplayer(ChatModel):
+    """Rehearses agent runs offline: turn by turn it gives the ``logged_replies`` of the request, then empty ones."""
+
+    name = STAND_IN
+    prompts_per_task = 50_000
+
+    def chat(self, chat: Chat, attempt: int) -> Reply:
+        turn, replies = sum(message.role == "assistant" for message in chat.messages), chat.row["logged_replies"] or ()
+        blocks = [block for reply in replies[turn : turn + 1] for block in reply or () if block]
+        uses = (block for block in blocks if block["block_type"] == "ToolUseBlock")
+        return Reply(
+            [block["text"] or "" for block in blocks if block["block_type"] == "TextBlock"],
+            tool_calls=[ToolCall(use["tool_use_id"], use["tool_name"], use["tool_input"]) for use in uses],
+        )
+
+
+def analyst_model(spark: SparkSession, rehearsal: bool = False) -> Model:
+    """The hosted model that the session's ``spark.tillstone.model.*`` settings name.
+
+    Placeholders must not slip into a log that is kept. So without an endpoint the stand-in is used only
+    if it is asked for by name, or for a ``rehearsal``.
+    """
 
     def setting(name: str) -> str | None:
         return spark.conf.get(MODEL_SETTINGS + name, None)
 
     if not setting("endpoint"):
+        if not rehearsal and setting("name") != STAND_IN:
+            raise NoModelChosen(f"set {MODEL_SETTINGS}endpoint, or {MODEL_SETTINGS}name={STAND_IN} for placeholders")
         log.warning("%sendpoint is not set, so the offline stand-in writes the commentary", MODEL_SETTINGS)
         return StandInAnalyst()
     return HostedModel(
@@ -141,4 +248,5 @@ def analyst_model(spark: SparkSession) -> Model:
         token_variable=setting("tokenVariable"),
         usd_per_token=float(price) if (price := setting("usdPerToken")) else None,
         calls_at_once=int(setting("callsAtOnce") or HostedModel.calls_at_once),
+        system_prompt=setting("systemPrompt"),
     )
