@@ -22,7 +22,8 @@ def prose(seed: int, words: int, line_words: int = 25) -> str:
     random = Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprstv" for vowel in "aeiou"]
     made = ["".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words)]
-    return "\n".join(" ".join(made[first : first + line_words]).capitalize() + "." for first in range(0, words, line_words))
+    lines = (" ".join(made[first : first + line_words]) for first in range(0, words, line_words))
+    return "\n".join(f"{line.capitalize()}." for line in lines)
 
 
 def odd_documents() -> list[tuple]:

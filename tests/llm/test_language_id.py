@@ -32,7 +32,8 @@ def test_gradient_matches_finite_differences():
     windows, classes = random.integers(0, 256, (WINDOW_BYTES, 5)), np.array([0, 1, 2, 0, 1])
     nudge = 1e-7 * random.normal(size=len(weights))
     ahead, behind = (
-        -np.log(ByteNetwork(weights + sign * nudge).probabilities(windows)[range(5), classes]).mean() for sign in (1, -1)
+        -np.log(ByteNetwork(moved).probabilities(windows)[range(5), classes]).mean()
+        for moved in (weights + nudge, weights - nudge)
     )
     assert ByteNetwork(weights).gradient(windows, classes) @ nudge == pytest.approx((ahead - behind) / 2, rel=1e-4)
 

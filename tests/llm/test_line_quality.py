@@ -35,7 +35,8 @@ def model(spark):
     """Learnt from labelled lines, some of them blank, unlabelled or beyond the labels."""
     marks = [False, False, True, True, None, True, False]
     examples = [(f"{menu(n)}\n{menu(-n)}\n\n{prose(n, 75)}\n{menu(n + 99)}\nUnlabelled", marks) for n in range(1, 40)]
-    rows = spark.createDataFrame([*examples, (None, marks), ("", []), ("a", None)], "text string, is_content array<boolean>")
+    examples += [(None, marks), ("", []), ("a", None)]
+    rows = spark.createDataFrame(examples, "text string, is_content array<boolean>")
     return fit_quality_model(with_clashes(rows))
 
 
@@ -58,7 +59,8 @@ def test_counts_are_exact_on_any_text(spark, model):
     random = Random(4)
     pieces = ["a ", "b ", "é ", "#<", "\n", "\n", "\r\n", " ", "\t", "📦 ", "one two three "]
     docs = [(number, "".join(random.choices(pieces, k=random.randrange(150)))) for number in range(300)]
-    docs += [(1, prose(1, 49)), (2, prose(1, 50)), (3, f"{prose(1, 25)} {prose(1, 25)} {prose(2, 50)}"), *odd_documents()]
+    half_repeated = f"{prose(1, 25)} {prose(1, 25)} {prose(2, 50)}"
+    docs += [(1, prose(1, 49)), (2, prose(1, 50)), (3, half_repeated), *odd_documents()]
     rows = corpus(spark, docs).select("text", model.assess("text")).collect()
     assert_same_rows([(text, *found[:6]) for text, found in rows], [(text, *counts_by_hand(text)) for _, text in docs])
     assert not any(found.kept and found.base_failed for _, found in rows)
@@ -77,7 +79,8 @@ def test_document_labels_suffice_for_held_out_documents(spark, sample_folder):
     model = fit_quality_model(spliced_examples(with_clashes(docs), with_clashes(labels.where("doc_id % 2 = 0"))))
     held_out = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").select("quality", model.assess("text")).collect()
     for quality, least in ((0, 0.9), (1, 0.99)):
-        assert np.mean([found.kept == label for label, found in held_out if label == quality and not found.base_failed]) >= least
+        verdicts = [found.kept for label, found in held_out if label == quality and not found.base_failed]
+        assert verdicts.count(bool(quality)) >= least * len(verdicts) > 0
 
 
 def test_without_labels_every_line_is_content(spark):

@@ -63,7 +63,8 @@ def test_learnt_weights_alone_find_the_article(spark):
 
     labelled = self_labelled(corpus(spark, [(seed, None, page(seed, "article")) for seed in range(10, 40)], PAGES))
     model, held_out = fit_extraction_model(labelled, max_examples=20), page(99, "section")
-    assert corpus(spark, [(1, None, held_out)], PAGES).select(model.extract("html")).first()[0] == f"Title\n\n{BOTH}\n\nEnd."
+    (text,) = corpus(spark, [(1, None, held_out)], PAGES).select(model.extract("html")).first()
+    assert text == f"Title\n\n{BOTH}\n\nEnd."
     assert all((model.score(token) < 0) == (token.text is None) for token in tokenize(held_out))
 
 

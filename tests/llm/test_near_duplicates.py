@@ -43,7 +43,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     chain = [prose(4, 120)]
     for _ in range(25):
         chain.append(edited(chain[-1], 2, random))
-    on_the_limit = [" ".join(prose(seed, 104).split()[:length]) for seed, length in ((5, 104), (5, 84), (6, 104), (6, 83))]
+    beginnings = ((5, 104), (5, 84), (6, 104), (6, 83))
+    on_the_limit = [" ".join(prose(seed, 104).split()[:length]) for seed, length in beginnings]
     texts = [
         *[prose(1, 100)] * 40,
         *(edited(prose(1, 100), random.randrange(4), random) for _ in range(60)),

@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import arrow_table, assert_matches_sql
 from tillstone.llm import queries
+from tillstone.llm.__main__ import main
 from tillstone.llm.tables import CORPUS_TABLES
 from tillstone.registry import equivalent_sql
 
@@ -22,4 +23,5 @@ def test_query_matches_its_sql(spark, sample_folder, query):
 def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
     for table in CORPUS_TABLES:
         pq.write_table(arrow_table(table, []), table.path(str(tmp_path)))
-    assert query(spark, str(tmp_path)).collect() == []
+    main([query.__name__, "--tables", str(tmp_path), "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).isEmpty()

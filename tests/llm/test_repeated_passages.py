@@ -34,7 +34,8 @@ def test_branching_repeats_are_exact_even_if_fingerprints_collide(spark, window,
     random = Random(window)
     docs = [(number, " ".join(random.choices("ab", k=random.randrange(60)))) for number in random.sample(range(99), 50)]
     docs += [(100, "a " * 700), (101, "b a c " * 300)]
-    assert_same_rows(cut_by_spark(spark, docs, window=window, fingerprint_bits=fingerprint_bits), by_remembering(docs, window))
+    found = cut_by_spark(spark, docs, window=window, fingerprint_bits=fingerprint_bits)
+    assert_same_rows(found, by_remembering(docs, window))
 
 
 @pytest.mark.usefixtures("tiny_groups_are_hot")
@@ -64,7 +65,9 @@ def test_paths_end_where_the_graph_branches(spark):
     """Three passages walk the edges 1 2 3 4 5, then 1 2 3 4 6, then 7 3 4."""
     walks = {0: [1, 2, 3, 4, 5], PASSAGE_WINDOWS: [1, 2, 3, 4, 6], 2 * PASSAGE_WINDOWS: [7, 3, 4]}
     steps = [
-        (kmer, [-first, *walk][offset], first + offset) for first, walk in walks.items() for offset, kmer in enumerate(walk)
+        (kmer, [-first, *walk][offset], first + offset)
+        for first, walk in walks.items()
+        for offset, kmer in enumerate(walk)
     ]
     paths = nonbranching_paths(repeated_edges(spark.createDataFrame(steps, "kmer long, before long, at long")))
     assert_same_rows(paths.select("kmer", "uses", "origin", "length"), [(1, 2, 0, 2), (3, 3, 2, 2)])

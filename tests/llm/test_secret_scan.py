@@ -24,7 +24,10 @@ def spans_by_the_rules(text: str | None) -> list[tuple]:
         ("hex", "([0-9a-f]+)", 24),
     )
     spans = [
-        (kind, *found.span(1)) for kind, rule, least in rules for found in re.finditer(rule, text or "") if len(found[1]) >= least
+        (kind, *found.span(1))
+        for kind, rule, least in rules
+        for found in re.finditer(rule, text or "")
+        if len(found[1]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
 

@@ -40,7 +40,8 @@ def test_a_composition_equals_running_its_parts_in_turn():
     symbols, lengths = random.integers(0, 4, 200), np.array([50, 0, 1, 149])
     passed, first_weights = first.run(symbols, lengths)
     written, second_weights = second.run(passed, lengths)
-    assert first.then(second).run(symbols, lengths) == (pytest.approx(written), pytest.approx(first_weights * second_weights))
+    in_turn = pytest.approx(written), pytest.approx(first_weights * second_weights)
+    assert first.then(second).run(symbols, lengths) == in_turn
 
 
 def test_the_grammar_judges_clauses_without_any_labels(spark):

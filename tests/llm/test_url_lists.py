@@ -10,6 +10,7 @@ from tests.llm.support import with_clashes
 from tests.support import assert_same_rows
 from tillstone.llm.url_lists import ACTIONS, judge_captures
 
+CAPTURE = "page_id long, url string, fetched_at timestamp_ntz, pattern string"
 ENTRY = "pattern string, action string, listed_at timestamp_ntz, expires_at timestamp_ntz, category string"
 
 
@@ -21,7 +22,7 @@ def judged(spark, captures, entries):
     fetched = [(page_id, url, day(at), "clash") for page_id, url, at in captures]
     listed = [(pattern, action, day(start), day(end), "spam") for pattern, action, start, end in entries]
     return judge_captures(
-        with_clashes(spark.createDataFrame(fetched, "page_id long, url string, fetched_at timestamp_ntz, pattern string")),
+        with_clashes(spark.createDataFrame(fetched, CAPTURE)),
         with_clashes(spark.createDataFrame(listed, ENTRY)),
     )
 
@@ -79,7 +80,7 @@ def test_a_hot_site_with_a_long_history_is_judged_like_a_replay(spark):
         for start in random.sample(range(600), 250)
     ]
     reach = {"//hot.example/a/b": patterns[:3], "//m.hot.example/a": patterns, "//cold.example/a": patterns[:1]}
-    captures = [(number, random.choice(list(reach)), random.choice([77, random.randrange(620)])) for number in range(900)]
+    captures = [(n, random.choice(list(reach)), random.choice([77, random.randrange(620)])) for n in range(900)]
 
     def replayed(url: str, at: int) -> tuple:
         latest = {entry[0]: entry for entry in sorted(entries, key=lambda entry: entry[2]) if entry[2] <= at}

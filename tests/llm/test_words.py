@@ -21,7 +21,7 @@ def test_words_and_shingles_match_splitting(texts, width):
     assert words.counts.tolist() == list(map(len, expected))
 
     firsts, ids = words.shingles(width)
-    found = [(owner, *(terms[number] for number in row if number >= 0)) for owner, row in zip(words.owners[firsts], ids.T)]
+    found = [(owner, *(terms[n] for n in row if n >= 0)) for owner, row in zip(words.owners[firsts], ids.T)]
     shingles = {
         (owner, *text[first : first + width])
         for owner, text in enumerate(expected)

@@ -2,4 +2,8 @@
 
 Nothing else in the library depends on this package. Its operators take DataFrames and read only the
 columns that their docstrings name, so other columns are harmless whatever they are called.
+
+Fitted models give column expressions. These judge each row alone, so repeated rows get equal results,
+nulls in other columns pass through, and an empty table gives an empty result. No text is too long to
+be read whole, as long as an executor can hold it.
 """

@@ -24,8 +24,8 @@ VOCABULARY = {
     INTENT: "will i'll we'll shall gonna going want wanna werde werden vais allons voy vamos",
     TARGET: "you you're your yourself yourselves u he he's him she she's her they they're them du dich ihr euch tu toi "
     "te vous tú usted ustedes",
-    NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't nicht kein keine nie "
-    "niemals pas jamais nunca",
+    NEGATION: "not no never nobody isn't aren't wasn't weren't don't doesn't didn't won't wouldn't nicht kein keine "
+    "nie niemals pas jamais nunca",
     REPORT: "said says wrote writes called claimed claims told shouted quoted alleged sagte schrieb nannte dit écrit "
     "dijo escribió",
     QUOTE: '"',

@@ -57,7 +57,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
     Rows are told apart by id and text, so a clean text stays even if it shares its id, or the lack of one.
     """
-    # The id's place in the index takes a hash of both. A collision could only drop a clean row, at odds of 2^-64.
+    # The index gets a 64-bit hash of both as the id. A collision could drop a clean row but never keep a leaked one.
     identity = F.xxhash64(docs["doc_id"], docs["text"])
     overlap = benchmark_overlap(docs.select(identity.alias("doc_id"), "text"), benchmark, **options)
     leaked = broadcast_if_few(overlap.where("contaminated").select("doc_id").distinct())

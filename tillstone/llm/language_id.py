@@ -105,7 +105,8 @@ class LanguageModel:
         """A struct of ``lang_pred``, the likeliest language of the whole text, and its probability as ``score``.
 
         A tie goes to the first language in the alphabet. A text that is null or has no letter is ``und``
-        with score 0, and so is every text if the model has learnt no language.
+        with score 0, and so is every text if the model has learnt no language. Each row is judged alone,
+        so repeated rows agree and an empty table stays empty.
         """
         return text_function(self._identify, "lang_pred string, score double")(text)
 

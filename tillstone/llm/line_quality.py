@@ -55,7 +55,8 @@ class QualityModel:
         the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in a run of three
         that occurs more than once. ``base_failed`` means too few words or too many repeated ones. Other
         texts are ``kept`` if content lines hold at least ``min_content_share`` of their word characters.
-        ``boilerplate_lines`` numbers the other lines from 0. A null or empty text has zeros and fails.
+        ``boilerplate_lines`` numbers the other lines from 0. A null or empty text has zeros and fails, and
+        a tied line is content. Each row is judged alone, so repeated rows agree and an empty table stays empty.
         """
         return text_function(self._assess, _ASSESSMENT)(text)
 

@@ -45,7 +45,8 @@ class ExtractionModel:
         """The text of the page's best region, without any furniture that the region encloses.
 
         White space inside a block becomes one space, and blocks are joined by an empty line. Of equally
-        good regions the first is taken. A page that is null or has no words gives an empty text.
+        good regions the first is taken. A page that is null or has no words gives an empty text. Each row
+        is read alone and to its end, so repeated rows agree and an empty table stays empty.
         """
         return text_function(lambda pages: {"text": list(map(self._main_text, pages))}, "text string")(html).text
 
@@ -79,13 +80,10 @@ def fit_extraction_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES)
 
 def self_labelled(pages: DataFrame) -> DataFrame:
     """Label the pages whose authors marked the content as the only ``article`` element of their ``html``."""
-    opening, closing = F.lit(r"(?i)<article\b"), F.lit(r"(?i)</article\b")
-    marked = pages.where(F.regexp_count("html", opening) == 1).select(
-        "html",
-        F.regexp_instr("html", opening).alias("content_start"),
-        (F.regexp_instr("html", closing) - 1).alias("content_end"),
-    )
-    return marked.where("content_end > content_start")
+    opening, closing = r"(?i)<article\b", r"(?i)</article\b"
+    marked = pages.where((F.regexp_count("html", F.lit(opening)) == 1) & F.col("html").rlike(closing))
+    opens_at, closes_at = (F.length(F.split("html", tag, 2)[0]) for tag in (opening, closing))
+    return marked.select("html", (opens_at + 1).alias("content_start"), closes_at.alias("content_end"))
 
 
 def _tally(pages: pa.RecordBatch) -> Columns:

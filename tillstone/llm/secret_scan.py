@@ -61,7 +61,8 @@ class SecretScanner:
         ``assign`` is a value of six or more characters given to a password, secret, token or API key;
         ``access`` an access key id; ``hex`` 24 or more lower-case hexadecimal digits; and ``random`` a
         string that only the chains flag. Spans are ordered by start and then by kind as listed here, and
-        those of different kinds may overlap. A null or empty text has none.
+        those of different kinds may overlap. A null or empty text has none. Each row is scanned alone and
+        to its end, so repeated rows agree and an empty table stays empty.
         """
 
         def scan(texts: pa.Array) -> Columns:

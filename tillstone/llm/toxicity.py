@@ -46,7 +46,11 @@ class ToxicityModel:
     length_discount: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A null or empty one scores like any text without attacks."""
+        """The probability that the whole text is toxic.
+
+        A null or empty one scores like any text without attacks. Each row is judged alone, so repeated rows
+        agree and an empty table stays empty.
+        """
         return text_function(self._score, "score double")(text).score
 
     def _score(self, texts: pa.Array) -> Columns:
@@ -81,7 +85,7 @@ def fit_toxicity_model(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores below the threshold. Each row is judged alone."""
+    """The rows, with all their columns, whose ``text`` scores below the threshold. One right on it goes."""
     return docs.where(model.score("text") < threshold)
 
 
