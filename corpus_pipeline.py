@@ -5,6 +5,8 @@ only the columns of the documents table, and all but the last return exactly tho
 through all of them. The operators that they call state what becomes of nulls, ties and repeated rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillstone.llm.secret_scan import fit_secret_scanner, labelled_strings
 from tillstone.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tillstone.llm.tokenizer import Tokenizer
 from tillstone.llm.toxicity import drop_toxic, fit_toxicity_model
+from tillstone.session import build_session
 from tillstone.sources.scratch import scratch_folder, stored, working_tables
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in cleaning:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), output or scratch_folder(spark, "sequences"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder to write the packed sequences to, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
