@@ -45,7 +45,8 @@ def test_every_turn_is_answered_in_its_whole_context(spark, folder):
 
 def test_a_restart_goes_on_from_the_saved_history(spark, schema, monkeypatch):
     prompts = ["one", None, "three"]
-    requests = frame(spark, AGENT_REQUESTS, [(9 - n, 1, datetime(2026, 1, 1 + n), None, text) for n, text in enumerate(prompts)])
+    rows = [(9 - n, 1, datetime(2026, 1, 1 + n), None, text) for n, text in enumerate(prompts)]
+    requests = frame(spark, AGENT_REQUESTS, rows)
     append = Schema.append
 
     def reciting(mark: str) -> ChatModel:
@@ -80,13 +81,15 @@ def test_logged_requests_are_rehearsed_turn_by_turn(spark, folder):
         script, counts, text = sorted(replies[request["request_id"]].items()), [0, 0, 0], ""
         for turn, (_, blocks) in enumerate([*script, (None, [])][:10], 1):
             text += "".join(block["text"] or "" for block in blocks if block["block_type"] == "TextBlock")
-            calls = [(block["tool_name"], block["tool_input"]) for block in blocks if block["block_type"] == "ToolUseBlock"]
-            for tool, given in calls:
-                counts[1 if tool not in ("Read", "Bash", "Glob") else 2 if tool == "Bash" and dangerous_pattern(given) else 0] += 1
+            calls = [block for block in blocks if block["block_type"] == "ToolUseBlock"]
+            for call in calls:
+                dangerous = call["tool_name"] == "Bash" and dangerous_pattern(call["tool_input"])
+                counts[1 if call["tool_name"] not in ("Read", "Bash", "Glob") else 2 if dangerous else 0] += 1
             if not calls:
                 break
         model = "stand-in" if request["model"] is None else request["model"]
-        return request["request_id"], model, DEFAULT_SYSTEM_PROMPT, turn, *counts, "max_turns" if calls else "finished", text
+        stop_reason = "max_turns" if calls else "finished"
+        return request["request_id"], model, DEFAULT_SYSTEM_PROMPT, turn, *counts, stop_reason, text
 
     assert_same_rows(queries.batch_agent_runs(spark, folder), map(rehearsed, read_rows(AGENT_REQUESTS, folder)))
 
@@ -113,7 +116,8 @@ def test_refused_calls_reach_the_model_but_never_their_tool(spark, schema, tmp_p
     agent = Agent(scripted(reply), {"Bash": Tool(shell), "Write": Tool(shell), "Broken": Tool(len)})
     requests = spark.createDataFrame(
         [(1, "?", "wren", "!", ["Bash", "Broken"], 5), (2, "?", None, None, None, 1), (3, None, None, None, [], 5)],
-        "request_id long, prompt string, model string, system_prompt string, allowed_tools array<string>, max_turns int",
+        "request_id long, prompt string, model string, system_prompt string, "
+        "allowed_tools array<string>, max_turns int",
     )
     run_agents(schema, "runs", requests.where("request_id = 1"), agent)
     runs = run_agents(schema, "runs", requests, agent)
@@ -127,7 +131,7 @@ def test_refused_calls_reach_the_model_but_never_their_tool(spark, schema, tmp_p
     )
     assert [file.name for file in tmp_path.iterdir()] == ["ls"]
     previews = ["Dangerous: sudo", "x" * 100 + "...", "Tool not allowed: Write", "Error: TypeError"]
-    audit = schema.read("runs_audit_log").where("request_id = 1").select("position", "tool", "tool_input", "result_preview")
+    audit = schema.read("runs_audit_log").where("request_id = 1").drop("request_id", "turn", "outcome")
     assert_same_rows(audit, [(number + 1, *call, previews[number]) for number, call in enumerate(calls)])
 
 

@@ -138,7 +138,7 @@ def test_factor_fit_has_the_true_margins(spark, folder):
     assert_product_with_true_margins(fit.toPandas())
 
 
-@pytest.mark.parametrize("categories", [["Bakery", "Beverages"], [f"kind {number**3}" for number in range(600)]], ids=len)
+@pytest.mark.parametrize("categories", [["Bakery", "Beverages"], [f"kind {n**3}" for n in range(600)]], ids=len)
 def test_factor_fit_settles_when_stores_barely_overlap(spark, categories):
     """Each store shares one month with the next, sizes differ a millionfold, and one store is on its own."""
     staircase = [

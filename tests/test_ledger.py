@@ -63,7 +63,8 @@ def test_rows_are_admitted_once_across_merges_and_repeated_loads(spark, schema,
     for load in range(5):
         if load % 2:
             numbers.admit(schema, spark.range(100), load)
-        assert_same_rows(numbers.admit(schema, spark.range(10 * load + 10), load).fresh, spark.range(10 * load, 10 * load + 10))
+        admitted = numbers.admit(schema, spark.range(10 * load + 10), load)
+        assert_same_rows(admitted.fresh, spark.range(10 * load, 10 * load + 10))
     everything = numbers.read(schema, spark.range(0).schema, 5)
     assert_same_rows(everything, spark.range(50))
     assert len({file.rpartition("/")[0] for file in everything.inputFiles()}) == 2

@@ -18,8 +18,12 @@ OUTLINES = {
         ("paragraph", 1, 0, 1, "c"),
         ("paragraph", 1, 0, 2, "d"),
     ],
-    "In\r2025. we grew\r    fast\r***": [("paragraph", 0, 0, None, "In 2025. we grew fast"), ("rule", 0, 0, None, None)],
-    "> - a\n>\t- > b\n>\n> c": [("paragraph", 1, 1, 1, "a"), ("paragraph", 2, 2, 1, "b"), ("paragraph", 0, 1, None, "c")],
+    "In\r2025. we\r    grew\r***": [("paragraph", 0, 0, None, "In 2025. we grew"), ("rule", 0, 0, None, None)],
+    "> - a\n>\t- > b\n>\n> c": [
+        ("paragraph", 1, 1, 1, "a"),
+        ("paragraph", 2, 2, 1, "b"),
+        ("paragraph", 0, 1, None, "c"),
+    ],
     "- " * 40 + "deep": [("paragraph", 40, 0, 1, "deep")],
     "\ta\n\n\t\tb\n\n  ~~~\n   c\t*d*\n\n": [("code", 0, 0, None, "a\n\n\tb"), ("code", 0, 0, None, " c\t*d*\n")],
     "> ```\n> a\nb": [("code", 0, 1, None, "a"), ("paragraph", 0, 0, None, "b")],

@@ -105,7 +105,7 @@ def test_a_stopped_merge_leaves_the_table_and_can_be_rerun(spark, schema, stop_a
 def test_merging_again_does_not_undo_a_refresh(spark, schema):
     schema.replace(MEMBERS.name, frame(spark, MEMBERS, [("M-1",)]))
     update = uploaded(spark, ["M-1,,,,,,,,100,4" + "," * 14])
-    purchase = frame(spark, RECEIPT_LINES, [(1, 1, 7, "M-1", datetime(2026, 3, 2), datetime(2026, 3, 2), None, 1, 25.0)])
+    purchase = frame(spark, RECEIPT_LINES, [(1, 1, 7, "M-1", *[datetime(2026, 3, 2)] * 2, None, 1, 25.0)])
     for _ in range(2):
         merge_uploads(schema, update, MEMBER_LAYOUT)
         refresh_members(schema, purchase)

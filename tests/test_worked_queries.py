@@ -32,20 +32,23 @@ def line(receipt: int, store: int, card: str | None, amount: float | None, sold_
     return receipt, 1, store, card, sold_at, sold_at, None, 1, amount
 
 
-def event(number: int, name: str, call: str | None, tool: str | None, ms: float = 0, request: int = 1, **fields) -> dict:
+def event(number: int, name: str, call: str | None, tool: str | None, ms=0.0, request=1, **fields) -> dict:
     known = (number, request, NOON + timedelta(milliseconds=ms), name, call, tool)
     return dict(zip(HOOK_EVENTS.columns, known)) | fields
 
 
 def test_seasons_weigh_every_month_of_every_year_alike(run):
-    sales = [*[sale(1, "2024-01", 5.0)] * 2, sale(2, "2025-01", 30.0), sale(1, "2025-02", 80.0), sale(1, "2025-03", None)]
+    sales = [sale(1, "2024-01", 5.0)] * 2
+    sales += [sale(2, "2025-01", 30.0), sale(1, "2025-02", 80.0), sale(1, "2025-03", None)]
     assert_same_rows(run("seasonality_index", {SALES: sales}), [(1, 20.0, 50.0), (2, 80.0, 200.0), (3, None, None)])
 
 
 def test_scorecards_share_ranks_and_count_risk_beyond_ninety_days(run):
-    stores = [(n, "", None, None, region, None, feet) for n, region, feet in [(1, "N", 5), (2, "N", 0), (3, "N", 9), (4, None, 9)]]
+    sites = [(1, "N", 5), (2, "N", 0), (3, "N", 9), (4, None, 9)]
+    stores = [(store, "", None, None, region, None, feet) for store, region, feet in sites]
     sales = [sale(1, "2025-01", 0.1), sale(1, "2025-02", 0.2), sale(2, "2025-01", 0.3), sale(9, "2025-01", 99.0)]
-    members = [member(str(days), days, spend, home_club_id=1) for days, spend in [(90, 1.0), (91, 2.0), (92, None), (None, 4.0)]]
+    spends = {90: 1.0, 91: 2.0, 92: None, None: 4.0}
+    members = [member(str(days), days, spend, home_club_id=1) for days, spend in spends.items()]
     assert_same_rows(
         run("store_scorecard", {STORES: stores, SALES: sales, MEMBERS: members}),
         [
@@ -68,14 +71,16 @@ def test_same_store_growth_compares_only_months_with_sales_in_both_years(run):
 
 def test_concentration_counts_customers_until_exactly_eighty_percent(run):
     spends = [("a", 50.0), ("a", -10.0), ("b", 40.0), ("c", 10.0), ("d", 5.0), ("e", 5.0), ("f", 0.0), (None, 9.0)]
-    lines = [*(line(n, 1, *spend) for n, spend in enumerate(spends)), *[line(20, 2, "a", 3.0)] * 2, line(21, 3, "a", None)]
+    lines = [line(receipt, 1, *spend) for receipt, spend in enumerate(spends)]
+    lines += [line(20, 2, "a", 3.0), line(20, 2, "a", 3.0), line(21, 3, "a", None)]
     result = run("store_revenue_concentration", {RECEIPT_LINES: lines})
     assert_same_rows(result, [(1, 5, 100.0, 40.0, 40.0, 2), (2, 1, 3.0, 100.0, 0.0, 1)])
 
 
 def test_members_migrate_by_their_last_visit_up_to_the_review_date(run):
     members = [member("a", 30, 1.0), member("b", -5, 2.0), member("c", 31), member("d", None, 4.0)]
-    visits = {"a": datetime(2026, 7, 1), "b": datetime(2026, 6, 30, 23), "c": datetime(2026, 8, 1), "d": datetime(2026, 5, 2)}
+    months_and_days = {"a": (7, 1), "b": (6, 30), "c": (8, 1), "d": (5, 2)}
+    visits = {card: datetime(2026, month, day, 23) for card, (month, day) in months_and_days.items()}
     lines = [line(n, 1, card, None, sold_at) for n, (card, sold_at) in enumerate(visits.items())]
     assert_same_rows(
         run("activity_migration", {MEMBERS: members, RECEIPT_LINES: lines}),
@@ -93,8 +98,17 @@ def test_a_null_breaks_only_the_rules_about_nulls(run):
     wrong = {**sound, "home_club_id": 9, "membership_tier": "club", "total_visits": 0}
     tables = {
         STORES: [(1, "")],
-        SALES: [sale(1, "2025-01", 0.0, "Bakery", 0, 0), *[sale(1, "2025-01", None, None)] * 2, sale(9, "2025-01", 1.0, "", 1, -1)],
-        MEMBERS: [member("a", 0, 0.0, **sound), member("b", None), member("c", -1, -0.01, **wrong), member("d", 1, 0.0, **sound)],
+        SALES: [
+            sale(1, "2025-01", 0.0, "Bakery", 0, 0),
+            *[sale(1, "2025-01", None, None)] * 2,
+            sale(9, "2025-01", 1.0, "", 1, -1),
+        ],
+        MEMBERS: [
+            member("sound", 0, 0.0, **sound),
+            member("blank", None),
+            member("wrong", -1, -0.01, **wrong),
+            member("seen before joining", 1, 0.0, **sound),
+        ],
     }
     failing_twice = ("sales_null_category", "sales_null_measure", "sales_repeated_key", "member_bad_last_visit")
     rules = run("data_quality_rules", tables).collect()
@@ -126,8 +140,10 @@ def test_a_failure_takes_precedence_over_an_error_result(run):
 
 def test_a_call_runs_from_its_first_start_to_its_first_end(run):
     events = [
-        *(event(1, PRE, "a", None), event(2, PRE, "a", "Bash", 1), event(3, POST, "a", "Read", 2.5), event(4, POST, "a", None, 9)),
-        *(event(5, PRE, "b", "Read"), event(6, POST, "c", "Read"), event(7, PRE, None, "Read"), event(8, PRE, "a", None, request=2)),
+        *(event(1, PRE, "a", None), event(2, PRE, "a", "Bash", 1)),
+        *(event(3, POST, "a", "Read", 2.5), event(4, POST, "a", None, 9)),
+        *(event(5, PRE, "b", "Read"), event(6, POST, "c", "Read"), event(7, PRE, None, "Read")),
+        event(8, PRE, "a", None, request=2),
     ]
     result = run("tool_call_outcomes", {HOOK_EVENTS: events * 2, AGENT_REQUESTS: [(1, 1, NOON, "wren")]})
     assert_same_rows(result, [("wren", "Read", 3, 1, 1, 1, 2.5, 2.5), (None, "unknown", 1, 0, 1, 0, None, None)])
@@ -156,7 +172,7 @@ def test_the_allow_list_shows_the_command_or_file(run):
         ("Write", None, '{"file_path": "/a"'): ("prompt", "block", "User denied permission", ""),
         ("Grep", "n", None): ("unknown", "block", "User denied unknown tool", None),
     }
-    events = [event(n, PRE, None, tool, user_reply=reply, tool_input=text) for n, (tool, reply, text) in enumerate(cases)]
+    events = [event(n, PRE, None, case[0], user_reply=case[1], tool_input=case[2]) for n, case in enumerate(cases)]
     result = run("allow_list_decisions", {HOOK_EVENTS: events * 2})
     assert_same_rows(result, [(n, case[0], *rest) for n, (case, rest) in enumerate(cases.items())])
 
@@ -164,7 +180,8 @@ def test_the_allow_list_shows_the_command_or_file(run):
 def test_a_call_is_refused_only_if_every_asking_was(run):
     events = [
         *(event(1, PRE, "ran", FILES), event(2, POST, "ran", FILES, 1_000), event(3, PRE, "stopped", FILES)),
-        *(event(4, PRE, "retried", FILES), event(5, PRE, "retried", FILES, 1, user_reply="y"), event(6, POST, "retried", FILES, 2)),
+        *(event(4, PRE, "retried", FILES), event(5, PRE, "retried", FILES, 1, user_reply="y")),
+        event(6, POST, "retried", FILES, 2),
     ]
     expected = (1, "ran", FILES, "User denied medium-risk tool", NOON, NOON + timedelta(seconds=1))
     assert_same_rows(run("refused_calls_that_ran", {HOOK_EVENTS: events}), [expected])
@@ -173,19 +190,25 @@ def test_a_call_is_refused_only_if_every_asking_was(run):
 def test_streamed_calls_pair_within_ten_minutes_inclusive(run):
     ends = {2: (0, None), 3: (1.9, "x" * 80), 4: (600_000, "x" * 81), 5: (600_000.001, ""), 6: (-0.001, "")}
     events = [event(number, POST, "a", "Read", ms, tool_result=text) for number, (ms, text) in ends.items()]
-    events += [event(1, PRE, "a", None), event(7, POST, "a", None, request=2), event(8, PRE, None, None), event(9, POST, None, None)]
+    events += [event(1, PRE, "a", None), event(7, POST, "a", None, request=2)]
+    events += [event(8, PRE, None, None), event(9, POST, None, None)]
     assert_same_rows(
         run("stream_tool_calls", {HOOK_EVENTS: events * 2}),
-        [(1, 2, 1, "unknown", 0, ""), (1, 3, 1, "unknown", 1, "x" * 80), (1, 4, 1, "unknown", 600_000, "x" * 80 + "...")],
+        [
+            (1, 2, 1, "unknown", 0, ""),
+            (1, 3, 1, "unknown", 1, "x" * 80),
+            (1, 4, 1, "unknown", 600_000, "x" * 80 + "..."),
+        ],
     )
 
 
 def test_the_first_ask_is_held_against_the_earliest_check(run):
-    asks = [("same", "Read", None), ("same", "Bash", "{}"), ("alone", None, None), ("tool", None, "a"), ("input", "Read", "")]
-    content = [dict(zip(["block_type", "tool_use_id", "tool_name", "tool_input"], ["ToolUseBlock", *ask])) for ask in asks]
+    asks = [("same", "Read", None), ("same", "Bash", "{}"), ("alone",), ("tool", None, "a"), ("input", "Read", "")]
+    content = [dict(zip(["tool_use_id", "tool_name", "tool_input"], ask), block_type="ToolUseBlock") for ask in asks]
     events = [
         *(event(1, PRE, "same", "Bash", 1), event(2, PRE, "same", "Read"), event(3, POST, "alone", "Read")),
-        *(event(4, PRE, "tool", "Glob"), event(5, PRE, "input", "Read"), event(6, PRE, "new", "Edit"), event(7, POST, "late", None)),
+        *(event(4, PRE, "tool", "Glob"), event(5, PRE, "input", "Read")),
+        *(event(6, PRE, "new", "Edit"), event(7, POST, "late", None)),
     ]
     assert_same_rows(
         run("tool_audit_gaps", {HOOK_EVENTS: events, AGENT_MESSAGES: [(1, 3, NOON, "AssistantMessage", content)] * 2}),
