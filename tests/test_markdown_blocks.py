@@ -24,6 +24,7 @@ OUTLINES = {
         ("paragraph", 2, 2, 1, "b"),
         ("paragraph", 0, 1, None, "c"),
     ],
+    "![Fig. [2]](a [b].png) [note [3]](c) [[4](d)]": [("paragraph", 0, 0, None, "note [3] [4]")],
     "- " * 40 + "deep": [("paragraph", 40, 0, 1, "deep")],
     "\ta\n\n\t\tb\n\n  ~~~\n   c\t*d*\n\n": [("code", 0, 0, None, "a\n\n\tb"), ("code", 0, 0, None, " c\t*d*\n")],
     "> ```\n> a\nb": [("code", 0, 1, None, "a"), ("paragraph", 0, 0, None, "b")],

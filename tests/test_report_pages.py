@@ -37,6 +37,8 @@ CONVERSIONS = {
         '<tr><td class="center">1</td><td class="right"><code>a|b</code></td></tr>'
         '<tr><td class="center">2</td><td class="right"></td></tr></tbody></table><p>after</p>'
     ),
+    "[a](javascript&#58;x\\() [b](javascript&colon;x\\()": "<p>[a](javascript&#58;x() [b](javascript&colon;x()</p>",
+    "**a **b** c** **" + "d" * 50_000: f"<p><strong>a <strong>b</strong> c</strong> **{'d' * 50_000}</p>",
     "a | b\nno ruler": "<p>a | b no ruler</p>",
     "```sql\n# *kept*\n\n1 < 2\n```\n~~~\n~~~\n```\nopen": (
         '<pre><code class="language-sql"># *kept*\n\n1 &lt; 2</code></pre>'

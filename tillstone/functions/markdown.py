@@ -18,23 +18,31 @@ _CODE_SPAN = r"(?<!`)(`++)(?s:.+?)(?<!`)\1(?!`)"
 _REFERENCE = r"\[[^\[\]]++\](?:\[[^\[\]]*+\])?+(?!\()"
 
 # The patterns from here on apply to text that has been escaped for HTML.
+_LABEL = r"(?:[^\[\]]++|\[[^\[\]]*+\](?!\())*+"
 _IN_PARENTHESES = r"\((?:[^()]++|\([^()]*+\))*+\)"
 _AUTOMATIC_LINK = r"&lt;((?i:https?|mailto):[^\s]+?)&gt;"
 
 # Spans whose content is literal: code, an escaped character, an image, a link's target, and an automatic link.
-_LITERAL_SPAN = (
-    rf"{_CODE_SPAN}|\\(?:&\w++;|\p{{Punct}})|!\[[^\]]*+\]\(data:[^)]++\)|(?:!\[[^\]]*+)?\]{_IN_PARENTHESES}"
-    f"|{_AUTOMATIC_LINK}"
-)
+_LITERAL_SPAN = rf"{_CODE_SPAN}|\\(?:&\w++;|\p{{Punct}})|(?:!\[{_LABEL})?\]{_IN_PARENTHESES}|{_AUTOMATIC_LINK}"
+
+# The brackets in an image or a target, other than those that frame it.
+_INNER_BRACKETS = {"(": r"(?<!\])\(", ")": r"\)(?!\z)", "[": r"(?<!\A!)\[", "]": r"\](?!\()"}
 
 _TARGET = r"\((?:&lt;)?([^)]*?)(?:&gt;)?(?: +(?:&quot;|')([^)]*)(?:&quot;|'))?\)"
-_NO_SCRIPT_SCHEME = r"(?=\((?:&lt;)?+(?i:https?:|mailto:|(?:&#\d++;|[^:/?#)])*+[/?#)]))"
+
+# A target must show that it has no scheme but these. Only entities that ``protected`` makes may come before that.
+_OWN_ENTITY = "&(?:#38|#40|#41|#42|#91|#93|#95|#124|quot|gt);"
+_NO_SCRIPT_SCHEME = rf"(?=\((?:&lt;)?+(?:(?i:https?|mailto):|(?:{_OWN_ENTITY}|[^:&/?#)])*+[/?#)]))"
+
+_STRONG = (r"\*\*(?=[^\s*])((?:(?!\s\*\*\S)[^\n])+?)(?<=\S)\*\*(?!\*)", "<strong>$1</strong>")
 _INLINE_RULES = (
     (r"!\[([^\]]*+)\]" + _TARGET, '<img alt="$1" src="$2" title="$3">'),
-    (r"\[([^\[\]]*+)\]" + _NO_SCRIPT_SCHEME + _TARGET, '<a href="$2" title="$3">$1</a>'),
+    (rf"\[({_LABEL})\]" + _NO_SCRIPT_SCHEME + _TARGET, '<a href="$2" title="$3">$1</a>'),
     (' title=""', ""),
     (r"\*\*\*(?=[^\s*])([^\n]+?)(?<=\S)\*\*\*", "<strong><em>$1</em></strong>"),
-    (r"\*\*(?=[^\s*])((?:(?!\s\*\*\S)[^\n])+?)(?<=\S)\*\*(?!\*)", "<strong>$1</strong>"),
+    # Twice, for bold words within a bold phrase.
+    _STRONG,
+    _STRONG,
     (r"__(?<!\w__)(?=[^\s_])([^\n]+?)(?<=\S)__(?!\w)", "<strong>$1</strong>"),
     (r"\*(?=[^\s*])([^*\n]++)(?<=\S)\*|_(?<!\w_)(?=\S)([^_\n]++)(?<=\S)_(?!\w)", "<em>$1$2</em>"),
 )
@@ -64,14 +72,16 @@ def protected(text: Column) -> Column:
         sealed = F.replace(span, F.lit("&amp;"), F.lit("&#38;"))
         escaped = F.substr(sealed, F.lit(2))
         code = F.regexp_replace(F.translate(F.btrim(sealed, F.lit("`")), "\n", " "), r"\A (.*\S.*) \z", "$1")
-        inner_marks = F.regexp_replace(F.regexp_replace(sealed, r"(?<!\])\(", "&#40;"), r"\)(?!\z)", "&#41;")
+        framed = _swap(sealed, "*_|", hide=True)
+        for character, inner in _INNER_BRACKETS.items():
+            framed = F.regexp_replace(framed, inner, f"&#{ord(character)};")
         link = F.regexp_replace(_swap(sealed, "*_|[]", hide=True), _AUTOMATIC_LINK, '<a href="$1">$1</a>')
         return (
             F.when(span.startswith("\\&"), escaped)
             .when(span.startswith("\\"), F.format_string("&#%d;", F.ascii(escaped)))
             .when(span.startswith("`"), _join("<code>", _swap(code, "*_|[]\\", hide=True), "</code>"))
             .when(span.startswith("&"), link)
-            .otherwise(F.regexp_replace(_swap(inner_marks, "*_|", hide=True), r"(?<!\A!)\[", "&#91;"))
+            .otherwise(framed)
         )
 
     return F.regexp_replace(_rewritten(escape_html(text), _LITERAL_SPAN, hidden), f"&amp;({_ENTITY_NAME})", "&$1")

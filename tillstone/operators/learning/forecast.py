@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstone.business import month_start
 from tillstone.functions.binding import let
 from tillstone.functions.money import mean
+from tillstone.operators.joins import salted_join
 from tillstone.operators.sales.rollup import rolled_up
 from tillstone.sources.scratch import materialize
 
@@ -48,7 +49,7 @@ def revenue_forecast(sales: DataFrame, first_month: date, months: int = 3) -> Da
 
     level = _median(F.transform("history", lambda past: past["revenue"] / expected(past["month"])))
     return (
-        series.join(_category_seasons(ratios, chain), "category", "left")
+        salted_join(series, _category_seasons(ratios, chain), "category", ["store_id"], "left")
         .withColumn("level", F.greatest(level, F.lit(0.0)))
         .withColumn("month", F.explode(F.lit(targets)))
         .select(

@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillstone.operators.sampling import frequent, sample_keys
+from tillstone.sources.scratch import materialize
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# The corrections of the slices are few, but they may carry texts of any length.
+BROADCAST_BYTES = 2**26
+
 Order = Sequence[Column | str]
 
 
@@ -32,7 +36,7 @@ class Slices:
     """Cuts through the large groups of a frame, fixed once so that a repeated task cuts the same way.
 
     ``identity`` tells rows apart for sampling; by default the group and the sort keys do. The size of
-    the sample bounds everything that is collected or broadcast here.
+    the sample bounds the rows that are collected or broadcast here.
     """
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, identity: str | None = None):
@@ -79,7 +83,9 @@ class Slices:
 
     def attach(self, sliced: DataFrame, summaries: DataFrame, carried: Column) -> DataFrame:
         """Give each row the ``_carried`` value of its group and slice; null if the group is uncut."""
-        corrections = F.broadcast(summaries.select("_group", "_slice", carried.alias("_carried")))
+        corrections = materialize(summaries.select("_group", "_slice", carried.alias("_carried")))
+        if (corrections.selectExpr("sum(octet_length(string(struct(*))))").first()[0] or 0) <= BROADCAST_BYTES:
+            corrections = F.broadcast(corrections)
         return sliced.withColumn("_group", self._group).join(corrections, ["_group", "_slice"], "left")
 
     def _literal(self, cuts: Sequence[str]) -> Column:
