@@ -63,6 +63,8 @@ def test_unseen_random_keys_are_flagged(scanner, letters):
         "usr/local/share/applications",
         "quarterly-report-2024-final",
         "Donaudampfschifffahrtsgesellschaft",
+        "-" * 60,
+        "sk-" + "X" * 40,
     ],
 )
 def test_unseen_identifiers_are_spared(scanner, name):

@@ -1,5 +1,7 @@
 """Clauses, not words, decide what is toxic. The insults and threats are made up for the tests."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -65,7 +67,7 @@ def test_insults_are_learnt_by_their_stem_and_obey_the_grammar(spark):
 
 
 def test_held_out_documents_are_scored_like_their_labels(spark, sample_folder):
-    folder = sample_folder.replace("sf0.01", "sf0.1")
+    folder = str(Path(sample_folder).with_name("sf0.1"))
     scored = document_toxicity(spark, folder).join(LABELS.read(spark, folder), "doc_id").where("held_out").toPandas()
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= 0.5)).all()
     assert scored.predicted[scored.toxic == 1].mean() >= 0.9

@@ -24,7 +24,7 @@ PLACEHOLDER = "[SECRET]"
 
 MIN_LOG_RATIO = 10.0
 SAMPLED_DOCUMENTS = 250
-WORDS_PER_DOCUMENT = 24
+SAMPLED_WORDS = 24
 
 _MIN_ASSIGNED_CHARS = 6
 _ASSIGNMENT = re.compile(
@@ -79,9 +79,14 @@ class SecretScanner:
         return text_function(replace, "text string")(text).text
 
     def log_ratio(self, candidate: str) -> float:
-        """The log-likelihood ratio of random to ordinary for a string of key characters."""
-        characters = np.frombuffer(candidate.rstrip("=").encode().translate(_NUMBERING), np.uint8)
-        return float(self.log_ratios[characters[:-1], characters[1:]].sum())
+        """The log-likelihood ratio of random to ordinary for a string of key characters.
+
+        A pair of characters speaks for randomness only once, so rules and masks such as ``xxxx`` never add up.
+        """
+        characters = np.frombuffer(candidate.rstrip("=").encode().translate(_NUMBERING), np.uint8).astype(int)
+        pairs, counts = np.unique(characters[:-1] * len(_ALPHABET) + characters[1:], return_counts=True)
+        ratios = self.log_ratios.flat[pairs]
+        return float(np.minimum(ratios, ratios * counts).sum())
 
     def _spans(self, text: str) -> list[Span]:
         assigned = {found.span(1) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_ASSIGNED_CHARS}
@@ -120,15 +125,15 @@ def fit_secret_scanner(samples: DataFrame, min_log_ratio: float = MIN_LOG_RATIO)
     return SecretScanner((random - ordinary) * counts.any(axis=(1, 2)).all(), min_log_ratio)
 
 
-def labelled_strings(docs: DataFrame, max_documents: int = SAMPLED_DOCUMENTS) -> DataFrame:
+def labelled_strings(docs: DataFrame, max_documents: int = SAMPLED_DOCUMENTS, words: int = SAMPLED_WORDS) -> DataFrame:
     """Samples for ``fit_secret_scanner`` where nobody has labelled any.
 
-    Ordinary strings are words from the ``text`` of at most ``max_documents`` documents, strung together in
-    the usual styles of identifiers and paths. Random ones are digests in the usual encodings of keys.
+    Ordinary strings are so many ``words`` from the ``text`` of each of at most ``max_documents`` documents, strung
+    together in the usual styles of identifiers and paths. Random ones are digests, encoded as keys usually are.
     """
     sample = balanced_sample(docs.selectExpr("text", "0 AS label"), ["text"], max_documents)
     all_words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"(?<!\S)([A-Za-z]{2,24})[.,]?(?!\S)")))
-    triples = f"transform(sequence(1, {WORDS_PER_DOCUMENT}, 3), first -> slice(words, first, 3))"
+    triples = f"transform(sequence(1, {words}, 3), first -> slice(words, first, 3))"
     names = (
         sample.select(all_words.alias("words"))
         .selectExpr(f"explode({triples}) AS parts")

@@ -23,7 +23,7 @@ from tillstone.operators.frames import beside
 from tillstone.sources.scratch import materialize
 
 MAX_EXAMPLES = 8_000
-MAX_ENTRIES = 2_000
+CANDIDATES = 2_000
 
 # Common English insults, which count even where no labelled text has them.
 SEED_INSULTS = ("idiot", "idiots", "moron", "morons", "imbecile", "stupid", "dumb", "fool", "jerk", "bastard")
@@ -63,16 +63,16 @@ def fit_toxicity_model(
     labels: DataFrame,
     grammar: Transducer | None = None,
     max_examples: int = MAX_EXAMPLES,
-    max_entries: int = MAX_ENTRIES,
+    candidates: int = CANDIDATES,
 ) -> ToxicityModel:
     """Learn from the ``text`` of at most ``max_examples`` documents that ``labels`` marks by ``doc_id`` and ``toxic``.
 
     Rows with a null in those columns are left out, and repeated ones count once. The regression chooses
-    among the ``max_entries`` most telling words and stems. Without labels the ``SEED_INSULTS`` remain.
+    among the ``candidates`` most telling words and stems. Without labels the ``SEED_INSULTS`` remain.
     """
     grammar = grammar or attack_grammar()
     examples = labelled_texts(docs, labels, "toxic", max_examples)
-    entries = list(dict.fromkeys([*SEED_INSULTS, *_telling_entries(examples, max_entries)]))
+    entries = list(dict.fromkeys([*SEED_INSULTS, *_telling_entries(examples, candidates)]))
 
     def evidence_of(rows: pa.RecordBatch) -> Columns:
         return {"doc_id": rows["doc_id"], "label": rows["label"], **_Evidence.of(rows["text"], grammar, entries).rows()}
