@@ -39,11 +39,13 @@ class Slices:
     the sample bounds the rows that are collected or broadcast here.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Order, identity: str | None = None):
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], order: Order, identity: str | None = None, by_share: bool = False
+    ):
         self._group = F.struct(*by) if by else F.lit(0)
         self._key = F.struct(self._group.alias("group"), F.struct(*order).alias("place"))
 
-        sample = sample_keys(rows, self._key, F.col(identity) if identity else self._key)
+        sample = sample_keys(rows, self._key, F.col(identity) if identity else self._key, by_share)
         drawn = sample.select(F.xxhash64("key.group"), F.to_json("key", _EXACT_JSON)).collect()
         self._hot_groups = frequent(group for group, _ in drawn)
         self._cuts = [key for group, key in drawn if group in self._hot_groups]
@@ -182,14 +184,20 @@ def _neighbour(values: Column, shift: Callable[..., Column], edge: Callable[...,
 
 
 def scan_in_order(
-    rows: DataFrame, order: Order, by: Sequence[str] = (), like: DataFrame | None = None, **measures: Measure
+    rows: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    like: DataFrame | None = None,
+    by_share: bool = False,
+    **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken along ascending ``order`` within the groups of ``by``.
 
     ``order`` has to tell the rows of a group apart. ``like`` is a cheaper frame with about the same
     keys, such as the table before its copies were removed, from which to take the sample.
+    ``by_share`` cuts every group that is large for its share of the rows, however few those are.
     """
-    slices = Slices(rows if like is None else like, by, order)
+    slices = Slices(rows if like is None else like, by, order, by_share=by_share)
 
     def scanned(frame: DataFrame, *groups: str) -> DataFrame:
         window = Window.partitionBy(*groups).orderBy(*order)

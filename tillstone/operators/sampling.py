@@ -25,16 +25,18 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
 
 
-def sample_keys(rows: DataFrame, key: Column, identity: Column) -> DataFrame:
+def sample_keys(rows: DataFrame, key: Column, identity: Column, by_share: bool = False) -> DataFrame:
     """At most ``MAX_DRAWS`` values of ``key`` in ascending order, from rows chosen by a hash of ``identity``.
 
     Rows compete for a fixed number of slots, so the sample is thinned out by many tasks rather than one.
+    Keys with fewer than ``hot_group_rows`` are hardly drawn, unless they are to count ``by_share`` alone.
     """
     spark = rows.sparkSession
+    least_rows = 1 if by_share else hot_group_rows(spark)
     slots = min(MAX_DRAWS, DRAWS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         rows.select(key.alias("key"), F.shiftrightunsigned(F.xxhash64(identity), 64 - _DRAW_BITS).alias("draw"))
-        .where(f"draw < {2**_DRAW_BITS * HITS_PER_HOT_KEY // hot_group_rows(spark)}")
+        .where(f"draw < {2**_DRAW_BITS * HITS_PER_HOT_KEY // least_rows}")
         .groupBy(F.expr(f"draw % {slots}"))
         .agg(F.expr("min_by(key, draw) AS key"))
         .orderBy("key")
