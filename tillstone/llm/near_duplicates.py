@@ -133,9 +133,10 @@ def _across_families(strangers: DataFrame, texts: DataFrame, similarity: Similar
 
     suspects = texts.select("node", "text").join(strangers.select("node", "family").distinct(), "node")
     shingles = map_slices(suspects, shingles_of, "node bigint, family bigint, shingle bigint")
-    spread = shingles.groupBy("shingle").agg(F.expr("min(family) = max(family) AS private"), F.count("*").alias("n"))
-    private = store(spread.where("private"))
-    own = salted_join(shingles, private, "shingle", ["node"], "left_semi", counted_hot_keys(private, "shingle", "n"))
+    private = F.expr("min(family) = max(family) AS private")
+    spread = store(shingles.groupBy("shingle").agg(private, F.count("*").alias("n")))
+    frequent = counted_hot_keys(spread, "shingle", "n")
+    own = salted_join(shingles, spread.where("private"), "shingle", ["node"], "left_semi", frequent)
     counted = own.groupBy("node").count().join(texts.select("node", "n_shingles"), "node")
     hopeless = counted.where(f"100 * (n_shingles - count) < {similarity.percent} * n_shingles")
     roles = F.expr("explode(IF(family = hub, array(false), array(false, true)))")
@@ -143,23 +144,28 @@ def _across_families(strangers: DataFrame, texts: DataFrame, similarity: Similar
 
 
 def _links(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Confirmed links ``(a, b)`` from the nodes that ``asks`` marks to the others of the same ``hub``.
-
-    Both sides are dealt into lanes, and each lane of one side meets each lane of the other in a tile.
-    """
+    """Confirmed links ``(a, b)`` from the nodes that ``asks`` marks to the others of the same ``hub``."""
     weights = texts.select("node", F.greatest("n_shingles", F.lit(TILE_SHINGLES // TILE_TEXTS)).alias("weight"))
-    sides = store(neighbourhoods.join(weights, "node"))
-    lanes = sides.groupBy("hub").agg(
+    seats, tile_key = store(_seats(store(neighbourhoods.join(weights, "node")), store)), ["hub", "row", "column"]
+    tiles, limit = salted_join(seats, texts, "node", tile_key).groupBy(*tile_key), similarity.distance_limit()
+    return tiles.applyInArrow(lambda tile: _confirm(tile, similarity, limit), "a bigint, b bigint")
+
+
+def _seats(sides: DataFrame, store: Store) -> DataFrame:
+    """The tiles that each node sits in. Askers are dealt to the rows of a grid, and the others to its columns."""
+    sums = sides.groupBy("hub").agg(
         F.expr(f"ceil(sum(weight) FILTER (WHERE asks) / {TILE_SHINGLES}) AS rows"),
         F.expr(f"ceil(sum(weight) FILTER (WHERE NOT asks) / {TILE_SHINGLES}) AS columns"),
+        F.count("*").alias("nodes"),
+    )
+    grids = store(sums.dropna())
+    dealt = salted_join(sides, grids, "hub", ["node"], hot=counted_hot_keys(grids, "hub", "nodes")).selectExpr(
+        *sides.columns, "pmod(xxhash64(node), IF(asks, rows, columns)) AS own", "IF(asks, columns, rows) - 1 AS last"
     )
-    tiles = """IF(asks,
-        transform(sequence(0, columns - 1), lane -> pmod(xxhash64(node), rows) * columns + lane),
-        transform(sequence(0, rows - 1), lane -> lane * columns + pmod(xxhash64(node), columns)))"""
-    dealt = salted_join(sides, lanes.dropna(), "hub", ["node"]).join(texts, "node")
-    tiled = dealt.select("hub", F.explode(F.expr(tiles)).alias("tile"), "asks", "node", "family", "sketch", "text")
-    limit = similarity.distance_limit()
-    return tiled.groupBy("hub", "tile").applyInArrow(lambda tile: _confirm(tile, similarity, limit), "a long, b long")
+    # Counting in two steps keeps the arrays short even beside the largest family.
+    pages = dealt.withColumn("page", F.expr("explode(sequence(0, last, 1024))"))
+    across = pages.withColumn("other", F.expr("explode(sequence(page, least(page + 1023, last)))"))
+    return across.selectExpr(*sides.columns, "IF(asks, own, other) AS row", "IF(asks, other, own) AS column")
 
 
 def _confirm(tile: pa.Table, similarity: Similarity, distance_limit: int) -> pa.Table:
@@ -189,8 +195,10 @@ def _confirm(tile: pa.Table, similarity: Similarity, distance_limit: int) -> pa.
 def _verdicts(prints: DataFrame, nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     grouped = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
     grouped = store(grouped.selectExpr("digest", "doc_id", "copies", "coalesce(component, node) AS component"))
-    firsts = grouped.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first"))
-    leaders = salted_join(grouped, firsts, "component", ["digest"]).select("digest", "first")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", "digest")).alias("first")
+    firsts = store(grouped.groupBy("component").agg(first, F.count("*").alias("texts")))
+    large = counted_hot_keys(firsts, "component", "texts")
+    leaders = salted_join(grouped, firsts, "component", ["digest"], hot=large).select("digest", "first")
     rows = salted_join(prints, leaders, "digest", ["doc_id"], "left", counted_hot_keys(grouped, "digest", "copies"))
     return rows.selectExpr(
         "doc_id",
