@@ -40,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, finger
     identity = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     docs = docs.select(identity.alias("doc"), "text")
     with working_tables(docs.sparkSession, "repeated_passages") as store:
-        suspects = store(_suspect_passages(docs, window))
+        suspects = store(_suspect_passages(docs, store(_unique_windows(docs, window)), window))
         in_order = suspects.orderBy(F.col("doc.doc_id").asc_nulls_last(), "doc.text_hash", "start")
         passages = store(in_order.withColumn("passage", F.monotonically_increasing_id()))
 
@@ -53,14 +53,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, finger
     return marked.withColumn("cut", cut("text", "repeats")).select("doc.doc_id", "cut.*", "repeats")
 
 
-def _suspect_passages(docs: DataFrame, window: int) -> DataFrame:
-    """The stretches of each ``doc`` whose windows may be repeated, as ``text`` with the number of its first word."""
+def _unique_windows(docs: DataFrame, window: int) -> DataFrame:
+    """For each ``doc``, the ranges of windows that are ``unique`` because nothing else picked their seed."""
     strands = map_slices(docs, lambda rows: _strands(rows, window), f"{_DOC}, seed bigint, start int, end int")
     places = (F.first(name).alias(name) for name in ("doc_id", "text_hash", "start", "end"))
     seeds = strands.select("doc.*", "seed", "start", "end").groupBy("seed").agg(F.count("*").alias("picks"), *places)
     once = seeds.where("picks = 1").select(F.struct("doc_id", "text_hash").alias("doc"), "start", "end")
     # A document's seeds are scattered over all tasks, so there is nothing to combine before the shuffle.
-    unique = once.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("unique"))
+    return once.repartition("doc").groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("unique"))
+
+
+def _suspect_passages(docs: DataFrame, unique: DataFrame, window: int) -> DataFrame:
+    """The stretches of each ``doc`` whose windows may be repeated, as ``text`` with the number of its first word."""
     marked = docs.dropDuplicates(["doc"]).join(unique, "doc", "left")
     return map_slices(marked, lambda rows: _passages(rows, window), f"{_DOC}, start bigint, text string")
 
