@@ -29,8 +29,8 @@ PASSAGE_WINDOWS = 512
 def later_occurrences(passages: DataFrame, window: int, store: Store, fingerprint_bits: int = 63) -> DataFrame:
     """The windows whose words also start at a smaller coordinate: ``length`` of them from ``offset`` of ``passage``."""
     occurrences = _occurrences(passages, window, fingerprint_bits)
-    paths = store(nonbranching_paths(store(repeated_edges(occurrences))))
-    hot = counted_hot_keys(paths, "kmer", "uses")
+    edges = store(repeated_edges(occurrences))
+    paths, hot = store(nonbranching_paths(edges)), counted_hot_keys(edges, "kmer", "uses")
     visits = salted_join(occurrences, paths, "kmer", ["at"], hot=hot).where("at <> origin")
     spans = store(_verified(store(_long_spans(visits)), passages, window))
 
@@ -52,8 +52,8 @@ def nonbranching_paths(edges: DataFrame) -> DataFrame:
     """Compact ``repeated_edges`` to paths: the first ``kmer``, its ``uses`` and ``origin``, and ``length`` in edges.
 
     Joining each edge to the one that continues it leaves only first and last edges unmatched. A path
-    lies at consecutive coordinates, so its last edge is the next one after its first, and no rounds of
-    pointer jumping are needed.
+    lies at consecutive coordinates, so its last edge is the next one after its first, and no
+    pointer jumping is needed.
     """
     continues = F.expr("next.origin = edge.origin + 1 AND next.one_way_in AND next.uses = edge.uses")
     linked = edges.select("origin", "uses").alias("edge").join(edges.alias("next"), continues, "full")
@@ -109,13 +109,14 @@ def _long_spans(visits: DataFrame) -> DataFrame:
 
 
 def _verified(spans: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """Add whether a span has the very words of its origin."""
+    """Add whether a span has the words of its origin. Only their SHA-256 digest travels there."""
     texts = passages.select("passage", "text")
     spans = spans.withColumn("source", _passage_of("origin"))
     hot = counted_hot_keys(spans.groupBy("source").count(), "source", "count")
-    quoted = spans.join(texts, "passage").withColumn("words", _words_at("at", window)).drop("text")
-    compared = salted_join(quoted, texts.toDF("source", "text"), "source", ["at"], hot=hot)
-    return compared.select("at", "origin", "length", (F.col("words") == _words_at("origin", window)).alias("verified"))
+    own, original = (F.unhex(F.sha2(_words_at(coordinate, window), 256)) for coordinate in ("at", "origin"))
+    digested = spans.join(texts, "passage").withColumn("digest", own).drop("text")
+    compared = salted_join(digested, texts.toDF("source", "text"), "source", ["at"], hot=hot)
+    return compared.select("at", "origin", "length", (F.col("digest") == original).alias("verified"))
 
 
 def _by_their_words(doubtful: DataFrame, passages: DataFrame, window: int) -> DataFrame:
