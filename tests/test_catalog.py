@@ -27,6 +27,20 @@ def test_readers_of_the_catalog_see_every_change(spark, schema):
         assert spark.table(f"{schema.name}.numbers").count() == size + 10
 
 
+def test_readers_keep_the_old_table_until_the_new_partitions_are_listed(spark, schema, monkeypatch):
+    old, new = (spark.range(size).selectExpr("id", "id % 2 AS part") for size in (3, 5))
+    schema.replace("numbers", old, partition_by="part")
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr(type(spark.catalog), "recoverPartitions", None)
+        schema.replace("numbers", new, partition_by="part")
+    assert schema.tables() == ["numbers"]
+    assert_same_rows(spark.table(f"{schema.name}.numbers"), old)
+
+    Schema(spark, schema.name)
+    assert_same_rows(spark.table(f"{schema.name}.numbers"), new)
+    assert [table.name for table in spark.catalog.listTables(schema.name) if not table.isTemporary] == ["numbers"]
+
+
 def test_a_failed_write_leaves_the_old_table(spark, schema):
     schema.replace("numbers", spark.range(2))
     with pytest.raises(PySparkException):

@@ -21,6 +21,7 @@ from tillstone.sources.tables import Table
 SIDES = (".blue", ".green")
 DESCRIPTION_FILE = "_table.json"
 BATCH = "batch"
+DRAFT_ENDING = "__draft"
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Schema:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_sql_text(name)}){place}")
         self.folder = Folder(spark, location or spark.catalog.getDatabase(name).locationUri).create()
         for table in {name.rpartition(".")[0] for name in self.folder.names() if name.endswith(SIDES)}:
-            if not self.has(table) and (description := self._describe(table)):
+            if (description := self._describe(table)) and self._is_unpublished(table, description):
                 self._publish(table, description)
 
     @classmethod
@@ -68,7 +69,7 @@ class Schema:
     def tables(self) -> list[str]:
         """The names of the schema's tables."""
         listed = self.spark.sql(f"SHOW TABLES IN IDENTIFIER({_sql_text(self.name)})").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        return sorted(row.tableName for row in listed if not (row.isTemporary or row.tableName.endswith(DRAFT_ENDING)))
 
     def has(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{table}")
@@ -190,6 +191,14 @@ class Schema:
         self.folder.write_text(f"{new.folder(table)}/{DESCRIPTION_FILE}", json.dumps(asdict(new)))
         self._publish(table, new, old)
 
+    def _is_unpublished(self, table: str, newest: _Description) -> bool:
+        """Whether the catalog lacks the table, or a stopped job has left it on the version before."""
+        if not self.has(table):
+            return True
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._identifier(table)}").collect()
+        location = {row.col_name: row.data_type for row in details}.get("Location", "")
+        return location.endswith("/" + replace(newest, version=newest.version - 1).folder(table))
+
     def _publish(self, table: str, new: _Description, old: _Description | None = None) -> None:
         location = self.folder.path(new.folder(table))
         only_moves = old and old.struct == new.struct and not (old.partition_by or new.partition_by)
@@ -199,12 +208,14 @@ class Schema:
             self._register(table, new.struct.toDDL(), location, new.partition_by)
 
     def _register(self, table: str, columns: str, location: str, partition_by: str | None = None) -> None:
-        name = self._identifier(table)
+        """Enter a table under a draft name and rename it, so no reader meets it before its partitions are known."""
+        name, draft = self._identifier(table), self._identifier(table + DRAFT_ENDING)
         partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {draft}")
+        self.spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet {partitioning} LOCATION {_sql_text(location)}")
+        self._refresh(table + DRAFT_ENDING, partition_by)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {_sql_text(location)}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
+        self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
     def _identifier(self, table: str) -> str:
         return f"IDENTIFIER({_sql_text(f'{self.name}.{table}')})"
