@@ -59,6 +59,23 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
     assert_same_rows(near_duplicate_groups(corpus(spark, docs)).drop("digest"), groups_by_all_pairs(docs))
 
 
+def test_fillings_of_one_form_are_compared_only_where_they_could_link(spark, monkeypatch):
+    """The form has 80 shingles, so two fillings link if they add at most 20 words together."""
+    seated, seats = [], near_duplicates._seats
+
+    def counting_seats(sides, store):
+        seated.append(sides.select("node").distinct().count())
+        return seats(sides, store)
+
+    monkeypatch.setattr(near_duplicates, "_seats", counting_seats)
+    linked, apart = [8, *[12] * 30], [13, 14] * 200
+    docs = [(number, f"{prose(1, 84)} {prose(2 + number, words)}") for number, words in enumerate(apart + linked)]
+    expected = groups_by_all_pairs(docs)
+    assert sum(kept for *_, kept in expected) == len(apart) + 1
+    assert_same_rows(near_duplicate_groups(corpus(spark, docs)).drop("digest"), expected)
+    assert seated[-1] < 2 * len(linked)
+
+
 def test_odd_sketches_estimate_high_similarities_closely(spark):
     random, similarity = Random(8), Similarity()
     pairs = [(prose(seed, 400), edited(prose(seed, 400), seed % 9, random)) for seed in range(180)]

@@ -5,8 +5,9 @@ dissimilar ones, and full sets of shingles confirm each link. A bucket's pairs a
 
 1. Every node is tried against one hub, the best connected bucket mate that its sketch is close to.
    That ties a family of copies of any size to its original with one comparison per copy.
-2. Where a bucket still holds several families, a node is let go if too few of its shingles occur in
-   other families for any link. That clears the buckets which a common passage has filled.
+2. Where a bucket still holds several families, shingles that no other family has rule links out. A node
+   is let go if its own, with the fewest that any bucket mate has, are too many. That clears the buckets
+   which a common passage or the many fillings of one form have crowded.
 3. The nodes left outside a bucket's largest family are compared with the rest in tiles of bounded
    size, which pass on only links that join something new.
 """
@@ -124,7 +125,25 @@ def _mixed_buckets(members: DataFrame, stars: DataFrame, crowded: Mapping[int, i
 
 
 def _across_families(strangers: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Neighbourhoods in which the nodes outside the largest family ask about all that can still be linked."""
+    """Neighbourhoods in which the nodes outside the largest family ask about all that can still be linked.
+
+    The private shingles of either node lie in a pair's union but not in its intersection, so no link is lost.
+    """
+
+    def within_reach(partners_private: Column | int) -> Column:
+        size = F.col("n_shingles")
+        return 100 * (size - F.col("private")) >= similarity.percent * (size + partners_private)
+
+    measured = strangers.join(_private_shingles(strangers, texts, similarity, store), "node")
+    hopeful = store(measured.where(within_reach(0)))
+    plainest = hopeful.groupBy("hub").agg(F.min("private").alias("fewest"), F.count("*").alias("nodes"))
+    offered = salted_join(hopeful, plainest, "hub", ["node"], hot=counted_hot_keys(plainest, "hub", "nodes"))
+    roles = F.expr("explode(IF(family = hub, array(false), array(false, true))) AS asks")
+    return offered.where(within_reach(F.col("fewest"))).select(*strangers.columns, roles)
+
+
+def _private_shingles(strangers: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """How many of the ``n_shingles`` of each ``node`` are ``private``: found in no other family of the strangers."""
 
     def shingles_of(rows: pa.RecordBatch) -> Columns:
         sizes, hashes = similarity.shingle_hashes(rows["text"])
@@ -137,10 +156,8 @@ def _across_families(strangers: DataFrame, texts: DataFrame, similarity: Similar
     spread = store(shingles.groupBy("shingle").agg(private, F.count("*").alias("n")))
     frequent = counted_hot_keys(spread, "shingle", "n")
     own = salted_join(shingles, spread.where("private"), "shingle", ["node"], "left_semi", frequent)
-    counted = own.groupBy("node").count().join(texts.select("node", "n_shingles"), "node")
-    hopeless = counted.where(f"100 * (n_shingles - count) < {similarity.percent} * n_shingles")
-    roles = F.expr("explode(IF(family = hub, array(false), array(false, true)))")
-    return strangers.join(hopeless, "node", "left_anti").withColumn("asks", roles)
+    counted = texts.select("node", "n_shingles").join(own.groupBy("node").count(), "node", "left")
+    return counted.select("node", "n_shingles", F.zeroifnull("count").alias("private"))
 
 
 def _links(neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
