@@ -22,6 +22,9 @@ CLAUSES = {
     "No, you are an idiot": True,
     "She said hello. You idiot!": True,
     'He wrote "hello" and you are an idiot': True,
+    'It is a 5" nail and you are an idiot': True,
+    'You are an "idiot\nand that is all"': True,
+    'A 5" nail.\n"You are an idiot" is the title.': False,
     "That was a stupid mistake.": False,
     "You are not an idiot.": False,
     "I don't think you are stupid.": False,

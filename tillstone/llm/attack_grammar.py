@@ -105,3 +105,11 @@ def classes_of(terms: pa.Array) -> np.ndarray:
     """The symbol of each term: that of its closed class, or else ``WORD``."""
     found = pc.index_in(terms, pa.array(list(WORD_CLASSES), terms.type)).fill_null(len(WORD_CLASSES))
     return np.array([*WORD_CLASSES.values(), WORD])[found.to_numpy()]
+
+
+def unclosed_quotes(symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places of the quotation marks that nothing closes on their line, given each symbol's text."""
+    marks = np.flatnonzero(symbols == QUOTE)
+    lines = np.searchsorted(np.flatnonzero(symbols == BREAK), marks) + owners[marks]
+    _, per_line = np.unique(lines, return_counts=True)
+    return marks[np.cumsum(per_line) - 1][per_line % 2 == 1]

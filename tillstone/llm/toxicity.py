@@ -14,7 +14,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstone.llm.attack_grammar import ATTACK, HARM, INSULT, WORD, attack_grammar, classes_of, tokens_of
+from tillstone.llm.attack_grammar import (
+    ATTACK,
+    HARM,
+    INSULT,
+    LINK,
+    WORD,
+    attack_grammar,
+    classes_of,
+    tokens_of,
+    unclosed_quotes,
+)
 from tillstone.llm.batches import Columns, lists, map_slices, text_function
 from tillstone.llm.training import descend, labelled_texts
 from tillstone.llm.transducers import Transducer
@@ -159,6 +169,8 @@ class _Evidence:
         classes = classes_of(tokens.terms)
         listed = np.where(classes == WORD, _look_up(tokens.terms, lexicon), -1)
         symbols = np.where((listed >= 0).any(axis=0), INSULT, classes)[tokens.ids]
+        # A stray mark, such as an inch sign, must not turn the rest of its line into somebody else's words.
+        symbols[unclosed_quotes(symbols, tokens.owners)] = LINK
 
         # Every path to an attack reads one of these two symbols, so other texts need not be run.
         suspect = tokens.total((symbols == INSULT) | (symbols == HARM)) > 0
