@@ -26,6 +26,10 @@ PAGE_TEXTS = {
     f'<header>Site</header><p>{FIRST}<form>Your name</form><p>{SECOND}<div id="comments"><p>{prose(4, 90)}': BOTH,
     f'<body class="sidebar"><div class="has-comments"><p class="notice">Cookies<p>{FIRST}<p>{SECOND}</div>': BOTH,
     f"<form><nav>Home</nav><main><p>{FIRST}<p>{SECOND}</main></form>": BOTH,
+    f"<form><nav>Home</nav><h1>{FIRST}</h1><p>{SECOND}</p><footer>Imprint</footer></form>": BOTH,
+    f'<form><div class="content-sidebar-wrap"><h1>{FIRST}</h1><p>{SECOND}<div class="sidebar">More': BOTH,
+    f'<div id="masthead"><h1>Site</h1></div><p>{FIRST}<div id="comments"><p>{prose(4, 90)}</div>': FIRST,
+    "<header><div><h1>Only the name of the site</h1></div></header>": "",
     f"<p>{FIRST}</i></table><!-- never closed <p>no": FIRST,
     f"<p>&#{'9' * 5_000}; {FIRST}<a href='{'<' * 50_000}": f"� {FIRST}",
     "<div>" * 20_000 + FIRST: FIRST,
@@ -51,6 +55,14 @@ def test_odd_and_broken_pages_give_their_text(spark):
     assert_same_rows(pages.select("html", model.extract("html")), [*PAGE_TEXTS.items()] * 2)
 
 
+def test_an_article_whose_class_sounds_like_furniture_is_learnt_from_and_found(spark):
+    page = f'<nav>Home</nav><article class="comments-open"><header><h1>{FIRST}</h1></header><p>{SECOND}</article>'
+    pages = corpus(spark, [(1, None, page)], PAGES)
+    model = fit_extraction_model(self_labelled(pages))
+    assert model.counts["furniture"] == (0, 1)
+    assert_same_rows(pages.select(model.extract("html")), [(BOTH,)])
+
+
 def test_learnt_weights_alone_find_the_article(spark):
     """Nothing names the menu or the longer comments here, and the held-out page does not mark its article."""
 

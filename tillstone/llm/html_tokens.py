@@ -1,8 +1,8 @@
-"""A web page as a flat sequence of tags and runs of text, read in one pass however broken the markup is."""
+"""A web page as a flat sequence of tags and runs of text, read in linear time however broken the markup is."""
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -26,6 +26,8 @@ FURNITURE_NAMES = frozenset(
     "social sponsored subscribe".split()
 )
 _WHOLE_PAGE = frozenset({"html", "body", "main"})
+# Elements that sites lay a page out with, under names such as "content-sidebar-wrap" that only sound like furniture.
+_LAYOUT_ELEMENTS = frozenset("article div form section table tbody td tr".split())
 
 # Once begun, each alternative runs to its closing mark or to the end of the page, so nothing is read twice.
 _MARKUP = re.compile(
@@ -49,14 +51,25 @@ class Token(NamedTuple):
     breaks_block: bool = False
 
 
-def tokenize(html: str) -> Iterator[Token]:
-    """The page's tokens, with character references decoded. Comments, scripts and styles yield none."""
-    elements, position = _OpenElements(), 0
+def tokenize(html: str) -> list[Token]:
+    """The page's tokens, with character references decoded. Comments, scripts and styles yield none.
+
+    A layout element that holds a headline and most of the page's text is no furniture, whatever its name.
+    That shows only at the end of the page, so such a page is read a second time.
+    """
+    elements = _OpenElements()
+    tokens = list(_tokens(html, elements))
+    wrappers = elements.finish()
+    return list(_tokens(html, _OpenElements(wrappers))) if wrappers else tokens
+
+
+def _tokens(html: str, elements: "_OpenElements") -> Iterator[Token]:
+    position = 0
     while position < len(html):
         markup = _MARKUP.search(html, position)
         until = markup.start() if markup else len(html)
         if until > position:
-            yield Token(elements.text_kind(), position, _decoded(html[position:until]), elements.in_furniture)
+            yield elements.text(position, _decoded(html[position:until]))
         position = markup.end() if markup else len(html)
         if not markup or not markup[2]:
             continue
@@ -66,12 +79,12 @@ def tokenize(html: str) -> Iterator[Token]:
             if not slash and not attributes.endswith("/"):
                 position = _END_OF[name].search(html, position).end()
             continue
-        furniture = elements.close(name) if slash else elements.open(name, attributes)
+        furniture = elements.close(name) if slash else elements.open(name, attributes, until)
         block = name in BLOCK_ELEMENTS
         kind = "<furniture>" if furniture else f"<{slash}{name}>" if block else "<inline>"
         yield Token(kind, until, None, furniture, block)
         if name == "br":
-            yield Token(elements.text_kind(), until, " ", elements.in_furniture)
+            yield elements.text(until, " ")
 
 
 def _decoded(text: str) -> str:
@@ -80,29 +93,41 @@ def _decoded(text: str) -> str:
 
 
 class _OpenElements:
-    """The elements around the current place: each with its name, nearest block, and whether it is in furniture."""
+    """The elements around the current place. Those that start at the offsets ``wrappers`` are no furniture.
 
-    def __init__(self) -> None:
-        self._stack = [("", "body", False)]
+    Each has its name, its nearest block, whether it is in furniture, its offset and the length of the text before it.
+    """
+
+    def __init__(self, wrappers: Collection[int] = ()) -> None:
+        self._stack = [("", "body", False, 0, 0)]
         self._open: Counter[str] = Counter()
+        self._wrappers = wrappers
+        self._text_length, self._last_headline = 0, -1
+        self._headed_furniture: dict[int, int] = {}
 
     @property
     def in_furniture(self) -> bool:
         return self._stack[-1][2]
 
-    def text_kind(self) -> str:
-        return "furniture" if self.in_furniture else "link" if self._open["a"] else self._stack[-1][1]
+    def text(self, offset: int, text: str) -> Token:
+        _, block, furniture, _, _ = self._stack[-1]
+        self._text_length += len(text.strip())
+        return Token("furniture" if furniture else "link" if self._open["a"] else block, offset, text, furniture)
 
-    def open(self, name: str, attributes: str) -> bool:
+    def open(self, name: str, attributes: str, offset: int) -> bool:
         """Enter an element, and tell whether it is furniture or lies in some."""
         if self._stack[-1][1] == "p" and name in BLOCK_ELEMENTS:
             self.close("p")
         if name in SELF_ENDING_ELEMENTS and name in self._stack[-1][:2]:
             self.close(name)
+        if name == "h1":
+            self._last_headline = offset
+        furniture = self.in_furniture or (offset not in self._wrappers and self._is_furniture(name, attributes))
         # Some sites wrap the whole page in a form, so the main element starts afresh.
-        furniture = name not in _WHOLE_PAGE and (self.in_furniture or self._is_furniture(name, attributes))
+        furniture = furniture and name not in _WHOLE_PAGE
         if name not in VOID_ELEMENTS:
-            self._stack.append((name, name if name in BLOCK_ELEMENTS else self._stack[-1][1], furniture))
+            block = name if name in BLOCK_ELEMENTS else self._stack[-1][1]
+            self._stack.append((name, block, furniture, offset, self._text_length))
             self._open[name] += 1
         return furniture
 
@@ -110,10 +135,18 @@ class _OpenElements:
         """Leave an element and whatever was left open in it, and tell whether it was furniture."""
         closed, furniture = None, self.in_furniture
         while self._open[name] and closed != name:
-            closed, _, furniture = self._stack.pop()
+            closed, _, furniture, offset, text_before = self._stack.pop()
             self._open[closed] -= 1
+            if furniture and offset < self._last_headline and closed in _LAYOUT_ELEMENTS:
+                self._headed_furniture[offset] = self._text_length - text_before
         return furniture
 
+    def finish(self) -> set[int]:
+        """Leave all elements, and give the offsets of the wrappers among those that were taken for furniture."""
+        while len(self._stack) > 1:
+            self.close(self._stack[-1][0])
+        return {offset for offset, length in self._headed_furniture.items() if 2 * length > self._text_length}
+
     def _is_furniture(self, name: str, attributes: str) -> bool:
         if name in FURNITURE_ELEMENTS or (name == "header" and not self._open["article"]):
             return True
