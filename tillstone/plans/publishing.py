@@ -16,6 +16,10 @@ log = logging.getLogger(__name__)
 CURRENT_EDITION = "current.txt"
 
 
+class IncompleteEdition(RuntimeError):
+    """Pages that the executors wrote are not in the folder, as when it lies on a disk that they do not share."""
+
+
 @dataclass(frozen=True)
 class SelfContainedReports:
     """The written ``reports``, and the ``missing_images`` with their report and path."""
@@ -41,14 +45,18 @@ def publish_pages(pages: DataFrame, number: str, folder: str) -> DataFrame:
     """Publish each page's ``html`` as a file named by its ``number``, and return the table of pages.
 
     Each run writes an edition in a new subfolder. Only when that is whole does the file ``CURRENT_EDITION``
-    name it, so readers never see half a run, nor a page whose report has been removed.
+    name it, so readers never see half a run, nor a page whose report has been removed. If the session's own
+    file system does not show every page, ``IncompleteEdition`` is raised and the edition before stays current.
     """
     editions = Folder(pages.sparkSession, folder).create()
     edition = f"{max((int(name) for name in editions.names() if name.isdigit()), default=0) + 1:06d}"
     named = pages.withColumn("file_name", F.format_string("%d.html", number))
     saved = write_and_read(named, editions.path(f"{edition}.parquet"))
-    files = saved.selectExpr("file_name AS name", "html AS text")
-    written = write_text_files(files, Folder(pages.sparkSession, editions.path(edition)))
+    target = Folder(pages.sparkSession, editions.path(edition))
+    written = write_text_files(saved.selectExpr("file_name AS name", "html AS text"), target)
+    expected, found = saved.select("file_name").distinct().count(), target.file_count()
+    if found < expected:
+        raise IncompleteEdition(f"{target.uri} holds {found} of {expected} pages; all executors must share it")
     editions.write_text(CURRENT_EDITION, edition)
     log.info("published %d pages in %s", written, editions.path(edition))
     return saved

@@ -64,6 +64,10 @@ class Folder:
         """The ``names`` with their sizes in bytes. A subfolder has the size of its content."""
         return {name: self._file_system.getContentSummary(self._child(name)).getLength() for name in self.names()}
 
+    def file_count(self) -> int:
+        """How many files lie in and below the folder. Their names stay with the file system."""
+        return self._file_system.getContentSummary(self._new_path(self.uri)).getFileCount()
+
     @contextmanager
     def temporary(self, label: str) -> Iterator["Folder"]:
         """Make a subfolder under a name that nothing has used, and remove it at the end of the block."""
