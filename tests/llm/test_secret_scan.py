@@ -24,7 +24,7 @@ def spans_by_the_rules(text: str | None) -> list[tuple]:
         ("hex", "([0-9a-f]+)", 24),
     )
     spans = [
-        (kind, *found.span(1))
+        (kind, *found.span())
         for kind, rule, least in rules
         for found in re.finditer(rule, text or "")
         if len(found[1]) >= least
@@ -47,6 +47,20 @@ def test_pattern_spans_follow_the_rules_on_any_text(spark, scanner):
     assert_same_rows(found, [(text, spans_by_the_rules(text)) for _, text in docs])
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, scanner):
+    # These credentials are made up for the test.
+    spans = {
+        "📦 Password = 'hunter22'": [("assign", 2, 22)],
+        '{"my_api_key": "abcdef"}': [("assign", 5, 22)],
+        "token=short secret:longer": [("assign", 12, 25)],
+        f"token={RANDOM_KEY}": [("assign", 0, 34)],
+        f"secret=AKIA{'Q7' * 8}": [("assign", 0, 27), ("access", 7, 27)],
+        f"passwd={'ab12' * 6}": [("assign", 0, 31), ("hex", 7, 31)],
+    }
+    rows = corpus(spark, enumerate(spans)).select("text", scanner.spans("text")).collect()
+    assert_same_rows([(text, [tuple(span) for span in found]) for text, found in rows], spans.items())
+
+
 @pytest.mark.parametrize("letters", [string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase, "ABCDEF"])
 def test_unseen_random_keys_are_flagged(scanner, letters):
     random = Random(letters)

@@ -58,7 +58,7 @@ class SecretScanner:
     def spans(self, text: Column | str) -> Column:
         """An array of every secret's ``kind``, ``start`` and ``end``, in code points with the end exclusive.
 
-        ``assign`` is a value of six or more characters given to a password, secret, token or API key;
+        ``assign`` runs from the name password, secret, token or API key through its value of six or more characters;
         ``access`` an access key id; ``hex`` 24 or more lower-case hexadecimal digits; and ``random`` a
         string that only the chains flag. Spans are ordered by start and then by kind as listed here, and
         those of different kinds may overlap. A null or empty text has none. Each row is scanned alone and
@@ -71,7 +71,10 @@ class SecretScanner:
         return text_function(scan, "spans array<struct<kind string, start bigint, end bigint>>")(text).spans
 
     def redact(self, text: Column | str) -> Column:
-        """The text with one ``PLACEHOLDER`` for each secret or overlapping run of them. Null stays null."""
+        """The text with one ``PLACEHOLDER`` for each secret or overlapping run of them. Null stays null.
+
+        Of an assignment only the value is replaced, so the text still tells what was set.
+        """
 
         def replace(texts: pa.Array) -> Columns:
             return {"text": [text and "".join(self._redacted(text)) for text in texts.to_pylist()]}
@@ -88,9 +91,10 @@ class SecretScanner:
         ratios = self.log_ratios.flat[pairs]
         return float(np.minimum(ratios, ratios * counts).sum())
 
-    def _spans(self, text: str) -> list[Span]:
-        assigned = {found.span(1) for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_ASSIGNED_CHARS}
-        spans = [("assign", *span) for span in assigned]
+    def _spans(self, text: str, *, with_names: bool = True) -> list[Span]:
+        assignments = [found for found in _ASSIGNMENT.finditer(text) if len(found[1]) >= _MIN_ASSIGNED_CHARS]
+        assigned = {found.span(1) for found in assignments}
+        spans = [("assign", found.start() if with_names else found.start(1), found.end()) for found in assignments]
         # Both shapes are long runs of key characters, so they can only lie within candidates.
         for run in _CANDIDATE.finditer(text):
             extent = run.span()
@@ -103,7 +107,7 @@ class SecretScanner:
 
     def _redacted(self, text: str) -> Iterator[str]:
         position = 0
-        for _, start, end in self._spans(text):
+        for _, start, end in self._spans(text, with_names=False):
             if start >= position:
                 yield text[position:start] + PLACEHOLDER
             position = max(position, end)
